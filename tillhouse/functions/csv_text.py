@@ -1,4 +1,4 @@
-"""Strict splitting of one CSV line.
+"""Strict checking and splitting of one CSV line, as SQL text.
 
 Spark's own `from_csv` repairs unclosed and stray quotes without a word. A load that has to refuse
 such records needs to know about them.
@@ -6,23 +6,22 @@ such records needs to know about them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
-# An RFC 4180 field. Possessive quantifiers keep matching linear, however long the line is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# RFC 4180 quoting. Possessive quantifiers keep matching linear, however long the line is.
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
+_FIELD_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+,'
 
 
-def split_record(name: str) -> Column:
-    """The unquoted fields of a line as an array, or null if the line is badly quoted."""
-    line = F.col(name)
-    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED), F.transform(as_written, _unquoted)
-    )
+def has_fields(line: str, patterns: Iterable[str]) -> str:
+    """Whether a line consists of exactly one field for each of the patterns."""
+    return rf"{line} RLIKE r'\A{','.join(patterns)}\z'"
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_fields(line: str) -> str:
+    """The unquoted fields of a well-quoted line, as an array."""
+    contents = f"regexp_extract_all({line} || ',', r'{_FIELD_CONTENT}')"
+    return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+                    WHEN NOT contains({line}, '""') THEN {contents}
+                    ELSE transform({contents}, quoted -> replace(quoted, '""', '"')) END"""

@@ -1,15 +1,25 @@
-"""What counts as a missing value before the gold layer."""
+"""What counts as a missing value before the gold layer.
 
-from __future__ import annotations
+These rules are applied to every column of wide tables, so they are SQL text: a whole projection is
+then built in one call, and stays within the method size that the JVM still compiles.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
 # The texts that senders write for "no value". Other spellings, such as "na", are values.
 MISSING_TEXTS = ("", "NA", "N/A", "NaN", "null")
 
 
-def is_missing(name: str, sql_type: str) -> Column:
-    """Whether a column is null, NaN or one of the missing texts; never null itself."""
-    placeholder = {"string": f"{name} IN {MISSING_TEXTS}", "double": f"isnan({name})"}
-    return F.expr(f"{name} IS NULL OR {placeholder.get(sql_type, 'false')}")
+def is_missing_text(text: str) -> str:
+    return f"find_in_set({text}, '{','.join(MISSING_TEXTS)}') > 0"
+
+
+def unless_missing(value: str, sql_type: str) -> str:
+    """The value, with NaN and the missing texts as null."""
+    if sql_type == "string":
+        return f"if({is_missing_text(value)}, NULL, {value})"
+    return f"nanvl({value}, NULL)" if sql_type == "double" else value
+
+
+def is_missing(value: str, sql_type: str) -> str:
+    return f"isnull({unless_missing(value, sql_type)})"

@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+# Plain numbers with so few digits that they fit the type whatever these are.
+SHORT_NUMBER = {
+    "int": r"-?[0-9]{1,9}+(?:\.[0-9]++)?",
+    "double": r"-?[0-9]{1,308}+(?:\.[0-9]++)?",
+}
 
 # The nearest doubles below and above each integer type whose truncation no longer fits it.
 _OUT_OF_RANGE = {
@@ -28,13 +33,17 @@ def truncated(name: str, integer_type: str) -> Column:
     return F.expr(f"if({fits}, CAST({name} AS {integer_type}), NULL)")
 
 
-def parse_number(text: str, sql_type: str) -> Column:
-    """The plain decimal in the SQL expression `text` as `double` or, cut toward zero, as `int`."""
+def number_in(text: str, sql_type: str) -> str:
+    """SQL for a plain decimal text as `double` or, cut toward zero, as `int`; 'NaN' gives null."""
     if sql_type == "int":
-        value = F.expr(f"try_cast(substring_index({text}, '.', 1) AS int)")
-    else:
-        value = finite(f"try_cast({text} AS double)")
-    return F.when(F.expr(f"{text} RLIKE r'{PLAIN_NUMBER}'"), value)
+        return f"try_cast(substring_index({text}, '.', 1) AS int)"
+    return f"nanvl(try_cast({text} AS double), NULL)"
+
+
+def is_plain_number(text: str, sql_type: str) -> str:
+    """SQL for whether a text is a plain decimal that fits the type; casts alone accept far more."""
+    fits = f"abs(double({number_in(text, sql_type)})) < double('infinity')"
+    return f"({text} RLIKE r'{PLAIN_NUMBER}' AND {fits}) IS TRUE"
 
 
 def zero_if_below(value: Column, size: float) -> Column:

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.missing import MISSING_TEXTS
+from tillhouse.functions.missing import unless_missing
 from tillhouse.functions.numbers import truncated
 
 
 def nullify_missing(rows: DataFrame) -> DataFrame:
     """Turn NaN and the missing texts into null, so that later steps know one kind of gap."""
-    doubles = [name for name, sql_type in rows.dtypes if sql_type == "double"]
-    return rows.replace(list(MISSING_TEXTS), None).replace(math.nan, None, doubles)
+    return rows.selectExpr(
+        *(f"{unless_missing(name, sql_type)} AS {name}" for name, sql_type in rows.dtypes)
+    )
 
 
 def truncate_columns(rows: DataFrame, integer_types: Mapping[str, str]) -> DataFrame:

@@ -27,14 +27,13 @@ def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     return rows.withColumnsRenamed(dict(new_names))
 
 
-def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns in such a way that later filters use their values.
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column in such a way that later filters use its value.
 
-    Catalyst pushes a filter below a projection by copying the projected expressions into it, once
+    Catalyst pushes a filter below a projection by copying the projected expression into it, once
     for each mention. It cannot do so with the output of a generator, here one of a single row.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

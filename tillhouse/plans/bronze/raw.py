@@ -29,7 +29,7 @@ def parse_and_shift_dates(spark: SparkSession, source: str, *, year: int = 2025)
     parsed = Lake(spark, source).read(RAW_TRANSACTIONS).withColumn("parsed", parse_date("txn_date"))
     status = (
         F.when(F.isnotnull("parsed"), "parsed")
-        .when(is_missing("txn_date", "string"), "missing")
+        .when(F.expr(is_missing("txn_date", "string")), "missing")
         .otherwise("invalid")
     )
     return parsed.select(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.missing import MISSING_TEXTS
+from tillhouse.functions.missing import is_missing_text
 from tillhouse.functions.numbers import PLAIN_NUMBER
-from tillhouse.plans.landing.records import well_shaped_records
+from tillhouse.plans.landing.records import FIELDS, well_shaped_records
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import BRONZE_CUSTOMERS, LANDING_LINES, LINE_KEY, RAW_COLUMNS
 
@@ -24,10 +24,10 @@ def csv_type_inference(spark: SparkSession, source: str) -> DataFrame:
     records = well_shaped_records(Lake(spark, source).read(LANDING_LINES))
     text = F.col("text")
     kind = (
-        F.when(text.isin(*MISSING_TEXTS), _KINDS.index("missing"))
+        F.when(F.expr(is_missing_text("text")), _KINDS.index("missing"))
+        .when(~text.rlike(PLAIN_NUMBER), _KINDS.index("text"))
         .when(text.rlike(_INTEGER), _KINDS.index("integer"))
-        .when(text.rlike(PLAIN_NUMBER), _KINDS.index("decimal"))
-        .otherwise(_KINDS.index("text"))
+        .otherwise(_KINDS.index("decimal"))
     )
     seen = records.selectExpr("posexplode(fields) AS (pos, text)").select("pos", kind.alias("kind"))
     every_field = spark.range(len(RAW_COLUMNS), numPartitions=1).selectExpr("int(id) AS pos")
@@ -45,9 +45,5 @@ def csv_type_inference(spark: SparkSession, source: str) -> DataFrame:
 def customer_csv_as_text(spark: SparkSession, source: str) -> DataFrame:
     """The customer fields of each well-shaped record as plain text; only an empty one is null."""
     records = well_shaped_records(Lake(spark, source).read(LANDING_LINES))
-    fields = [
-        f"nullif(fields[{position}], '') AS {name}"
-        for position, name in enumerate(RAW_COLUMNS)
-        if name in BRONZE_CUSTOMERS.columns
-    ]
-    return records.selectExpr(*LINE_KEY, *fields)
+    names = [name for name in RAW_COLUMNS if name in BRONZE_CUSTOMERS.columns]
+    return records.selectExpr(*LINE_KEY, *(f"nullif({FIELDS[n]}, '') AS {n}" for n in names))

@@ -2,55 +2,49 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import split_record
-from tillhouse.functions.missing import MISSING_TEXTS
-from tillhouse.functions.numbers import parse_number
-from tillhouse.operators.columns import compute_once
+from tillhouse.functions.csv_text import ANY_FIELD, has_fields, split_fields
+from tillhouse.functions.missing import MISSING_TEXTS, is_missing_text, unless_missing
+from tillhouse.functions.numbers import SHORT_NUMBER, is_plain_number, number_in
 from tillhouse.tables import LINE_KEY, RAW_COLUMNS
 
-_FIELD = {name: f"fields[{position}]" for position, name in enumerate(RAW_COLUMNS)}
-_NUMBERS = {name: sql_type for name, sql_type in RAW_COLUMNS.items() if sql_type != "string"}
+# Each raw column's text in a split record.
+FIELDS = {name: f"get(fields, {position})" for position, name in enumerate(RAW_COLUMNS)}
+
 _HOLDS_RECORD = "line_no != 1 AND line_text != ''"
-_WELL_SHAPED = f"array_size(fields) <=> {len(RAW_COLUMNS)}"
+_WELL_SHAPED = has_fields("line_text", [ANY_FIELD] * len(RAW_COLUMNS))
 _REFUSED = "outcome IN ('shape', 'number')"
 
 
 def well_shaped_records(lines: DataFrame) -> DataFrame:
     """The well-quoted records that have all their fields, as texts in the array `fields`."""
-    records = compute_once(lines.where(_HOLDS_RECORD), {"fields": split_record("line_text")})
-    return records.where(_WELL_SHAPED)
+    return _with_fields(lines.where(f"{_HOLDS_RECORD} AND {_WELL_SHAPED}"))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its `fields`, its number fields parsed, and its `outcome`.
+    """Add `outcome`: 'skipped' for headers and empty lines, 'accepted', or the reason to refuse.
 
-    The outcome is 'skipped' for headers and empty lines, 'accepted', or the reason for refusal.
+    One pattern accepts nearly all good lines. Only the rest are split and read field by field.
     """
-    split = compute_once(lines, {"fields": split_record("line_text")})
-    numbers = {
-        name: F.when(F.expr(_WELL_SHAPED), parse_number(_FIELD[name], sql_type))
-        for name, sql_type in _NUMBERS.items()
-    }
-    unreadable = " OR ".join(
-        f"{name} IS NULL AND {_FIELD[name]} NOT IN {MISSING_TEXTS}" for name in _NUMBERS
-    )
     outcome = f"""CASE WHEN NOT ({_HOLDS_RECORD}) THEN 'skipped'
+                       WHEN {_has_only_short_numbers()} THEN 'accepted'
                        WHEN NOT ({_WELL_SHAPED}) THEN 'shape'
-                       WHEN {unreadable} THEN 'number'
+                       WHEN {_has_unreadable_number()} THEN 'number'
                        ELSE 'accepted' END"""
-    return compute_once(split, numbers).withColumn("outcome", F.expr(outcome))
+    return lines.withColumn("outcome", F.expr(outcome))
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
     """The accepted lines as typed raw records, with missing texts as null."""
-    columns = [
-        name if name in _NUMBERS else f"if({field} IN {MISSING_TEXTS}, NULL, {field}) AS {name}"
-        for name, field in _FIELD.items()
-    ]
-    return checked.where("outcome = 'accepted'").selectExpr(*LINE_KEY, *columns)
+    columns = []
+    for name, sql_type in RAW_COLUMNS.items():
+        convert = unless_missing if sql_type == "string" else number_in
+        columns.append(f"{convert(FIELDS[name], sql_type)} AS {name}")
+    return _with_fields(checked.where("outcome = 'accepted'")).selectExpr(*LINE_KEY, *columns)
 
 
 def refused_lines(checked: DataFrame) -> DataFrame:
@@ -65,3 +59,24 @@ def file_tallies(checked: DataFrame) -> DataFrame:
         F.expr(f"count_if({_REFUSED}) AS rejected_lines"),
         F.expr("count_if(outcome = 'skipped') AS skipped_lines"),
     )
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumn("fields", F.expr(split_fields("line_text")))
+
+
+def _has_only_short_numbers() -> str:
+    missing = "|".join(map(re.escape, MISSING_TEXTS))
+    patterns = (
+        ANY_FIELD if sql_type == "string" else f"(?:{SHORT_NUMBER[sql_type]}|{missing})"
+        for sql_type in RAW_COLUMNS.values()
+    )
+    return has_fields("line_text", patterns)
+
+
+def _has_unreadable_number() -> str:
+    readable = f"""CASE WHEN kind = 'string' OR {is_missing_text("field")} THEN true
+                        WHEN kind = 'int' THEN {is_plain_number("field", "int")}
+                        ELSE {is_plain_number("field", "double")} END"""
+    fields, kinds = split_fields("line_text"), f"array{tuple(RAW_COLUMNS.values())}"
+    return f"array_contains(zip_with({fields}, {kinds}, (field, kind) -> {readable}), false)"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import is_missing
 from tillhouse.functions.numbers import finite
-from tillhouse.operators.columns import stack
+from tillhouse.operators.columns import compute_once, stack
 from tillhouse.operators.profiling import count_copies
 from tillhouse.plans.gold.star import earliest_records
 from tillhouse.sources.lake import Lake
@@ -41,9 +41,9 @@ _LINKS = {
 def silver_reject_reasons(spark: SparkSession, source: str) -> DataFrame:
     """Rows and money that silver drops, for each combination of missing columns."""
     bronze = Lake(spark, source).read(BRONZE_TRANSACTIONS)
-    gaps = (F.when(is_missing(name, sql_type), name) for name, sql_type in bronze.dtypes)
+    gaps = (f"if({is_missing(name, sql_type)}, '{name}', NULL)" for name, sql_type in bronze.dtypes)
     return (
-        bronze.withColumn("missing_columns", F.concat_ws(",", *gaps))
+        compute_once(bronze, "missing_columns", F.expr(f"concat_ws(',', {', '.join(gaps)})"))
         .where("missing_columns != ''")
         .groupBy("missing_columns")
         .agg(F.count("*").alias("row_count"), F.sum(finite("total_amount")).alias("lost_amount"))
