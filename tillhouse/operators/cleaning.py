@@ -38,4 +38,4 @@ def first_per_key(rows: DataFrame, key: str, ranking: Sequence[Column | str]) ->
     others = ", ".join(name for name in rows.columns if name != key)
     ranked = F.struct(F.struct(*ranking).alias("rank"), F.expr(f"struct({others}) AS row"))
     firsts = rows.groupBy(key).agg(F.min(ranked).alias("first"))
-    return firsts.selectExpr(*(name if name == key else f"first.row.{name}" for name in rows.columns))
+    return firsts.selectExpr(key, "first.row.*").selectExpr(*rows.columns)

@@ -6,6 +6,7 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -33,14 +34,17 @@ class Cluster:
     newcomers: int
 
 
+class Spread(NamedTuple):
+    """A cluster's number of points, their mean, and their mean squared distance to it."""
+
+    size: int
+    mean: list[float]
+    variance: float
+
+
 def nearest(features: Sequence[str], centres: Centres) -> Column:
-    """The number of the nearest centre, ties to the lowest; null without centres or a feature."""
-    if not centres:
-        return F.lit(None).cast("int")
-    distances = _squared_distances(features, centres)
-    numbers = ", ".join(map(str, sorted(centres)))
-    place = f"CAST(array_position({distances}, array_min({distances})) AS int)"
-    return F.expr(f"element_at(array({numbers}), {place})")
+    """The number of the nearest centre, ties to the lowest; null if there are no centres."""
+    return _closest(features, centres)["number"] if centres else F.lit(None).cast("int")
 
 
 def describe_clusters(
@@ -51,14 +55,13 @@ def describe_clusters(
     `before` is each point's earlier cluster; points that leave it count as newcomers elsewhere.
     """
     placed = points.withColumns(
-        {
-            "_cluster": nearest(features, centres),
-            "_before": F.lit(None) if before is None else before,
-            "_cost": _cost(features, centres),
-        }
+        {"_now": _closest(features, centres), "_before": F.lit(None) if before is None else before}
     )
-    summary = placed.groupBy("_cluster").agg(
-        F.count("*"), _mean(features), F.sum("_cost"), F.expr("count_if(_cluster != _before)")
+    summary = placed.groupBy("_now.number").agg(
+        F.count("*"),
+        _mean(features),
+        F.sum("_now.cost"),
+        F.expr("count_if(_now.number != _before)"),
     )
     return {number: Cluster(*figures) for number, *figures in summary.collect()}
 
@@ -112,7 +115,8 @@ def settle(
             continue
         means = _means(clusters)
         after = describe_clusters(points, features, means, before=nearest(features, centres))
-        if _few_moved(after) and _little_to_gain(centres, clusters) and _little_to_gain(means, after):
+        little_to_gain = _little_to_gain(centres, clusters) and _little_to_gain(means, after)
+        if little_to_gain and _few_moved(after):
             break
         centres, clusters = means, after
     else:
@@ -120,14 +124,44 @@ def settle(
     return centres, clusters
 
 
+def silhouette(features: Sequence[str], own: str, clusters: Mapping[int, Spread]) -> Column:
+    """How much closer each point lies to its cluster `own` than to the next one, from -1 to 1.
+
+    A point's mean squared distance to a cluster's points is its squared distance to their mean plus
+    their variance, so no two points are ever compared. A point alone in its cluster scores 0, and
+    with a single cluster the score is null.
+    """
+    listed = ", ".join(
+        f"({number} AS number, {size}L AS size, {variance}D AS variance, {_at(features, mean)})"
+        for number, (size, mean, variance) in clusters.items()
+    )
+    distance = f"({_squared_distance(features)} + centre.variance)"
+    to_the_others = f"try_divide({distance} * centre.size, centre.size - 1)"
+    within = f"if(centre.number = {own}, {to_the_others}, NULL)"
+    outside = f"if(centre.number != {own}, {distance}, NULL)"
+    near, far = (
+        F.expr(f"array_min(transform(array({listed}), centre -> {mean_distance}))")
+        for mean_distance in (within, outside)
+    )
+    score = F.coalesce(F.try_divide(far - near, F.greatest(near, far)), F.lit(0.0))
+    return F.when(F.lit(len(clusters) > 1), score)
+
+
+def spreads(points: DataFrame, features: Sequence[str], own: str) -> dict[int, Spread]:
+    """The spread of each cluster that the column `own` names."""
+    variance = F.expr(" + ".join(f"var_pop({name})" for name in features))
+    summary = points.groupBy(own).agg(F.count("*"), _mean(features), variance)
+    return {number: Spread(*figures) for number, *figures in summary.collect()}
+
+
 def _without_empty_clusters(
     points: DataFrame, features: Sequence[str], occupied: Centres, k: int
 ) -> Centres:
     """The occupied centres, renumbered, and the point farthest from them if one is missing."""
     centres = [occupied[number] for number in sorted(occupied)]
     if len(centres) < k:
-        by_distance = points.select(*features).orderBy(_cost(features, occupied).desc(), *features)
-        centres.append(list(by_distance.first()))
+        distance = _closest(features, occupied)["cost"]
+        centres.append(list(points.select(*features).orderBy(distance.desc(), *features).first()))
     return dict(enumerate(centres))
 
 
@@ -150,16 +184,23 @@ def _means(clusters: Mapping[int, Cluster]) -> Centres:
 
 
 def _mean(features: Sequence[str]) -> Column:
-    return F.array(*(F.avg(name) for name in features))
+    return F.expr(f"array({', '.join(f'avg({name})' for name in features)})")
 
 
-def _cost(features: Sequence[str], centres: Centres) -> Column:
-    return F.expr(f"array_min({_squared_distances(features, centres)})")
+def _closest(features: Sequence[str], centres: Centres) -> Column:
+    """The squared distance `cost` to the nearest centre, and that centre's `number`.
 
+    The centres enter as one array value. Spelled out as constants, they would give each iteration
+    new code to compile, and for many clusters a method too long for the JVM to compile at all.
+    """
+    listed = ", ".join(f"({n} AS number, {_at(features, centre)})" for n, centre in centres.items())
+    scored = f"({_squared_distance(features)} AS cost, centre.number AS number)"
+    return F.expr(f"array_min(transform(array({listed}), centre -> {scored}))")
 
-def _squared_distances(features: Sequence[str], centres: Centres) -> str:
-    distances = (
-        " + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(features, centres[number]))
-        for number in sorted(centres)
-    )
-    return f"array({', '.join(distances)})"
+
+def _at(features: Sequence[str], place: Sequence[float]) -> str:
+    return ", ".join(f"{value}D AS {name}" for name, value in zip(features, place))
+
+
+def _squared_distance(features: Sequence[str]) -> str:
+    return " + ".join(f"pow({name} - centre.{name}, 2)" for name in features)

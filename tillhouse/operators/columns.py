@@ -1,12 +1,11 @@
-"""Checking, renaming and computing columns, and stacking tables."""
+"""Checking and renaming columns, and stacking tables."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -27,15 +26,6 @@ def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     return rows.withColumnsRenamed(dict(new_names))
 
 
-def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column in such a way that later filters use its value.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into it, once
-    for each mention. It cannot do so with the output of a generator, here one of a single row.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables with the same columns."""
     return reduce(lambda above, below: above.unionByName(below), tables)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import zero_if_below
-from tillhouse.session import materialize
+from tillhouse.session import materialize, small_table
 
 # Beyond this many bandwidths a Gaussian kernel is exactly zero in double precision.
 _EXACT_REACH = 39
@@ -69,7 +69,7 @@ class Distribution:
         )
 
     def density(self, points: int) -> DataFrame:
-        """point_no, value and density at evenly spaced points from the lowest to the highest value."""
+        """point_no, value and density at evenly spaced points across the range of the values."""
         if self.low == self.high:
             return self._no_curve()
         return self._curve(self.values, points, _EXACT_REACH)
@@ -89,8 +89,9 @@ class Distribution:
         step = span / (points - 1)
         place = self.low + point_no * span / (points - 1)
 
-        first = F.greatest(F.floor((value - self.low - reach * self.bandwidth) / step), F.lit(0))
-        last = F.least(F.ceil((value - self.low + reach * self.bandwidth) / step), F.lit(points - 1))
+        radius = reach * self.bandwidth
+        first = F.greatest(F.floor((value - self.low - radius) / step), F.lit(0))
+        last = F.least(F.ceil((value - self.low + radius) / step), F.lit(points - 1))
         in_reach = F.explode(F.sequence(first.cast("int"), last.cast("int")))
         kernel = F.exp(-0.5 * F.pow((place - value) / self.bandwidth, 2))
         shares = values.withColumn("point_no", in_reach).select(
@@ -99,12 +100,14 @@ class Distribution:
 
         density = F.col("weight") / (self.count * self.bandwidth * math.sqrt(2 * math.pi))
         return _sum_per_slot(shares, "point_no", points).select(
-            point_no, place.alias("value"), zero_if_below(density, _SMALLEST_DENSITY).alias("density")
+            point_no,
+            place.alias("value"),
+            zero_if_below(density, _SMALLEST_DENSITY).alias("density"),
         )
 
     def _no_curve(self) -> DataFrame:
         spark = self.values.sparkSession
-        return spark.createDataFrame([], "point_no int, value double, density double")
+        return small_table(spark, [], "point_no int, value double, density double")
 
 
 def _sum_per_slot(rows: DataFrame, slot: str, slots: int) -> DataFrame:

@@ -11,9 +11,12 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
     Both sides must have one row per key, which also means that the join cannot be skewed.
     """
-    changed = changes.select(F.col(key).alias("_changed"))
-    untouched = stored.join(changed, F.equal_null(key, "_changed"), "left_anti")
-    return untouched.unionByName(changes)
+    return _join_on_key(stored, changes, key, "left_anti").unionByName(changes)
+
+
+def changed_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows of `stored` that an upsert of `changes` replaces."""
+    return _join_on_key(stored, changes, key, "left_semi")
 
 
 def unseen(offered: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
@@ -24,3 +27,8 @@ def unseen(offered: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """
     known = stored.select(*key).join(offered.select(*key), key, "left_semi")
     return offered.join(known, key, "left_anti")
+
+
+def _join_on_key(stored: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:
+    changed = changes.select(F.col(key).alias("_changed"))
+    return stored.join(changed, F.equal_null(key, "_changed"), how)

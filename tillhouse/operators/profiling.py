@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions.fingerprints import fingerprint, null_names, null_pattern, pattern_of
+from tillhouse.session import small_table
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -54,21 +58,40 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def duplicate_counts(rows: DataFrame) -> DataFrame:
-    """One row: how many rows repeat an earlier one, among all and among those without nulls."""
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in rows.columns)
+def census(rows: DataFrame, column_sets: Mapping[str, Collection[str]]) -> DataFrame:
+    """Count the rows and the distinct rows in several sets of a table's columns, in one scan.
+
+    Gives table_name, null_columns, row_count and distinct_rows for each set and each combination
+    of its columns that is null in some row; the combination of none is always listed. Only
+    fingerprints are shuffled, not the rows.
+    """
+    names, entries = rows.columns, []
+    for name, columns in column_sets.items():
+        nulls = f"nulls & {pattern_of(columns, names)}"
+        hashes = ", ".join(fingerprint(columns, nulls))
+        entries.append(f"('{name}' AS table_name, {nulls} AS nulls, {hashes})")
+    marked = rows.withColumn("nulls", F.expr(null_pattern(names)))
+    distinct = count_copies(marked.selectExpr(f"inline(array({', '.join(entries)}))"))
+
+    found = distinct.selectExpr("table_name", "nulls", "copies", "1L AS versions")
+    zeros = small_table(
+        rows.sparkSession, [(name, 0, 0, 0) for name in column_sets], found.schema.toDDL()
+    )
     return (
-        count_copies(rows)
-        .selectExpr("copies", f"{complete} AS complete")
-        .selectExpr(
-            "coalesce(sum(copies), 0) AS row_count",
-            "coalesce(sum(copies - 1), 0) AS duplicate_rows",
-            "coalesce(sum(copies) FILTER (WHERE complete), 0) AS complete_rows",
-            "coalesce(sum(copies - 1) FILTER (WHERE complete), 0) AS complete_duplicate_rows",
-        )
+        found.unionByName(zeros)
+        .groupBy("table_name", "nulls")
+        .agg(F.sum("copies").alias("row_count"), F.sum("versions").alias("distinct_rows"))
+        .withColumn("null_columns", F.expr(null_names("nulls", names)))
+        .drop("nulls")
     )
 
 
+def fingerprints(rows: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns and the fingerprint of each row: as good as the row for counting."""
+    marked = rows.withColumn("nulls", F.expr(null_pattern(rows.columns)))
+    return marked.selectExpr(*kept, *fingerprint(rows.columns, "nulls"))
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of `key` that more than one row has."""
     return count_copies(rows.select(key)).where("copies > 1")

@@ -29,7 +29,18 @@ def number_rows(
     sizes = dict(ranges.groupBy(F.expr(partition)).count().collect())
     earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     starts = ", ".join(f"{first}L" for first in accumulate(earlier, initial=start))
-    return ranges.withColumn(name, F.expr(f"array({starts})[{partition}] + {position}")).drop("_slot")
+    number = F.expr(f"array({starts})[{partition}] + {position}")
+    return ranges.withColumn(name, number).drop("_slot")
+
+
+def first_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """The `count` rows with the lowest values of `key`, which is never null, in order.
+
+    The last of these values is found in the key column alone. As a filter, it lets the scan of all
+    other columns skip every Parquet row group that holds none of the rows.
+    """
+    last = rows.select(key).orderBy(key).limit(count).agg(F.max(key)).first()[0]
+    return rows.where(F.col(key) <= last).orderBy(key).limit(count)
 
 
 def top(rows: DataFrame, label: str, measure: str, places: int) -> DataFrame:

@@ -11,7 +11,7 @@ from tillhouse.functions.draws import DRAW_KEY, poisson, random_bits, uniform
 
 _LARGEST_POISSON_MEAN = 4
 _BANDS = 1024
-_SORTABLE_ROWS = 100_000
+_SORTABLE_ROWS = 20_000
 
 
 def sample_with_replacement(rows: DataFrame, population: int, size: int, seed: int) -> DataFrame:
@@ -26,22 +26,31 @@ def sample_with_replacement(rows: DataFrame, population: int, size: int, seed: i
     """
     if size == 0:
         return rows.where(F.lit(False))
-    if population == 0:
-        raise ValueError("cannot draw from an empty table")
-
-    # Ten standard deviations of surplus: too few copies turn up less than once in 1e20 runs.
-    copies_per_row = (size + 10 * math.sqrt(size) + 50) / population
-    copies = _poisson_copies(rows, copies_per_row, seed)
+    copies = _surplus_copies(rows, population, size, seed)
     return copies.where(F.col(DRAW_KEY) <= nth_lowest_key(copies, size))
 
 
+def numbered_sample(
+    rows: DataFrame, population: int, size: int, seed: int, name: str, start: int
+) -> DataFrame:
+    """The draws of `sample_with_replacement`, counted without gaps from `start` in column `name`.
+
+    Numbering sorts the copies by key, which also shows where to cut them off.
+    """
+    if size == 0:
+        return rows.where(F.lit(False)).withColumn(name, F.lit(start).cast("bigint"))
+    copies = _surplus_copies(rows.withColumn("_source", F.col(DRAW_KEY)), population, size, seed)
+    numbered = number_rows(copies, [DRAW_KEY, "_source"], name, start)
+    return numbered.where(F.col(name) < start + size).drop("_source")
+
+
 def nth_lowest_key(rows: DataFrame, n: int, sortable_rows: int = _SORTABLE_ROWS) -> int:
     """The exact `n`-th lowest of non-negative `DRAW_KEY` values, counted from 1.
 
-    Histograms narrow the search to one band of keys, until that band is small enough to sort.
+    Histograms narrow the search to one band of keys, until few enough lie below the wanted one.
     """
     band, low, width = rows.select(DRAW_KEY), 0, 2**63
-    while True:
+    while n > sortable_rows:
         width = max(width // _BANDS, 1)
         histogram = band.groupBy(F.expr(f"({DRAW_KEY} - {low}L) DIV {width}L")).count()
         for number, count in sorted(histogram.collect()):
@@ -51,11 +60,20 @@ def nth_lowest_key(rows: DataFrame, n: int, sortable_rows: int = _SORTABLE_ROWS)
         else:
             raise ValueError("the table has too few rows")
         low += number * width
-        band = band.where(F.col(DRAW_KEY).between(low, low + width - 1))
         if width == 1:
             return low
-        if count <= sortable_rows:
-            return band.orderBy(DRAW_KEY).offset(n - 1).first()[0]
+        band = band.where(F.col(DRAW_KEY).between(low, low + width - 1))
+    found = band.orderBy(DRAW_KEY).offset(n - 1).first()
+    if found is None:
+        raise ValueError("the table has too few rows")
+    return found[0]
+
+
+def _surplus_copies(rows: DataFrame, population: int, size: int, seed: int) -> DataFrame:
+    if population == 0:
+        raise ValueError("cannot draw from an empty table")
+    # Ten standard deviations of surplus: too few copies turn up less than once in 1e20 runs.
+    return _poisson_copies(rows, (size + 10 * math.sqrt(size) + 50) / population, seed)
 
 
 def _poisson_copies(rows: DataFrame, mean: float, seed: int) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import move_to_year
 from tillhouse.functions.draws import DRAW_KEY, uniform
-from tillhouse.operators.ranking import number_rows
-from tillhouse.operators.sampling import sample_with_replacement
+from tillhouse.operators.sampling import numbered_sample, sample_with_replacement
 from tillhouse.plans.bronze.raw import dated_transactions
 from tillhouse.plans.quality.profiles import YEAR_SUMMARY_COLUMNS, summarize_years
 from tillhouse.sources.lake import Lake
@@ -42,14 +41,12 @@ class SyntheticYear:
         """The number of draws, in exact arithmetic: as doubles, 45 * 1.4 falls short of 63."""
         return math.floor(base_rows * Fraction(str(self.growth)))
 
-    def draw(self, rows: DataFrame, seed: int, *, year: str, date: str, total: str) -> DataFrame:
-        """The synthetic rows for a table with draw keys and the three named columns."""
-        base = rows.where(F.col(year) == self.base_year)
-        base_rows = base.count()
+    def move(self, draws: DataFrame, seed: int, *, year: str, date: str, total: str) -> DataFrame:
+        """Drawn rows with the three named columns moved to the target year and uplifted."""
         uplift = uniform(seed, "uplift", self.lowest_uplift, self.highest_uplift)
-        return sample_with_replacement(base, base_rows, self.size(base_rows), seed).withColumns(
+        return draws.withColumns(
             {
-                year: F.lit(self.target_year).cast(rows.schema[year].dataType),
+                year: F.lit(self.target_year).cast(draws.schema[year].dataType),
                 date: move_to_year(date, self.target_year),
                 total: F.col(total) * uplift,
             }
@@ -58,7 +55,10 @@ class SyntheticYear:
 
 def with_synthetic_year(transactions: DataFrame, year: SyntheticYear, seed: int) -> DataFrame:
     """The transactions and their synthetic copies, which keep their source's transaction id."""
-    copies = year.draw(transactions, seed, year="txn_year", date="txn_date", total="total_amount")
+    base = transactions.where(F.col("txn_year") == year.base_year)
+    base_rows = base.count()
+    draws = sample_with_replacement(base, base_rows, year.size(base_rows), seed)
+    copies = year.move(draws, seed, year="txn_year", date="txn_date", total="total_amount")
     real = transactions.withColumn("is_synthetic", F.lit(False))
     return real.unionByName(copies.withColumn("is_synthetic", F.lit(True)))
 
@@ -90,8 +90,9 @@ def augment_year_fresh_keys(
     the order ids, not on how the table is stored.
     """
     orders = Lake(spark, source).read(GOLD_ORDERS)
-    highest_id = orders.agg(F.max("order_id")).first()[0] or 0
-    sources = orders.selectExpr(
+    in_base_year = F.col("order_year") == year.base_year
+    highest_id, base_rows = orders.agg(F.max("order_id"), F.count_if(in_base_year)).first()
+    sources = orders.where(in_base_year).selectExpr(
         "order_id AS source_order_id",
         "order_date",
         "order_year",
@@ -102,6 +103,7 @@ def augment_year_fresh_keys(
         "customer_id",
     )
     keyed = sources.withColumn(DRAW_KEY, F.col("source_order_id"))
-    drawn = year.draw(keyed, seed, year="order_year", date="order_date", total="order_total_amount")
-    numbered = number_rows(drawn, [DRAW_KEY, "source_order_id"], "order_id", start=highest_id + 1)
-    return numbered.selectExpr("order_id", *sources.columns)
+    first_id = (highest_id or 0) + 1
+    draws = numbered_sample(keyed, base_rows, year.size(base_rows), seed, "order_id", first_id)
+    moved = year.move(draws, seed, year="order_year", date="order_date", total="order_total_amount")
+    return moved.selectExpr("order_id", *sources.columns)

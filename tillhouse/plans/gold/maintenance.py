@@ -28,7 +28,8 @@ def gold_customers_upsert(spark: SparkSession, source: str, target: str | None =
 def gold_products_add_new(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Add the products first seen in the silver batch; a clashing id never replaces a known one."""
     origin, lake = Lake(spark, source), Lake(spark, target)
-    _start_from(origin, lake, GOLD_PRODUCTS)
+    if not lake.has(GOLD_PRODUCTS):
+        lake.create(GOLD_PRODUCTS, origin.read(GOLD_PRODUCTS))
     first_seen = first_per_key(_batch(origin, GOLD_PRODUCTS), "product_id", ["row_index"])
     lake.append_new(GOLD_PRODUCTS, first_seen, ["product_id"])
     return lake.read(GOLD_PRODUCTS)
@@ -55,16 +56,13 @@ def gold_rename_in_place(
 
 
 def _upsert_batch(origin: Lake, lake: Lake, table: Table) -> DataFrame:
-    _start_from(origin, lake, table)
     key = key_of(table)
     last_first = F.bitwise_not("row_index")
     changes = first_per_key(_batch(origin, table), key, [last_first]).drop("row_index")
-    return lake.replace(table, upsert(lake.read(table), changes, key))
-
-
-def _start_from(origin: Lake, lake: Lake, table: Table) -> None:
-    if not lake.has(table):
-        lake.create(table, origin.read(table))
+    if lake.has(table):
+        return lake.merge(table, changes, key)
+    # The first batch goes into the copy while that is written, which spares writing it twice.
+    return lake.create(table, upsert(origin.read(table), changes, key))
 
 
 def _batch(origin: Lake, table: Table) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.missing import is_missing
+from tillhouse.functions.fingerprints import null_names, null_pattern
 from tillhouse.functions.numbers import finite
-from tillhouse.operators.columns import compute_once, stack
-from tillhouse.operators.profiling import count_copies
+from tillhouse.operators.columns import stack
+from tillhouse.operators.profiling import count_copies, fingerprints
+from tillhouse.plans.bronze.splits import wide_bronze
 from tillhouse.plans.gold.star import earliest_records
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import (
-    BRONZE_TRANSACTIONS,
     GOLD_CUSTOMERS,
     GOLD_ORDERS,
     GOLD_PRODUCTS,
@@ -40,13 +40,16 @@ _LINKS = {
 
 def silver_reject_reasons(spark: SparkSession, source: str) -> DataFrame:
     """Rows and money that silver drops, for each combination of missing columns."""
-    bronze = Lake(spark, source).read(BRONZE_TRANSACTIONS)
-    gaps = (f"if({is_missing(name, sql_type)}, '{name}', NULL)" for name, sql_type in bronze.dtypes)
+    bronze = wide_bronze(Lake(spark, source))
     return (
-        compute_once(bronze, "missing_columns", F.expr(f"concat_ws(',', {', '.join(gaps)})"))
-        .where("missing_columns != ''")
-        .groupBy("missing_columns")
+        bronze.groupBy(F.expr(f"{null_pattern(bronze.columns)} AS nulls"))
         .agg(F.count("*").alias("row_count"), F.sum(finite("total_amount")).alias("lost_amount"))
+        .where("nulls != 0")
+        .selectExpr(
+            f"array_join({null_names('nulls', bronze.columns)}, ',') AS missing_columns",
+            "row_count",
+            "lost_amount",
+        )
     )
 
 
@@ -75,7 +78,8 @@ def transaction_key_audit(spark: SparkSession, source: str) -> DataFrame:
     The rows are counted by version, then by customer, then by id. A placeholder id with very many
     rows is thus spread over all tasks, and reaches its own task only as partial sums.
     """
-    versions = count_copies(Lake(spark, source).read(SILVER_TRANSACTIONS).drop("row_index"))
+    silver = Lake(spark, source).read(SILVER_TRANSACTIONS).drop("row_index")
+    versions = count_copies(fingerprints(silver, "transaction_id", "customer_id", "txn_date"))
     return versions.groupBy("transaction_id").agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("versions"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import truncated
 from tillhouse.operators.columns import stack
-from tillhouse.operators.profiling import describe_dates, duplicate_counts, null_counts
-from tillhouse.plans.bronze.splits import split_off, wide_bronze
+from tillhouse.operators.profiling import census, describe_dates, null_counts
+from tillhouse.operators.ranking import first_rows
+from tillhouse.plans.bronze.splits import wide_bronze
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import (
     BRONZE_CUSTOMERS,
@@ -35,7 +36,12 @@ YEAR_SUMMARY_COLUMNS = {
     "q3_day": "double",
 }
 
-_SPLITS = {"customer": BRONZE_CUSTOMERS, "order": BRONZE_ORDERS, "product": BRONZE_PRODUCTS}
+_BRONZE_SETS = {
+    "wide": BRONZE_TRANSACTIONS.columns,
+    "customer": BRONZE_CUSTOMERS.columns,
+    "order": BRONZE_ORDERS.columns,
+    "product": BRONZE_PRODUCTS.columns,
+}
 
 
 def schema_report(spark: SparkSession, source: str) -> DataFrame:
@@ -61,18 +67,30 @@ def schema_report(spark: SparkSession, source: str) -> DataFrame:
 
 def bronze_missing_counts(spark: SparkSession, source: str) -> DataFrame:
     """Missing values per column in the wide bronze table and in its three distinct splits."""
-    wide = wide_bronze(Lake(spark, source))
-    tables = {"wide": wide} | {name: split_off(wide, split) for name, split in _SPLITS.items()}
-    return _by_table({name: null_counts(rows) for name, rows in tables.items()}).selectExpr(
-        "table_name", "column_name", "null_count AS missing_count", "row_count"
+    listed = ", ".join(f"'{name}', array{tuple(columns)}" for name, columns in _BRONZE_SETS.items())
+    per_column = census(wide_bronze(Lake(spark, source)), _BRONZE_SETS).selectExpr(
+        "table_name",
+        f"explode(map({listed})[table_name]) AS column_name",
+        "null_columns",
+        "if(table_name = 'wide', row_count, distinct_rows) AS counted",
+    )
+    return per_column.groupBy("table_name", "column_name").agg(
+        F.expr("sum(if(array_contains(null_columns, column_name), counted, 0)) AS missing_count"),
+        F.sum("counted").alias("row_count"),
     )
 
 
 def bronze_duplicate_counts(spark: SparkSession, source: str) -> DataFrame:
     """Repeated rows in the wide bronze table and its three column sets, with and without gaps."""
-    wide = wide_bronze(Lake(spark, source))
-    tables = {"wide": wide} | {name: wide.selectExpr(*s.columns) for name, s in _SPLITS.items()}
-    return _by_table({name: duplicate_counts(rows) for name, rows in tables.items()})
+    counted = census(wide_bronze(Lake(spark, source)), _BRONZE_SETS).selectExpr(
+        "*", "row_count - distinct_rows AS repeats", "size(null_columns) = 0 AS complete"
+    )
+    return counted.groupBy("table_name").agg(
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("sum(repeats) AS duplicate_rows"),
+        F.expr("sum(row_count) FILTER (WHERE complete) AS complete_rows"),
+        F.expr("sum(repeats) FILTER (WHERE complete) AS complete_duplicate_rows"),
+    )
 
 
 def gold_null_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -96,7 +114,7 @@ def describe_dates_by_year(spark: SparkSession, source: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, source: str, *, rows: int = 5) -> DataFrame:
     """The first `rows` rows of the silver table, the same ones however it is stored."""
-    return Lake(spark, source).read(SILVER_TRANSACTIONS).orderBy("row_index").limit(rows)
+    return first_rows(Lake(spark, source).read(SILVER_TRANSACTIONS), "row_index", rows)
 
 
 def summarize_years(transactions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import nullify_missing, truncate_columns
-from tillhouse.operators.profiling import NullTally, Tally, count_copies, duplicate_counts
+from tillhouse.operators.profiling import NullTally, Tally, count_copies, fingerprints
 from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Draft, Lake
 from tillhouse.tables import (
@@ -82,13 +82,13 @@ def _store_split(origin: Lake, lake: Lake, table: Table, as_of_year: int = AS_OF
 
 
 def _stage_wide(lake: Lake, bronze: DataFrame) -> Draft:
-    """Repeated rows stay in the wide table, so writing it takes no shuffle; counting them does."""
+    """Repeated rows stay in the wide table, so only their fingerprints are shuffled, to count."""
     rows = nullify_missing(bronze)
     before = NullTally(rows)
     indexed = complete_rows(before.rows).withColumn("row_index", F.monotonically_increasing_id())
     write = partial(lake.stage, SILVER_TRANSACTIONS, indexed)
-    draft, repeats = side_by_side(lake.spark, [write, duplicate_counts(rows).first])
-    return _with_losses(draft, before.result(), repeats.duplicate_rows)
+    draft, distinct_rows = side_by_side(lake.spark, [write, fingerprints(rows).distinct().count])
+    return _with_losses(draft, before.result(), distinct_rows)
 
 
 def _stage_split(lake: Lake, table: Table, bronze: DataFrame, as_of_year: int) -> Draft:
@@ -100,13 +100,13 @@ def _stage_split(lake: Lake, table: Table, bronze: DataFrame, as_of_year: int) -
         rows = rows.withColumn("birth_year", as_of_year - F.col("age"))
     draft = lake.stage(table, complete_rows(rows))
     read = before.result()
-    return _with_losses(draft, read, read.rows - read.entries)
+    return _with_losses(draft, read, read.entries)
 
 
-def _with_losses(draft: Draft, read: Tally, repeated: int) -> Draft:
+def _with_losses(draft: Draft, read: Tally, distinct_rows: int) -> Draft:
     return draft.noting(
         rows_read=read.rows,
-        rows_repeated=repeated,
+        rows_repeated=read.rows - distinct_rows,
         rows_dropped=read.rows - draft.report["rows"],
         missing_before=read.nulls,
     )

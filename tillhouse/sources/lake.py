@@ -1,70 +1,41 @@
-"""Stored tables that a reader sees whole or not at all.
+"""Reading and writing the tables under one root folder.
 
-Spark's overwrite mode deletes a folder before it writes it, so a job that stops, or that reads the
-table it replaces, loses the rows. Here every write goes to a folder of its own, a *load*, which
-counts once its marker file exists::
-
-    <root>/<layer>/<table>/00000001-full-9f3c1a7e/     replaces all earlier loads
-    <root>/<layer>/<table>/00000002-more-41d0b2c5/     adds to them
-
-Nothing is renamed or deleted, so the layout is as safe on object stores as on HDFS. A plain
-`<root>/<table>.parquet` file or folder serves as the table until a full load replaces it; any
-folder of Parquet tables is therefore a lake as well.
+A table lies in `<root>/<layer>/<table>` as a series of loads (see `loads`). A plain
+`<root>/<table>.parquet` file or folder serves as the table until a load replaces it; any folder of
+Parquet tables is therefore a lake as well. Each table may have one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import uuid
-from collections.abc import Iterable, Mapping
+import posixpath
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.merging import unseen
+from tillhouse.operators.merging import changed_rows, unseen, upsert
 from tillhouse.operators.profiling import NullTally
-from tillhouse.session import scratch_folder, side_by_side
+from tillhouse.session import cached, scratch_folder, side_by_side, small_table
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.files import Files
+from tillhouse.sources.loads import (
+    FULL,
+    MORE,
+    PATCH,
+    Load,
+    committed_loads,
+    current_loads,
+    next_load,
+)
 from tillhouse.tables import Table
 
 log = logging.getLogger(__name__)
 
-FULL = "full"
-MORE = "more"
-_MARKER = "_COMMITTED"
-_REPORT = "_report.json"
-
-
-@dataclass(frozen=True)
-class Load:
-    """One folder of a table; every kind but `FULL` adds to the loads before it."""
-
-    folder: str
-    number: int
-    kind: str
-
-
-def committed_loads(files: Files, table_folder: str) -> list[Load]:
-    """The finished loads of a table, oldest first."""
-    loads = []
-    for marker in files.glob(f"{table_folder}/*/{_MARKER}"):
-        folder = marker.removesuffix(f"/{_MARKER}")
-        number, kind, _ = folder.rpartition("/")[2].split("-")
-        loads.append(Load(folder, int(number), kind))
-    return loads
-
-
-def current_loads(files: Files, table_folder: str) -> list[Load]:
-    """The loads that make up a table now: the newest full one and those after it."""
-    loads = committed_loads(files, table_folder)
-    start = max((at for at, load in enumerate(loads) if load.kind == FULL), default=0)
-    return loads[start:]
-
 
 @dataclass(frozen=True)
 class Draft:
@@ -76,20 +47,16 @@ class Draft:
     report: dict[str, Any]
 
     def read(self) -> DataFrame:
-        return _read_loads(self.lake.spark, self.table, [self.load.folder])
+        return _read_paths(self.lake.spark, self.table, [self.load.folder])
 
     def noting(self, **findings: Any) -> Draft:
         """The same draft with more in its report than the row and null counts."""
         return replace(self, report=self.report | findings)
 
-    def commit(self) -> None:
-        """Publish the load together with its report."""
-        if self.lake.next_load_number(self.table) != self.load.number:
-            raise RuntimeError(f"another job wrote {self.table.name} in the meantime")
-        report = json.dumps(self.report)
-        self.lake.files.create(f"{self.load.folder}/{_REPORT}", report)
-        self.lake.files.create(f"{self.load.folder}/{_MARKER}")
-        log.info("wrote %s: %s", self.load.folder, report)
+    def commit(self, kept: Sequence[str] = ()) -> None:
+        """Publish the load together with its report and, for a patch, the files that it keeps."""
+        self.load.commit(self.lake.files, self.report, kept)
+        log.info("wrote %d rows to %s", self.report["rows"], self.load.folder)
 
 
 class Lake:
@@ -109,32 +76,26 @@ class Lake:
     def paths(self, table: Table) -> list[str]:
         """Where the table's current rows lie; empty if the lake does not have it."""
         loads = current_loads(self.files, self.table_folder(table))
-        folders = [load.folder for load in loads]
-        replaced = bool(loads) and loads[0].kind == FULL
-        if not replaced and self.files.exists(self.plain_path(table)):
-            folders.insert(0, self.plain_path(table))
-        return folders
+        if loads and loads[0].replaces:
+            earlier = [f"{self.root}/{file}" for file in loads[0].kept(self.files)]
+        else:
+            earlier = [self.plain_path(table)] if self.files.exists(self.plain_path(table)) else []
+        return earlier + [load.folder for load in loads]
 
     def has(self, table: Table) -> bool:
         return bool(self.paths(table))
 
-    def next_load_number(self, table: Table) -> int:
-        loads = committed_loads(self.files, self.table_folder(table))
-        return loads[-1].number + 1 if loads else 1
-
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema."""
         paths = self._existing_paths(table)
-        if paths[0] == self.plain_path(table):
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        return _read_loads(self.spark, table, paths)
+        return _read_paths(self.spark, self._in_stored_format(table, paths), paths)
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """The table with the columns and types that its files declare, where they declare any."""
         paths = self._existing_paths(table)
-        if table.file_format == "parquet" or paths[0] == self.plain_path(table):
+        if self._in_stored_format(table, paths).file_format == "parquet":
             return self.spark.read.parquet(*paths)
-        return _read_loads(self.spark, table, paths)
+        return _read_paths(self.spark, table, paths)
 
     def read_checked(self, table: Table) -> DataFrame:
         """Like `read`, but fail on a column that the files lack, which would read as all null."""
@@ -144,36 +105,24 @@ class Lake:
         return self.read(table)
 
     def read_or_empty(self, table: Table) -> DataFrame:
-        return self.read(table) if self.has(table) else self.spark.createDataFrame([], table.schema)
+        return self.read(table) if self.has(table) else small_table(self.spark, [], table.schema)
 
     def report(self, table: Table) -> dict[str, Any]:
         """The report that came with the table's newest load."""
         loads = committed_loads(self.files, self.table_folder(table))
         if not loads:
             raise FileNotFoundError(f"{self.root} has no load of {table.name}")
-        return json.loads(self.files.read_text(f"{loads[-1].folder}/{_REPORT}"))
+        return loads[-1].report(self.files)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Replaced and abandoned loads, which may be expired once no job reads or writes them."""
-        folders = self.files.glob(f"{self.table_folder(table)}/*")
-        return sorted(set(folders) - set(self.paths(table)))
+        in_use = {part for path in self.paths(table) for part in path.split("/")[-2:]}
+        folders = self.files.glob(f"{self.table_folder(table)}/[0-9]*-*-*")
+        return [folder for folder in folders if posixpath.basename(folder) not in in_use]
 
     def stage(self, table: Table, rows: DataFrame, kind: str = FULL) -> Draft:
         """Write the table's columns of `rows` as a new load, counting rows and nulls on the way."""
-        number = self.next_load_number(table)
-        folder = f"{self.table_folder(table)}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        rows = rows.selectExpr(*table.columns)
-        if wrong := {name: found for name, found in rows.dtypes if found != table.columns[name]}:
-            raise ValueError(f"{table.name} declares other types than {wrong}")
-
-        tally = NullTally(rows)
-        if table.file_format == "csv":
-            write_csv(tally.rows, folder)
-        else:
-            tally.rows.write.parquet(folder)
-        written = tally.result()
-        report = {"rows": written.rows, "nulls": written.nulls}
-        return Draft(self, table, Load(folder, number, kind), report)
+        return self._write(table, rows, next_load(self.files, self.table_folder(table), kind))
 
     def stage_all(self, contents: Mapping[Table, DataFrame]) -> list[Draft]:
         """Write several tables side by side; none is published until the caller commits it."""
@@ -211,17 +160,59 @@ class Lake:
         """Add the rows whose key the table lacks; stored rows are neither changed nor rewritten."""
         self.append(table, unseen(rows, self.read(table), list(key)) if self.has(table) else rows)
 
+    def merge(self, table: Table, changes: DataFrame, key: str) -> DataFrame:
+        """Replace or insert `changes`, one row per key, in a Parquet table; return it as stored.
+
+        Only the files that hold a changed key are written again, and finding them reads the key
+        column alone. The work therefore follows the size of the batch more than that of the table.
+        """
+        if not self.has(table):
+            return self.replace(table, changes)
+        load = next_load(self.files, self.table_folder(table), PATCH)
+        stored = self.read(table)
+        with cached(changes.selectExpr(*table.columns)) as rows:
+            outdated = changed_rows(stored.select(key, "_metadata.file_path"), rows, key)
+            files = outdated.select("file_path").distinct().collect()
+            touched = self._within_root(file.file_path for file in files)
+            if touched:
+                paths = [f"{self.root}/{file}" for file in touched]
+                rows = upsert(_read_paths(self.spark, table, paths), rows, key)
+            draft = self._write(table, rows, load)
+        draft.commit(kept=sorted(self._within_root(stored.inputFiles()) - touched))
+        return self.read(table)
+
     def compact(self, table: Table) -> None:
         """Fold a table's loads into a single folder."""
         if len(self.paths(table)) > 1:
             self.replace(table, self.read(table))
 
+    def _write(self, table: Table, rows: DataFrame, load: Load) -> Draft:
+        rows = rows.selectExpr(*table.columns)
+        if wrong := {name: found for name, found in rows.dtypes if found != table.columns[name]}:
+            raise ValueError(f"{table.name} declares other types than {wrong}")
+
+        tally = NullTally(rows)
+        if table.file_format == "csv":
+            write_csv(tally.rows, load.folder)
+        else:
+            tally.rows.write.parquet(load.folder)
+        written = tally.result()
+        return Draft(self, table, load, {"rows": written.rows, "nulls": written.nulls})
+
     def _existing_paths(self, table: Table) -> list[str]:
         paths = self.paths(table)
         if not paths:
             raise FileNotFoundError(f"{self.root} has no table {table.name}")
         return paths
 
+    def _in_stored_format(self, table: Table, paths: list[str]) -> Table:
+        return replace(table, file_format="parquet") if self.plain_path(table) in paths else table
+
+    def _within_root(self, uris: Iterable[str]) -> set[str]:
+        """Spark's names for files as paths from the root, which stay right if the lake is moved."""
+        root = urlsplit(self.files.qualified(self.root), allow_fragments=False).path or "/"
+        return {posixpath.relpath(unquote(urlsplit(uri).path), root) for uri in uris}
+
 
 def stored_row_key(table: Table) -> Column:
     """A 64-bit key for each row read from a Parquet table, made from its file and position.
@@ -234,7 +225,7 @@ def stored_row_key(table: Table) -> Column:
     return F.xxhash64(within_table, "_metadata.row_index")
 
 
-def _read_loads(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:
+def _read_paths(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
     if table.file_format == "csv":
-        return read_csv(spark, folders, table.columns)
-    return spark.read.schema(table.schema).parquet(*folders)
+        return read_csv(spark, paths, table.columns)
+    return spark.read.schema(table.schema).parquet(*paths)

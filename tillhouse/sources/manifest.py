@@ -9,19 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.csv_files import read_csv_text
-from tillhouse.sources.lake import Lake, current_loads
+from tillhouse.sources.lake import Lake
+from tillhouse.tables import Table
 
 _FORMATS = ("parquet", "csv")
 
 
 @dataclass(frozen=True)
 class FoundTable:
-    """A table folder, and the folders with its current data files."""
+    """A table folder, and the paths of its current data."""
 
     layer: str
     name: str
     file_format: str
-    folders: list[str]
+    paths: list[str]
 
     def labels(self) -> list[Column]:
         return [
@@ -32,21 +33,22 @@ class FoundTable:
 
     def data_files(self, spark: SparkSession) -> DataFrame:
         """path, size_bytes and modified_at of each data file, from the listing alone."""
-        listing = spark.read.format("binaryFile").load(self.folders)
+        listing = spark.read.format("binaryFile").load(self.paths)
         return listing.selectExpr("path", "length AS size_bytes", "modificationTime AS modified_at")
 
     def records(self, spark: SparkSession) -> DataFrame:
         if self.file_format == "csv":
-            return read_csv_text(spark, self.folders)
-        return spark.read.parquet(*self.folders)
+            return read_csv_text(spark, self.paths)
+        return spark.read.parquet(*self.paths)
 
 
 def find_tables(lake: Lake, layers: Iterable[str]) -> Iterator[FoundTable]:
     """Every folder in the layers that has committed loads or holds data files itself."""
     for layer in layers:
         for folder in lake.files.glob(f"{lake.root}/{layer}/[!._]*"):
-            folders = [load.folder for load in current_loads(lake.files, folder)] or [folder]
+            name = folder.rpartition("/")[2]
+            paths = lake.paths(Table(layer, name, {})) or [folder]
             for file_format in _FORMATS:
-                if lake.files.count(f"{folders[0]}/[!._]*.{file_format}"):
-                    yield FoundTable(layer, folder.rpartition("/")[2], file_format, folders)
+                if lake.files.count(f"{paths[-1]}/[!._]*.{file_format}"):
+                    yield FoundTable(layer, name, file_format, paths)
                     break

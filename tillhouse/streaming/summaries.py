@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_month, month_label
-from tillhouse.operators.merging import upsert
 from tillhouse.plans.reports.sales import order_totals, roll_up
 from tillhouse.plans.segments.features import FEATURE_COLUMNS, summarize_customers
-from tillhouse.session import cached
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.runner import Pace, arrivals, run_stream
 from tillhouse.tables import GOLD_ORDERS, GOLD_PRODUCTS, GOLD_TRANSACTIONS, Table
@@ -83,12 +81,7 @@ def stream_customer_features(
     lake = Lake(spark, target)
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        if not lake.has(CUSTOMER_FEATURES):
-            lake.create(CUSTOMER_FEATURES, changed)
-            return
-        with cached(changed):
-            merged = upsert(lake.read(CUSTOMER_FEATURES), changed, "customer_id")
-            lake.replace(CUSTOMER_FEATURES, merged)
+        lake.merge(CUSTOMER_FEATURES, changed, "customer_id")
 
     features = summarize_customers(arrivals(Lake(spark, source), GOLD_TRANSACTIONS, pace))
     run_stream(features, store, lake, CUSTOMER_FEATURES.name, pace, output_mode="update")
