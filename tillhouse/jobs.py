@@ -25,15 +25,18 @@ _MODULES = (
     "plans.silver.external",
     "plans.gold.star",
     "plans.gold.maintenance",
+    "plans.gold.history",
     "plans.gold.publishing",
     "plans.quality.profiles",
     "plans.quality.audits",
+    "plans.quality.consistency",
     "plans.quality.estimates",
     "plans.quality.storage",
     "plans.reports.sales",
     "plans.reports.listings",
     "plans.reports.charts",
     "plans.forecast.trends",
+    "plans.forecast.evaluation",
     "plans.segments.features",
     "plans.segments.clusters",
     "streaming.loads",

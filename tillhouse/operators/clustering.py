@@ -131,6 +131,8 @@ def silhouette(features: Sequence[str], own: str, clusters: Mapping[int, Spread]
     their variance, so no two points are ever compared. A point alone in its cluster scores 0, and
     with a single cluster the score is null.
     """
+    if len(clusters) < 2:
+        return F.lit(None).cast("double")
     listed = ", ".join(
         f"({number} AS number, {size}L AS size, {variance}D AS variance, {_at(features, mean)})"
         for number, (size, mean, variance) in clusters.items()
@@ -143,8 +145,7 @@ def silhouette(features: Sequence[str], own: str, clusters: Mapping[int, Spread]
         F.expr(f"array_min(transform(array({listed}), centre -> {mean_distance}))")
         for mean_distance in (within, outside)
     )
-    score = F.coalesce(F.try_divide(far - near, F.greatest(near, far)), F.lit(0.0))
-    return F.when(F.lit(len(clusters) > 1), score)
+    return F.coalesce(F.try_divide(far - near, F.greatest(near, far)), F.lit(0.0))
 
 
 def spreads(points: DataFrame, features: Sequence[str], own: str) -> dict[int, Spread]:

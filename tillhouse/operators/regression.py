@@ -44,3 +44,18 @@ def fit_trend(series: DataFrame, value: str, by: Sequence[str] = ()) -> DataFram
         .withColumn("residual", F.col(value) - F.col("fitted"))
         .withColumn("rmse", F.sqrt(F.avg(F.pow("residual", 2)).over(group)))
     )
+
+
+def extend_trend(trend: DataFrame, horizon: int) -> DataFrame:
+    """From `fit_trend`, each group's next `horizon` months with their index and `fitted` value."""
+    if horizon < 1:
+        raise ValueError("the horizon must be at least one month")
+    last_month = trend.where("month_index = month_count - 1")
+    steps = last_month.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    return steps.withColumns(
+        {
+            "month": F.add_months("month", "ahead"),
+            "month_index": F.expr("month_index + ahead"),
+            "fitted": F.expr("intercept + slope * (month_index + ahead)"),
+        }
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_month, month_label
 from tillhouse.functions.numbers import finite, zero_if_below
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.regression import fit_trend, index_months
+from tillhouse.operators.regression import extend_trend, fit_trend, index_months
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import GOLD_ORDERS, GOLD_PRODUCTS, GOLD_TRANSACTIONS
 
@@ -46,14 +46,31 @@ def monthly_sales_forecast(spark: SparkSession, source: str) -> DataFrame:
 
 def sales_forecast_ahead(spark: SparkSession, source: str, *, horizon: int = 12) -> DataFrame:
     """The line through the monthly sales, extended to the `horizon` months after the last one."""
-    if horizon < 1:
-        raise ValueError("the horizon must be at least one month")
     sales = dated_sales(Lake(spark, source).read(GOLD_ORDERS))
-    last_month = fit_trend(monthly_sales(sales), "sales").where("month_index = month_count - 1")
-    return last_month.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
-        month_label(F.add_months("month", "ahead")).alias("order_ym"),
-        F.expr("month_index + ahead AS month_index"),
-        F.expr("intercept + slope * (month_index + ahead) AS predicted_sales"),
+    return extend_trend(fit_trend(monthly_sales(sales), "sales"), horizon).select(
+        month_label("month").alias("order_ym"),
+        "month_index",
+        F.col("fitted").alias("predicted_sales"),
+    )
+
+
+def seasonal_sales_forecast(spark: SparkSession, source: str, *, horizon: int = 12) -> DataFrame:
+    """`sales_forecast_ahead` with the seasons put back in.
+
+    The effect of a month of the year is how far its sales lay above the line on average, or 0 if it
+    has never been seen.
+    """
+    sales = dated_sales(Lake(spark, source).read(GOLD_ORDERS))
+    effects = (f"avg(if(month(month) = {n}, residual, NULL)) OVER ()" for n in range(1, 13))
+    trend = fit_trend(monthly_sales(sales), "sales").selectExpr(
+        "*", f"array({', '.join(effects)}) AS effects"
+    )
+    effect = F.expr("coalesce(element_at(effects, month(month)), 0)")
+    return extend_trend(trend, horizon).select(
+        month_label("month").alias("order_ym"),
+        F.col("fitted").alias("trend_sales"),
+        effect.alias("seasonal_effect"),
+        (F.col("fitted") + effect).alias("predicted_sales"),
     )
 
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.clustering import fit_kmeans, nearest, refine
+from tillhouse.operators.clustering import fit_kmeans, nearest, refine, silhouette, spreads
 from tillhouse.plans.reports.sales import order_totals
 from tillhouse.plans.segments.features import (
     COORDINATES,
@@ -50,8 +50,7 @@ def segment_customers(transactions: DataFrame, clusters: int, seed: int) -> Data
 def profile_clusters(segmented: DataFrame) -> DataFrame:
     """The size and the unscaled mean features of each cluster."""
     means = (F.expr(f"avg({name}) AS avg_{name}") for name in NUMBERS)
-    clustered = segmented.where("prediction IS NOT NULL")
-    return clustered.groupBy("prediction").agg(F.count("*").alias("customers"), *means)
+    return segmented.where(IS_POINT).groupBy("prediction").agg(F.count("*").alias("customers"), *means)
 
 
 def customer_segmentation(
@@ -81,6 +80,29 @@ def segment_profiles(
     return profile_clusters(segment_customers(transactions, clusters, seed))
 
 
+def segment_separation(
+    spark: SparkSession, source: str, *, clusters: int = CLUSTERS, seed: int = SEED
+) -> DataFrame:
+    """How clearly each learned cluster stands apart, as the mean silhouette of its customers.
+
+    Near 1 a cluster is a group of its own; near 0 it is an arbitrary cut through a crowd.
+    borderline_customers are on average closer to another cluster's customers than to their own.
+    """
+    customers = materialize(summarize_customers(Lake(spark, source).read(GOLD_TRANSACTIONS)))
+    model = SegmentModel.fit(customers, clusters, seed)
+    points = model.scaler.scale(model.assign(customers)).where(IS_POINT)
+    score = silhouette(COORDINATES, "prediction", spreads(points, COORDINATES, "prediction"))
+    return (
+        points.select("prediction", score.alias("score"))
+        .groupBy("prediction")
+        .agg(
+            F.count("*").alias("customers"),
+            F.avg("score").alias("silhouette"),
+            F.expr("count_if(score < 0) AS borderline_customers"),
+        )
+    )
+
+
 def sales_by_learned_segment(
     spark: SparkSession, source: str, *, clusters: int = CLUSTERS, seed: int = SEED
 ) -> DataFrame:
