@@ -15,7 +15,7 @@ from tillhouse import tables
 TEXTS = [
     *(None, "", "NA", "N/A", "NaN", "null", "na", "nan", "NULL", " ", " padded ", "007"),
     *('say "hi"', '"', "a,b", "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "tab\t", "#hash"),
-    *("Caf\u00e9", "Cafe\u0301", "\U0001f6d2", "\uff5e", "long " * 400),
+    *("Caf\u00e9", "Cafe\u0301", "\U0001f6d2", "\uff5e", "long " * 400, "lone\rreturn"),
 ]
 DATE_TEXTS = [
     *("2024-02-29", "2/29/2024", "02-29-24", "1/2/2021", "01/02/2021", "12-31-99", "2023-10-01"),

@@ -1,16 +1,21 @@
 """Building input tables and comparing results."""
 
+import csv
+import io
 import math
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
+from unittest import mock
+from urllib.parse import urlsplit
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillhouse import tables
+from tillhouse.sources.lake import Draft
 
 INPUT_TABLES = (
     tables.LANDING_LINES,
@@ -20,6 +25,12 @@ INPUT_TABLES = (
     *tables.GOLD_TABLES,
 )
 
+# What large tables would bring about: no broadcasts, and many tasks after each shuffle.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -101,6 +112,59 @@ def records(frame):
     return frame.toArrow().to_pylist()
 
 
+def column(frame, name):
+    return frame.select(name).toArrow().column(0).to_pylist()
+
+
+def plan_of(frame):
+    text = io.StringIO()
+    with redirect_stdout(text):
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(lake, table):
+    """The files that hold a table's current rows."""
+    paths = [Path(urlsplit(path).path) for path in lake.paths(table)]
+    listings = (path.glob("part-*") if path.is_dir() else [path] for path in paths)
+    return sorted(file for listing in listings for file in listing)
+
+
+def csv_records(lake, table):
+    """A CSV table as Python's own reader sees it; every file must start with the header."""
+    rows = []
+    for file in data_files(lake, table):
+        with file.open(newline="", encoding="utf-8") as text:
+            reader = csv.DictReader(text, strict=True)
+            assert reader.fieldnames == list(table.columns)
+            rows += reader
+    return rows
+
+
+def all_files(folder):
+    return sorted(path for path in Path(folder).rglob("*") if path.is_file())
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(table, after_commit=False):
+    """Stop a job just before, or just after, it publishes a load of the table."""
+    commit = Draft.commit
+
+    def commit_or_stop(draft, *args, **kwargs):
+        stops = (draft.table.layer, draft.table.name) == (table.layer, table.name)
+        if after_commit or not stops:
+            commit(draft, *args, **kwargs)
+        if stops:
+            raise Stop(f"stopped at {table.name}")
+
+    with mock.patch.object(Draft, "commit", commit_or_stop):
+        yield
+
+
 def run_sql(folder, sql):
     """The result of DuckDB SQL over a folder's tables, as an Arrow table."""
     with duckdb.connect() as database:
@@ -130,14 +194,17 @@ def assert_matches_sql(frame, folder, sql):
 
 @contextmanager
 def settings(spark, changes):
-    before = {name: spark.conf.get(name) for name in changes}
+    before = {name: spark.conf.get(name, None) for name in changes}
     try:
         for name, value in changes.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def unique_name():

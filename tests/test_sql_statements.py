@@ -5,18 +5,12 @@ from pathlib import Path
 import pytest
 
 import tillhouse
-from tests.support import assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 from tillhouse.jobs import all_jobs, sql_statement
 
 STATED = {name: job for name, job in all_jobs().items() if sql_statement(job)}
 every_stated_job = pytest.mark.parametrize("job", STATED.values(), ids=STATED)
 
-# What large tables would bring about: no broadcasts, and many tasks after each shuffle.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @every_stated_job
 def test_on_the_sample_tables(spark, sample, job):
