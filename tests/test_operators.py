@@ -47,6 +47,14 @@ def test_a_shuffled_lookup_is_a_join_that_loads_all_tasks_evenly(spark, facts, d
     assert_same_rows(found, records(facts.join(dimension, "key", how)))
 
 
+def test_a_shuffled_lookup_spreads_copies_of_one_row(spark, dimension):
+    copies = spark.range(FACTS, numPartitions=64).selectExpr("if(id < 0, 0, 7L) AS key")
+    with settings(spark, AS_IF_LARGE):
+        joined = lookup(copies, key=dimension).withColumn("task", F.spark_partition_id())
+        per_task = Counter(column(joined, "task"))
+    assert per_task.total() == FACTS and max(per_task.values()) < FACTS / 3
+
+
 def test_a_lookup_broadcasts_only_what_it_has_measured_as_small(spark, dimension):
     facts = spark.range(1000).toDF("key")
     bulky = dimension.withColumn("label", F.repeat("label", 100))
@@ -56,7 +64,7 @@ def test_a_lookup_broadcasts_only_what_it_has_measured_as_small(spark, dimension
 
 
 def test_only_keys_with_a_large_share_are_hot(facts):
-    assert set(column(hot_keys(facts, "key"), "key")) == {7}
+    assert set(column(hot_keys(facts, "key"), "key")) == {7, None}
 
 
 @pytest.mark.parametrize("setting, limit", [("-1", -1), ("123", 123), ("10MB", 10 * 1024**2)])

@@ -21,32 +21,19 @@ def lookup(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> Dat
     A dimension is measured, and broadcast if it is within the session's broadcast threshold.
     A larger one is shuffled, with the hot keys of `facts` spread over several tasks.
     """
-    limit = broadcast_limit(facts.sparkSession)
     joined = facts
     for key, dimension in dimensions.items():
-        if limit > 0 and measured_bytes(dimension) <= limit:
+        if fits_broadcast(dimension):
             joined = joined.join(F.broadcast(dimension), key, how)
         else:
             joined = _salted_join(joined, dimension, key, how, materialize(hot_keys(facts, key)))
     return joined
 
 
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: DataFrame
-) -> DataFrame:
-    """A join in which each hot key's rows are dealt out to copies of its dimension row."""
-    if hot.isEmpty():
-        return facts.join(dimension, key, how)
-
-    # The salt hashes the row itself, so that a retried task deals its rows out in the same way.
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = facts.join(F.broadcast(hot), key, "left").select(
-        *facts.columns, F.pmod(F.hash(*facts.columns), slices).alias("_salt")
-    )
-    copied = dimension.join(F.broadcast(hot), key, "left").select(
-        *dimension.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
-    )
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table's measured size is within the session's broadcast threshold."""
+    limit = broadcast_limit(rows.sparkSession)
+    return limit > 0 and measured_bytes(rows) <= limit
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -58,7 +45,7 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     total = max(rows.count(), 1)
     fraction = min(1.0, _PROBE_ROWS_PER_TASK * tasks / total)
     fair_share = total * fraction / tasks
-    counts = rows.select(key).sample(fraction, seed=1).dropna().groupBy(key).count()
+    counts = rows.select(key).sample(fraction, seed=1).groupBy(key).count()
     slices = F.ceil(F.col("count") / (fair_share / 8)).cast("int")
     return counts.where(F.col("count") > fair_share / 2).select(key, slices.alias("_slices"))
 
@@ -82,3 +69,25 @@ def broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: DataFrame
+) -> DataFrame:
+    """A join in which each hot key's rows are dealt out to copies of its dimension row.
+
+    The hints keep Spark from broadcasting after all, going by compressed file sizes.
+    """
+    if hot.isEmpty():
+        return facts.join(dimension.hint("merge"), key, how)
+
+    # A retried task deals its rows out in the same way, yet copies of one row are spread as well.
+    # Rows without a key match nothing, so any salt will do for them.
+    scatter = F.hash(F.spark_partition_id(), *facts.columns)
+    slices = F.coalesce("_slices", F.lit(1))
+    salt = F.when(F.isnull(key), scatter).otherwise(F.pmod(scatter, slices))
+    dealt = facts.join(F.broadcast(hot), key, "left").select(*facts.columns, salt.alias("_salt"))
+    copied = dimension.join(F.broadcast(hot), key, "left").select(
+        *dimension.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
+    )
+    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")

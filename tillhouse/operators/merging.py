@@ -11,7 +11,12 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
     Both sides must have one row per key, which also means that the join cannot be skewed.
     """
-    return _join_on_key(stored, changes, key, "left_anti").unionByName(changes)
+    return unchanged_rows(stored, changes, key).unionByName(changes)
+
+
+def unchanged_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows of `stored` that an upsert of `changes` leaves as they are."""
+    return _join_on_key(stored, changes, key, "left_anti")
 
 
 def changed_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import GOLD_CUSTOMERS, GOLD_ORDERS, GOLD_PRODUCTS
@@ -64,8 +64,12 @@ def orders_with_dimensions(spark: SparkSession, source: str) -> DataFrame:
 def _with_stored_product_and_order(lake: Lake, customers: DataFrame) -> DataFrame:
     products = lake.read(GOLD_PRODUCTS).select("product_id", "product_name", "order_id")
     orders = lake.read(GOLD_ORDERS).select("order_id", "order_date", "order_total_purchases")
-    ordered_products = materialize(lookup(products, order_id=orders).drop("order_id"))
     buyers = customers.select("customer_id", "city", "age", "gender", "product_id")
-    return lookup(buyers, product_id=ordered_products).selectExpr(
-        *buyers.columns, "product_name", "order_date", "order_total_purchases"
-    )
+    if fits_broadcast(products):
+        # A product finds one order at most, so the products stay as small as they were measured.
+        ordered = orders.join(F.broadcast(products), "order_id").drop("order_id")
+        listed = buyers.join(F.broadcast(ordered), "product_id")
+    else:
+        ordered = materialize(lookup(products, order_id=orders).drop("order_id"))
+        listed = lookup(buyers, product_id=ordered)
+    return listed.selectExpr(*buyers.columns, "product_name", "order_date", "order_total_purchases")

@@ -18,9 +18,9 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.merging import changed_rows, unseen, upsert
+from tillhouse.operators.merging import changed_rows, unchanged_rows, unseen
 from tillhouse.operators.profiling import NullTally
-from tillhouse.session import cached, scratch_folder, side_by_side, small_table
+from tillhouse.session import scratch_folder, side_by_side, small_table
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.files import Files
 from tillhouse.sources.loads import (
@@ -122,7 +122,18 @@ class Lake:
 
     def stage(self, table: Table, rows: DataFrame, kind: str = FULL) -> Draft:
         """Write the table's columns of `rows` as a new load, counting rows and nulls on the way."""
-        return self._write(table, rows, next_load(self.files, self.table_folder(table), kind))
+        load = next_load(self.files, self.table_folder(table), kind)
+        rows = rows.selectExpr(*table.columns)
+        if wrong := {name: found for name, found in rows.dtypes if found != table.columns[name]}:
+            raise ValueError(f"{table.name} declares other types than {wrong}")
+
+        tally = NullTally(rows)
+        if table.file_format == "csv":
+            write_csv(tally.rows, load.folder)
+        else:
+            tally.rows.write.parquet(load.folder)
+        written = tally.result()
+        return Draft(self, table, load, {"rows": written.rows, "nulls": written.nulls})
 
     def stage_all(self, contents: Mapping[Table, DataFrame]) -> list[Draft]:
         """Write several tables side by side; none is published until the caller commits it."""
@@ -168,17 +179,16 @@ class Lake:
         """
         if not self.has(table):
             return self.replace(table, changes)
-        load = next_load(self.files, self.table_folder(table), PATCH)
-        stored = self.read(table)
-        with cached(changes.selectExpr(*table.columns)) as rows:
-            outdated = changed_rows(stored.select(key, "_metadata.file_path"), rows, key)
-            files = outdated.select("file_path").distinct().collect()
-            touched = self._within_root(file.file_path for file in files)
-            if touched:
-                paths = [f"{self.root}/{file}" for file in touched]
-                rows = upsert(_read_paths(self.spark, table, paths), rows, key)
-            draft = self._write(table, rows, load)
-        draft.commit(kept=sorted(self._within_root(stored.inputFiles()) - touched))
+        draft = self.stage(table, changes, PATCH)
+        stored, written = self.read(table), draft.read()
+        outdated = changed_rows(stored.select(key, "_metadata.file_path"), written, key)
+        files = outdated.select("file_path").distinct().collect()
+        touched = self._within_root(file.file_path for file in files)
+        if touched:
+            neighbours = _read_paths(self.spark, table, [f"{self.root}/{file}" for file in touched])
+            unchanged_rows(neighbours, written, key).write.mode("append").parquet(draft.load.folder)
+        kept = sorted(self._within_root(stored.inputFiles()) - touched)
+        draft.noting(files_rewritten=len(touched), files_kept=len(kept)).commit(kept)
         return self.read(table)
 
     def compact(self, table: Table) -> None:
@@ -186,19 +196,6 @@ class Lake:
         if len(self.paths(table)) > 1:
             self.replace(table, self.read(table))
 
-    def _write(self, table: Table, rows: DataFrame, load: Load) -> Draft:
-        rows = rows.selectExpr(*table.columns)
-        if wrong := {name: found for name, found in rows.dtypes if found != table.columns[name]}:
-            raise ValueError(f"{table.name} declares other types than {wrong}")
-
-        tally = NullTally(rows)
-        if table.file_format == "csv":
-            write_csv(tally.rows, load.folder)
-        else:
-            tally.rows.write.parquet(load.folder)
-        written = tally.result()
-        return Draft(self, table, load, {"rows": written.rows, "nulls": written.nulls})
-
     def _existing_paths(self, table: Table) -> list[str]:
         paths = self.paths(table)
         if not paths:
