@@ -18,8 +18,6 @@ def spark(tmp_path_factory):
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny jobs, which never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -49,7 +49,8 @@ def renamed(row, new_names):
 def test_the_star_is_made_of_whole_silver_rows_and_agrees_with_itself(spark, odd, target):
     silver = [renamed(row, GOLD_NAMES) for row in read_table(odd, SILVER_TRANSACTIONS)]
     wide = records(gold_star_build(spark, odd, target))
-    assert sorted(row["order_id"] for row in wide) == sorted({r["order_id"] for r in silver} - {None})
+    ids = {row["order_id"] for row in silver} - {None}
+    assert sorted(row["order_id"] for row in wide) == sorted(ids)
     assert {repr(row) for row in wide} <= {repr(row) for row in silver}
 
     lake, orders = Lake(spark, target), {row["order_id"]: renamed(row, STAR_NAMES) for row in wide}
@@ -117,7 +118,8 @@ def test_a_rename_survives_a_stop_and_is_done_only_once(spark, odd, target):
     gold_rename_in_place(spark, target, target)
     assert_matches_sql(lake.read_as_stored(WIDE), odd, sql_statement(gold_rename_in_place))
     before = all_files(target)
-    assert gold_rename_in_place(spark, target, target).columns[1:] == list(GOLD_TRANSACTIONS.columns)
+    again = gold_rename_in_place(spark, target, target)
+    assert again.columns == ["row_index", *GOLD_TRANSACTIONS.columns]
     assert all_files(target) == before
 
 

@@ -76,7 +76,8 @@ def test_tasks_that_fail_midway_neither_lose_nor_repeat_nor_miscount_rows(spark,
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("the executor is lost")
 
-    rows = spark.range(100, numPartitions=2).selectExpr("id AS key", "if(id < 30, NULL, '') AS note")
+    keys = spark.range(100, numPartitions=2).toDF("key")
+    rows = keys.withColumn("note", F.expr("if(key < 30, NULL, '')"))
     lake.create(NOTES, rows.mapInArrow(fail_once, NOTES.schema))
     assert sorted(content(lake)) == list(range(100))
     assert lake.report(NOTES) == {"rows": 100, "nulls": {"key": 0, "note": 30}}
@@ -111,7 +112,8 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_changed_key(spark, lake, tm
     expected |= {None: "merged", 6: "merged", 7: "last"}
     assert content(lake) == expected
     assert before & set(data_files(lake, NOTES)) == untouched
-    assert [folder.split("/")[-1][:13] for folder in lake.unused_folders(NOTES)] == ["00000002-more"]
+    (emptied,) = lake.unused_folders(NOTES)
+    assert "/00000002-more-" in emptied
 
     elsewhere = Lake(spark, shutil.copytree(lake.root, tmp_path / "elsewhere"))
     assert content(elsewhere) == expected

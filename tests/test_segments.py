@@ -197,7 +197,8 @@ def test_a_kept_model_puts_unseen_customers_with_their_own_kind(spark, source, t
 
 def test_without_established_customers_nobody_gets_a_cluster(spark, source):
     write_table(source, GOLD_TRANSACTIONS, one_order_each([1, 2], order_date=date(2025, 1, 1)))
-    assert sorted(segment_new_customers(spark, source).collect()) == [(0, True, None), (1, True, None)]
+    placed = segment_new_customers(spark, source)
+    assert sorted(placed.collect()) == [(0, True, None), (1, True, None)]
 
 
 def test_many_incomes_are_numbered_and_encoded_like_few(spark, odd):

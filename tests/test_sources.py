@@ -127,6 +127,7 @@ def test_the_manifest_lists_current_files_and_counts_records_not_lines(spark, ta
         "file_count": len(sizes),
         "total_bytes": sum(sizes.values()),
     }
-    assert {n: row["row_count"] for n, row in found.items()} == {"nothing": 0, "foreign": len(TEXTS)}
+    others = {name: row["row_count"] for name, row in found.items()}
+    assert others == {"nothing": 0, "foreign": len(TEXTS)}
     listed = layer_files(spark, target, layers=["silver"]).where("modified_at IS NOT NULL")
     assert dict(listed.select("path", "size_bytes").collect()) == sizes

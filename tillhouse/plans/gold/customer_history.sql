@@ -9,7 +9,8 @@ WITH days AS (
 ), changes AS (
     SELECT *
     FROM days
-    QUALIFY profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY customer_id ORDER BY order_date)
+    QUALIFY lag(profile) OVER (PARTITION BY customer_id ORDER BY order_date)
+        IS DISTINCT FROM profile
 )
 SELECT
     customer_id,

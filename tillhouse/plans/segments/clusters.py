@@ -50,7 +50,8 @@ def segment_customers(transactions: DataFrame, clusters: int, seed: int) -> Data
 def profile_clusters(segmented: DataFrame) -> DataFrame:
     """The size and the unscaled mean features of each cluster."""
     means = (F.expr(f"avg({name}) AS avg_{name}") for name in NUMBERS)
-    return segmented.where(IS_POINT).groupBy("prediction").agg(F.count("*").alias("customers"), *means)
+    clustered = segmented.where(IS_POINT)
+    return clustered.groupBy("prediction").agg(F.count("*").alias("customers"), *means)
 
 
 def customer_segmentation(
