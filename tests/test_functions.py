@@ -94,9 +94,10 @@ def test_integer_draws_reach_both_ends(spark):
     assert set(column(draws, "draw")) == {2, 3, 4}
 
 
-def test_poisson_counts_have_the_poisson_frequencies(spark):
+@pytest.mark.parametrize("mean", [0.01, 1.4, 61.0])
+def test_poisson_counts_have_the_poisson_frequencies(spark, mean):
     chances = spark.range(100_000).selectExpr("(id + 0.5D) / 100000 AS chance")
-    counts = Counter(column(chances.withColumn("count", poisson("chance", 1.4)), "count"))
-    for count in range(8):
-        expected = 100_000 * math.exp(-1.4) * 1.4**count / math.factorial(count)
+    counts = Counter(column(chances.withColumn("count", poisson("chance", mean)), "count"))
+    for count in range(150):
+        expected = 100_000 * math.exp(-mean) * mean**count / math.factorial(count)
         assert counts[count] == pytest.approx(expected, abs=1)

@@ -15,7 +15,7 @@ from tillhouse.operators.joins import broadcast_limit, hot_keys, lookup
 from tillhouse.operators.merging import unseen, upsert
 from tillhouse.operators.profiling import census, fingerprints
 from tillhouse.operators.ranking import first_rows, number_rows, top
-from tillhouse.operators.sampling import nth_lowest_key, numbered_sample, sample_with_replacement
+from tillhouse.operators.sampling import IS_DRAWN, add_sample, nth_lowest_key, numbered_sample
 from tillhouse.session import small_table
 
 FACTS = 24_000
@@ -37,6 +37,10 @@ def keyed(spark, count, partitions=4):
     return spark.range(count, numPartitions=partitions).withColumn(DRAW_KEY, F.col("id"))
 
 
+def draw(rows, population, size, seed):
+    return add_sample(rows, F.lit(True), population, size, seed).where(IS_DRAWN)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_shuffled_lookup_is_a_join_that_loads_all_tasks_evenly(spark, facts, dimension, how):
     with settings(spark, AS_IF_LARGE):
@@ -108,11 +112,11 @@ def test_a_top_list_breaks_ties_by_label_and_puts_nulls_last(spark):
 
 @pytest.mark.parametrize("population, size", [(1, 1), (3, 0), (3, 500), (500, 2), (20_000, 28_000)])
 def test_a_sample_has_exactly_the_size_asked_for(spark, population, size):
-    assert sample_with_replacement(keyed(spark, population), population, size, 1).count() == size
+    assert draw(keyed(spark, population), population, size, 1).count() == size
 
 
 def test_a_sample_repeats_rows_as_often_as_independent_draws_do(spark):
-    drawn = Counter(column(sample_with_replacement(keyed(spark, 10_000), 10_000, 14_000, 1), "id"))
+    drawn = Counter(column(draw(keyed(spark, 10_000), 10_000, 14_000, 1), "id"))
     times = Counter(drawn[row] for row in range(10_000))
     for count in range(6):
         expected = 10_000 * math.exp(-1.4) * 1.4**count / math.factorial(count)
@@ -121,7 +125,7 @@ def test_a_sample_repeats_rows_as_often_as_independent_draws_do(spark):
 
 def test_a_sample_depends_on_the_seed_and_not_on_the_split(spark):
     def draws(seed, partitions):
-        sample = sample_with_replacement(keyed(spark, 200, partitions), 200, 280, seed)
+        sample = draw(keyed(spark, 200, partitions), 200, 280, seed)
         return sorted(column(sample, "id"))
 
     numbered = numbered_sample(keyed(spark, 200), 200, 280, 1, "number", start=5)
@@ -131,7 +135,7 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_split(spark):
 
 def test_nothing_can_be_drawn_from_an_empty_table(spark):
     with pytest.raises(ValueError, match="empty"):
-        sample_with_replacement(keyed(spark, 0), 0, 1, 1)
+        draw(keyed(spark, 0), 0, 1, 1)
 
 
 def test_histograms_find_the_exact_nth_key(spark):

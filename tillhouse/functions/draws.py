@@ -6,6 +6,7 @@ the same plan can see other values. These draws hash a seed, a purpose and the r
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 # The column that tells rows apart for drawing; equal rows need different keys.
 DRAW_KEY = "draw_key"
 
+# A probability that a double cannot add to 1.
+_NEGLIGIBLE = 1e-17
+
 
 def random_bits(seed: int, purpose: str) -> Column:
     """A uniform number from 0 to 2**63 - 1, independent for each key and each purpose."""
@@ -30,12 +34,13 @@ def uniform_integer(seed: int, purpose: str, low: int | Column, high: int | Colu
 
 
 def poisson(chance: str, mean: float) -> Column:
-    """The Poisson count, for a small `mean`, that the uniform column `chance` stands for."""
-    branches = []
-    count, probability, cumulative = 0, math.exp(-mean), 0.0
-    while count <= mean or probability > 1e-17:
+    """The Poisson count that the uniform column `chance` stands for."""
+    branches, cumulative = [], 0.0
+    for count in itertools.count():
+        probability = math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
         cumulative += probability
-        branches.append(f"WHEN {chance} < {cumulative}D THEN {count}")
-        count += 1
-        probability *= mean / count
+        if probability > _NEGLIGIBLE:
+            branches.append(f"WHEN {chance} < {cumulative}D THEN {count}")
+        elif count > mean:
+            break
     return F.expr(f"CASE {' '.join(branches)} ELSE {count} END")

@@ -1,9 +1,11 @@
-"""A few bytes that stand in for a wide row where rows are only counted, as SQL text."""
+"""A few bytes that stand in for a wide row where rows are counted or matched, as SQL text."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+FINGERPRINT = ("hash_1", "hash_2")
+
 _MOST_COLUMNS = 63
 
 
@@ -32,4 +34,4 @@ def fingerprint(names: Iterable[str], pattern: str) -> list[str]:
     different rows, the chance that any two share both hashes is about 1e-15.
     """
     values = ", ".join([pattern, *names])
-    return [f"xxhash64({salt}, {values}) AS hash_{salt}" for salt in (1, 2)]
+    return [f"xxhash64({salt}, {values}) AS {name}" for salt, name in enumerate(FINGERPRINT)]

@@ -7,10 +7,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
+from tillhouse.session import materialize, shuffle_tasks
 
 # Rows looked at per shuffle partition to find hot keys; the join itself always sees every row.
 _PROBE_ROWS_PER_TASK = 2_000
+# While a task's share of a dimension is this small, hashing it spares sorting the facts.
+_HASH_TABLE_BYTES = 32 * 1024**2
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 16
 
@@ -21,19 +23,26 @@ def lookup(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> Dat
     A dimension is measured, and broadcast if it is within the session's broadcast threshold.
     A larger one is shuffled, with the hot keys of `facts` spread over several tasks.
     """
-    joined = facts
+    spark, joined = facts.sparkSession, facts
     for key, dimension in dimensions.items():
-        if fits_broadcast(dimension):
+        size = measured_bytes(dimension)
+        if size <= broadcast_limit(spark):
             joined = joined.join(F.broadcast(dimension), key, how)
+            continue
+        # Naming the strategy also keeps Spark from broadcasting, going by compressed file sizes.
+        strategy = "shuffle_hash" if size <= _HASH_TABLE_BYTES * shuffle_tasks(spark) else "merge"
+        hot = materialize(hot_keys(facts, key))
+        if hot.isEmpty():
+            joined = joined.join(dimension.hint(strategy), key, how)
         else:
-            joined = _salted_join(joined, dimension, key, how, materialize(hot_keys(facts, key)))
+            copies = _copy_per_salt(dimension, key, hot).hint(strategy)
+            joined = _with_salt(joined, key, hot).join(copies, [key, "_salt"], how).drop("_salt")
     return joined
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table's measured size is within the session's broadcast threshold."""
-    limit = broadcast_limit(rows.sparkSession)
-    return limit > 0 and measured_bytes(rows) <= limit
+    return measured_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -41,7 +50,7 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
     By that rule there are fewer than two hot keys per shuffle partition, whatever the table's size.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     total = max(rows.count(), 1)
     fraction = min(1.0, _PROBE_ROWS_PER_TASK * tasks / total)
     fair_share = total * fraction / tasks
@@ -71,23 +80,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: DataFrame
-) -> DataFrame:
-    """A join in which each hot key's rows are dealt out to copies of its dimension row.
+def _with_salt(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Deal each hot key's rows out to its slices; rows without a key match nothing under any salt.
 
-    The hints keep Spark from broadcasting after all, going by compressed file sizes.
+    A retried task deals its rows out in the same way, and yet copies of one row are spread too.
     """
-    if hot.isEmpty():
-        return facts.join(dimension.hint("merge"), key, how)
-
-    # A retried task deals its rows out in the same way, yet copies of one row are spread as well.
-    # Rows without a key match nothing, so any salt will do for them.
     scatter = F.hash(F.spark_partition_id(), *facts.columns)
-    slices = F.coalesce("_slices", F.lit(1))
-    salt = F.when(F.isnull(key), scatter).otherwise(F.pmod(scatter, slices))
-    dealt = facts.join(F.broadcast(hot), key, "left").select(*facts.columns, salt.alias("_salt"))
-    copied = dimension.join(F.broadcast(hot), key, "left").select(
-        *dimension.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_salt")
-    )
-    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
+    own_slice = F.pmod(scatter, F.coalesce("_slices", F.lit(1)))
+    salt = F.when(F.isnull(key), scatter).otherwise(own_slice)
+    return facts.join(F.broadcast(hot), key, "left").select(*facts.columns, salt.alias("_salt"))
+
+
+def _copy_per_salt(dimension: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    salts = F.expr("explode(sequence(0, coalesce(_slices, 1) - 1)) AS _salt")
+    return dimension.join(F.broadcast(hot), key, "left").select(*dimension.columns, salts)

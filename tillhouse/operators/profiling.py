@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.functions.fingerprints import fingerprint, null_names, null_pattern, pattern_of
+from tillhouse.functions.fingerprints import (
+    FINGERPRINT,
+    fingerprint,
+    null_names,
+    null_pattern,
+    pattern_of,
+)
 from tillhouse.session import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -35,11 +41,12 @@ class Tally(NamedTuple):
 class NullTally:
     """Counts the rows and nulls of `self.rows` during its first action, without a scan of its own.
 
-    Where an entry stands for several rows, the column `weight` says for how many.
+    Nulls are counted in the given `columns`. Where an entry stands for several rows, the column
+    `weight` says for how many.
     """
 
-    def __init__(self, rows: DataFrame, weight: str | None = None):
-        self._columns = [name for name in rows.columns if name != weight]
+    def __init__(self, rows: DataFrame, columns: Iterable[str], weight: str | None = None):
+        self._columns = list(columns)
         self._observation = Observation()
         if weight:
             counts = [f"sum(nvl2({name}, {weight}, 0))" for name in [weight, *self._columns]]
@@ -86,10 +93,15 @@ def census(rows: DataFrame, column_sets: Mapping[str, Collection[str]]) -> DataF
     )
 
 
+def with_fingerprint(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the `FINGERPRINT` of the named columns."""
+    marked = rows.withColumn("_nulls", F.expr(null_pattern(names)))
+    return marked.selectExpr(*rows.columns, *fingerprint(names, "_nulls"))
+
+
 def fingerprints(rows: DataFrame, *kept: str) -> DataFrame:
-    """The `kept` columns and the fingerprint of each row: as good as the row for counting."""
-    marked = rows.withColumn("nulls", F.expr(null_pattern(rows.columns)))
-    return marked.selectExpr(*kept, *fingerprint(rows.columns, "nulls"))
+    """The `kept` columns and the fingerprint of each whole row: as good as the row for counting."""
+    return with_fingerprint(rows, rows.columns).select(*kept, *FINGERPRINT)
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

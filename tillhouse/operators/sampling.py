@@ -4,44 +4,49 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import DRAW_KEY, poisson, random_bits, uniform
 from tillhouse.operators.ranking import number_rows
 
-_LARGEST_POISSON_MEAN = 4
+# The column that tells drawn copies from the rows that they were drawn from.
+IS_DRAWN = "is_drawn"
+
 _BANDS = 1024
 _SORTABLE_ROWS = 20_000
 
 
-def sample_with_replacement(rows: DataFrame, population: int, size: int, seed: int) -> DataFrame:
-    """Exactly `size` independent, uniform draws from `rows`, of which there are `population`.
+def add_sample(rows: DataFrame, among: Column, population: int, size: int, seed: int) -> DataFrame:
+    """All `rows`, and exactly `size` independent, uniform draws `among` a `population` of them.
 
     `DataFrame.sample` gives every row a Poisson number of copies, so its total is only about right.
     Here the rows get slightly too many copies in the same way, each copy gets a random key, and the
-    `size` lowest keys stay. Finding that cut-off reads only the keys; the rows never move.
+    `size` lowest keys stay. Finding that cut-off reads only the keys. The rows and their copies
+    then come from one scan.
 
     `rows` needs a unique `DRAW_KEY` column. The draws depend on it and the seed alone, and each
     comes with a new `DRAW_KEY` of its own.
     """
     if size == 0:
-        return rows.where(F.lit(False))
-    copies = _surplus_copies(rows, population, size, seed)
-    return copies.where(F.col(DRAW_KEY) <= nth_lowest_key(copies, size))
+        return rows.withColumn(IS_DRAWN, F.lit(False))
+    both = _with_surplus_copies(rows, among, population, size, seed)
+    cutoff = nth_lowest_key(both.where(among & F.col(IS_DRAWN)), size)
+    return both.where(~F.col(IS_DRAWN) | (F.col(DRAW_KEY) <= cutoff))
 
 
 def numbered_sample(
     rows: DataFrame, population: int, size: int, seed: int, name: str, start: int
 ) -> DataFrame:
-    """The draws of `sample_with_replacement`, counted without gaps from `start` in column `name`.
+    """Only the draws of `add_sample` among all rows, counted from `start` in the column `name`.
 
     Numbering sorts the copies by key, which also shows where to cut them off.
     """
     if size == 0:
         return rows.where(F.lit(False)).withColumn(name, F.lit(start).cast("bigint"))
-    copies = _surplus_copies(rows.withColumn("_source", F.col(DRAW_KEY)), population, size, seed)
-    numbered = number_rows(copies, [DRAW_KEY, "_source"], name, start)
+    sources = rows.withColumn("_source", F.col(DRAW_KEY))
+    copies = _with_surplus_copies(sources, F.lit(True), population, size, seed).where(IS_DRAWN)
+    numbered = number_rows(copies.drop(IS_DRAWN), [DRAW_KEY, "_source"], name, start)
     return numbered.where(F.col(name) < start + size).drop("_source")
 
 
@@ -70,26 +75,19 @@ def nth_lowest_key(rows: DataFrame, n: int, sortable_rows: int = _SORTABLE_ROWS)
     return found[0]
 
 
-def _surplus_copies(rows: DataFrame, population: int, size: int, seed: int) -> DataFrame:
+def _with_surplus_copies(
+    rows: DataFrame, among: Column, population: int, size: int, seed: int
+) -> DataFrame:
     if population == 0:
         raise ValueError("cannot draw from an empty table")
     # Ten standard deviations of surplus: too few copies turn up less than once in 1e20 runs.
-    return _poisson_copies(rows, (size + 10 * math.sqrt(size) + 50) / population, seed)
-
-
-def _poisson_copies(rows: DataFrame, mean: float, seed: int) -> DataFrame:
-    # A sum of Poisson counts is a Poisson count, so a large mean is drawn in several small parts.
-    parts = math.ceil(mean / _LARGEST_POISSON_MEAN)
-    if parts > 1:
-        rows = _repeat(rows.withColumn("_copies", F.lit(parts)))
-    counted = rows.withColumn("_chance", uniform(seed, "copies")).withColumn(
-        "_copies", poisson("_chance", mean / parts)
+    mean = (size + 10 * math.sqrt(size) + 50) / population
+    copies = F.when(among, poisson("_chance", mean)).otherwise(0)
+    return (
+        rows.withColumn("_chance", uniform(seed, "copies"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies)))
+        .withColumn(IS_DRAWN, F.col("_copy") > 0)
+        .withColumn(DRAW_KEY, F.xxhash64(DRAW_KEY, "_copy"))
+        .withColumn(DRAW_KEY, random_bits(seed, "draw"))
+        .drop("_chance", "_copy")
     )
-    return _repeat(counted.drop("_chance")).withColumn(DRAW_KEY, random_bits(seed, "draw"))
-
-
-def _repeat(rows: DataFrame) -> DataFrame:
-    """Each row `_copies` times, every copy under a key of its own."""
-    copies = rows.selectExpr("*", "posexplode(array_repeat(true, _copies)) AS (_copy, _filler)")
-    rekeyed = copies.withColumn(DRAW_KEY, F.xxhash64(DRAW_KEY, "_copy"))
-    return rekeyed.drop("_copies", "_copy", "_filler")

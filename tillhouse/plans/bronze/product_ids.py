@@ -9,6 +9,7 @@ from tillhouse.functions.draws import uniform_integer
 from tillhouse.operators.cleaning import nullify_missing
 from tillhouse.operators.columns import require_columns
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.profiling import with_fingerprint
 from tillhouse.operators.ranking import number_rows
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import PRODUCT_DESCRIPTION, RAW_COLUMNS, RAW_TRANSACTIONS, Table
@@ -38,11 +39,13 @@ def product_ids_per_product(
     product's id, missing values as null. Returns the products with their ids and row counts.
     """
     raw = nullify_missing(Lake(spark, source).read(RAW_TRANSACTIONS))
-    # As a struct, a description matches itself in a join even where parts of it are null.
-    described = raw.withColumn("product", F.struct(*PRODUCT_DESCRIPTION))
-    counted = described.groupBy("product").agg(F.count("*").alias("row_count"))
-    products = number_rows(counted, ["product"], "product_id", start=FIRST_PRODUCT_ID)
-
-    identified = lookup(described, product=products.select("product", "product_id"))
-    Lake(spark, target).replace(IDENTIFIED_TRANSACTIONS, identified)
-    return products.select("product.*", "product_id", "row_count")
+    counted = raw.groupBy(*PRODUCT_DESCRIPTION).agg(F.count("*").alias("row_count"))
+    products = number_rows(counted, PRODUCT_DESCRIPTION, "product_id", start=FIRST_PRODUCT_ID)
+
+    # Fingerprints match where parts of a description are null, and are cheaper to ship and sort.
+    ids = with_fingerprint(products, PRODUCT_DESCRIPTION).selectExpr(
+        "hash_1", "hash_2 AS expected", "product_id"
+    )
+    identified = lookup(with_fingerprint(raw, PRODUCT_DESCRIPTION), hash_1=ids)
+    Lake(spark, target).replace(IDENTIFIED_TRANSACTIONS, identified.where("hash_2 = expected"))
+    return products.select(*PRODUCT_DESCRIPTION, "product_id", "row_count")

@@ -6,12 +6,12 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import move_to_year
 from tillhouse.functions.draws import DRAW_KEY, uniform
-from tillhouse.operators.sampling import numbered_sample, sample_with_replacement
+from tillhouse.operators.sampling import IS_DRAWN, add_sample, numbered_sample
 from tillhouse.plans.bronze.raw import dated_transactions
 from tillhouse.plans.quality.profiles import YEAR_SUMMARY_COLUMNS, summarize_years
 from tillhouse.sources.lake import Lake
@@ -41,26 +41,24 @@ class SyntheticYear:
         """The number of draws, in exact arithmetic: as doubles, 45 * 1.4 falls short of 63."""
         return math.floor(base_rows * Fraction(str(self.growth)))
 
-    def move(self, draws: DataFrame, seed: int, *, year: str, date: str, total: str) -> DataFrame:
-        """Drawn rows with the three named columns moved to the target year and uplifted."""
-        uplift = uniform(seed, "uplift", self.lowest_uplift, self.highest_uplift)
-        return draws.withColumns(
-            {
-                year: F.lit(self.target_year).cast(draws.schema[year].dataType),
-                date: move_to_year(date, self.target_year),
-                total: F.col(total) * uplift,
-            }
-        )
+    def changes(self, seed: int, *, year: str, date: str, total: str) -> dict[str, Column]:
+        """A drawn row's new values in the three named columns."""
+        return {
+            year: F.lit(self.target_year),
+            date: move_to_year(date, self.target_year),
+            total: F.col(total) * uniform(seed, "uplift", self.lowest_uplift, self.highest_uplift),
+        }
 
 
 def with_synthetic_year(transactions: DataFrame, year: SyntheticYear, seed: int) -> DataFrame:
     """The transactions and their synthetic copies, which keep their source's transaction id."""
-    base = transactions.where(F.col("txn_year") == year.base_year)
-    base_rows = base.count()
-    draws = sample_with_replacement(base, base_rows, year.size(base_rows), seed)
-    copies = year.move(draws, seed, year="txn_year", date="txn_date", total="total_amount")
-    real = transactions.withColumn("is_synthetic", F.lit(False))
-    return real.unionByName(copies.withColumn("is_synthetic", F.lit(True)))
+    in_base_year = F.col("txn_year") == year.base_year
+    base_rows = transactions.where(in_base_year).count()
+    combined = add_sample(transactions, in_base_year, base_rows, year.size(base_rows), seed)
+    changes = year.changes(seed, year="txn_year", date="txn_date", total="total_amount")
+    return combined.withColumns(
+        {name: F.when(F.col(IS_DRAWN), new).otherwise(F.col(name)) for name, new in changes.items()}
+    ).withColumnRenamed(IS_DRAWN, "is_synthetic")
 
 
 def augment_year(
@@ -105,5 +103,5 @@ def augment_year_fresh_keys(
     keyed = sources.withColumn(DRAW_KEY, F.col("source_order_id"))
     first_id = (highest_id or 0) + 1
     draws = numbered_sample(keyed, base_rows, year.size(base_rows), seed, "order_id", first_id)
-    moved = year.move(draws, seed, year="order_year", date="order_date", total="order_total_amount")
-    return moved.selectExpr("order_id", *sources.columns)
+    changes = year.changes(seed, year="order_year", date="order_date", total="order_total_amount")
+    return draws.withColumns(changes).selectExpr("order_id", *sources.columns)

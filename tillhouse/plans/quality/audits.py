@@ -41,16 +41,13 @@ _LINKS = {
 def silver_reject_reasons(spark: SparkSession, source: str) -> DataFrame:
     """Rows and money that silver drops, for each combination of missing columns."""
     bronze = wide_bronze(Lake(spark, source))
-    return (
-        bronze.groupBy(F.expr(f"{null_pattern(bronze.columns)} AS nulls"))
-        .agg(F.count("*").alias("row_count"), F.sum(finite("total_amount")).alias("lost_amount"))
-        .where("nulls != 0")
-        .selectExpr(
-            f"array_join({null_names('nulls', bronze.columns)}, ',') AS missing_columns",
-            "row_count",
-            "lost_amount",
-        )
+    marked = bronze.withColumn("nulls", F.expr(null_pattern(bronze.columns)))
+    lost = marked.groupBy("nulls").agg(
+        F.expr("count_if(nulls != 0) AS row_count"),
+        F.sum(finite("total_amount")).alias("lost_amount"),
     )
+    names = f"array_join({null_names('nulls', bronze.columns)}, ',') AS missing_columns"
+    return lost.where("row_count > 0").selectExpr(names, "row_count", "lost_amount")
 
 
 def dedupe_loss_by_year(spark: SparkSession, source: str) -> DataFrame:

@@ -23,6 +23,7 @@ from tillhouse.session import materialize, side_by_side, small_table
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import GOLD_TRANSACTIONS, Table
 
+# The number of segments that the business plans with, and the seed of the k-means start.
 CLUSTERS = 4
 SEED = 1
 

@@ -19,7 +19,7 @@ from tillhouse.plans.segments.features import (
     encode_incomes,
     number_incomes,
 )
-from tillhouse.session import cached
+from tillhouse.session import cached, shuffle_tasks
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import Table
 
@@ -35,7 +35,7 @@ def cached_points(points: DataFrame, count: int, *more: str) -> Iterator[DataFra
 
     They are laid out by customer id, so that a seeded start does not depend on the input files.
     """
-    most_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_tasks = shuffle_tasks(points.sparkSession)
     tasks = min(most_tasks, math.ceil(max(count, 1) / _FEWEST_POINTS_PER_TASK))
     arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     with cached(arranged.selectExpr(*COORDINATES, *more)) as held:

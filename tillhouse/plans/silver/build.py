@@ -84,7 +84,7 @@ def _store_split(origin: Lake, lake: Lake, table: Table, as_of_year: int = AS_OF
 def _stage_wide(lake: Lake, bronze: DataFrame) -> Draft:
     """Repeated rows stay in the wide table, so only their fingerprints are shuffled, to count."""
     rows = nullify_missing(bronze)
-    before = NullTally(rows)
+    before = NullTally(rows, rows.columns)
     indexed = complete_rows(before.rows).withColumn("row_index", F.monotonically_increasing_id())
     write = partial(lake.stage, SILVER_TRANSACTIONS, indexed)
     draft, distinct_rows = side_by_side(lake.spark, [write, fingerprints(rows).distinct().count])
@@ -93,8 +93,9 @@ def _stage_wide(lake: Lake, bronze: DataFrame) -> Draft:
 
 def _stage_split(lake: Lake, table: Table, bronze: DataFrame, as_of_year: int) -> Draft:
     """One shuffle both removes a split's repeated rows and counts them."""
-    counted = count_copies(nullify_missing(bronze.selectExpr(*_BRONZE_SPLIT[table].columns)))
-    before = NullTally(counted, weight="copies")
+    columns = _BRONZE_SPLIT[table].columns
+    counted = count_copies(nullify_missing(bronze.selectExpr(*columns)))
+    before = NullTally(counted, columns, weight="copies")
     rows = before.rows.drop("copies")
     if "birth_year" in table.columns:
         rows = rows.withColumn("birth_year", as_of_year - F.col("age"))

@@ -36,6 +36,9 @@ from tillhouse.tables import Table
 
 log = logging.getLogger(__name__)
 
+# The layers whose loads report the nulls in each column besides the number of rows.
+_CLEANED_LAYERS = ("silver", "gold")
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -121,13 +124,13 @@ class Lake:
         return [folder for folder in folders if posixpath.basename(folder) not in in_use]
 
     def stage(self, table: Table, rows: DataFrame, kind: str = FULL) -> Draft:
-        """Write the table's columns of `rows` as a new load, counting rows and nulls on the way."""
+        """Write the table's columns of `rows` as a new load, counting them on the way."""
         load = next_load(self.files, self.table_folder(table), kind)
         rows = rows.selectExpr(*table.columns)
         if wrong := {name: found for name, found in rows.dtypes if found != table.columns[name]}:
             raise ValueError(f"{table.name} declares other types than {wrong}")
 
-        tally = NullTally(rows)
+        tally = NullTally(rows, table.columns if table.layer in _CLEANED_LAYERS else ())
         if table.file_format == "csv":
             write_csv(tally.rows, load.folder)
         else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,12 +12,14 @@ from tillhouse.sources.lake import Lake
 from tillhouse.tables import Table
 
 # State per customer or product outgrows the heap, so it lives in RocksDB.
-_STATE_SETTINGS = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Every partition commits a state store in every batch, which a row per month is not worth.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,7 @@ def run_stream(
     name: str,
     pace: Pace,
     output_mode: str = "append",
+    state: Mapping[str, str] = LARGE_STATE,
 ) -> None:
     """Feed each micro-batch to `store`, which must be safe to call twice with the same one."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -55,7 +58,7 @@ def run_stream(
         .option("checkpointLocation", f"{lake.root}/streams/{name}")
         .trigger(**trigger)
     )
-    with _state_settings(lake.spark):
+    with _settings(lake.spark, state):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -64,13 +67,13 @@ def run_stream(
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts; those that the user made stand."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+def _settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they need to hold only that long."""
+    before = {name: spark.conf.get(name) for name in changes}
     try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.set(name, value)
