@@ -192,21 +192,6 @@ def assert_matches_sql(frame, folder, sql):
     assert_same_rows(found.to_pylist(), expected.to_pylist(), ordered)
 
 
-@contextmanager
-def settings(spark, changes):
-    before = {name: spark.conf.get(name, None) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def unique_name():
     return f"test_{uuid.uuid4().hex}"
 

@@ -15,7 +15,6 @@ from tests.support import (
     csv_records,
     read_table,
     records,
-    settings,
     write_table,
 )
 from tillhouse.plans.bronze.build import bronze_build
@@ -28,6 +27,7 @@ from tillhouse.plans.bronze.synthetic import (
     augment_year,
     augment_year_fresh_keys,
 )
+from tillhouse.session import settings
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import BRONZE_SPLITS, GOLD_ORDERS, PRODUCT_DESCRIPTION, RAW_TRANSACTIONS
 

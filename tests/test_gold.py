@@ -11,7 +11,6 @@ from tests.support import (
     csv_records,
     read_table,
     records,
-    settings,
     stopping_at,
     unique_name,
     write_table,
@@ -26,6 +25,7 @@ from tillhouse.plans.gold.maintenance import (
 )
 from tillhouse.plans.gold.publishing import EXPORTS, catalog_publish, gold_csv_export
 from tillhouse.plans.gold.star import gold_order_facts, gold_star_build, key_of
+from tillhouse.session import settings
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import (
     GOLD_CUSTOMERS,

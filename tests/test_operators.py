@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same_rows, column, plan_of, records, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, column, plan_of, records
 from tillhouse.functions.draws import DRAW_KEY, random_bits
 from tillhouse.operators.cleaning import first_per_key, nulls_last
 from tillhouse.operators.columns import rename_columns, require_columns
@@ -16,7 +16,7 @@ from tillhouse.operators.merging import unseen, upsert
 from tillhouse.operators.profiling import census, fingerprints
 from tillhouse.operators.ranking import first_rows, number_rows, top
 from tillhouse.operators.sampling import IS_DRAWN, add_sample, nth_lowest_key, numbered_sample
-from tillhouse.session import small_table
+from tillhouse.session import settings, small_table
 
 FACTS = 24_000
 

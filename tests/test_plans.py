@@ -5,8 +5,9 @@ import re
 
 import pytest
 
-from tests.support import AS_IF_LARGE, plan_of, settings
+from tests.support import AS_IF_LARGE, plan_of
 from tillhouse.jobs import all_jobs, sql_statement
+from tillhouse.session import settings
 
 JOBS = all_jobs()
 READ_ONLY = [

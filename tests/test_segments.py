@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import AS_IF_LARGE, assert_same_rows, read_table, records, settings, write_table
+from tests.support import AS_IF_LARGE, assert_same_rows, read_table, records, write_table
 from tillhouse.operators.clustering import nearest, refine, settle
 from tillhouse.plans.segments.clusters import (
     SEGMENT_PROFILES,
@@ -28,7 +28,7 @@ from tillhouse.plans.segments.features import (
     number_incomes,
 )
 from tillhouse.plans.segments.model import SEGMENT_MODEL
-from tillhouse.session import small_table
+from tillhouse.session import settings, small_table
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import GOLD_TRANSACTIONS
 

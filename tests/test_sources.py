@@ -3,9 +3,9 @@
 import pytest
 
 from tests.odd_tables import TEXTS
-from tests.support import assert_same_rows, csv_records, data_files, read_table, records, settings
+from tests.support import assert_same_rows, csv_records, data_files, read_table, records
 from tillhouse.plans.quality.storage import cloud_storage_access, layer_files, layer_manifest
-from tillhouse.session import small_table
+from tillhouse.session import settings, small_table
 from tillhouse.sources.cloud import ClientCredentials, authorize, container_root
 from tillhouse.sources.csv_files import (
     read_csv,

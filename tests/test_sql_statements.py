@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 import tillhouse
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql
 from tillhouse.jobs import all_jobs, sql_statement
+from tillhouse.session import settings
 
 STATED = {name: job for name, job in all_jobs().items() if sql_statement(job)}
 every_stated_job = pytest.mark.parametrize("job", STATED.values(), ids=STATED)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-# RFC 4180 quoting. Possessive quantifiers keep matching linear, however long the line is.
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
-_FIELD_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|[^,]*+)"?+,'
+# RFC 4180 quoting. A field can match in only one way, which keeps matching linear.
+_INSIDE_QUOTES = r'[^"]*(?:""[^"]*)*+'
+ANY_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*)'
+_FIELD_CONTENT = rf'"?+((?<="){_INSIDE_QUOTES}|[^,]*)"?+,'
 
 
 def has_fields(line: str, patterns: Iterable[str]) -> str:

@@ -7,11 +7,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 # Plain numbers with so few digits that they fit the type whatever these are.
 SHORT_NUMBER = {
-    "int": r"-?[0-9]{1,9}+(?:\.[0-9]++)?",
-    "double": r"-?[0-9]{1,308}+(?:\.[0-9]++)?",
+    "int": r"-?[0-9]{1,9}(?:\.[0-9]+)?",
+    "double": r"-?[0-9]{1,308}(?:\.[0-9]+)?",
 }
 
 # The nearest doubles below and above each integer type whose truncation no longer fits it.

@@ -51,12 +51,12 @@ def numbered_sample(
 
 
 def nth_lowest_key(rows: DataFrame, n: int, sortable_rows: int = _SORTABLE_ROWS) -> int:
-    """The exact `n`-th lowest of non-negative `DRAW_KEY` values, counted from 1.
+    """The exact `n`-th lowest of non-negative `DRAW_KEY` values, of which there are not many more.
 
-    Histograms narrow the search to one band of keys, until few enough lie below the wanted one.
+    Histograms narrow the search to one band of keys, until that band is small enough to sort.
     """
-    band, low, width = rows.select(DRAW_KEY), 0, 2**63
-    while n > sortable_rows:
+    band, count, low, width = rows.select(DRAW_KEY), n, 0, 2**63
+    while count > sortable_rows:
         width = max(width // _BANDS, 1)
         histogram = band.groupBy(F.expr(f"({DRAW_KEY} - {low}L) DIV {width}L")).count()
         for number, count in sorted(histogram.collect()):

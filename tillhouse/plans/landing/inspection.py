@@ -23,9 +23,11 @@ def csv_type_inference(spark: SparkSession, source: str) -> DataFrame:
     """
     records = well_shaped_records(Lake(spark, source).read(LANDING_LINES))
     text = F.col("text")
+    # Most texts start with a letter, which sorts after the digits; they need no pattern.
+    after_digits = text >= ":"
     kind = (
         F.when(F.expr(is_missing_text("text")), _KINDS.index("missing"))
-        .when(~text.rlike(PLAIN_NUMBER), _KINDS.index("text"))
+        .when(after_digits | ~text.rlike(PLAIN_NUMBER), _KINDS.index("text"))
         .when(text.rlike(_INTEGER), _KINDS.index("integer"))
         .otherwise(_KINDS.index("decimal"))
     )

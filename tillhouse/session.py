@@ -30,16 +30,30 @@ SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start a session. Sizing is left to spark-submit or the cluster's defaults."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
+def build_session(master: str | None = None, more: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with `SETTINGS` and `more`. Sizing is left to spark-submit or the cluster."""
+    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(more or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for the block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

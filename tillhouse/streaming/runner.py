@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from tillhouse.session import settings
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import Table
 
-# State per customer or product outgrows the heap, so it lives in RocksDB.
-LARGE_STATE = {
+# State per customer or product outgrows the heap, so it lives in RocksDB unless the session
+# says otherwise.
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # Every partition commits a state store in every batch, which a row per month is not worth.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ def run_stream(
     name: str,
     pace: Pace,
     output_mode: str = "append",
-    state: Mapping[str, str] = LARGE_STATE,
+    small_state: bool = False,
 ) -> None:
     """Feed each micro-batch to `store`, which must be safe to call twice with the same one."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -58,22 +59,11 @@ def run_stream(
         .option("checkpointLocation", f"{lake.root}/streams/{name}")
         .trigger(**trigger)
     )
-    with _settings(lake.spark, state):
+    large_state = {key: lake.spark.conf.get(key, ours) for key, ours in _LARGE_STATE.items()}
+    # A query copies the session's settings when it starts, so they need to hold only that long.
+    with settings(lake.spark, _SMALL_STATE if small_state else large_state):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only that long."""
-    before = {name: spark.conf.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

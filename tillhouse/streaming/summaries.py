@@ -13,7 +13,7 @@ from tillhouse.functions.dates import calendar_month, month_label
 from tillhouse.plans.reports.sales import order_totals, roll_up
 from tillhouse.plans.segments.features import FEATURE_COLUMNS, summarize_customers
 from tillhouse.sources.lake import Lake
-from tillhouse.streaming.runner import SMALL_STATE, Pace, arrivals, run_stream
+from tillhouse.streaming.runner import Pace, arrivals, run_stream
 from tillhouse.tables import GOLD_ORDERS, GOLD_PRODUCTS, GOLD_TRANSACTIONS, Table
 
 MONTHLY_SALES = Table(
@@ -50,7 +50,7 @@ def stream_monthly_sales(
         F.col("units").alias("total_units"),
         "total_amount",
     )
-    run_stream(monthly, store, lake, MONTHLY_SALES.name, pace, "complete", SMALL_STATE)
+    run_stream(monthly, store, lake, MONTHLY_SALES.name, pace, "complete", small_state=True)
     return lake.read_or_empty(MONTHLY_SALES)
 
 
