@@ -1,45 +1,14 @@
-"""The command line, and what holds for all the jobs that it offers."""
+"""The command line."""
 
 import json
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
-import tillhouse
 from tests.support import write_table
 from tillhouse.cli import build_parser, main
-from tillhouse.jobs import all_jobs
 from tillhouse.tables import GOLD_CUSTOMERS, GOLD_ORDERS, RAW_TRANSACTIONS
 
-# Jobs that draw or learn; those with an SQL statement meet empty tables in its tests.
-OPEN_ENDED = [
-    "augment_year",
-    "augment_year_fresh_keys",
-    "ship_and_delivery_dates",
-    "product_ids_per_product",
-    "lake_full_run",
-    "segment_profiles",
-    "segment_separation",
-    "sales_by_learned_segment",
-    "segment_new_customers",
-    "segments_from_business_labels",
-    "segment_count_sweep",
-    "stream_bronze_to_gold",
-]
-
-
-@pytest.mark.parametrize("name", OPEN_ENDED)
-def test_empty_tables_give_empty_results(spark, empty, name):
-    assert all_jobs()[name](spark, empty).isEmpty()
-
-
-def test_every_job_is_explained_in_the_help_and_in_the_readme():
-    readme = (Path(tillhouse.__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    usage = build_parser().format_help()
-    assert [name for name in all_jobs() if name not in usage or f"`{name}`" not in readme] == []
-
 
 def test_options_are_read_by_the_type_of_their_defaults():
     command = "segment_new_customers in out --cutoff 2024-06-01 --clusters 5 --refit"

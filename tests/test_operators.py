@@ -59,6 +59,15 @@ def test_a_shuffled_lookup_spreads_copies_of_one_row(spark, dimension):
     assert per_task.total() == FACTS and max(per_task.values()) < FACTS / 3
 
 
+def test_a_shuffled_lookup_deals_rows_out_alike_after_its_shuffle_is_lost(spark, facts, dimension):
+    with settings(spark, AS_IF_LARGE):
+        joined = lookup(facts, key=dimension).withColumn("task", F.spark_partition_id())
+        before = sorted(joined.collect())
+        shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+        shuffles.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+        assert sorted(joined.collect()) == before
+
+
 def test_a_lookup_broadcasts_only_what_it_has_measured_as_small(spark, dimension):
     facts = spark.range(1000).toDF("key")
     bulky = dimension.withColumn("label", F.repeat("label", 100))

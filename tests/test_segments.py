@@ -5,11 +5,10 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import AS_IF_LARGE, assert_same_rows, read_table, records, write_table
-from tillhouse.operators.clustering import nearest, refine, settle
+from tillhouse.operators.clustering import refine, settle, with_nearest
 from tillhouse.plans.segments.clusters import (
     SEGMENT_PROFILES,
     customer_segmentation,
@@ -212,11 +211,11 @@ def test_many_incomes_are_numbered_and_encoded_like_few(spark, odd):
 
 def test_a_point_halfway_goes_to_the_lower_number(spark):
     point = small_table(spark, [[0.0]], "x double")
-    assert point.select(nearest(["x"], {3: [-1.0], 1: [1.0]})).first()[0] == 1
+    assert with_nearest(point, ["x"], {3: [-1.0], 1: [1.0]}, "cluster").collect() == [(0.0, 1)]
 
 
 def test_settling_refills_an_empty_cluster_and_refining_leaves_it_empty(spark):
     points = small_table(spark, [(0.0, 0), (1.0, 1), (9.0, 1), (10.0, 2)], "x double, start int")
     _, clusters = settle(points, ["x"], {0: [0.0], 1: [500.0], 2: [10.0]}, 3)
     assert sorted(cluster.size for cluster in clusters.values()) == [1, 1, 2]
-    assert refine(points, ["x"], F.col("start")) == ({0: [0.5], 2: [9.5]}, 2)
+    assert refine(points, ["x"], "start") == ({0: [0.5], 2: [9.5]}, 2)

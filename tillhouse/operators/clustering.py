@@ -1,4 +1,7 @@
-"""Euclidean k-means over numeric columns that hold no nulls."""
+"""Euclidean k-means over numeric columns that hold no nulls.
+
+Each iteration is one pass over the points, and brings back one row per cluster.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,6 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -34,53 +36,44 @@ class Cluster:
     newcomers: int
 
 
-class Spread(NamedTuple):
-    """A cluster's number of points, their mean, and their mean squared distance to it."""
-
-    size: int
-    mean: list[float]
-    variance: float
-
-
-def nearest(features: Sequence[str], centres: Centres) -> Column:
-    """The number of the nearest centre, ties to the lowest; null if there are no centres."""
-    return _closest(features, centres)["number"] if centres else F.lit(None).cast("int")
+def with_nearest(
+    points: DataFrame, features: Sequence[str], centres: Centres, name: str
+) -> DataFrame:
+    """Set `name` to the number of the nearest centre, ties to the lowest; null without centres."""
+    if not centres:
+        return points.withColumn(name, F.lit(None).cast("int"))
+    placed = _with_closest(points, features, centres)
+    return placed.withColumn(name, F.col("_closest.number")).drop("_closest")
 
 
 def describe_clusters(
-    points: DataFrame, features: Sequence[str], centres: Centres, before: Column | None = None
+    points: DataFrame, features: Sequence[str], centres: Centres, before: str | None = None
 ) -> dict[int, Cluster]:
-    """Put every point with its nearest centre and sum up the non-empty clusters, in one pass.
+    """Put every point with its nearest centre and sum up the non-empty clusters.
 
-    `before` is each point's earlier cluster; points that leave it count as newcomers elsewhere.
+    The column `before` holds each point's earlier cluster; a point that leaves it is a newcomer.
     """
-    placed = points.withColumns(
-        {"_now": _closest(features, centres), "_before": F.lit(None) if before is None else before}
-    )
-    summary = placed.groupBy("_now.number").agg(
-        F.count("*"),
-        _mean(features),
-        F.sum("_now.cost"),
-        F.expr("count_if(_now.number != _before)"),
-    )
-    return {number: Cluster(*figures) for number, *figures in summary.collect()}
+    placed, number = _with_closest(points, features, centres), F.col("_closest.number")
+    newcomers = F.count_if(number != F.col(before)) if before else F.lit(0)
+    figures = F.count("*"), _mean(features), F.sum("_closest.cost"), newcomers
+    return {row[0]: Cluster(*row[1:]) for row in placed.groupBy(number).agg(*figures).collect()}
 
 
 def refine(
-    points: DataFrame, features: Sequence[str], start: Column, iterations: int = ITERATIONS
+    points: DataFrame, features: Sequence[str], start: str, iterations: int = ITERATIONS
 ) -> tuple[Centres, int]:
-    """Lloyd's algorithm from given clusters; returns the last centres and the iterations run.
+    """Lloyd's algorithm from the clusters in `start`: the last centres and the iterations run.
 
     It stops after the first iteration that moves no point. A cluster that runs empty stays empty.
     """
     means = dict(points.groupBy(start).agg(_mean(features)).collect())
-    centres, before, done = {}, start, 0
+    centres, placed, done = {}, points, 0
     while means and done < iterations:
         centres, done = means, done + 1
-        clusters = describe_clusters(points, features, centres, before)
+        clusters = describe_clusters(placed, features, centres, before=start)
         if not any(cluster.newcomers for cluster in clusters.values()):
             break
-        means, before = _means(clusters), nearest(features, centres)
+        means, placed = _means(clusters), with_nearest(points, features, centres, start)
     return centres, done
 
 
@@ -109,12 +102,13 @@ def settle(
         k = points.select(*features).distinct().limit(k).count()
 
     for _ in range(_MOST_SETTLING_ITERATIONS):
+        means = _means(clusters)
         if len(clusters) < max(k, len(centres)):
-            centres = _without_empty_clusters(points, features, _means(clusters), k)
+            centres = _without_empty_clusters(points, features, means, k)
             clusters = describe_clusters(points, features, centres)
             continue
-        means = _means(clusters)
-        after = describe_clusters(points, features, means, before=nearest(features, centres))
+        placed = with_nearest(points, features, centres, "_before")
+        after = describe_clusters(placed, features, means, before="_before")
         little_to_gain = _little_to_gain(centres, clusters) and _little_to_gain(means, after)
         if little_to_gain and _few_moved(after):
             break
@@ -124,35 +118,27 @@ def settle(
     return centres, clusters
 
 
-def silhouette(features: Sequence[str], own: str, clusters: Mapping[int, Spread]) -> Column:
-    """How much closer each point lies to its cluster `own` than to the next one, from -1 to 1.
+def with_silhouettes(points: DataFrame, features: Sequence[str], own: str) -> DataFrame:
+    """Add `silhouette`: how much closer a point lies to its cluster `own` than to the next one.
 
+    It runs from -1 to 1. A point alone in its cluster scores 0; a single cluster gives null.
     A point's mean squared distance to a cluster's points is its squared distance to their mean plus
-    their variance, so no two points are ever compared. A point alone in its cluster scores 0, and
-    with a single cluster the score is null.
+    their variance, so no two points are ever compared.
     """
+    spread = F.expr(" + ".join(f"var_pop({name})" for name in features))
+    clusters = points.groupBy(own).agg(_mean(features), F.count("*"), spread).collect()
     if len(clusters) < 2:
-        return F.lit(None).cast("double")
-    listed = ", ".join(
-        f"({number} AS number, {size}L AS size, {variance}D AS variance, {_at(features, mean)})"
-        for number, (size, mean, variance) in clusters.items()
-    )
-    distance = f"({_squared_distance(features)} + centre.variance)"
-    to_the_others = f"try_divide({distance} * centre.size, centre.size - 1)"
-    within = f"if(centre.number = {own}, {to_the_others}, NULL)"
-    outside = f"if(centre.number != {own}, {distance}, NULL)"
-    near, far = (
-        F.expr(f"array_min(transform(array({listed}), centre -> {mean_distance}))")
-        for mean_distance in (within, outside)
-    )
-    return F.coalesce(F.try_divide(far - near, F.greatest(near, far)), F.lit(0.0))
+        return points.withColumn("silhouette", F.lit(None).cast("double"))
 
-
-def spreads(points: DataFrame, features: Sequence[str], own: str) -> dict[int, Spread]:
-    """The spread of each cluster that the column `own` names."""
-    variance = F.expr(" + ".join(f"var_pop({name})" for name in features))
-    summary = points.groupBy(own).agg(F.count("*"), _mean(features), variance)
-    return {number: Spread(*figures) for number, *figures in summary.collect()}
+    within, outside = [], []
+    for number, _, size, variance in clusters:
+        distance = F.expr(_squared_distance(features, number)) + variance
+        within.append(F.when(F.col(own) == number, F.try_divide(distance * size, F.lit(size - 1))))
+        outside.append(F.when(F.col(own) != number, distance))
+    beside = _with_centres(points, features, {number: mean for number, mean, *_ in clusters})
+    measured = beside.withColumns({"_near": F.coalesce(*within), "_far": F.least(*outside)})
+    score = F.expr("coalesce(try_divide(_far - _near, greatest(_near, _far)), 0)")
+    return measured.select(*points.columns, score.alias("silhouette"))
 
 
 def _without_empty_clusters(
@@ -161,8 +147,9 @@ def _without_empty_clusters(
     """The occupied centres, renumbered, and the point farthest from them if one is missing."""
     centres = [occupied[number] for number in sorted(occupied)]
     if len(centres) < k:
-        distance = _closest(features, occupied)["cost"]
-        centres.append(list(points.select(*features).orderBy(distance.desc(), *features).first()))
+        placed = _with_closest(points, features, occupied)
+        farthest = placed.orderBy(F.desc("_closest.cost"), *features).select(*features).first()
+        centres.append(list(farthest))
     return dict(enumerate(centres))
 
 
@@ -185,23 +172,31 @@ def _means(clusters: Mapping[int, Cluster]) -> Centres:
 
 
 def _mean(features: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'avg({name})' for name in features)})")
+    means = ", ".join(f"avg({name})" for name in features)
+    return F.expr(f"array({means})")
 
 
-def _closest(features: Sequence[str], centres: Centres) -> Column:
-    """The squared distance `cost` to the nearest centre, and that centre's `number`.
+def _with_closest(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
+    """Add `_closest`: the squared distance `cost` to the nearest centre, and its `number`."""
+    scored = (f"({_squared_distance(features, n)} AS cost, {n} AS number)" for n in sorted(centres))
+    closest = F.expr(f"array_min(array({', '.join(scored)}))")
+    return _with_centres(points, features, centres).withColumn("_closest", closest).drop("_centres")
 
-    The centres enter as one array value. Spelled out as constants, they would give each iteration
-    new code to compile, and for many clusters a method too long for the JVM to compile at all.
-    """
-    listed = ", ".join(f"({n} AS number, {_at(features, centre)})" for n, centre in centres.items())
-    scored = f"({_squared_distance(features)} AS cost, centre.number AS number)"
-    return F.expr(f"array_min(transform(array({listed}), centre -> {scored}))")
 
+def _with_centres(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
+    """Add all centres' coordinates to every point, as the struct `_centres`.
 
-def _at(features: Sequence[str], place: Sequence[float]) -> str:
-    return ", ".join(f"{value}D AS {name}" for name, value in zip(features, place))
+    Coming from a one-row generator they stay data, where constants would become part of the
+    generated code. All iterations thus run the same code, which the JVM optimizes only once.
+    """
+    coordinates = ", ".join(
+        f"{value}D AS {name}_{number}"
+        for number in sorted(centres)
+        for name, value in zip(features, centres[number])
+    )
+    return points.withColumn("_centres", F.expr(f"explode(array(struct({coordinates})))"))
 
 
-def _squared_distance(features: Sequence[str]) -> str:
-    return " + ".join(f"pow({name} - centre.{name}, 2)" for name in features)
+def _squared_distance(features: Sequence[str], number: int) -> str:
+    offsets = (f"({name} - _centres.{name}_{number})" for name in features)
+    return " + ".join(f"{offset} * {offset}" for offset in offsets)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.clustering import fit_kmeans, nearest, refine, silhouette, spreads
+from tillhouse.operators.clustering import fit_kmeans, refine, with_nearest, with_silhouettes
 from tillhouse.plans.reports.sales import order_totals
 from tillhouse.plans.segments.features import (
     COORDINATES,
@@ -93,15 +93,11 @@ def segment_separation(
     customers = materialize(summarize_customers(Lake(spark, source).read(GOLD_TRANSACTIONS)))
     model = SegmentModel.fit(customers, clusters, seed)
     points = model.scaler.scale(model.assign(customers)).where(IS_POINT)
-    score = silhouette(COORDINATES, "prediction", spreads(points, COORDINATES, "prediction"))
-    return (
-        points.select("prediction", score.alias("score"))
-        .groupBy("prediction")
-        .agg(
-            F.count("*").alias("customers"),
-            F.avg("score").alias("silhouette"),
-            F.expr("count_if(score < 0) AS borderline_customers"),
-        )
+    scored = with_silhouettes(points, COORDINATES, "prediction")
+    return scored.groupBy("prediction").agg(
+        F.count("*").alias("customers"),
+        F.avg("silhouette").alias("silhouette"),
+        F.expr("count_if(silhouette < 0) AS borderline_customers"),
     )
 
 
@@ -168,12 +164,9 @@ def segments_from_business_labels(spark: SparkSession, source: str) -> DataFrame
         "start_cluster", F.expr(f"CASE customer_segment {cases} ELSE {len(BUSINESS_SEGMENTS)} END")
     )
     with cached_points(started, count, "start_cluster") as held:
-        centres, iterations = refine(held, COORDINATES, F.col("start_cluster"))
-    return started.select(
-        "customer_id",
-        "start_cluster",
-        nearest(COORDINATES, centres).alias("prediction"),
-        F.lit(iterations).alias("rounds"),
+        centres, iterations = refine(held, COORDINATES, "start_cluster")
+    return with_nearest(started, COORDINATES, centres, "prediction").select(
+        "customer_id", "start_cluster", "prediction", F.lit(iterations).alias("rounds")
     )
 
 

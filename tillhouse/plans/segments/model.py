@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.clustering import Centres, fit_kmeans, nearest
+from tillhouse.operators.clustering import Centres, fit_kmeans, with_nearest
 from tillhouse.plans.segments.features import (
     COORDINATES,
     IS_POINT,
@@ -38,7 +38,8 @@ def cached_points(points: DataFrame, count: int, *more: str) -> Iterator[DataFra
     most_tasks = shuffle_tasks(points.sparkSession)
     tasks = min(most_tasks, math.ceil(max(count, 1) / _FEWEST_POINTS_PER_TASK))
     arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    with cached(arranged.selectExpr(*COORDINATES, *more)) as held:
+    # Points have no nulls. Saying so in the schema frees the generated distance code of checks.
+    with cached(arranged.select(*COORDINATES, *more).fillna(0, COORDINATES)) as held:
         held.count()
         yield held
 
@@ -64,8 +65,9 @@ class SegmentModel:
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add income_encoded and `prediction`, the nearest centre; null if a number is missing."""
         scaled = self.scaler.scale(encode_incomes(customers, self.incomes))
-        prediction = F.when(F.expr(IS_POINT), nearest(COORDINATES, self.centres))
-        return scaled.withColumn("prediction", prediction).drop(*COORDINATES)
+        placed = with_nearest(scaled.fillna(0, COORDINATES), COORDINATES, self.centres, "nearest")
+        prediction = F.when(F.expr(IS_POINT), F.col("nearest"))
+        return placed.withColumn("prediction", prediction).drop("nearest", *COORDINATES)
 
     def save(self, lake: Lake, settings: dict[str, Any]) -> None:
         """Store the model together with the settings that it was learned under."""
