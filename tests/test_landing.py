@@ -16,6 +16,7 @@ def line_keys(rows):
 def test_every_line_is_accepted_refused_or_skipped_and_stored_once(spark, odd, target):
     raw_csv_ingest(spark, odd, target)
     accepted = line_keys(raw_csv_ingest(spark, odd, target))
+    assert len(Lake(spark, target).paths(RAW_RECORDS)) == 1
     refused = line_keys(Lake(spark, target).read(QUARANTINE))
     expected = [
         (line["file_name"], line["line_no"])

@@ -2,13 +2,17 @@
 
 import pytest
 
-from tests.support import assert_same_rows, csv_records, read_table, records, write_table
+from tests.odd_tables import record_line
+from tests.support import assert_same_rows, csv_records, read_table, records, row_of, write_table
+from tillhouse.plans.gold.star import gold_star_build
 from tillhouse.plans.silver.build import silver_build
-from tillhouse.plans.silver.external import load_silver_csv
+from tillhouse.plans.silver.external import import_silver_csv, load_silver_csv
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import (
     BRONZE_TRANSACTIONS,
+    GOLD_TRANSACTIONS,
+    RAW_COLUMNS,
     SILVER_CUSTOMERS,
     SILVER_ORDERS,
     SILVER_PRODUCTS,
@@ -68,3 +72,14 @@ def test_files_with_an_unnamed_index_and_spaced_names_load_unchanged(spark, odd,
         for row in read_table(odd, SILVER_TRANSACTIONS)
     ]
     assert_same_rows(records(load_silver_csv(spark, source)), expected)
+
+
+def test_gold_is_built_from_silver_files_under_the_senders_titles(spark, tmp_path, target):
+    titles = ",".join(RAW_COLUMNS).replace("txn_", "").replace("full_", "").replace("_name", "")
+    file = tmp_path / "silver.csv"
+    file.write_text(
+        f",{titles.title()},Ship Date,Delivery Date,Product ID\n"
+        f"0,{record_line()},2024-03-09,2024-03-11,10000\n"
+    )
+    import_silver_csv(spark, str(file), target)
+    assert records(gold_star_build(spark, target, target)) == [row_of(GOLD_TRANSACTIONS)]

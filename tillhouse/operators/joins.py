@@ -15,6 +15,7 @@ _PROBE_ROWS_PER_TASK = 2_000
 _HASH_TABLE_BYTES = 32 * 1024**2
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 16
+_FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date")
 
 
 def lookup(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> DataFrame:
@@ -61,14 +62,10 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of a table, counted from its values; file sizes understate it."""
-    leaves = []
-    for field in rows.schema:
-        if field.dataType.typeName() == "struct":
-            leaves += [(f"{field.name}.{part.name}", part.dataType) for part in field.dataType]
-        else:
-            leaves.append((field.name, field.dataType))
-    sizes = [f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(leaves)}L"] + [
-        f"coalesce(octet_length({name}), 0)" for name, kind in leaves if kind.typeName() == "string"
+    sizes = [f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)}L"] + [
+        f"coalesce(octet_length(string({name})), 0)"
+        for name, sql_type in rows.dtypes
+        if sql_type not in _FIXED_WIDTH
     ]
     return rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 

@@ -39,6 +39,11 @@ def complete_rows(bronze: DataFrame) -> DataFrame:
     return truncate_columns(bronze, WHOLE_NUMBER_COLUMNS | {"birth_year": "int"}).dropna()
 
 
+def with_row_index(rows: DataFrame) -> DataFrame:
+    """Add a unique row_index, with gaps, that rises within each CSV file that is read."""
+    return rows.withColumn("row_index", F.monotonically_increasing_id())
+
+
 def silver_build(
     spark: SparkSession, source: str, target: str | None = None, *, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
@@ -85,8 +90,7 @@ def _stage_wide(lake: Lake, bronze: DataFrame) -> Draft:
     """Repeated rows stay in the wide table, so only their fingerprints are shuffled, to count."""
     rows = nullify_missing(bronze)
     before = NullTally(rows, rows.columns)
-    indexed = complete_rows(before.rows).withColumn("row_index", F.monotonically_increasing_id())
-    write = partial(lake.stage, SILVER_TRANSACTIONS, indexed)
+    write = partial(lake.stage, SILVER_TRANSACTIONS, with_row_index(complete_rows(before.rows)))
     draft, distinct_rows = side_by_side(lake.spark, [write, fingerprints(rows).distinct().count])
     return _with_losses(draft, before.result(), distinct_rows)
 

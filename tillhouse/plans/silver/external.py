@@ -4,8 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.silver.build import with_row_index
 from tillhouse.sources.csv_files import read_csv_by_header
-from tillhouse.tables import SILVER_COLUMNS
+from tillhouse.sources.lake import Lake
+from tillhouse.tables import SILVER_COLUMNS, SILVER_TRANSACTIONS
+
+# Title in the senders' exports -> column name, where the two differ by more than case and spaces.
+EXPORT_TITLES = {
+    "name": "full_name",
+    "state": "state_name",
+    "date": "txn_date",
+    "year": "txn_year",
+    "month": "txn_month",
+    "time": "txn_time",
+}
 
 
 def load_silver_csv(spark: SparkSession, source: str) -> DataFrame:
@@ -14,4 +26,10 @@ def load_silver_csv(spark: SparkSession, source: str) -> DataFrame:
     Such files carry an unnamed index column and names like 'Ship Date'. The declared schema spares
     an inference pass and keeps times and phone numbers as text. A missing column is an error.
     """
-    return read_csv_by_header(spark, source, SILVER_COLUMNS)
+    return read_csv_by_header(spark, source, SILVER_COLUMNS, EXPORT_TITLES)
+
+
+def import_silver_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Make the CSV files at `source` the lake's wide silver table, to build gold from or merge."""
+    rows = with_row_index(load_silver_csv(spark, source))
+    return Lake(spark, target).replace(SILVER_TRANSACTIONS, rows)

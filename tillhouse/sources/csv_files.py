@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.tables import Columns, schema_of
@@ -51,15 +53,19 @@ def read_csv_inferred(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.options(**_READ_OPTIONS, inferSchema=True).csv(paths)
 
 
-def read_csv_by_header(spark: SparkSession, paths: Paths, columns: Columns) -> DataFrame:
+def read_csv_by_header(
+    spark: SparkSession, paths: Paths, columns: Columns, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read the declared columns from files that another tool wrote.
 
-    Header names match in any case and order, a space standing for an underscore. Other columns,
-    such as an unnamed row index, are left out. All files must share one header.
+    Header names match in any case and order, a space standing for an underscore; `aliases` maps
+    further names to columns. Other columns, such as an unnamed row index, are left out. All files
+    must share one header.
     """
     first_line = spark.read.options(**_READ_OPTIONS | {"header": False}).csv(paths).first()
     header = [title or "" for title in first_line or ()]
-    titles = {title.lower().replace(" ", "_"): _quoted(title) for title in header}
+    names = (title.lower().replace(" ", "_") for title in header)
+    titles = {(aliases or {}).get(name, name): _quoted(title) for name, title in zip(names, header)}
     if len(titles) < len(header):
         raise ValueError(f"the CSV header names a column twice: {header}")
     if absent := [name for name in columns if name not in titles]:

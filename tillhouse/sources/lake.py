@@ -167,8 +167,12 @@ class Lake:
         """Add rows. A numbered batch is added once, however often a restarted stream offers it."""
         kind = MORE if batch_id is None else f"batch{batch_id}"
         loads = committed_loads(self.files, self.table_folder(table))
-        if kind == MORE or all(load.kind != kind for load in loads):
-            self.stage(table, rows, kind).commit()
+        if kind != MORE and any(load.kind == kind for load in loads):
+            return
+        draft = self.stage(table, rows, kind)
+        # An empty load would only slow readers down and make the table look changed.
+        if draft.report["rows"] or not self.has(table):
+            draft.commit()
 
     def append_new(self, table: Table, rows: DataFrame, key: Iterable[str]) -> None:
         """Add the rows whose key the table lacks; stored rows are neither changed nor rewritten."""
