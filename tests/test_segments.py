@@ -89,6 +89,14 @@ def test_every_odd_customer_is_listed_and_only_complete_ones_are_clustered(spark
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("kinds", [[1], [1, 1, 2], [1] * 200 + [2, 3, 4]], ids=len)
+def test_up_to_four_distinct_points_each_get_a_cluster_of_their_own(spark, source, kinds):
+    write_table(source, GOLD_TRANSACTIONS, one_order_each(kinds))
+    sizes = dict(segment_profiles(spark, source).select("prediction", "customers").collect())
+    assert sorted(sizes) == list(range(len(set(kinds))))
+    assert sorted(sizes.values()) == sorted(Counter(kinds).values())
+
+
 def test_profiles_are_the_sizes_and_means_of_the_stored_clusters(spark, sample, segmented):
     rows, lake = segmented
     expected = []

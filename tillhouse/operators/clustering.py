@@ -85,7 +85,8 @@ def fit_kmeans(
     There are fewer than `k` only if there are fewer distinct points.
     """
     vectors = points.select(array_to_vector(F.array(*features)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=iterations).fit(vectors)
+    # The block solver, which MLlib may choose by itself, fails on fewer than k distinct points.
+    model = KMeans(k=k, seed=seed, maxIter=iterations, solver="row").fit(vectors)
     centres = {number: centre.tolist() for number, centre in enumerate(model.clusterCenters())}
     return settle(points, features, centres, k)
 
