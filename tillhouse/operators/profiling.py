@@ -31,33 +31,30 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 
 class Tally(NamedTuple):
-    """How many entries passed, how many rows they stand for, and the nulls in each column."""
+    """How many rows passed, the nulls in each of their columns, and the sum of their weights."""
 
-    entries: int
     rows: int
     nulls: dict[str, int]
+    weight: int
 
 
 class NullTally:
-    """Counts the rows and nulls of `self.rows` during its first action, without a scan of its own.
+    """Counts the rows of `self.rows` and the nulls in its `columns` during its first action.
 
-    Nulls are counted in the given `columns`. Where an entry stands for several rows, the column
-    `weight` says for how many.
+    The counts need no scan of their own. Taken in an action's last stage, they are not affected by
+    retried tasks either.
     """
 
-    def __init__(self, rows: DataFrame, columns: Iterable[str], weight: str | None = None):
+    def __init__(self, rows: DataFrame, columns: Iterable[str], weight: str = "1"):
         self._columns = list(columns)
         self._observation = Observation()
-        if weight:
-            counts = [f"sum(nvl2({name}, {weight}, 0))" for name in [weight, *self._columns]]
-        else:
-            counts = [f"count({name})" for name in ["*", *self._columns]]
-        observed = F.expr(f"array(count(*), {', '.join(counts)}) AS counts")
+        counts = ", ".join(f"count({name})" for name in ["*", *self._columns])
+        observed = F.expr(f"array(sum({weight}), {counts}) AS counts")
         self.rows = rows.observe(self._observation, observed)
 
     def result(self) -> Tally:
-        entries, rows, *filled = (count or 0 for count in self._observation.get["counts"])
-        return Tally(entries, rows, {name: rows - n for name, n in zip(self._columns, filled)})
+        weight, rows, *filled = (count or 0 for count in self._observation.get["counts"])
+        return Tally(rows, {name: rows - n for name, n in zip(self._columns, filled)}, weight)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -13,10 +13,14 @@ from tillhouse.operators.profiling import count_copies
 from tillhouse.sources.cloud import ClientCredentials, authorize
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.manifest import FoundTable, find_tables
-from tillhouse.tables import SILVER_TRANSACTIONS
+from tillhouse.tables import SILVER_TRANSACTIONS, Table
 
 LAYERS = ("silver", "gold")
 
+_LABELS = {"layer": "string", "table_name": "string", "file_format": "string"}
+_FILE = {"path": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
+LAYER_FILES = Table("reports", "layer_files", _LABELS | _FILE)
+
 
 def cloud_storage_access(
     spark: SparkSession, source: str, credentials: ClientCredentials | None = None
@@ -48,22 +52,21 @@ def layer_files(spark: SparkSession, source: str, *, layers: Sequence[str] = LAY
 
 
 def layer_manifest(
-    spark: SparkSession, source: str, *, layers: Sequence[str] = LAYERS
+    spark: SparkSession, source: str, target: str | None = None, *, layers: Sequence[str] = LAYERS
 ) -> DataFrame:
-    """The tables stored in the layers, each with its format and its rows, files and bytes."""
-    summaries = []
-    for table in _tables_in(Lake(spark, source), layers):
-        records = table.records(spark).selectExpr("true AS is_record", "0L AS size_bytes")
-        files = table.data_files(spark).selectExpr("false AS is_record", "size_bytes")
-        summaries.append(
-            records.unionByName(files).select(
-                *table.labels(),
-                F.expr("count_if(is_record) AS row_count"),
-                F.expr("count_if(NOT is_record) AS file_count"),
-                F.expr("coalesce(sum(size_bytes), 0) AS total_bytes"),
-            )
-        )
-    return stack(summaries)
+    """The tables stored in the layers, each with its format and its rows, files and bytes.
+
+    The list of the single files is kept as the report `layer_files`.
+    """
+    files = Lake(spark, target).replace(LAYER_FILES, layer_files(spark, source, layers=layers))
+    sizes = files.groupBy(*_LABELS).agg(
+        F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes")
+    )
+    counts = stack(
+        table.records(spark).select(*table.labels(), F.count("*").alias("row_count"))
+        for table in _tables_in(Lake(spark, source), layers)
+    )
+    return counts.join(sizes, list(_LABELS))
 
 
 def _tables_in(lake: Lake, layers: Sequence[str]) -> list[FoundTable]:

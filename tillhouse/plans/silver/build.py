@@ -105,13 +105,13 @@ def _stage_split(lake: Lake, table: Table, bronze: DataFrame, as_of_year: int) -
         rows = rows.withColumn("birth_year", as_of_year - F.col("age"))
     draft = lake.stage(table, complete_rows(rows))
     read = before.result()
-    return _with_losses(draft, read, read.entries)
+    return _with_losses(draft, read, distinct_rows=read.rows)
 
 
 def _with_losses(draft: Draft, read: Tally, distinct_rows: int) -> Draft:
     return draft.noting(
-        rows_read=read.rows,
-        rows_repeated=read.rows - distinct_rows,
-        rows_dropped=read.rows - draft.report["rows"],
+        rows_read=read.weight,
+        rows_repeated=read.weight - distinct_rows,
+        rows_dropped=read.weight - draft.report["rows"],
         missing_before=read.nulls,
     )

@@ -7,6 +7,7 @@ Parquet tables is therefore a lake as well. Each table may have one writer at a
 
 from __future__ import annotations
 
+import json
 import logging
 import posixpath
 from collections.abc import Iterable, Mapping, Sequence
@@ -59,7 +60,7 @@ class Draft:
     def commit(self, kept: Sequence[str] = ()) -> None:
         """Publish the load together with its report and, for a patch, the files that it keeps."""
         self.load.commit(self.lake.files, self.report, kept)
-        log.info("wrote %d rows to %s", self.report["rows"], self.load.folder)
+        log.info("wrote %s: %s", self.load.folder, json.dumps(self.report))
 
 
 class Lake:

@@ -11,6 +11,8 @@ from tillhouse.session import settings
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import Table
 
+# By default Spark passes over a file that is dated a week before the newest one it has seen.
+_EVER = "36500d"
 # State per customer or product outgrows the heap, so it lives in RocksDB unless the session
 # says otherwise.
 _LARGE_STATE = {
@@ -37,7 +39,9 @@ class Pace:
 
 def arrivals(origin: Lake, table: Table, pace: Pace) -> DataFrame:
     """The table's Parquet files as a stream, under its declared schema."""
-    reader = origin.spark.readStream.option("maxBytesPerTrigger", pace.batch_bytes)
+    if not origin.files.exists(origin.plain_path(table)):
+        raise FileNotFoundError(f"files must arrive in {origin.plain_path(table)}, which is absent")
+    reader = origin.spark.readStream.options(maxBytesPerTrigger=pace.batch_bytes, maxFileAge=_EVER)
     # As a pattern, the path may name a single file as well as a folder.
     return reader.schema(table.schema).parquet(f"{origin.root}/{{{table.name}.parquet}}")
 
