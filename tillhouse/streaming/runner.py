@@ -7,22 +7,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.session import settings
+from tillhouse.session import settings, shuffle_tasks
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import Table
 
 # By default Spark passes over a file that is dated a week before the newest one it has seen.
 _EVER = "36500d"
-# State per customer or product outgrows the heap, so it lives in RocksDB unless the session
-# says otherwise.
-_LARGE_STATE = {
+_INPUT_BYTES_PER_STATE_PARTITION = 256 * 1024**2
+# State per customer or product outgrows the heap, so it lives in RocksDB unless the session says
+# otherwise.
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Every partition commits a state store in every batch, which a row per month is not worth.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
 @dataclass(frozen=True)
@@ -30,11 +29,14 @@ class Pace:
     """How a stream takes up files.
 
     A backlog is worked off in batches of about `batch_bytes`, so that a failure repeats little.
-    With an `interval`, such as "1 minute", the stream goes on looking for new files.
+    With an `interval`, such as "1 minute", the stream goes on looking for new files. The first run
+    fixes the number of `state_partitions` for good; set it for a stream that starts small but will
+    grow.
     """
 
     batch_bytes: int = 256 * 1024**3
     interval: str = ""
+    state_partitions: int = 0
 
 
 def arrivals(origin: Lake, table: Table, pace: Pace) -> DataFrame:
@@ -46,6 +48,16 @@ def arrivals(origin: Lake, table: Table, pace: Pace) -> DataFrame:
     return reader.schema(table.schema).parquet(f"{origin.root}/{{{table.name}.parquet}}")
 
 
+def partitions_for_state(origin: Lake, table: Table) -> int:
+    """One partition per core, or more for a large backlog.
+
+    Each commits a state store in every batch and none is ever merged, so spare ones are costly.
+    """
+    _, backlog = origin.files.footprint(origin.plain_path(table))
+    cores = origin.spark.sparkContext.defaultParallelism
+    return min(max(cores, backlog // _INPUT_BYTES_PER_STATE_PARTITION), shuffle_tasks(origin.spark))
+
+
 def run_stream(
     rows: DataFrame,
     store: Callable[[DataFrame, int], None],
@@ -53,9 +65,12 @@ def run_stream(
     name: str,
     pace: Pace,
     output_mode: str = "append",
-    small_state: bool = False,
+    state_partitions: int = 0,
 ) -> None:
-    """Feed each micro-batch to `store`, which must be safe to call twice with the same one."""
+    """Feed each micro-batch to `store`, which must be safe to call twice with the same one.
+
+    A stream with state names its `state_partitions`, which those of `pace` overrule.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(output_mode)
@@ -63,9 +78,12 @@ def run_stream(
         .option("checkpointLocation", f"{lake.root}/streams/{name}")
         .trigger(**trigger)
     )
-    large_state = {key: lake.spark.conf.get(key, ours) for key, ours in _LARGE_STATE.items()}
+    state = {}
+    if state_partitions:
+        state = {key: lake.spark.conf.get(key, ours) for key, ours in _STATE_STORE.items()}
+        state["spark.sql.shuffle.partitions"] = str(pace.state_partitions or state_partitions)
     # A query copies the session's settings when it starts, so they need to hold only that long.
-    with settings(lake.spark, _SMALL_STATE if small_state else large_state):
+    with settings(lake.spark, state):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -13,7 +13,7 @@ from tillhouse.functions.dates import calendar_month, month_label
 from tillhouse.plans.reports.sales import order_totals, roll_up
 from tillhouse.plans.segments.features import FEATURE_COLUMNS, summarize_customers
 from tillhouse.sources.lake import Lake
-from tillhouse.streaming.runner import Pace, arrivals, run_stream
+from tillhouse.streaming.runner import Pace, arrivals, partitions_for_state, run_stream
 from tillhouse.tables import GOLD_ORDERS, GOLD_PRODUCTS, GOLD_TRANSACTIONS, Table
 
 MONTHLY_SALES = Table(
@@ -50,7 +50,8 @@ def stream_monthly_sales(
         F.col("units").alias("total_units"),
         "total_amount",
     )
-    run_stream(monthly, store, lake, MONTHLY_SALES.name, pace, "complete", small_state=True)
+    # The state is one row per calendar month, however many orders there are.
+    run_stream(monthly, store, lake, MONTHLY_SALES.name, pace, "complete", state_partitions=2)
     return lake.read_or_empty(MONTHLY_SALES)
 
 
@@ -70,7 +71,8 @@ def stream_revenue_by_category(
         lake.replace(CATEGORY_REVENUE, per_category.withColumnRenamed("units", "total_revenue"))
 
     totals = order_totals(arrivals(origin, GOLD_ORDERS, pace), "product_id")
-    run_stream(totals, store, lake, CATEGORY_REVENUE.name, pace, output_mode="complete")
+    partitions = partitions_for_state(origin, GOLD_ORDERS)
+    run_stream(totals, store, lake, CATEGORY_REVENUE.name, pace, "complete", partitions)
     return lake.read_or_empty(CATEGORY_REVENUE)
 
 
@@ -78,11 +80,12 @@ def stream_customer_features(
     spark: SparkSession, source: str, target: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each customer's features up to date, even if their first order arrives last."""
-    lake = Lake(spark, target)
+    origin, lake = Lake(spark, source), Lake(spark, target)
 
     def store(changed: DataFrame, _batch_id: int) -> None:
         lake.merge(CUSTOMER_FEATURES, changed, "customer_id")
 
-    features = summarize_customers(arrivals(Lake(spark, source), GOLD_TRANSACTIONS, pace))
-    run_stream(features, store, lake, CUSTOMER_FEATURES.name, pace, output_mode="update")
+    features = summarize_customers(arrivals(origin, GOLD_TRANSACTIONS, pace))
+    partitions = partitions_for_state(origin, GOLD_TRANSACTIONS)
+    run_stream(features, store, lake, CUSTOMER_FEATURES.name, pace, "update", partitions)
     return lake.read_or_empty(CUSTOMER_FEATURES)
