@@ -7,8 +7,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import Stop, all_files, column, data_files, stopping_at
-from tillhouse.session import small_table
-from tillhouse.sources.lake import Lake
+from tillhouse.session import settings, small_table
+from tillhouse.sources.lake import WORKING_FORMAT, Lake
 from tillhouse.tables import Table
 
 NOTES = Table("gold", "notes", {"key": "bigint", "note": "string"})
@@ -120,6 +120,22 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_changed_key(spark, lake, tm
     assert all("elsewhere" in path for path in elsewhere.paths(NOTES))
 
 
+def test_the_working_format_applies_to_full_loads_and_readers_follow(spark, lake):
+    table = Table("silver", "notes", NOTES.columns, "csv")
+    lake.create(table, notes(spark, [1], "first"))
+    with settings(spark, {WORKING_FORMAT: "parquet"}):
+        lake.append(table, notes(spark, [2], "second"))
+        assert {file.suffix for file in data_files(lake, table)} == {".csv"}
+        with pytest.raises(ValueError, match="as Parquet"):
+            lake.merge(table, notes(spark, [2], "merged"), "key")
+        lake.compact(table)
+    assert {file.suffix for file in data_files(lake, table)} == {".parquet"}
+    assert sorted(lake.read(table).collect()) == [(1, "first"), (2, "second")]
+
+    with settings(spark, {WORKING_FORMAT: "excel"}), pytest.raises(ValueError, match="one of"):
+        lake.replace(table, notes(spark, [3], "third"))
+
+
 def test_reading_says_what_is_absent(spark, lake):
     with pytest.raises(FileNotFoundError, match="notes"):
         lake.read(NOTES)

@@ -12,7 +12,8 @@ from tillhouse.plans.gold.publishing import EXPORTS
 from tillhouse.plans.lake_run import LAYER_COUNTS, Run, lake_full_run
 from tillhouse.plans.reports.sales import REPORTS
 from tillhouse.plans.segments.clusters import CUSTOMER_SEGMENTS
-from tillhouse.sources.lake import Lake
+from tillhouse.session import settings
+from tillhouse.sources.lake import FORMATS, WORKING_FORMAT, Lake
 from tillhouse.sources.manifest import find_tables
 from tillhouse.tables import (
     BRONZE_TRANSACTIONS,
@@ -68,8 +69,10 @@ def test_each_complete_transaction_becomes_one_order(spark, odd, resumed):
         assert any(stems_from(order, row) for row in complete[order["order_id"]])
 
 
-def test_a_stop_does_not_change_the_result(spark, odd, resumed):
-    uninterrupted = records(lake_full_run(spark, odd))
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_neither_a_stop_nor_the_format_changes_the_result(spark, odd, resumed, file_format):
+    with settings(spark, {WORKING_FORMAT: file_format}):
+        uninterrupted = records(lake_full_run(spark, odd))
     assert_same_rows(records(lake_full_run(spark, odd, resumed.root)), uninterrupted)
 
 

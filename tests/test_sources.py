@@ -1,4 +1,7 @@
-"""CSV files, numbered lines, cloud credentials and the listing of what a lake holds."""
+"""CSV files, numbered lines, cloud credentials and the listing of what a lake holds.
+
+All files, the deliberately broken ones included, are made up for the tests.
+"""
 
 import pytest
 

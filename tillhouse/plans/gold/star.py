@@ -67,7 +67,8 @@ def gold_star_build(
 
     The star is derived from the written wide table, so all four show the same surviving rows. None
     is published before every key is found unique, and each comes with its nulls per column. Unless
-    `replace` is set, the job fails without a change if one of the tables exists.
+    `replace` is set, the job fails without a change if one of the tables exists, even from a run
+    that stopped while it was publishing.
     """
     lake = Lake(spark, target)
     if not replace:

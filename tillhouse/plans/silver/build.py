@@ -40,7 +40,7 @@ def complete_rows(bronze: DataFrame) -> DataFrame:
 
 
 def with_row_index(rows: DataFrame) -> DataFrame:
-    """Add a unique row_index, with gaps, that rises within each CSV file that is read."""
+    """Add a unique row_index, with gaps, that rises in the order in which rows are read."""
     return rows.withColumn("row_index", F.monotonically_increasing_id())
 
 

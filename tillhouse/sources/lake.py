@@ -37,6 +37,11 @@ from tillhouse.tables import Table
 
 log = logging.getLogger(__name__)
 
+FORMATS = ("parquet", "csv")
+# The session setting that overrules the declared format of the bronze and silver tables.
+WORKING_FORMAT = "spark.tillhouse.workingFormat"
+
+_WORKING_LAYERS = ("bronze", "silver")
 # The layers whose loads report the nulls in each column besides the number of rows.
 _CLEANED_LAYERS = ("silver", "gold")
 
@@ -51,7 +56,7 @@ class Draft:
     report: dict[str, Any]
 
     def read(self) -> DataFrame:
-        return _read_paths(self.lake.spark, self.table, [self.load.folder])
+        return _read_paths(self.lake.spark, self.table, [self.load.folder], self.load.file_format)
 
     def noting(self, **findings: Any) -> Draft:
         """The same draft with more in its report than the row and null counts."""
@@ -92,14 +97,14 @@ class Lake:
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema."""
         paths = self._existing_paths(table)
-        return _read_paths(self.spark, self._in_stored_format(table, paths), paths)
+        return _read_paths(self.spark, table, paths, self._stored_format(table, paths))
 
     def read_as_stored(self, table: Table) -> DataFrame:
         """The table with the columns and types that its files declare, where they declare any."""
         paths = self._existing_paths(table)
-        if self._in_stored_format(table, paths).file_format == "parquet":
+        if self._stored_format(table, paths) == "parquet":
             return self.spark.read.parquet(*paths)
-        return _read_paths(self.spark, table, paths)
+        return read_csv(self.spark, paths, table.columns)
 
     def read_checked(self, table: Table) -> DataFrame:
         """Like `read`, but fail on a column that the files lack, which would read as all null."""
@@ -126,13 +131,13 @@ class Lake:
 
     def stage(self, table: Table, rows: DataFrame, kind: str = FULL) -> Draft:
         """Write the table's columns of `rows` as a new load, counting them on the way."""
-        load = next_load(self.files, self.table_folder(table), kind)
+        load = next_load(self.files, self.table_folder(table), kind, self._new_format(table, kind))
         rows = rows.selectExpr(*table.columns)
         if wrong := {name: found for name, found in rows.dtypes if found != table.columns[name]}:
             raise ValueError(f"{table.name} declares other types than {wrong}")
 
         tally = NullTally(rows, table.columns if table.layer in _CLEANED_LAYERS else ())
-        if table.file_format == "csv":
+        if load.file_format == "csv":
             write_csv(tally.rows, load.folder)
         else:
             tally.rows.write.parquet(load.folder)
@@ -185,6 +190,8 @@ class Lake:
         Only the files that hold a changed key are written again, and finding them reads the key
         column alone. The work therefore follows the size of the batch more than that of the table.
         """
+        if self._new_format(table, PATCH) != "parquet":
+            raise ValueError(f"{table.name} must be stored as Parquet to take a merge")
         if not self.has(table):
             return self.replace(table, changes)
         draft = self.stage(table, changes, PATCH)
@@ -193,7 +200,8 @@ class Lake:
         files = outdated.select("file_path").distinct().collect()
         touched = self._within_root(file.file_path for file in files)
         if touched:
-            neighbours = _read_paths(self.spark, table, [f"{self.root}/{file}" for file in touched])
+            paths = [f"{self.root}/{file}" for file in touched]
+            neighbours = _read_paths(self.spark, table, paths, "parquet")
             unchanged_rows(neighbours, written, key).write.mode("append").parquet(draft.load.folder)
         kept = sorted(self._within_root(stored.inputFiles()) - touched)
         draft.noting(files_rewritten=len(touched), files_kept=len(kept)).commit(kept)
@@ -210,8 +218,19 @@ class Lake:
             raise FileNotFoundError(f"{self.root} has no table {table.name}")
         return paths
 
-    def _in_stored_format(self, table: Table, paths: list[str]) -> Table:
-        return replace(table, file_format="parquet") if self.plain_path(table) in paths else table
+    def _stored_format(self, table: Table, paths: list[str]) -> str:
+        return "parquet" if paths[-1] == self.plain_path(table) else Load.at(paths[-1]).file_format
+
+    def _new_format(self, table: Table, kind: str) -> str:
+        """Only a full load may change a table's format."""
+        if kind != FULL and (paths := self.paths(table)):
+            return self._stored_format(table, paths)
+        if table.layer not in _WORKING_LAYERS:
+            return table.file_format
+        chosen = self.spark.conf.get(WORKING_FORMAT, table.file_format)
+        if chosen not in FORMATS:
+            raise ValueError(f"{WORKING_FORMAT} must be one of {FORMATS}, not {chosen}")
+        return chosen
 
     def _within_root(self, uris: Iterable[str]) -> set[str]:
         """Spark's names for files as paths from the root, which stay right if the lake is moved."""
@@ -230,7 +249,7 @@ def stored_row_key(table: Table) -> Column:
     return F.xxhash64(within_table, "_metadata.row_index")
 
 
-def _read_paths(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
-    if table.file_format == "csv":
+def _read_paths(spark: SparkSession, table: Table, paths: list[str], file_format: str) -> DataFrame:
+    if file_format == "csv":
         return read_csv(spark, paths, table.columns)
     return spark.read.schema(table.schema).parquet(*paths)

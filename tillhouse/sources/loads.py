@@ -4,9 +4,9 @@ Spark's overwrite mode deletes a folder before it writes it, so a job that stops
 table it replaces, loses the rows. Here every write goes to a folder of its own, a *load*, which
 counts once its marker file exists::
 
-    <table>/00000001-full-9f3c1a7e/     replaces all earlier loads
-    <table>/00000002-more-41d0b2c5/     adds to them
-    <table>/00000003-patch-c07e55d1/    replaces them, but for the files that it lists as kept
+    <table>/00000001-full-parquet-9f3c1a7e/     replaces all earlier loads
+    <table>/00000002-more-parquet-41d0b2c5/     adds to them
+    <table>/00000003-patch-parquet-c07e55d1/    replaces them, but for the files it lists as kept
 
 Nothing is renamed or deleted, so the layout is as safe on object stores as on HDFS.
 """
@@ -37,6 +37,12 @@ class Load:
     folder: str
     number: int
     kind: str
+    file_format: str
+
+    @classmethod
+    def at(cls, folder: str) -> Load:
+        number, kind, file_format, _ = folder.rpartition("/")[2].split("-")
+        return cls(folder, int(number), kind, file_format)
 
     @property
     def replaces(self) -> bool:
@@ -45,7 +51,7 @@ class Load:
     def commit(self, files: Files, report: dict[str, Any], kept: Sequence[str] = ()) -> None:
         """Publish the load. The marker comes last, so whoever sees it finds everything else."""
         table_folder = self.folder.rpartition("/")[0]
-        if next_load(files, table_folder, self.kind).number != self.number:
+        if _next_number(files, table_folder) != self.number:
             raise RuntimeError(f"another job wrote {table_folder} in the meantime")
         files.create(f"{self.folder}/{_REPORT}", json.dumps(report))
         if self.kind == PATCH:
@@ -61,12 +67,8 @@ class Load:
 
 def committed_loads(files: Files, table_folder: str) -> list[Load]:
     """The finished loads of a table, oldest first."""
-    loads = []
-    for marker in files.glob(f"{table_folder}/*/{_MARKER}"):
-        folder = marker.removesuffix(f"/{_MARKER}")
-        number, kind, _ = folder.rpartition("/")[2].split("-")
-        loads.append(Load(folder, int(number), kind))
-    return loads
+    markers = files.glob(f"{table_folder}/*/{_MARKER}")
+    return [Load.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
 
 
 def current_loads(files: Files, table_folder: str) -> list[Load]:
@@ -76,7 +78,11 @@ def current_loads(files: Files, table_folder: str) -> list[Load]:
     return loads[start:]
 
 
-def next_load(files: Files, table_folder: str, kind: str) -> Load:
+def next_load(files: Files, table_folder: str, kind: str, file_format: str) -> Load:
     """A load to write next. Its random suffix keeps it apart from an abandoned attempt."""
-    number = max((load.number for load in committed_loads(files, table_folder)), default=0) + 1
-    return Load(f"{table_folder}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}", number, kind)
+    number = _next_number(files, table_folder)
+    return Load.at(f"{table_folder}/{number:08d}-{kind}-{file_format}-{uuid.uuid4().hex[:8]}")
+
+
+def _next_number(files: Files, table_folder: str) -> int:
+    return max((load.number for load in committed_loads(files, table_folder)), default=0) + 1

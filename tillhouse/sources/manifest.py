@@ -9,11 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.csv_files import read_csv_text
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import FORMATS, Lake
 from tillhouse.tables import Table
 
-_FORMATS = ("parquet", "csv")
-
 
 @dataclass(frozen=True)
 class FoundTable:
@@ -48,7 +46,7 @@ def find_tables(lake: Lake, layers: Iterable[str]) -> Iterator[FoundTable]:
         for folder in lake.files.glob(f"{lake.root}/{layer}/[!._]*"):
             name = folder.rpartition("/")[2]
             paths = lake.paths(Table(layer, name, {})) or [folder]
-            for file_format in _FORMATS:
+            for file_format in FORMATS:
                 if lake.files.count(f"{paths[-1]}/[!._]*.{file_format}"):
                     yield FoundTable(layer, name, file_format, paths)
                     break
