@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -41,13 +45,23 @@ class Files:
         finally:
             stream.close()
 
-    def create(self, path: str, text: str = "") -> None:
+    def create(self, path: str, content: str | bytes = "") -> None:
         """Write a new small file; an existing one is never overwritten."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder of a new name under `parent`, and remove that folder after the block."""
+        folder = f"{parent}/stage-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []
