@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from tests import by_hand
-from tests.support import AS_IF_LARGE, assert_same_rows, read_table, records, write_table
+from tests.support import AS_IF_LARGE, assert_same_rows, column, read_table, records, write_table
+from tillhouse.operators import clustering
 from tillhouse.operators.clustering import refine, settle, with_nearest
 from tillhouse.plans.segments.clusters import (
     SEGMENT_PROFILES,
@@ -25,6 +26,7 @@ from tillhouse.plans.segments.features import (
     customer_features,
     encode_incomes,
     number_incomes,
+    scaled_customer_features,
 )
 from tillhouse.plans.segments.model import SEGMENT_MODEL
 from tillhouse.session import settings, small_table
@@ -208,13 +210,33 @@ def test_without_established_customers_nobody_gets_a_cluster(spark, source):
     assert sorted(placed.collect()) == [(0, True, None), (1, True, None)]
 
 
-def test_many_incomes_are_numbered_and_encoded_like_few(spark, odd):
-    customers = customer_features(spark, odd).select("customer_id", "income")
-    incomes = number_incomes(customers)
-    with settings(spark, AS_IF_LARGE):
-        assert_same_rows(records(number_incomes(customers, few=1)), records(incomes))
-        joined = records(encode_incomes(customers, incomes, few=1))
-    assert_same_rows(joined, records(encode_incomes(customers, incomes)))
+def test_hundreds_of_incomes_are_encoded_alike_with_and_without_broadcasts(spark):
+    rows = [(number, f"band {number % 300}" if number % 9 else None) for number in range(700)]
+    customers = small_table(spark, rows, "customer_id bigint, income string")
+    numbers = by_hand.income_numbers(records(customers))
+    expected = [(*row, numbers.get(row[1], len(numbers))) for row in rows]
+    for changes in ({}, AS_IF_LARGE):
+        with settings(spark, changes):
+            encoded = encode_incomes(customers, number_incomes(customers))
+            assert sorted(encoded.collect()) == expected
+
+
+def test_a_number_that_varies_only_by_rounding_is_constant(spark, source):
+    customers = one_order_each([number % 7 for number in range(200)], order_amount=19.99)
+    orders = [row for number, row in enumerate(customers) for _ in range(1 + number % 12)]
+    write_table(source, GOLD_TRANSACTIONS, [row | {"order_id": n} for n, row in enumerate(orders)])
+    assert len(set(column(customer_features(spark, source), "average_spend_per_transaction"))) > 1
+
+    assert set(column(scaled_customer_features(spark, source), "scaled_price")) == {0}
+    assert set(column(customer_segmentation(spark, source), "prediction")) == {0, 1, 2, 3}
+    assert Counter(column(segment_count_sweep(spark, source), "k")) == {k: k for k in range(2, 9)}
+
+
+def test_centres_that_cannot_settle_are_an_error(spark, monkeypatch):
+    points = small_table(spark, [[0.0], [1.0], [9.0]], "x double")
+    monkeypatch.setattr(clustering, "_means", lambda _: {0: [0.0], 1: [9.0]})
+    with pytest.raises(ArithmeticError, match="settled"):
+        settle(points, ["x"], {0: [0.0], 1: [9.0]}, 2)
 
 
 def test_a_point_halfway_goes_to_the_lower_number(spark):

@@ -5,7 +5,6 @@ Each iteration is one pass over the points, and brings back one row per cluster.
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,15 +14,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 Centres = Mapping[int, Sequence[float]]
 
 ITERATIONS = 20
 # Centres have settled when one more iteration would move and gain no more than these shares.
 _SETTLED_MOVES = 0.02
 _SETTLED_GAIN = 0.01
-_MOST_SETTLING_ITERATIONS = 300
 
 
 @dataclass(frozen=True)
@@ -97,26 +93,34 @@ def settle(
     """Iterate on from `centres` until they hardly move and none of `k` clusters is empty.
 
     MLlib promises neither: it stops at its iteration limit, and leaves an empty cluster empty.
+    Every iteration must lower the cost, so this ends; one that does not is an error.
     """
     clusters = describe_clusters(points, features, centres)
     if len(clusters) < k:
-        k = points.select(*features).distinct().limit(k).count()
-
-    for _ in range(_MOST_SETTLING_ITERATIONS):
-        means = _means(clusters)
-        if len(clusters) < max(k, len(centres)):
-            centres = _without_empty_clusters(points, features, means, k)
-            clusters = describe_clusters(points, features, centres)
-            continue
-        placed = with_nearest(points, features, centres, "_before")
-        after = describe_clusters(placed, features, means, before="_before")
-        little_to_gain = _little_to_gain(centres, clusters) and _little_to_gain(means, after)
-        if little_to_gain and _few_moved(after):
-            break
-        centres, clusters = means, after
-    else:
-        log.warning("k-means with %d clusters did not settle", k)
-    return centres, clusters
+        k = count_distinct_points(points, features, k)
+
+    while True:
+        occupied = sorted(clusters)
+        centres = {new: centres[old] for new, old in enumerate(occupied)}
+        clusters = {new: clusters[old] for new, old in enumerate(occupied)}
+        if len(clusters) < k:
+            moved = centres | {len(centres): _farthest_point(points, features, centres)}
+            after = describe_clusters(points, features, moved)
+        else:
+            if not _gain(centres, clusters):
+                return centres, clusters
+            moved, placed = _means(clusters), with_nearest(points, features, centres, "_before")
+            after = describe_clusters(placed, features, moved, before="_before")
+            little_to_gain = _little_to_gain(centres, clusters) and _little_to_gain(moved, after)
+            if little_to_gain and _few_moved(after):
+                return centres, clusters
+        if not _cost(after) < _cost(clusters):
+            raise ArithmeticError(f"k-means with {k} clusters stopped gaining before it settled")
+        centres, clusters = moved, after
+
+
+def count_distinct_points(points: DataFrame, features: Sequence[str], up_to: int) -> int:
+    return points.select(*features).distinct().limit(up_to).count()
 
 
 def with_silhouettes(points: DataFrame, features: Sequence[str], own: str) -> DataFrame:
@@ -142,16 +146,9 @@ def with_silhouettes(points: DataFrame, features: Sequence[str], own: str) -> Da
     return measured.select(*points.columns, score.alias("silhouette"))
 
 
-def _without_empty_clusters(
-    points: DataFrame, features: Sequence[str], occupied: Centres, k: int
-) -> Centres:
-    """The occupied centres, renumbered, and the point farthest from them if one is missing."""
-    centres = [occupied[number] for number in sorted(occupied)]
-    if len(centres) < k:
-        placed = _with_closest(points, features, occupied)
-        farthest = placed.orderBy(F.desc("_closest.cost"), *features).select(*features).first()
-        centres.append(list(farthest))
-    return dict(enumerate(centres))
+def _farthest_point(points: DataFrame, features: Sequence[str], centres: Centres) -> list[float]:
+    placed = _with_closest(points, features, centres)
+    return list(placed.orderBy(F.desc("_closest.cost"), *features).select(*features).first())
 
 
 def _few_moved(clusters: Mapping[int, Cluster]) -> bool:
@@ -160,12 +157,20 @@ def _few_moved(clusters: Mapping[int, Cluster]) -> bool:
 
 
 def _little_to_gain(centres: Centres, clusters: Mapping[int, Cluster]) -> bool:
-    gain = sum(
+    return _gain(centres, clusters) <= _SETTLED_GAIN * _cost(clusters)
+
+
+def _gain(centres: Centres, clusters: Mapping[int, Cluster]) -> float:
+    """What moving the centres to their clusters' means would save, rounding noise aside."""
+    return sum(
         cluster.size * math.dist(centres[number], cluster.mean) ** 2
         for number, cluster in clusters.items()
         if not all(map(math.isclose, centres[number], cluster.mean))
     )
-    return gain <= _SETTLED_GAIN * sum(cluster.cost for cluster in clusters.values())
+
+
+def _cost(clusters: Mapping[int, Cluster]) -> float:
+    return sum(cluster.cost for cluster in clusters.values())
 
 
 def _means(clusters: Mapping[int, Cluster]) -> Centres:

@@ -8,7 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.clustering import fit_kmeans, refine, with_nearest, with_silhouettes
+from tillhouse.operators.clustering import (
+    count_distinct_points,
+    fit_kmeans,
+    refine,
+    with_nearest,
+    with_silhouettes,
+)
 from tillhouse.plans.reports.sales import order_totals
 from tillhouse.plans.segments.features import (
     COORDINATES,
@@ -70,8 +76,11 @@ def customer_segmentation(
     """
     segmented = segment_customers(Lake(spark, source).read(GOLD_TRANSACTIONS), clusters, seed)
     lake = Lake(spark, target)
-    lake.replace_all({CUSTOMER_SEGMENTS: segmented, SEGMENT_PROFILES: profile_clusters(segmented)})
-    return lake.read(CUSTOMER_SEGMENTS)
+    segments = lake.stage(CUSTOMER_SEGMENTS, segmented)
+    profiles = lake.stage(SEGMENT_PROFILES, profile_clusters(segments.read()))
+    segments.commit()
+    profiles.commit()
+    return segments.read()
 
 
 def segment_profiles(
@@ -178,15 +187,14 @@ def segment_count_sweep(
     A number above that of the distinct points is skipped.
     """
     points, count = scaled_points(Lake(spark, source).read(GOLD_TRANSACTIONS))
-    candidates = range(fewest, min(most, count) + 1)
     with cached_points(points, count) as held:
+        candidates = range(fewest, count_distinct_points(held, COORDINATES, most) + 1)
         fits = side_by_side(
             spark, [partial(fit_kmeans, held, COORDINATES, k, seed) for k in candidates]
         )
     rows = [
         (k, number, centres[number], cluster.size, cluster.cost)
         for k, (centres, clusters) in zip(candidates, fits)
-        if len(clusters) == k
         for number, cluster in sorted(clusters.items())
     ]
     return small_table(spark, rows, _SWEEP_SCHEMA)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tillhouse.functions.numbers import finite
 from tillhouse.operators.cleaning import nulls_last
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import number_rows
-from tillhouse.session import materialize, small_table
+from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import GOLD_TRANSACTIONS
 
@@ -45,9 +44,8 @@ COORDINATES = list(SCALED_NAMES.values())
 # Only a customer with all seven numbers is a point that can be clustered.
 IS_POINT = " AND ".join(f"{name} IS NOT NULL" for name in NUMBERS)
 
-# Up to this many income texts go into the plan as constants; more are ranked and joined as a table.
-_FEW_INCOMES = 100
-_INCOMES_SCHEMA = "income string, customers bigint, income_encoded int"
+# Values this close, relatively or absolutely, differ only by the rounding of sums and means.
+_NOISE = 1e-10
 
 
 def summarize_customers(transactions: DataFrame, *of_first_order: str) -> DataFrame:
@@ -69,29 +67,18 @@ def summarize_customers(transactions: DataFrame, *of_first_order: str) -> DataFr
     )
 
 
-def number_incomes(customers: DataFrame, few: int = _FEW_INCOMES) -> DataFrame:
+def number_incomes(customers: DataFrame) -> DataFrame:
     """income, customers and income_encoded: from 0 by falling count, then by text; null is last."""
     counted = customers.groupBy("income").agg(F.count("*").alias("customers"))
-    order = [F.isnull("income"), F.desc("customers"), "income"]
-    ranked = counted.orderBy(*order).take(few + 1)
-    if len(ranked) <= few:
-        numbered = [(*income, number) for number, income in enumerate(ranked)]
-        return small_table(customers.sparkSession, numbered, _INCOMES_SCHEMA)
-    return number_rows(counted, order, "number").selectExpr(
-        "income", "customers", "int(number) AS income_encoded"
-    )
+    numbered = number_rows(counted, [F.isnull("income"), F.desc("customers"), "income"], "number")
+    return numbered.selectExpr("income", "customers", "int(number) AS income_encoded")
 
 
-def encode_incomes(customers: DataFrame, incomes: DataFrame, few: int = _FEW_INCOMES) -> DataFrame:
+def encode_incomes(customers: DataFrame, incomes: DataFrame) -> DataFrame:
     """Add income_encoded from numbered incomes; null and unknown ones follow all known texts."""
     known = incomes.where("income IS NOT NULL").select("income", "income_encoded")
-    numbers = known.take(few + 1)
-    if len(numbers) > few:
-        return lookup(customers, how="left", income=known).fillna({"income_encoded": known.count()})
-    texts = F.lit([text for text, _ in sorted(numbers, key=itemgetter(1))]).cast("array<string>")
-    place = F.nullif(F.array_position(texts, F.col("income")), F.lit(0))
-    encoded = F.coalesce(place - 1, F.lit(len(numbers))).cast("int")
-    return customers.withColumn("income_encoded", encoded)
+    encoded = lookup(customers, how="left", income=known).fillna({"income_encoded": known.count()})
+    return encoded.selectExpr(*customers.columns, "income_encoded")
 
 
 @dataclass(frozen=True)
@@ -103,9 +90,16 @@ class Scaler:
 
     @classmethod
     def fit(cls, encoded: DataFrame) -> Scaler:
-        statistics = ["count(*)", *(f"stddev_samp({name})" for name in NUMBERS)]
-        points, *deviations = encoded.where(IS_POINT).selectExpr(*statistics).first()
-        return cls(points, [d if d and math.isfinite(d) else 0.0 for d in deviations])
+        """A number whose extremes differ only by rounding is constant, and has the deviation 0."""
+        spreads = (f"(min({name}), max({name}), stddev_samp({name}))" for name in NUMBERS)
+        points, *found = encoded.where(IS_POINT).selectExpr("count(*)", *spreads).first()
+
+        def deviation(low: float, high: float, measured: float | None) -> float:
+            usable = measured is not None and math.isfinite(measured)
+            varies = usable and not math.isclose(low, high, rel_tol=_NOISE, abs_tol=_NOISE)
+            return measured if varies else 0.0
+
+        return cls(points, [deviation(*spread) for spread in found])
 
     def scale(self, encoded: DataFrame) -> DataFrame:
         """Add the `COORDINATES`. The mean is not subtracted, and a constant number becomes 0."""

@@ -22,11 +22,8 @@ WITH customers AS (
 )
 SELECT
     customer_id,
-    coalesce(spent / nullif(stddev_samp(spent) OVER (), 0), 0) AS scaled_spent,
-    coalesce(orders / nullif(stddev_samp(orders) OVER (), 0), 0) AS scaled_orders,
-    coalesce(price / nullif(stddev_samp(price) OVER (), 0), 0) AS scaled_price,
-    coalesce(units / nullif(stddev_samp(units) OVER (), 0), 0) AS scaled_units,
-    coalesce(rating / nullif(stddev_samp(rating) OVER (), 0), 0) AS scaled_rating,
-    coalesce(age / nullif(stddev_samp(age) OVER (), 0), 0) AS scaled_age,
-    coalesce(income / nullif(stddev_samp(income) OVER (), 0), 0) AS scaled_income
+    CASE WHEN max(COLUMNS(* EXCLUDE customer_id)) OVER () - min(COLUMNS(* EXCLUDE customer_id)) OVER ()
+              > 1e-10 * greatest(1, max(abs(COLUMNS(* EXCLUDE customer_id))) OVER ())
+         THEN COLUMNS(* EXCLUDE customer_id) / stddev_samp(COLUMNS(* EXCLUDE customer_id)) OVER ()
+         ELSE 0 END AS "scaled_\0"
 FROM points
