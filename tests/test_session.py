@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 import pytest
 
 from tests.support import all_files, column
+from tillhouse.operators.joins import lookup
 from tillhouse.session import cached, materialize, shared_folder, side_by_side
 
 
@@ -54,3 +55,8 @@ def test_actions_run_at_the_same_time_and_their_errors_surface(spark):
     assert sorted(side_by_side(spark, [meeting.wait] * 3)) == [0, 1, 2]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [spark.range(1).count, lambda: 1 / 0])
+
+
+def test_a_lookup_asks_for_the_shared_folder_before_it_knows_any_size():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        lookup(mock.Mock(sparkSession=cluster_session(None)), key=mock.Mock())

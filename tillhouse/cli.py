@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import Job, all_jobs
-from tillhouse.session import build_session
+from tillhouse.session import build_session, shared_folder
 from tillhouse.sources.catalog import register_views
 from tillhouse.sources.cloud import authorize
 from tillhouse.sources.csv_files import write_csv
@@ -29,6 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     for root in filter(None, [arguments.source, vars(arguments).get("target")]):
         authorize(spark, root)
+    shared_folder(spark)
     arguments.command(spark, arguments)
 
 

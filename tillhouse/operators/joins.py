@@ -7,12 +7,14 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize, shuffle_tasks
+from tillhouse.session import materialize, shared_folder, shuffle_tasks
 
 # Rows looked at per shuffle partition to find hot keys; the join itself always sees every row.
 _PROBE_ROWS_PER_TASK = 2_000
 # While a task's share of a dimension is this small, hashing it spares sorting the facts.
 _HASH_TABLE_BYTES = 32 * 1024**2
+# A sieve has at most this many cells of 64 bits.
+_SIEVE_CELLS = 2**21
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 16
 _FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date")
@@ -25,6 +27,8 @@ def lookup(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> Dat
     A larger one is shuffled, with the hot keys of `facts` spread over several tasks.
     """
     spark, joined = facts.sparkSession, facts
+    # Only large tables need the folder, but its absence should not wait for them to grow.
+    shared_folder(spark)
     for key, dimension in dimensions.items():
         size = measured_bytes(dimension)
         if size <= broadcast_limit(spark):
@@ -41,9 +45,16 @@ def lookup(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> Dat
     return joined
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table's measured size is within the session's broadcast threshold."""
-    return measured_bytes(rows) <= broadcast_limit(rows.sparkSession)
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` is among `wanted`, and few others, without shuffling `rows`.
+
+    The wanted keys set bits in a bitmap, which is broadcast; its size is bounded whatever theirs.
+    """
+    cell = f"pmod(shiftright(xxhash64({key}), 6), {_SIEVE_CELLS}) AS _cell"
+    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    bitmap = wanted.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    marked = rows.selectExpr("*", cell).join(F.broadcast(bitmap), "_cell")
+    return marked.where(f"(_bits & {bit}) != 0").select(*rows.columns)
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_month, month_label
 from tillhouse.functions.numbers import finite, zero_if_below
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.regression import extend_trend, fit_trend, index_months
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import GOLD_ORDERS, GOLD_PRODUCTS, GOLD_TRANSACTIONS
@@ -78,7 +77,9 @@ def sales_trend_by_category(spark: SparkSession, source: str) -> DataFrame:
     """The line through each product category's monthly sales, to see which ones rise or fall."""
     lake = Lake(spark, source)
     categories = lake.read(GOLD_PRODUCTS).select("product_id", "product_category")
-    sales = lookup(dated_sales(lake.read(GOLD_ORDERS), "product_id"), product_id=categories)
+    # Summed first, even the most popular product brings only one row per month to the join.
+    per_product = monthly_sales(dated_sales(lake.read(GOLD_ORDERS), "product_id"), "product_id")
+    sales = per_product.join(categories, "product_id")
     trends = fit_trend(monthly_sales(sales, "product_category"), "sales", by=["product_category"])
     line = ("slope", "intercept", "rmse")
     return trends.where("month_index = 0").select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import lookup, sieve
 from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import GOLD_CUSTOMERS, GOLD_ORDERS, GOLD_PRODUCTS
@@ -61,15 +61,18 @@ def orders_with_dimensions(spark: SparkSession, source: str) -> DataFrame:
     return described.selectExpr(*own, *_CUSTOMER_ATTRIBUTES, *_PRODUCT_ATTRIBUTES)
 
 
-def _with_stored_product_and_order(lake: Lake, customers: DataFrame) -> DataFrame:
+def stored_orders(lake: Lake, buyers: DataFrame) -> DataFrame:
+    """The products that `buyers` name, each with its stored order.
+
+    The orders are by far the largest table, so they are sieved by id before anything is shuffled.
+    """
     products = lake.read(GOLD_PRODUCTS).select("product_id", "product_name", "order_id")
+    named = products.join(buyers.select("product_id").distinct(), "product_id", "left_semi")
     orders = lake.read(GOLD_ORDERS).select("order_id", "order_date", "order_total_purchases")
+    return named.join(sieve(orders, named, "order_id"), "order_id").drop("order_id")
+
+
+def _with_stored_product_and_order(lake: Lake, customers: DataFrame) -> DataFrame:
     buyers = customers.select("customer_id", "city", "age", "gender", "product_id")
-    if fits_broadcast(products):
-        # A product finds one order at most, so the products stay as small as they were measured.
-        ordered = orders.join(F.broadcast(products), "order_id").drop("order_id")
-        listed = buyers.join(F.broadcast(ordered), "product_id")
-    else:
-        ordered = materialize(lookup(products, order_id=orders).drop("order_id"))
-        listed = lookup(buyers, product_id=ordered)
+    listed = lookup(buyers, product_id=materialize(stored_orders(lake, buyers)))
     return listed.selectExpr(*buyers.columns, "product_name", "order_date", "order_total_purchases")
