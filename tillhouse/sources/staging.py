@@ -25,7 +25,8 @@ class Stage:
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         path = f"{self._folder}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        # Most staged columns are ids and hashes, for which building a dictionary is wasted work.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def measuring(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
