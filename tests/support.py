@@ -132,8 +132,17 @@ def data_files(lake, table):
 
 def csv_records(lake, table):
     """A CSV table as Python's own reader sees it; every file must start with the header."""
+    return _csv_rows(data_files(lake, table), table)
+
+
+def exported_records(root, table):
+    """An export as an outside reader finds it, who knows nothing but its folder."""
+    return _csv_rows(Path(root, "export", table.name).rglob("*.csv"), table)
+
+
+def _csv_rows(files, table):
     rows = []
-    for file in data_files(lake, table):
+    for file in files:
         with file.open(newline="", encoding="utf-8") as text:
             reader = csv.DictReader(text, strict=True)
             assert reader.fieldnames == list(table.columns)

@@ -190,3 +190,10 @@ def test_each_product_gets_one_id_however_the_rows_are_stored(spark, odd, source
     stored = records(Lake(spark, target).read(IDENTIFIED_TRANSACTIONS))
     assert len(stored) == len(raw)
     assert all(row["product_id"] == ids[description(row)] for row in stored)
+
+
+def test_draws_on_a_raw_table_from_elsewhere_do_not_depend_on_its_files(spark, source, target):
+    rows = [{"transaction_id": number % 9} for number in range(60)]
+    write_table(source, RAW_TRANSACTIONS, rows)
+    write_table(target, RAW_TRANSACTIONS, rows[::-1], files=7)
+    assert_same_rows(records(bronze_build(spark, source)), records(bronze_build(spark, target)))

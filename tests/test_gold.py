@@ -8,7 +8,8 @@ from tests.support import (
     all_files,
     assert_matches_sql,
     assert_same_rows,
-    csv_records,
+    data_files,
+    exported_records,
     read_table,
     records,
     stopping_at,
@@ -23,7 +24,7 @@ from tillhouse.plans.gold.maintenance import (
     gold_products_add_new,
     gold_rename_in_place,
 )
-from tillhouse.plans.gold.publishing import EXPORTS, catalog_publish, gold_csv_export
+from tillhouse.plans.gold.publishing import catalog_publish, gold_csv_export
 from tillhouse.plans.gold.star import gold_order_facts, gold_star_build, key_of
 from tillhouse.session import settings
 from tillhouse.sources.lake import Lake
@@ -138,8 +139,8 @@ def test_another_csv_reader_finds_exactly_the_rows_of_each_export(spark, odd, ta
 
     for _ in range(2):
         gold_csv_export(spark, odd, target)
-    for table, export in EXPORTS.items():
-        found = [as_exported(row, table) for row in csv_records(Lake(spark, target), export)]
+    for table in GOLD_TABLES:
+        found = [as_exported(row, table) for row in exported_records(target, table)]
         assert_same_rows(found, [as_exported(row, table) for row in read_table(odd, table)])
 
 
@@ -166,3 +167,29 @@ def test_publishing_never_drops_a_table_that_owns_its_files(spark, odd):
     with pytest.raises(FileExistsError, match="not an external table"):
         catalog_publish(session, odd, database=database)
     assert session.table(f"{database}.gold_transactions").count() == 3
+
+
+def test_a_first_build_that_stopped_while_publishing_is_finished_by_a_rerun(spark, odd, target):
+    with stopping_at(GOLD_CUSTOMERS), pytest.raises(Stop):
+        gold_star_build(spark, odd, target)
+    gold_star_build(spark, odd, target)
+    assert all(map(Lake(spark, target).has, GOLD_TABLES))
+    with pytest.raises(FileExistsError):
+        gold_star_build(spark, odd, target)
+
+
+def test_a_batch_of_recent_orders_keeps_most_files_of_a_built_star(spark, source, target):
+    rows = [{"row_index": n, "transaction_id": n, "customer_id": n % 500} for n in range(2_000)]
+    write_table(target, SILVER_TRANSACTIONS, rows)
+    recent = [row | {"ratings": 1, "amount": 1} for row in rows[-50:]]
+    write_table(source, SILVER_TRANSACTIONS, recent)
+    lake, tables = Lake(spark, target), (GOLD_ORDERS, GOLD_CUSTOMERS)
+    with settings(spark, AS_IF_LARGE):
+        gold_star_build(spark, target, target)
+    orders, customers = (set(data_files(lake, table)) for table in tables)
+
+    assert gold_orders_upsert(spark, source, target).where("price = 1").count() == 50
+    assert gold_customers_upsert(spark, source, target).where("ratings = 1").count() == 50
+    assert len(orders) == 8 and len(orders - set(data_files(lake, GOLD_ORDERS))) == 1
+    assert customers < set(data_files(lake, GOLD_CUSTOMERS))
+    assert [lake.read(table).count() for table in tables] == [2_000, 500]

@@ -1,14 +1,18 @@
 """Readers see a table whole or not at all, whatever happens to its writer."""
 
 import shutil
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import Stop, all_files, column, data_files, stopping_at
-from tillhouse.session import settings, small_table
+from tillhouse.session import settings, shared_folder, small_table
+from tillhouse.sources import lake as lake_module
+from tillhouse.sources.files import Files
 from tillhouse.sources.lake import WORKING_FORMAT, Lake
+from tillhouse.sources.staging import staging
 from tillhouse.tables import Table
 
 NOTES = Table("gold", "notes", {"key": "bigint", "note": "string"})
@@ -113,7 +117,7 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_changed_key(spark, lake, tm
     assert content(lake) == expected
     assert before & set(data_files(lake, NOTES)) == untouched
     (emptied,) = lake.unused_folders(NOTES)
-    assert "/00000002-more-" in emptied
+    assert "/00000002-" in emptied
 
     elsewhere = Lake(spark, shutil.copytree(lake.root, tmp_path / "elsewhere"))
     assert content(elsewhere) == expected
@@ -144,3 +148,49 @@ def test_reading_says_what_is_absent(spark, lake):
     spark.range(1).toDF("key").write.parquet(lake.plain_path(NOTES))
     with pytest.raises(ValueError, match=r"lacks the columns \['note'\]"):
         lake.read_checked(NOTES)
+
+
+def test_amendments_cost_their_own_size_until_they_are_folded_in(spark, lake, monkeypatch):
+    monkeypatch.setattr(lake_module, "MOST_LOADS", 2)
+    notes(spark, range(100), "old").write.parquet(lake.plain_path(NOTES))
+    expected = dict.fromkeys(range(100), "old")
+    for number in range(5):
+        changes = dict.fromkeys([None, 7, 90 + 3 * number], f"change {number}")
+        lake.amend(NOTES, notes(spark, changes, f"change {number}"))
+        expected |= changes
+        assert content(lake) == expected and lake.report(NOTES)["rows"] < 10
+        assert lake.paths(NOTES)[0] == lake.plain_path(NOTES) and len(lake.paths(NOTES)) <= 3
+
+    lake.amend(NOTES, notes(spark, range(30), "many"))
+    assert content(lake) == expected | dict.fromkeys(range(30), "many")
+    assert len(lake.paths(NOTES)) == 1
+
+
+def test_a_merge_after_an_amendment_has_the_last_word(spark, lake):
+    lake.create(NOTES, notes(spark, range(20), "old"))
+    lake.amend(NOTES, notes(spark, [1, 2], "amended"))
+    lake.merge(NOTES, notes(spark, [2], "merged"), "key")
+    assert content(lake) == dict.fromkeys(range(20), "old") | {1: "amended", 2: "merged"}
+
+
+def test_neither_listings_nor_paths_grow_with_earlier_batches(spark, lake, monkeypatch):
+    monkeypatch.setattr(lake_module, "MOST_LOADS", 4)
+    listings = []
+    for batch_id in range(24):
+        with mock.patch.object(Files, "glob", autospec=True, side_effect=Files.glob) as glob:
+            lake.append(NOTES, notes(spark, [batch_id], "once"), batch_id)
+        assert all("*" not in call.args[1].rpartition("/")[0] for call in glob.call_args_list)
+        assert len(lake.paths(NOTES)) <= 4
+        listings.append(glob.call_count)
+    assert max(listings[12:]) <= max(listings[:12])
+    assert content(Lake(spark, lake.root)) == dict.fromkeys(range(24), "once")
+
+
+def test_a_stage_removes_its_own_tables_and_nothing_else(spark):
+    files = Files(spark, shared_folder(spark))
+    with staging(spark) as outer:
+        kept = outer(spark.range(3))
+        with pytest.raises(Stop), staging(spark) as inner:
+            brief, total = inner.measuring(kept, F.sum("id"))
+            raise Stop
+        assert total == kept.count() == 3 and not any(map(files.exists, brief.inputFiles()))

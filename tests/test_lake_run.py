@@ -1,14 +1,24 @@
 """The whole lake from one entry point, with a stop on the way."""
 
 import math
+import os
 from collections import defaultdict
 from unittest import mock
 
 import pytest
 
 from tests import by_hand
-from tests.support import Stop, all_files, assert_same_rows, read_table, records, stopping_at
-from tillhouse.plans.gold.publishing import EXPORTS
+from tests.support import (
+    Stop,
+    all_files,
+    assert_same_rows,
+    exported_records,
+    read_table,
+    records,
+    stopping_at,
+    write_table,
+)
+from tillhouse.plans import lake_run
 from tillhouse.plans.lake_run import LAYER_COUNTS, Run, lake_full_run
 from tillhouse.plans.reports.sales import REPORTS
 from tillhouse.plans.segments.clusters import CUSTOMER_SEGMENTS
@@ -19,6 +29,7 @@ from tillhouse.tables import (
     BRONZE_TRANSACTIONS,
     GOLD_CUSTOMERS,
     GOLD_ORDERS,
+    GOLD_TABLES,
     RAW_TRANSACTIONS,
     SILVER_TRANSACTIONS,
     WHOLE_NUMBER_COLUMNS,
@@ -59,11 +70,11 @@ def stems_from(order, row):
     return is_row or (is_copy and row["txn_year"] == 2024)
 
 
-def test_each_complete_transaction_becomes_one_order(spark, odd, resumed):
+def test_each_complete_transaction_becomes_one_order(odd, resumed):
     complete = defaultdict(list)
     for row in filter(reaches_gold, map(by_hand.dated, read_table(odd, RAW_TRANSACTIONS))):
         complete[math.trunc(row["transaction_id"])].append(row)
-    orders = records(lake_full_run(spark, odd, resumed.root))
+    orders = records(resumed.read(GOLD_ORDERS))
     assert orders and sorted(order["order_id"] for order in orders) == sorted(complete)
     for order in orders:
         assert any(stems_from(order, row) for row in complete[order["order_id"]])
@@ -72,23 +83,33 @@ def test_each_complete_transaction_becomes_one_order(spark, odd, resumed):
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_neither_a_stop_nor_the_format_changes_the_result(spark, odd, resumed, file_format):
     with settings(spark, {WORKING_FORMAT: file_format}):
-        uninterrupted = records(lake_full_run(spark, odd))
-    assert_same_rows(records(lake_full_run(spark, odd, resumed.root)), uninterrupted)
+        uninterrupted = lake_full_run(spark, odd)
+    stored = resumed.read(GOLD_ORDERS).select(uninterrupted.columns)
+    assert_same_rows(records(stored), records(uninterrupted))
 
 
-def test_finished_layers_are_not_built_again(spark, odd, resumed):
+def test_finished_layers_are_not_built_again(resumed):
     assert not resumed.unused_folders(BRONZE_TRANSACTIONS)
     assert not resumed.unused_folders(SILVER_TRANSACTIONS)
-    before = all_files(resumed.root)
-    lake_full_run(spark, odd, resumed.root)
-    assert all_files(resumed.root) == before
+
+
+def test_raw_data_that_was_written_again_at_the_same_size_is_built_anew(spark, source, monkeypatch):
+    monkeypatch.setattr(lake_run, "bronze_build", bronze := mock.Mock())
+    monkeypatch.setattr(lake_run, "silver_build", mock.Mock(side_effect=Stop))
+    write_table(source, RAW_TRANSACTIONS, [{}])
+    (file,) = all_files(source)
+    for modified_at, times_built in [(100, 1), (100, 1), (200, 2)]:
+        os.utime(file, (modified_at, modified_at))
+        with pytest.raises(Stop):
+            lake_full_run(spark, source, source)
+        assert bronze.call_count == times_built
 
 
 def test_every_layer_and_delivery_is_stored(resumed):
     for layer in ("bronze", "silver", "gold"):
         assert sum(table.name.startswith(layer) for table in find_tables(resumed, [layer])) == 4
-    for table, export in EXPORTS.items():
-        assert resumed.report(export)["rows"] == resumed.report(table)["rows"]
+    for table in GOLD_TABLES:
+        assert len(exported_records(resumed.root, table)) == resumed.report(table)["rows"]
     assert resumed.report(CUSTOMER_SEGMENTS)["rows"] == resumed.report(GOLD_CUSTOMERS)["rows"]
     assert resumed.report(Table("reports", "monthly_sales_forecast", {}))["rows"]
     pack = resumed.read_as_stored(Table("reports", "sales_report_pack", {}))
@@ -110,3 +131,12 @@ def test_only_the_latest_run_is_resumed_and_only_under_its_settings(spark, targe
     for seed, times_run in [(1, 1), (1, 1), (2, 2), (1, 3)]:
         Run(lake, {"seed": seed}).step("bronze", action)
         assert action.call_count == times_run
+
+
+def test_a_finished_run_is_not_resumed(spark, target):
+    lake, action = Lake(spark, target), mock.Mock()
+    for _ in range(2):
+        run = Run(lake, {})
+        run.step("bronze", action)
+        run.finish()
+    assert action.call_count == 2

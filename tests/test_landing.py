@@ -3,8 +3,9 @@
 import pytest
 
 from tests.odd_tables import numbered, record_line
-from tests.support import Stop, column, read_table, stopping_at, write_table
+from tests.support import Stop, all_files, column, read_table, stopping_at, write_table
 from tillhouse.plans.landing.ingest import land_csv_files, raw_csv_ingest
+from tillhouse.session import settings
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import LANDING_LINES, QUARANTINE, RAW_RECORDS
 
@@ -47,3 +48,23 @@ def test_delivered_files_reach_the_raw_table_day_by_day(spark, tmp_path, target)
 
     raw = Lake(spark, target).read(RAW_RECORDS).select("file_name", "transaction_id", "phone")
     assert sorted(raw.collect()) == [("day_1.csv", 1, "005550100"), ("day_2.csv", 2, "005550100")]
+
+
+def test_files_of_one_name_all_land_and_a_changed_file_fails_the_job(spark, tmp_path, target):
+    inbox = tmp_path / "in box+1%"
+    files = {"mon/a b.csv": "﻿h\r\nx\ry\n\nz z", "tue/a b.csv": "h\n", "tue/c.csv": ""}
+    for name, text in files.items():
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_bytes(text.encode())
+    expected = [("mon/a b.csv", *line) for line in enumerate(["h", "x", "y", "", "z\u2028z"], 1)]
+    for split_bytes in ("5", "1000000"):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            landed = land_csv_files(spark, str(inbox), target)
+        assert sorted(landed.collect()) == [*expected, ("tue/a b.csv", 1, "h")]
+
+    (inbox / "tue/a b.csv").write_text("other\nmore\n")
+    before = all_files(target)
+    with pytest.raises(ValueError, match="line 1 of tue/a b.csv"):
+        land_csv_files(spark, str(inbox), target)
+    assert all_files(target) == before
+    assert column(land_csv_files(spark, str(inbox / "tue/a b.csv")), "file_name") == ["a b.csv"] * 2

@@ -7,7 +7,11 @@ import pytest
 
 from tests.support import AS_IF_LARGE, plan_of
 from tillhouse.jobs import all_jobs, sql_statement
+from tillhouse.operators.merging import covering, unseen
+from tillhouse.plans.reports.listings import stored_orders
 from tillhouse.session import settings
+from tillhouse.sources.lake import Lake
+from tillhouse.tables import GOLD_CUSTOMERS
 
 JOBS = all_jobs()
 READ_ONLY = [
@@ -62,3 +66,29 @@ def test_counting_repeats_takes_one_scan_and_shuffles_no_texts(spark, odd, name)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert len(columns_read(plan)) == 1
     assert shuffled and not any("address" in columns for columns in shuffled)
+
+
+def test_category_trends_sum_the_orders_before_their_first_shuffle(spark, odd):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(JOBS["sales_trend_by_category"](spark, odd))
+    steps = [plan.index(step) for step in ("gold_orders", "partial_sum(sales", "hashpartitioning(")]
+    assert steps == sorted(steps)
+
+
+def test_a_listing_sieves_the_orders_by_id_before_they_are_shuffled(spark, odd):
+    lake = Lake(spark, odd)
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(stored_orders(lake, lake.read(GOLD_CUSTOMERS)))
+    after_scan = plan[plan.index("gold_orders") :]
+    before_shuffle = after_scan[: after_scan.index("hashpartitioning(order_id")]
+    assert re.search("Join condition: .*_bits", before_shuffle)
+
+
+@pytest.mark.parametrize("earlier", [10_000, 100_000])
+def test_a_batch_reads_only_stored_keys_near_its_own_however_many_there_are(spark, target, earlier):
+    spark.range(10**9 - earlier, 10**9).write.parquet(target)
+    stored = spark.read.parquet(target)
+    batch = spark.range(10**9 - 50, 10**9 + 50).union(spark.range(7, 8))
+    assert stored.where(covering(batch, "id")).count() == 50
+    new = unseen(batch, stored, ["id"])
+    assert new.count() == 51 and f"GreaterThanOrEqual(id,{10**9 - 50})" in plan_of(new)

@@ -1,12 +1,19 @@
 """The four silver tables, their reports, and silver files from other tools."""
 
+from datetime import date
+
 import pytest
 
 from tests.odd_tables import record_line
 from tests.support import assert_same_rows, csv_records, read_table, records, row_of, write_table
 from tillhouse.plans.gold.star import gold_star_build
 from tillhouse.plans.silver.build import silver_build
-from tillhouse.plans.silver.external import import_silver_csv, load_silver_csv
+from tillhouse.plans.silver.external import (
+    import_silver_csv,
+    load_silver_csv,
+    load_silver_split,
+    silver_splits_load,
+)
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import (
@@ -83,3 +90,32 @@ def test_gold_is_built_from_silver_files_under_the_senders_titles(spark, tmp_pat
     )
     import_silver_csv(spark, str(file), target)
     assert records(gold_star_build(spark, target, target)) == [row_of(GOLD_TRANSACTIONS)]
+
+
+@pytest.mark.parametrize("title, expected", [("", [2, 1, 4, 3]), ("Other", [1, 2, 3, 4])])
+def test_imported_rows_go_by_file_and_then_by_its_own_index(spark, tmp_path, title, expected):
+    header = ",".join([title, *list(SILVER_TRANSACTIONS.columns)[1:]])
+    for name, ids in {"a.csv": (1, 2), "b.csv": (3, 4)}.items():
+        lines = (f"{n % 2},{record_line(transaction_id=n)},,,10000" for n in ids)
+        (tmp_path / name).write_text("\n".join([header, *lines]))
+    stored = import_silver_csv(spark, str(tmp_path)).select("row_index", "transaction_id")
+    assert sorted(stored.collect()) == list(enumerate(expected))
+
+
+def test_split_files_get_the_narrowest_types_that_all_records_allow(spark, tmp_path):
+    text = (
+        ",Small,Big ID,Price,Day,No Day,Time,Blank\n"
+        '0,007,1,2,2024-02-29,"two\nlines",9:05:00,\n'
+        "1,,2147483648,1.5E3,,2023-02-29,10:00:00,\n"
+    )
+    for name in ("customer", "order", "product"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part.csv").write_text(text if name != "product" else ",Id\n")
+    preview = load_silver_split(spark, str(tmp_path), table="order")
+    assert preview.first() == (7, 1, 2.0, date(2024, 2, 29), "two\nlines", "9:05:00", None)
+
+    names, filled = "small big_id price day no_day time blank".split(), [1, 2, 2, 1, 2, 2, 0]
+    types = {"customer": ["string"] * 7, "order": "int bigint double date".split() + ["string"] * 3}
+    expected = [(t, names[n], n + 1, types[t][n], 2, filled[n]) for t in types for n in range(7)]
+    described = silver_splits_load(spark, str(tmp_path)).collect()
+    assert described == [*expected, ("product", "id", 1, "string", 0, 0)]

@@ -7,6 +7,7 @@ import pytest
 
 from tests.odd_tables import TEXTS
 from tests.support import assert_same_rows, csv_records, data_files, read_table, records
+from tillhouse.plans.quality.profiles import schema_report, table_preview
 from tillhouse.plans.quality.storage import cloud_storage_access, layer_files, layer_manifest
 from tillhouse.session import settings, small_table
 from tillhouse.sources.cloud import ClientCredentials, authorize, container_root
@@ -134,3 +135,25 @@ def test_the_manifest_lists_current_files_and_counts_records_not_lines(spark, ta
     assert others == {"nothing": 0, "foreign": len(TEXTS)}
     listed = layer_files(spark, target, layers=["silver"]).where("modified_at IS NOT NULL")
     assert dict(listed.select("path", "size_bytes").collect()) == sizes
+
+
+def test_the_manifest_finds_partitioned_tables_and_no_unfinished_ones(spark, target):
+    rows = spark.range(10).selectExpr("id", "id % 2 AS year", "id % 3 AS month")
+    rows.write.partitionBy("year", "month").parquet(f"{target}/gold/orders")
+    rows.write.partitionBy("year").csv(f"{target}/silver/lines", header=True)
+    Lake(spark, target).stage(Table("gold", "unfinished", {"id": "bigint"}), rows)
+    found = layer_manifest(spark, target).select("table_name", "file_format", "row_count")
+    assert sorted(found.collect()) == [("lines", "csv", 10), ("orders", "parquet", 10)]
+
+
+def test_any_stored_table_has_a_preview_and_a_schema_report(spark, target):
+    rows = small_table(spark, [("b", None), ("c", "x"), ("a", "y")], TEXT_TABLE.schema)
+    Lake(spark, target).create(TEXT_TABLE, rows)
+    preview = table_preview(spark, target, table="texts", rows=2)
+    assert preview.collect() == [("a", "y"), ("b", None)]
+    assert schema_report(spark, target, tables=["texts"]).collect() == [
+        ("texts", "first", 1, "string", 3, 3),
+        ("texts", "last", 2, "string", 3, 2),
+    ]
+    with pytest.raises(FileNotFoundError, match="no table other"):
+        table_preview(spark, target, table="other")

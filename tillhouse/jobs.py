@@ -25,6 +25,7 @@ _MODULES = (
     "plans.silver.external",
     "plans.gold.star",
     "plans.gold.maintenance",
+    "plans.gold.daily",
     "plans.gold.history",
     "plans.gold.publishing",
     "plans.quality.profiles",

@@ -2,8 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from tillhouse.operators.cleaning import first_per_key
+from tillhouse.operators.columns import stack
+
+_KEY_RANGES = 16
+# Whole numbers are summed up in bands of this many to a doubling: 32,000 bands at the very most.
+_BANDS_PER_OCTAVE = 256
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -14,6 +27,14 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return unchanged_rows(stored, changes, key).unionByName(changes)
 
 
+def latest_rows(batches: Sequence[DataFrame], key: str) -> DataFrame:
+    """For each key, its row in the last batch that has it; each batch has one row per key."""
+    if len(batches) == 1:
+        return batches[0]
+    aged = stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(batches)))
+    return first_per_key(aged, key, ["_age"]).drop("_age")
+
+
 def unchanged_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The rows of `stored` that an upsert of `changes` leaves as they are."""
     return _join_on_key(stored, changes, key, "left_anti")
@@ -21,17 +42,35 @@ def unchanged_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame
 
 def changed_rows(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The rows of `stored` that an upsert of `changes` replaces."""
-    return _join_on_key(stored, changes, key, "left_semi")
+    return _join_on_key(stored.where(covering(changes, key)), changes, key, "left_semi")
 
 
 def unseen(offered: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """The offered rows whose key `stored` does not have.
 
-    The stored keys are first narrowed to the offered ones. With a small batch Spark then only scans
-    the key columns of the large table, where a direct anti-join would have to shuffle them.
+    Only the stored keys in the batch's ranges are read. They are then narrowed to the offered ones,
+    where a direct anti-join would have to shuffle them all.
     """
-    known = stored.select(*key).join(offered.select(*key), key, "left_semi")
-    return offered.join(known, key, "left_anti")
+    nearby = stored.where(covering(offered, key[0])).select(*key)
+    return offered.join(nearby.join(offered.select(*key), key, "left_semi"), key, "left_anti")
+
+
+def covering(batch: DataFrame, key: str) -> Column:
+    """A filter of a few ranges that holds for every value of `key` in `batch`.
+
+    On a large table it reaches the Parquet reader, which skips the row groups outside the ranges.
+    Whole numbers are cut at their widest gaps, so that one stray id does not make the range wide.
+    """
+    value, band = F.col(key), F.isnull(key)
+    if isinstance(batch.schema[key].dataType, IntegralType):
+        band = F.signum(value) * F.floor(_BANDS_PER_OCTAVE * F.log2(F.abs(value * 1.0) + 1))
+    found = batch.groupBy(band).agg(F.min(value), F.max(value)).collect()
+    bands = sorted((low, high) for _, low, high in found if low is not None)
+
+    narrowest_first = sorted(range(1, len(bands)), key=lambda at: bands[at][0] - bands[at - 1][1])
+    cuts = sorted({0, *narrowest_first[1 - _KEY_RANGES :], len(bands)})
+    ranges = (value.between(bands[first][0], bands[end - 1][1]) for first, end in pairwise(cuts))
+    return reduce(operator.or_, ranges, value.isNull() & F.lit(len(bands) < len(found)))
 
 
 def _join_on_key(stored: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:

@@ -8,10 +8,17 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.fingerprints import FINGERPRINT
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.profiling import with_fingerprint
 from tillhouse.session import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _POSITION_BITS = 33
+# Equal rows are numbered in stretches of a file that have this many rows at most.
+_STRETCH = 2**20
+# Up to here, a double holds every whole number.
+_HIGHEST_ID = 2**53
 
 
 def number_rows(
@@ -33,6 +40,59 @@ def number_rows(
     return ranges.withColumn(name, number).drop("_slot")
 
 
+def with_row_index(rows: DataFrame, file: str, place: str) -> DataFrame:
+    """Add `row_index`, which rises by `file` and then by `place`, and its bound `index_span`.
+
+    The rows stay where they are: each file's offset is looked up. Only one row per file passes
+    through a single task, as every file does when Spark lists them.
+    """
+    files = rows.groupBy(file).agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    size = F.col("high") - F.col("low") + 1
+    offsets = files.select(
+        file,
+        (F.sum(size).over(Window.orderBy(file)) - F.col("high") - 1).alias("_offset"),
+        F.sum(size).over(Window.partitionBy()).alias("index_span"),
+    )
+    indexed = lookup(rows, **{file: materialize(offsets)})
+    return indexed.selectExpr(*rows.columns, f"_offset + {place} AS row_index", "index_span")
+
+
+def with_content_key(
+    rows: DataFrame, file: str, place: str, names: Sequence[str], name: str
+) -> DataFrame:
+    """Add a 64-bit key made of the named columns and the row's number among rows equal in them.
+
+    The keys are thus the same however the rows are stored. The columns `file` and `place`, which
+    go, only cut them into stretches that number their own rows, so a row may repeat at will.
+    """
+    stretch = F.xxhash64(file, F.expr(f"{place} DIV {_STRETCH}"))
+    rows = with_fingerprint(rows.withColumn("_stretch", stretch).drop(file, place), names)
+    group = [*FINGERPRINT, "_stretch"]
+    counts = rows.groupBy(group).count()
+    earlier = F.sum("count").over(Window.partitionBy(*FINGERPRINT).orderBy("_stretch"))
+    offsets = counts.select(*group, (earlier - F.col("count")).alias("_earlier"))
+    offsets = offsets.where("_earlier > 0")
+    number = F.row_number().over(Window.partitionBy(group).orderBy("_stretch"))
+    key = F.xxhash64(*FINGERPRINT, F.coalesce("_earlier", F.lit(0)) + number)
+    return rows.join(offsets, group, "left").withColumn(name, key).drop(*group, "_earlier")
+
+
+def first_free_id(rows: DataFrame, name: str, count: int, lowest: int = 1) -> int:
+    """The start of `count` ids in a row that the column `name`, cut to whole numbers, does not use.
+
+    They follow the highest id in use, unless that leaves no room among the ids that a double can
+    hold. Then they go to the highest gap between two powers of two that is wide enough.
+    """
+    used = rows.where(F.col(name).between(lowest, _HIGHEST_ID)).select(F.floor(name).alias("id"))
+    octaves = used.groupBy(F.length(F.bin("id"))).agg(F.min("id"), F.max("id")).collect()
+    end = _HIGHEST_ID
+    for _, low, high in [*sorted(octaves, reverse=True), (0, 0, lowest - 1)]:
+        if end - high > count:
+            return high + 1
+        end = low
+    raise ValueError(f"{name} leaves no room for {count} new ids")
+
+
 def first_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
     """The `count` rows with the lowest values of `key`, which is never null, in order.
 

@@ -12,6 +12,8 @@ from tillhouse.operators.ranking import number_rows
 
 # The column that tells drawn copies from the rows that they were drawn from.
 IS_DRAWN = "is_drawn"
+# The column that numbers a row's copies from 1, with gaps; the row itself has 0.
+COPY_NO = "copy_no"
 
 _BANDS = 1024
 _SORTABLE_ROWS = 20_000
@@ -29,7 +31,7 @@ def add_sample(rows: DataFrame, among: Column, population: int, size: int, seed:
     comes with a new `DRAW_KEY` of its own.
     """
     if size == 0:
-        return rows.withColumn(IS_DRAWN, F.lit(False))
+        return rows.withColumns({COPY_NO: F.lit(0), IS_DRAWN: F.lit(False)})
     both = _with_surplus_copies(rows, among, population, size, seed)
     cutoff = nth_lowest_key(both.where(among & F.col(IS_DRAWN)), size)
     return both.where(~F.col(IS_DRAWN) | (F.col(DRAW_KEY) <= cutoff))
@@ -46,7 +48,7 @@ def numbered_sample(
         return rows.where(F.lit(False)).withColumn(name, F.lit(start).cast("bigint"))
     sources = rows.withColumn("_source", F.col(DRAW_KEY))
     copies = _with_surplus_copies(sources, F.lit(True), population, size, seed).where(IS_DRAWN)
-    numbered = number_rows(copies.drop(IS_DRAWN), [DRAW_KEY, "_source"], name, start)
+    numbered = number_rows(copies.drop(IS_DRAWN, COPY_NO), [DRAW_KEY, "_source"], name, start)
     return numbered.where(F.col(name) < start + size).drop("_source")
 
 
@@ -85,9 +87,9 @@ def _with_surplus_copies(
     copies = F.when(among, poisson("_chance", mean)).otherwise(0)
     return (
         rows.withColumn("_chance", uniform(seed, "copies"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies)))
-        .withColumn(IS_DRAWN, F.col("_copy") > 0)
-        .withColumn(DRAW_KEY, F.xxhash64(DRAW_KEY, "_copy"))
+        .withColumn(COPY_NO, F.explode(F.sequence(F.lit(0), copies)))
+        .withColumn(IS_DRAWN, F.col(COPY_NO) > 0)
+        .withColumn(DRAW_KEY, F.xxhash64(DRAW_KEY, COPY_NO))
         .withColumn(DRAW_KEY, random_bits(seed, "draw"))
-        .drop("_chance", "_copy")
+        .drop("_chance")
     )

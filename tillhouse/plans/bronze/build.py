@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.bronze.delivery import with_delivery_dates
-from tillhouse.plans.bronze.product_ids import with_drawn_product_ids
-from tillhouse.plans.bronze.raw import dated_transactions
+from tillhouse.plans.bronze.product_ids import number_products, with_drawn_product_ids, with_ids_of
+from tillhouse.plans.bronze.raw import dated, keyed_transactions
 from tillhouse.plans.bronze.splits import split_off
-from tillhouse.plans.bronze.synthetic import SyntheticYear, with_synthetic_year
+from tillhouse.plans.bronze.synthetic import SyntheticYear, with_fresh_ids, with_synthetic_year
 from tillhouse.sources.lake import Lake
-from tillhouse.tables import BRONZE_SPLITS, BRONZE_TRANSACTIONS
+from tillhouse.tables import BRONZE_RECORDS, BRONZE_SPLITS, BRONZE_TRANSACTIONS
 
 
 def bronze_build(
@@ -20,16 +20,30 @@ def bronze_build(
     *,
     year: SyntheticYear = SyntheticYear(),
     seed: int = 1,
+    fresh_order_ids: bool = False,
+    id_per_product: bool = False,
 ) -> DataFrame:
     """Build the bronze layer from the raw transactions, replacing an earlier one.
 
-    It adds a synthetic year, ship and delivery dates and product ids. Every draw is a function of
-    its row, so the four tables agree although each reads only its own columns of the raw table.
-    Returns the wide table as stored.
+    It adds a synthetic year, ship and delivery dates and product ids. With `fresh_order_ids` the
+    synthetic rows get transaction ids of their own, and so reach gold. With `id_per_product` each
+    distinct product gets one id; otherwise an id is drawn for each row.
+
+    Every draw is a function of its row, so the four tables agree. The stored wide table also has a
+    row_index in the order of delivery; it is returned without that column.
     """
-    combined = with_synthetic_year(dated_transactions(Lake(spark, source)), year, seed)
-    wide = with_drawn_product_ids(with_delivery_dates(combined, seed), seed)
-    splits = {split: split_off(wide, split) for split in BRONZE_SPLITS}
+    real = dated(keyed_transactions(Lake(spark, source), indexed=True))
+    wide = with_synthetic_year(real, year, seed)
+    if fresh_order_ids:
+        wide = with_fresh_ids(wide)
+    wide = with_delivery_dates(wide, seed)
+    if id_per_product:
+        wide = with_ids_of(number_products(real), wide)
+    else:
+        wide = with_drawn_product_ids(wide, seed)
+
     lake = Lake(spark, target)
-    lake.replace_all({BRONZE_TRANSACTIONS: wide, **splits})
+    splits = {split: split_off(wide, split) for split in BRONZE_SPLITS}
+    for draft in lake.stage_all({BRONZE_RECORDS: wide, **splits}):
+        draft.noting(distinct=draft.table in splits).commit()
     return lake.read(BRONZE_TRANSACTIONS)

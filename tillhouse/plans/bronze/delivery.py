@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import parse_date
 from tillhouse.functions.draws import uniform_integer
-from tillhouse.plans.bronze.raw import with_draw_keys
+from tillhouse.plans.bronze.raw import keyed_transactions
 from tillhouse.sources.lake import Lake
-from tillhouse.tables import RAW_TRANSACTIONS
 
 
 class Terms(NamedTuple):
@@ -47,7 +46,8 @@ def with_delivery_dates(transactions: DataFrame, seed: int) -> DataFrame:
 
 def ship_and_delivery_dates(spark: SparkSession, source: str, *, seed: int = 1) -> DataFrame:
     """Give each raw transaction a ship date and a delivery date by its customer segment."""
-    raw = with_draw_keys(Lake(spark, source).read(RAW_TRANSACTIONS))
+    names = "transaction_id", "customer_segment", "txn_date"
+    raw = keyed_transactions(Lake(spark, source), names)
     return with_delivery_dates(raw.withColumn("txn_date", parse_date("txn_date")), seed).selectExpr(
         "nanvl(transaction_id, NULL) AS transaction_id",
         "customer_segment",

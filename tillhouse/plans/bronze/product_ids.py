@@ -30,6 +30,22 @@ def with_drawn_product_ids(transactions: DataFrame, seed: int) -> DataFrame:
     return transactions.withColumn("product_id", product_id)
 
 
+def number_products(transactions: DataFrame) -> DataFrame:
+    """Each distinct description with its row_count and product_id, in order and without gaps."""
+    counted = transactions.groupBy(*PRODUCT_DESCRIPTION).agg(F.count("*").alias("row_count"))
+    return number_rows(counted, PRODUCT_DESCRIPTION, "product_id", start=FIRST_PRODUCT_ID)
+
+
+def with_ids_of(products: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add to each transaction the product_id that `products` gives its description."""
+    # Fingerprints match where parts of a description are null, and are cheaper to ship and sort.
+    ids = with_fingerprint(products, PRODUCT_DESCRIPTION).selectExpr(
+        "hash_1", "hash_2 AS expected", "product_id"
+    )
+    identified = lookup(with_fingerprint(transactions, PRODUCT_DESCRIPTION), hash_1=ids)
+    return identified.where("hash_2 = expected").selectExpr(*transactions.columns, "product_id")
+
+
 def product_ids_per_product(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -39,13 +55,6 @@ def product_ids_per_product(
     product's id, missing values as null. Returns the products with their ids and row counts.
     """
     raw = nullify_missing(Lake(spark, source).read(RAW_TRANSACTIONS))
-    counted = raw.groupBy(*PRODUCT_DESCRIPTION).agg(F.count("*").alias("row_count"))
-    products = number_rows(counted, PRODUCT_DESCRIPTION, "product_id", start=FIRST_PRODUCT_ID)
-
-    # Fingerprints match where parts of a description are null, and are cheaper to ship and sort.
-    ids = with_fingerprint(products, PRODUCT_DESCRIPTION).selectExpr(
-        "hash_1", "hash_2 AS expected", "product_id"
-    )
-    identified = lookup(with_fingerprint(raw, PRODUCT_DESCRIPTION), hash_1=ids)
-    Lake(spark, target).replace(IDENTIFIED_TRANSACTIONS, identified.where("hash_2 = expected"))
+    products = number_products(raw)
+    Lake(spark, target).replace(IDENTIFIED_TRANSACTIONS, with_ids_of(products, raw))
     return products.select(*PRODUCT_DESCRIPTION, "product_id", "row_count")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +11,40 @@ from tillhouse.functions.dates import move_to_year, parse_date
 from tillhouse.functions.draws import DRAW_KEY
 from tillhouse.functions.missing import is_missing
 from tillhouse.operators.cleaning import nullify_missing
-from tillhouse.sources.lake import Lake, stored_row_key
-from tillhouse.tables import RAW_TRANSACTIONS
+from tillhouse.operators.ranking import with_content_key, with_row_index
+from tillhouse.session import materialize
+from tillhouse.sources.lake import Lake
+from tillhouse.tables import LINE_KEY, RAW_COLUMNS, RAW_RECORDS, RAW_TRANSACTIONS
+
+
+def keyed_transactions(
+    lake: Lake, names: Sequence[str] = tuple(RAW_COLUMNS), indexed: bool = False
+) -> DataFrame:
+    """The named columns of the raw table with draw keys and, if `indexed`, with a row index.
+
+    The keys depend on the data alone, and not on the files that hold it. Loaded records are known
+    by their delivered line. The rows of a table from elsewhere are known by their content, which
+    costs a shuffle, and are indexed in the order in which they are stored.
+    """
+    raw = lake.read_checked(RAW_TRANSACTIONS)
+    records = lake.read(RAW_RECORDS)
+    if records.where("file_name IS NULL OR line_no IS NULL").isEmpty():
+        return keyed_by_line(records.select(*LINE_KEY, *names), indexed)
+    stored = raw.selectExpr(*names, "_metadata.file_path", "_metadata.row_index AS place")
+    if indexed:
+        stored = with_row_index(stored, "file_path", "place")
+    return materialize(with_content_key(stored, "file_path", "place", names, DRAW_KEY))
 
 
-def with_draw_keys(raw: DataFrame) -> DataFrame:
-    """Give each row read from the raw table the key that its random draws depend on."""
-    return raw.withColumn(DRAW_KEY, stored_row_key(RAW_TRANSACTIONS))
+def keyed_by_line(records: DataFrame, indexed: bool = True) -> DataFrame:
+    """Turn the file_name and line_no of records into their draw key and their row index."""
+    if indexed:
+        records = with_row_index(records, *LINE_KEY)
+    return records.withColumn(DRAW_KEY, F.xxhash64(*LINE_KEY)).drop(*LINE_KEY)
 
 
-def dated_transactions(lake: Lake) -> DataFrame:
-    """The raw table with draw keys, missing values as null and parsed order dates."""
-    raw = with_draw_keys(lake.read_checked(RAW_TRANSACTIONS))
+def dated(raw: DataFrame) -> DataFrame:
+    """Raw rows with missing values as null and parsed order dates."""
     return nullify_missing(raw.withColumn("txn_date", parse_date("txn_date")))
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import move_to_year
 from tillhouse.functions.draws import DRAW_KEY, uniform
-from tillhouse.operators.sampling import IS_DRAWN, add_sample, numbered_sample
-from tillhouse.plans.bronze.raw import dated_transactions
+from tillhouse.operators.ranking import first_free_id
+from tillhouse.operators.sampling import COPY_NO, IS_DRAWN, add_sample, numbered_sample
+from tillhouse.plans.bronze.raw import dated, keyed_transactions
 from tillhouse.plans.quality.profiles import YEAR_SUMMARY_COLUMNS, summarize_years
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import DATED_COLUMNS, GOLD_ORDERS, Table
@@ -51,16 +52,29 @@ class SyntheticYear:
 
 
 def with_synthetic_year(transactions: DataFrame, year: SyntheticYear, seed: int) -> DataFrame:
-    """The transactions and their synthetic copies, which keep their source's transaction id."""
+    """The transactions and their synthetic copies, which keep their source's transaction id.
+
+    Where the transactions have a row index, each copy gets one of its own, after all real rows.
+    """
     in_base_year = F.col("txn_year") == year.base_year
     base_rows = transactions.where(in_base_year).count()
     combined = add_sample(transactions, in_base_year, base_rows, year.size(base_rows), seed)
     changes = year.changes(seed, year="txn_year", date="txn_date", total="total_amount")
+    if "row_index" in transactions.columns:
+        changes["row_index"] = F.col("row_index") + F.col(COPY_NO) * F.col("index_span")
     return combined.withColumns(
         {name: F.when(F.col(IS_DRAWN), new).otherwise(F.col(name)) for name, new in changes.items()}
     ).withColumnRenamed(IS_DRAWN, "is_synthetic")
 
 
+def with_fresh_ids(combined: DataFrame) -> DataFrame:
+    """Give each indexed synthetic row a transaction id that no other row has, even truncated."""
+    highest_index = combined.agg(F.max("row_index")).first()[0] or 0
+    start = first_free_id(combined, "transaction_id", highest_index + 1)
+    fresh = F.when(F.col("is_synthetic"), (start + F.col("row_index")).cast("double"))
+    return combined.withColumn("transaction_id", fresh.otherwise(F.col("transaction_id")))
+
+
 def augment_year(
     spark: SparkSession,
     source: str,
@@ -73,7 +87,7 @@ def augment_year(
 
     The report `augmented_years` gives the rows and a summary of the dates of every year.
     """
-    combined = with_synthetic_year(dated_transactions(Lake(spark, source)), year, seed)
+    combined = with_synthetic_year(dated(keyed_transactions(Lake(spark, source))), year, seed)
     lake = Lake(spark, target)
     lake.replace_all({AUGMENTED_TRANSACTIONS: combined, AUGMENTED_YEARS: summarize_years(combined)})
     return lake.read(AUGMENTED_TRANSACTIONS)

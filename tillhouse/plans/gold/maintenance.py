@@ -5,24 +5,27 @@ The tables are changed in `target`. One that `target` lacks starts as a copy fro
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import first_per_key
 from tillhouse.operators.merging import upsert
 from tillhouse.plans.gold.star import key_of, star_columns, with_gold_names
+from tillhouse.session import cached
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import GOLD_CUSTOMERS, GOLD_ORDERS, GOLD_PRODUCTS, SILVER_TRANSACTIONS, Table
 
 
 def gold_orders_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the silver batch into the gold orders; the last record of each order wins."""
-    return _upsert_batch(Lake(spark, source), Lake(spark, target), GOLD_ORDERS)
+    return _upsert_batch(Lake(spark, source), Lake(spark, target), GOLD_ORDERS, merge_orders)
 
 
 def gold_customers_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the silver batch into the gold customers; the last record of each customer wins."""
-    return _upsert_batch(Lake(spark, source), Lake(spark, target), GOLD_CUSTOMERS)
+    return _upsert_batch(Lake(spark, source), Lake(spark, target), GOLD_CUSTOMERS, merge_customers)
 
 
 def gold_products_add_new(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -30,8 +33,7 @@ def gold_products_add_new(spark: SparkSession, source: str, target: str | None =
     origin, lake = Lake(spark, source), Lake(spark, target)
     if not lake.has(GOLD_PRODUCTS):
         lake.create(GOLD_PRODUCTS, origin.read(GOLD_PRODUCTS))
-    first_seen = first_per_key(_batch(origin, GOLD_PRODUCTS), "product_id", ["row_index"])
-    lake.append_new(GOLD_PRODUCTS, first_seen, ["product_id"])
+    add_new_products(lake, origin.read(SILVER_TRANSACTIONS))
     return lake.read(GOLD_PRODUCTS)
 
 
@@ -55,17 +57,39 @@ def gold_rename_in_place(
     return lake.replace(Table("gold", name, dict(renamed.dtypes)), renamed)
 
 
-def _upsert_batch(origin: Lake, lake: Lake, table: Table) -> DataFrame:
-    key = key_of(table)
-    last_first = F.bitwise_not("row_index")
-    changes = first_per_key(_batch(origin, table), key, [last_first]).drop("row_index")
+def merge_orders(lake: Lake, silver: DataFrame) -> None:
+    """Corrections concern recent orders, which lie together, so their files are written again."""
+    lake.merge(GOLD_ORDERS, _last_records(silver, GOLD_ORDERS), "order_id")
+
+
+def merge_customers(lake: Lake, silver: DataFrame) -> None:
+    """A day's customers are scattered over all files, so their rows are stored as amendments."""
+    lake.amend(GOLD_CUSTOMERS, _last_records(silver, GOLD_CUSTOMERS))
+
+
+def add_new_products(lake: Lake, silver: DataFrame) -> None:
+    with cached(first_per_key(_batch(silver, GOLD_PRODUCTS), "product_id", ["row_index"])) as first:
+        lake.append_new(GOLD_PRODUCTS, first, ["product_id"])
+
+
+def _upsert_batch(
+    origin: Lake, lake: Lake, table: Table, merge: Callable[[Lake, DataFrame], None]
+) -> DataFrame:
+    silver, key = origin.read(SILVER_TRANSACTIONS), key_of(table)
     if lake.has(table):
-        return lake.merge(table, changes, key)
+        merge(lake, silver)
+        return lake.read(table)
     # The first batch goes into the copy while that is written, which spares writing it twice.
-    return lake.create(table, upsert(origin.read(table), changes, key))
+    merged = upsert(origin.read(table), _last_records(silver, table), key)
+    return lake.create(table, merged.repartitionByRange(key))
+
+
+def _last_records(silver: DataFrame, table: Table) -> DataFrame:
+    last_first = F.bitwise_not("row_index")
+    return first_per_key(_batch(silver, table), key_of(table), [last_first]).drop("row_index")
 
 
-def _batch(origin: Lake, table: Table) -> DataFrame:
+def _batch(silver: DataFrame, table: Table) -> DataFrame:
     """The silver rows that have an order id and the table's key, in the table's columns."""
-    rows = star_columns(with_gold_names(origin.read(SILVER_TRANSACTIONS)), table, "row_index")
+    rows = star_columns(with_gold_names(silver), table, "row_index")
     return rows.where(f"order_id IS NOT NULL AND {key_of(table)} IS NOT NULL")

@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import stack
+from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import publish_table, use_database
+from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import GOLD_TABLES, GOLD_TRANSACTIONS
 
-EXPORTS = {table: replace(table, layer="export", file_format="csv") for table in GOLD_TABLES}
-
 
 def gold_csv_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export the four gold tables as standard CSV, replacing earlier exports.
 
-    Returns the wide table as read back from its export, where empty text has become null.
+    `export/<table>` holds the current files and no others, so any tool can read the folder. All
+    four are written elsewhere first and then moved there. The exports that they replace are kept
+    under `earlier_exports`. Returns the wide table as read back, where empty text has become null.
     """
     gold, lake = Lake(spark, source), Lake(spark, target)
-    lake.replace_all({export: gold.read(table) for table, export in EXPORTS.items()})
-    return lake.read(EXPORTS[GOLD_TRANSACTIONS])
+    files, earlier = lake.files, f"{lake.root}/earlier_exports/{uuid.uuid4().hex}"
+    with files.temporary_folder(lake.root) as staged:
+        tables = {table.name: gold.read(table) for table in GOLD_TABLES}
+        writes = [partial(write_csv, rows, f"{staged}/{name}") for name, rows in tables.items()]
+        side_by_side(spark, writes)
+        for name in tables:
+            export = f"{lake.root}/export/{name}"
+            if files.exists(export):
+                files.move(export, f"{earlier}/{name}")
+            files.move(f"{staged}/{name}", export)
+    wide = GOLD_TRANSACTIONS
+    return read_csv(spark, f"{lake.root}/export/{wide.name}", wide.columns)
 
 
 def catalog_publish(

@@ -55,6 +55,11 @@ def earliest_records(silver: DataFrame) -> DataFrame:
     return first_per_key(identified, "transaction_id", [*nulls_last("txn_date"), "row_index"])
 
 
+def order_facts(wide: DataFrame) -> DataFrame:
+    """The order table in ranges of its key, so that a merge of recent orders touches few files."""
+    return star_columns(wide, GOLD_ORDERS).repartitionByRange("order_id")
+
+
 def dimension(wide: DataFrame, table: Table) -> DataFrame:
     """The customer or product table: each id as its order with the lowest order id describes it."""
     return first_per_key(star_columns(wide, table), key_of(table), ["order_id"])
@@ -67,25 +72,30 @@ def gold_star_build(
 
     The star is derived from the written wide table, so all four show the same surviving rows. None
     is published before every key is found unique, and each comes with its nulls per column. Unless
-    `replace` is set, the job fails without a change if one of the tables exists, even from a run
-    that stopped while it was publishing.
+    `replace` is set, the job fails without a change if one of the tables exists. A first
+    build that stopped while it was publishing is no obstacle, and is done again.
     """
     lake = Lake(spark, target)
-    if not replace:
+    begun, finished = (f"{lake.root}/gold/_star_{stage}" for stage in ("begun", "finished"))
+    half_published = lake.files.exists(begun) and not lake.files.exists(finished)
+    if not (replace or half_published):
         lake.require_absent(*GOLD_TABLES)
     silver = Lake(spark, source).read_checked(SILVER_TRANSACTIONS)
 
     wide_draft = lake.stage(GOLD_TRANSACTIONS, clean_transactions(silver))
     wide = wide_draft.read()
     star = {
-        GOLD_ORDERS: star_columns(wide, GOLD_ORDERS),
+        GOLD_ORDERS: order_facts(wide),
         GOLD_CUSTOMERS: dimension(wide, GOLD_CUSTOMERS),
         GOLD_PRODUCTS: dimension(wide, GOLD_PRODUCTS),
     }
-    drafts = [wide_draft, *lake.stage_all(star)]
-    side_by_side(spark, [partial(_require_unique_key, draft) for draft in drafts])
+    # The orders have the wide table's keys, so their check stands for both.
+    writes = [partial(_stage_with_unique_key, lake, table, rows) for table, rows in star.items()]
+    drafts = [wide_draft, *side_by_side(spark, writes)]
+    lake.files.mark(begun)
     for draft in drafts:
         draft.commit()
+    lake.files.mark(finished)
     register_views(lake, GOLD_TABLES)
     return wide
 
@@ -96,7 +106,7 @@ def gold_order_facts(spark: SparkSession, source: str, target: str | None = None
     The job fails without a change if the table exists.
     """
     wide = Lake(spark, source).read(GOLD_TRANSACTIONS)
-    return Lake(spark, target).create(GOLD_ORDERS, star_columns(wide, GOLD_ORDERS))
+    return Lake(spark, target).create(GOLD_ORDERS, order_facts(wide))
 
 
 def gold_customer_dimension(
@@ -120,7 +130,8 @@ def keep_earliest_transaction(spark: SparkSession, source: str) -> DataFrame:
     return earliest_records(Lake(spark, source).read(SILVER_TRANSACTIONS))
 
 
-def _require_unique_key(draft: Draft) -> None:
-    key = key_of(draft.table)
+def _stage_with_unique_key(lake: Lake, table: Table, rows: DataFrame) -> Draft:
+    draft, key = lake.stage(table, rows), key_of(table)
     if repeated := repeated_keys(draft.read(), key).count():
-        raise ValueError(f"{draft.table.name} has {repeated} repeated values of {key}")
+        raise ValueError(f"{table.name} has {repeated} repeated values of {key}")
+    return draft

@@ -12,20 +12,26 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.bronze.build import bronze_build
 from tillhouse.plans.bronze.synthetic import SyntheticYear
 from tillhouse.plans.forecast.trends import monthly_sales_forecast
+from tillhouse.plans.gold.daily import note_loaded
 from tillhouse.plans.gold.publishing import gold_csv_export
 from tillhouse.plans.gold.star import gold_star_build
+from tillhouse.plans.landing.ingest import land_csv_files, raw_csv_ingest
 from tillhouse.plans.reports.sales import sales_report_pack
 from tillhouse.plans.segments.clusters import customer_segmentation
 from tillhouse.plans.silver.build import AS_OF_YEAR, silver_build
 from tillhouse.session import side_by_side, small_table
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.manifest import list_files
 from tillhouse.tables import (
     BRONZE_TRANSACTIONS,
     GOLD_ORDERS,
+    GOLD_PRODUCTS,
     GOLD_TRANSACTIONS,
+    LANDING_LINES,
     RAW_TRANSACTIONS,
     SILVER_TRANSACTIONS,
     Table,
@@ -45,11 +51,22 @@ LAYER_COUNTS = Table(
     },
 )
 
+_ORDER_SUMMARY = (
+    "order_id",
+    "customer_id",
+    "order_date",
+    "order_year",
+    "order_total_purchases",
+    "price",
+    "order_total_amount",
+)
+
 
 class Run:
     """Which steps are finished, as marker files in `<root>/runs/<number>-<digest of settings>`.
 
-    The lake's latest run is taken up again if it has the same settings. Otherwise a new one starts.
+    The lake's latest run is taken up again if it is unfinished and has the same settings.
+    Otherwise a new one starts.
     """
 
     def __init__(self, lake: Lake, settings: dict[str, Any]):
@@ -58,7 +75,7 @@ class Run:
         digest = hashlib.sha256(text.encode()).hexdigest()[:16]
         latest = max(lake.files.glob(f"{lake.root}/runs/*-*"), default="0-")
         number, latest_digest = latest.rpartition("/")[2].split("-")
-        if latest_digest == digest:
+        if latest_digest == digest and not lake.files.exists(f"{latest}/finished"):
             self._folder = latest
         else:
             self._folder = f"{lake.root}/runs/{int(number) + 1:08d}-{digest}"
@@ -72,6 +89,9 @@ class Run:
         action()
         self._files.create(marker)
 
+    def finish(self) -> None:
+        self._files.create(f"{self._folder}/finished")
+
 
 def lake_full_run(
     spark: SparkSession,
@@ -81,19 +101,23 @@ def lake_full_run(
     seed: int = 1,
     as_of_year: int = AS_OF_YEAR,
     year: SyntheticYear = SyntheticYear(),
+    fresh_order_ids: bool = False,
+    id_per_product: bool = False,
 ) -> DataFrame:
     """Build every layer under `target` from the raw table in `source`, and return the gold orders.
 
     Each layer reads the stored one before it. From the new gold come the nine sales reports, the
     forecast, the segmentation, the CSV export and the rows that each layer read, dropped and wrote.
-    After a stop, the same call skips the finished steps; other raw data or settings start afresh.
+    After a stop, the same call skips the finished steps; other raw data or settings start afresh,
+    and so does a call after a finished run. The last two options are those of `bronze_build`.
     """
     origin, lake = Lake(spark, source), Lake(spark, target)
     root = lake.root
-    raw = {path: origin.files.footprint(path) for path in origin.paths(RAW_TRANSACTIONS)}
-    run = Run(lake, {"raw": raw, "seed": seed, "as_of_year": as_of_year, "year": asdict(year)})
+    bronze = {"seed": seed, "fresh_order_ids": fresh_order_ids, "id_per_product": id_per_product}
+    settings = {"raw": _raw_stamp(origin), "as_of_year": as_of_year, "year": asdict(year)}
+    run = Run(lake, settings | bronze)
 
-    run.step("bronze", partial(bronze_build, spark, source, root, year=year, seed=seed))
+    run.step("bronze", partial(bronze_build, spark, source, root, year=year, **bronze))
     run.step("silver", partial(silver_build, spark, root, root, as_of_year=as_of_year))
     run.step("gold", partial(gold_star_build, spark, root, root, replace=True))
     deliveries = {
@@ -104,16 +128,45 @@ def lake_full_run(
         "layer_counts": partial(_store_layer_counts, origin, lake),
     }
     side_by_side(spark, [partial(run.step, name, action) for name, action in deliveries.items()])
+    run.finish()
+    return lake.read(GOLD_ORDERS).select(*_ORDER_SUMMARY)
+
 
-    return lake.read(GOLD_ORDERS).select(
-        "order_id",
-        "customer_id",
-        "order_date",
-        "order_year",
-        "order_total_purchases",
-        "price",
-        "order_total_amount",
-    )
+def lake_run_from_files(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    seed: int = 1,
+    as_of_year: int = AS_OF_YEAR,
+    year: SyntheticYear = SyntheticYear(),
+) -> DataFrame:
+    """Build the whole lake under `target` from the CSV files in `source` and those landed before.
+
+    The files are landed and loaded, and `lake_full_run` follows. The synthetic year gets order ids
+    of its own, so that it reaches gold, and each product gets one id. The same lines and seed give
+    the same lake. Returns the gold orders, each with its product.
+    """
+    lake = Lake(spark, target)
+    root = lake.root
+    land_csv_files(spark, source, root)
+    raw_csv_ingest(spark, root, root)
+    options = {"seed": seed, "as_of_year": as_of_year, "year": year}
+    lake_full_run(spark, root, root, fresh_order_ids=True, id_per_product=True, **options)
+    note_loaded(lake, lake.read(LANDING_LINES))
+
+    orders = lake.read(GOLD_ORDERS).select(*_ORDER_SUMMARY, "order_status", "product_id")
+    products = lake.read(GOLD_PRODUCTS).drop("customer_id", "order_id")
+    described = lookup(orders, product_id=products)
+    return described.select(*_ORDER_SUMMARY, "order_status", *products.columns)
+
+
+def _raw_stamp(origin: Lake) -> list[int]:
+    """Numbers that change when any file of the raw table is added, removed or written again."""
+    if not (paths := origin.paths(RAW_TRANSACTIONS)):
+        raise FileNotFoundError(f"{origin.root} has no table {RAW_TRANSACTIONS.name}")
+    files = list_files(origin.spark, paths)
+    return list(files.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
 
 
 def _store_report(lake: Lake, job: Callable[[SparkSession, str], DataFrame]) -> None:

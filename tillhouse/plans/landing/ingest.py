@@ -6,17 +6,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.columns import stack
+from tillhouse.operators.merging import covering, unseen
 from tillhouse.plans.landing.records import accepted_records, check_lines, refused_lines
-from tillhouse.session import side_by_side
+from tillhouse.session import materialize, side_by_side
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.text_lines import read_numbered_lines
-from tillhouse.tables import LANDING_LINES, LINE_KEY, QUARANTINE, RAW_RECORDS
+from tillhouse.tables import LANDING_LINES, LINE_KEY, QUARANTINE, RAW_RECORDS, Table
 
 
 def land_csv_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Add the lines of the CSV file, or folder of files, at `source` to the landing table."""
+    """Add the lines of the CSV file, or folder of files, at `source` to the landing table.
+
+    A file is known by its path from `source`. Landing it again adds only lines that it has gained.
+    If a line that was landed before now reads otherwise, the job fails and changes nothing.
+    """
     lake = Lake(spark, target)
-    lake.append_new(LANDING_LINES, read_numbered_lines(spark, source), LINE_KEY)
+    land_lines(lake, read_numbered_lines(spark, source))
     return lake.read(LANDING_LINES)
 
 
@@ -26,15 +32,8 @@ def raw_csv_ingest(spark: SparkSession, source: str, target: str | None = None)
     Refused lines go to the quarantine with their reason. Lines that an earlier run stored are
     passed over, so a rerun, also after a stop, adds no row twice. Returns the raw table.
     """
-    checked = check_lines(Lake(spark, source).read(LANDING_LINES))
     lake = Lake(spark, target)
-    side_by_side(
-        spark,
-        [
-            partial(lake.append_new, RAW_RECORDS, accepted_records(checked), LINE_KEY),
-            partial(lake.append_new, QUARANTINE, refused_lines(checked), LINE_KEY),
-        ],
-    )
+    ingest_lines(lake, Lake(spark, source).read(LANDING_LINES))
     return lake.read(RAW_RECORDS)
 
 
@@ -44,7 +43,44 @@ def raw_csv_rejects(spark: SparkSession, source: str, target: str | None = None)
     The reason is 'shape' for bad quoting or a wrong number of fields, and 'number' for a number
     field that is neither missing nor a plain number within its type. Returns the quarantine.
     """
-    checked = check_lines(Lake(spark, source).read(LANDING_LINES))
     lake = Lake(spark, target)
-    lake.append_new(QUARANTINE, refused_lines(checked), LINE_KEY)
+    lines = _not_in(lake, [QUARANTINE], Lake(spark, source).read(LANDING_LINES))
+    lake.append(QUARANTINE, refused_lines(check_lines(lines)))
     return lake.read(QUARANTINE)
+
+
+def land_lines(lake: Lake, lines: DataFrame) -> None:
+    """Add the lines that the landing table lacks, unless one that it has comes with other text."""
+    if lake.has(LANDING_LINES):
+        key = list(LINE_KEY)
+        stored = lake.read(LANDING_LINES).where(covering(lines, "file_name"))
+        stored = stored.join(lines.select("file_name").distinct(), "file_name", "left_semi")
+        stored = stored.selectExpr(*key, "xxhash64(line_text) AS known")
+        compared = materialize(lines.join(stored, key, "left"))
+        if changed := compared.where("known != xxhash64(line_text)").first():
+            raise ValueError(
+                f"line {changed.line_no} of {changed.file_name} was landed before with other text;"
+                " deliver a corrected file under a new path"
+            )
+        lines = compared.where("known IS NULL")
+        if lines.isEmpty():
+            return
+    lake.append(LANDING_LINES, lines)
+
+
+def ingest_lines(lake: Lake, lines: DataFrame) -> None:
+    """Put each line that neither has yet into the raw table or the quarantine."""
+    checked = check_lines(_not_in(lake, [RAW_RECORDS, QUARANTINE], lines))
+    side_by_side(
+        lake.spark,
+        [
+            partial(lake.append, RAW_RECORDS, accepted_records(checked)),
+            partial(lake.append, QUARANTINE, refused_lines(checked)),
+        ],
+    )
+
+
+def _not_in(lake: Lake, tables: list[Table], lines: DataFrame) -> DataFrame:
+    """Leave out the lines that are stored already, before any work is spent on checking them."""
+    stored = [lake.read(table).select(*LINE_KEY) for table in tables if lake.has(table)]
+    return materialize(unseen(lines, stack(stored), list(LINE_KEY))) if stored else lines

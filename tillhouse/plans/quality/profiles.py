@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ YEAR_SUMMARY_COLUMNS = {
     "q3_day": "double",
 }
 
+_WIDE_TABLES = (RAW_TRANSACTIONS.name, BRONZE_TRANSACTIONS.name, SILVER_TRANSACTIONS.name)
 _BRONZE_SETS = {
     "wide": BRONZE_TRANSACTIONS.columns,
     "customer": BRONZE_CUSTOMERS.columns,
@@ -44,15 +45,17 @@ _BRONZE_SETS = {
 }
 
 
-def schema_report(spark: SparkSession, source: str) -> DataFrame:
-    """Each column of the raw, bronze and silver tables with its position, type and filled values.
+def schema_report(
+    spark: SparkSession, source: str, *, tables: Sequence[str] = _WIDE_TABLES
+) -> DataFrame:
+    """Each column of any stored `tables` with its position, type and number of filled values.
 
     NaN is not a filled value, but every text is, also 'NA' and the empty one.
     """
     lake = Lake(spark, source)
     counts = {}
-    for table in (RAW_TRANSACTIONS, BRONZE_TRANSACTIONS, SILVER_TRANSACTIONS):
-        rows = lake.read_as_stored(table)
+    for table in map(lake.table_named, tables):
+        rows = lake.read(table)
         doubles = [name for name, sql_type in rows.dtypes if sql_type == "double"]
         counts[table.name] = null_counts(rows.replace(math.nan, None, doubles))
     return _by_table(counts).selectExpr(
@@ -112,9 +115,21 @@ def describe_dates_by_year(spark: SparkSession, source: str) -> DataFrame:
     return summarize_years(Lake(spark, source).read(BRONZE_TRANSACTIONS)).drop("row_count")
 
 
-def table_preview(spark: SparkSession, source: str, *, rows: int = 5) -> DataFrame:
-    """The first `rows` rows of the silver table, the same ones however it is stored."""
-    return first_rows(Lake(spark, source).read(SILVER_TRANSACTIONS), "row_index", rows)
+def table_preview(
+    spark: SparkSession, source: str, *, table: str = SILVER_TRANSACTIONS.name, rows: int = 5
+) -> DataFrame:
+    """The first `rows` rows of any stored table, the same ones however it is stored.
+
+    They go by row_index where the table has one, and otherwise by all columns from the left.
+    """
+    lake = Lake(spark, source)
+    found = lake.table_named(table)
+    stored = lake.read(found)
+    if "row_index" not in found.columns:
+        return stored.orderBy(*found.columns).limit(rows)
+    if lake.version(found).file_format == "csv":
+        return stored.orderBy("row_index").limit(rows)
+    return first_rows(stored, "row_index", rows)
 
 
 def summarize_years(transactions: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import nullify_missing, truncate_columns
 from tillhouse.operators.profiling import NullTally, Tally, count_copies, fingerprints
-from tillhouse.session import side_by_side
+from tillhouse.operators.ranking import with_row_index
+from tillhouse.session import materialize, side_by_side
 from tillhouse.sources.lake import Draft, Lake
 from tillhouse.tables import (
     BRONZE_CUSTOMERS,
     BRONZE_ORDERS,
     BRONZE_PRODUCTS,
+    BRONZE_RECORDS,
     BRONZE_TRANSACTIONS,
     SILVER_CUSTOMERS,
     SILVER_ORDERS,
@@ -39,9 +41,15 @@ def complete_rows(bronze: DataFrame) -> DataFrame:
     return truncate_columns(bronze, WHOLE_NUMBER_COLUMNS | {"birth_year": "int"}).dropna()
 
 
-def with_row_index(rows: DataFrame) -> DataFrame:
-    """Add a unique row_index, with gaps, that rises in the order in which rows are read."""
-    return rows.withColumn("row_index", F.monotonically_increasing_id())
+def in_stored_order(rows: DataFrame, file_format: str) -> DataFrame:
+    """Add a row_index to rows read from files: it rises by file path, then within each file."""
+    if file_format == "parquet":
+        placed = rows.selectExpr("*", "_metadata.file_path", "_metadata.row_index AS place")
+    else:
+        # One task reads the whole of a CSV file, so its own count follows the records.
+        places = "_metadata.file_path", "monotonically_increasing_id() AS place"
+        placed = materialize(rows.selectExpr("*", *places))
+    return with_row_index(placed, "file_path", "place").selectExpr(*rows.columns, "row_index")
 
 
 def silver_build(
@@ -50,14 +58,16 @@ def silver_build(
     """Build the silver layer from bronze, replacing an earlier one, and return its wide table.
 
     A split that bronze lacks is taken from the wide table. Each table's report gives the rows read,
-    repeated and dropped, and the missing values per column before and after.
+    repeated and dropped, and the missing values per column before and after. The wide table keeps
+    bronze's row_index; where bronze has none, it numbers the rows in their stored order.
     """
     bronze, lake = Lake(spark, source), Lake(spark, target)
     wide = bronze.read_checked(BRONZE_TRANSACTIONS)
-    writes = [partial(_stage_wide, lake, wide)]
+    writes = [partial(_stage_wide, bronze, lake)]
     for table, split in _BRONZE_SPLIT.items():
         rows = bronze.read(split) if bronze.has(split) else wide
-        writes.append(partial(_stage_split, lake, table, rows, as_of_year))
+        distinct = bronze.version(split).report.get("distinct", False)
+        writes.append(partial(_stage_split, lake, table, rows, as_of_year, distinct))
     for draft in side_by_side(spark, writes):
         draft.commit()
     return lake.read(SILVER_TRANSACTIONS).drop("row_index")
@@ -86,19 +96,30 @@ def _store_split(origin: Lake, lake: Lake, table: Table, as_of_year: int = AS_OF
     return draft.read()
 
 
-def _stage_wide(lake: Lake, bronze: DataFrame) -> Draft:
+def _stage_wide(bronze: Lake, lake: Lake) -> Draft:
     """Repeated rows stay in the wide table, so only their fingerprints are shuffled, to count."""
-    rows = nullify_missing(bronze)
-    before = NullTally(rows, rows.columns)
-    write = partial(lake.stage, SILVER_TRANSACTIONS, with_row_index(complete_rows(before.rows)))
-    draft, distinct_rows = side_by_side(lake.spark, [write, fingerprints(rows).distinct().count])
-    return _with_losses(draft, before.result(), distinct_rows)
+    rows, version = bronze.read(BRONZE_TRANSACTIONS), bronze.version(BRONZE_TRANSACTIONS)
 
+    def write() -> tuple[Draft, Tally]:
+        if "row_index" in version.columns:
+            indexed = bronze.read(BRONZE_RECORDS)
+        else:
+            indexed = in_stored_order(rows, version.file_format)
+        before = NullTally(nullify_missing(indexed), rows.columns)
+        return lake.stage(SILVER_TRANSACTIONS, complete_rows(before.rows)), before.result()
 
-def _stage_split(lake: Lake, table: Table, bronze: DataFrame, as_of_year: int) -> Draft:
-    """One shuffle both removes a split's repeated rows and counts them."""
+    count_distinct = fingerprints(nullify_missing(rows)).distinct().count
+    (draft, read), distinct_rows = side_by_side(lake.spark, [write, count_distinct])
+    return _with_losses(draft, read, distinct_rows)
+
+
+def _stage_split(
+    lake: Lake, table: Table, bronze: DataFrame, as_of_year: int, distinct: bool = False
+) -> Draft:
+    """One shuffle both removes a split's repeated rows and counts them, unless it has none."""
     columns = _BRONZE_SPLIT[table].columns
-    counted = count_copies(nullify_missing(bronze.selectExpr(*columns)))
+    rows = nullify_missing(bronze.selectExpr(*columns))
+    counted = rows.withColumn("copies", F.lit(1)) if distinct else count_copies(rows)
     before = NullTally(counted, columns, weight="copies")
     rows = before.rows.drop("copies")
     if "birth_year" in table.columns:

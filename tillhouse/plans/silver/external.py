@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.plans.silver.build import with_row_index
-from tillhouse.sources.csv_files import read_csv_by_header
+from tillhouse.operators.columns import stack
+from tillhouse.operators.inference import with_inferred_types
+from tillhouse.operators.profiling import null_counts
+from tillhouse.operators.ranking import with_row_index
+from tillhouse.plans.silver.build import in_stored_order
+from tillhouse.session import side_by_side
+from tillhouse.sources.csv_files import column_name, read_csv_by_header, read_header
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import SILVER_COLUMNS, SILVER_TRANSACTIONS
 
+# The folder of each split, and whether its types are inferred. Customers stay text, because their
+# phone numbers and zip codes only look like numbers.
+SPLIT_IS_TYPED = {"customer": False, "order": True, "product": True}
+
 # Title in the senders' exports -> column name, where the two differ by more than case and spaces.
 EXPORT_TITLES = {
     "name": "full_name",
@@ -30,6 +42,45 @@ def load_silver_csv(spark: SparkSession, source: str) -> DataFrame:
 
 
 def import_silver_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Make the CSV files at `source` the lake's wide silver table, to build gold from or merge."""
-    rows = with_row_index(load_silver_csv(spark, source))
+    """Make the CSV files at `source` the lake's wide silver table, to build gold from or merge.
+
+    Its rows are ordered by file path, then by the files' own unnamed index if they have one.
+    """
+    if "" in read_header(spark, source):
+        columns = SILVER_COLUMNS | {"place": "bigint"}
+        placed = read_csv_by_header(spark, source, columns, EXPORT_TITLES | {"": "place"})
+        rows = with_row_index(placed.select("*", "_metadata.file_path"), "file_path", "place")
+    else:
+        rows = in_stored_order(load_silver_csv(spark, source), "csv")
     return Lake(spark, target).replace(SILVER_TRANSACTIONS, rows)
+
+
+def load_silver_split(spark: SparkSession, source: str, *, table: str = "order") -> DataFrame:
+    """Load the CSV files in `source`/customer, /order or /product without a declared schema.
+
+    The unnamed index goes, and titles become names in lower case with underscores. Orders and
+    products get the narrowest types that all their records allow. As a command, it is a preview.
+    """
+    if table not in SPLIT_IS_TYPED:
+        raise ValueError(f"table must be one of {list(SPLIT_IS_TYPED)}")
+    folder = f"{source}/{table}"
+    names = map(column_name, filter(None, read_header(spark, folder)))
+    texts = read_csv_by_header(spark, folder, dict.fromkeys(names, "string"))
+    return with_inferred_types(texts) if SPLIT_IS_TYPED[table] else texts
+
+
+def silver_splits_load(spark: SparkSession, source: str) -> DataFrame:
+    """Load the customer, order and product files under `source`, and describe each column."""
+    loads = [partial(load_silver_split, spark, source, table=table) for table in SPLIT_IS_TYPED]
+    described = stack(
+        null_counts(rows).withColumn("table_name", F.lit(table))
+        for table, rows in zip(SPLIT_IS_TYPED, side_by_side(spark, loads))
+    )
+    return described.selectExpr(
+        "table_name",
+        "column_name",
+        "column_no",
+        "data_type",
+        "row_count",
+        "row_count - null_count AS non_null_count",
+    )

@@ -26,6 +26,7 @@ _READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "multiLine": True,
+    "recursiveFileLookup": True,
     # The default is the NUL character, which would then vanish from quoted texts.
     "charToEscapeQuoteEscaping": '"',
 }
@@ -62,9 +63,8 @@ def read_csv_by_header(
     further names to columns. Other columns, such as an unnamed row index, are left out. All files
     must share one header.
     """
-    first_line = spark.read.options(**_READ_OPTIONS | {"header": False}).csv(paths).first()
-    header = [title or "" for title in first_line or ()]
-    names = (title.lower().replace(" ", "_") for title in header)
+    header = read_header(spark, paths)
+    names = map(column_name, header)
     titles = {(aliases or {}).get(name, name): _quoted(title) for name, title in zip(names, header)}
     if len(titles) < len(header):
         raise ValueError(f"the CSV header names a column twice: {header}")
@@ -77,5 +77,15 @@ def read_csv_by_header(
     )
 
 
+def read_header(spark: SparkSession, paths: Paths) -> list[str]:
+    """The titles in the first line; that of an unnamed column is empty."""
+    first_line = spark.read.options(**_READ_OPTIONS | {"header": False}).csv(paths).first()
+    return [title or "" for title in first_line or ()]
+
+
+def column_name(title: str) -> str:
+    return title.lower().replace(" ", "_")
+
+
 def _quoted(title: str) -> str:
     return "`" + title.replace("`", "``") + "`"

@@ -33,6 +33,19 @@ class Files:
         """How many paths match a pattern."""
         return len(self._matches(pattern))
 
+    def walk(self, path: str) -> Iterator[str]:
+        """The files at or under `path`, fetched only as far as they are asked for."""
+        listing = self._system.listFiles(self._path(path), True)
+        while listing.hasNext():
+            yield listing.next().getPath().toString()
+
+    def move(self, path: str, new_path: str) -> None:
+        """Give a file or folder a path that is not in use."""
+        target = self._path(new_path)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path(path), target):
+            raise OSError(f"{path} could not be moved to {new_path}")
+
     def footprint(self, path: str) -> tuple[int, int]:
         """The number of files and of bytes at or under `path`."""
         summary = self._system.getContentSummary(self._path(path))
@@ -53,6 +66,11 @@ class Files:
         finally:
             stream.close()
 
+    def mark(self, path: str) -> None:
+        """Make sure that an empty marker file exists."""
+        if not self.exists(path):
+            self.create(path)
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a folder of a new name under `parent`, and remove that folder after the block."""

@@ -16,23 +16,14 @@ from functools import partial
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.merging import changed_rows, unchanged_rows, unseen
+from tillhouse.operators.merging import changed_rows, latest_rows, unchanged_rows, unseen, upsert
 from tillhouse.operators.profiling import NullTally
 from tillhouse.session import scratch_folder, side_by_side, small_table
 from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.files import Files
-from tillhouse.sources.loads import (
-    FULL,
-    MORE,
-    PATCH,
-    Load,
-    committed_loads,
-    current_loads,
-    next_load,
-)
+from tillhouse.sources.loads import ANY_LOAD, Loads, Version
 from tillhouse.tables import Table
 
 log = logging.getLogger(__name__)
@@ -40,32 +31,43 @@ log = logging.getLogger(__name__)
 FORMATS = ("parquet", "csv")
 # The session setting that overrules the declared format of the bronze and silver tables.
 WORKING_FORMAT = "spark.tillhouse.workingFormat"
+# Beyond this many appended or amending loads, the newest ones are folded into one.
+MOST_LOADS = 16
 
 _WORKING_LAYERS = ("bronze", "silver")
 # The layers whose loads report the nulls in each column besides the number of rows.
 _CLEANED_LAYERS = ("silver", "gold")
+# Amendments are folded into a table once they come to this share of its rows.
+_PENDING_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class Draft:
-    """A written load that readers do not see yet, so that it can be checked first."""
+    """A written load that readers do not see yet, and the `version` that it will make."""
 
     lake: Lake
     table: Table
-    load: Load
-    report: dict[str, Any]
+    path: str
+    version: Version
+
+    @property
+    def report(self) -> dict[str, Any]:
+        return self.version.report
 
     def read(self) -> DataFrame:
-        return _read_paths(self.lake.spark, self.table, [self.load.folder], self.load.file_format)
+        return self.lake.read_paths(self.table, [self.path], self.version)
 
     def noting(self, **findings: Any) -> Draft:
         """The same draft with more in its report than the row and null counts."""
-        return replace(self, report=self.report | findings)
+        return self.making(report=self.report | findings)
+
+    def making(self, **changes: Any) -> Draft:
+        return replace(self, version=replace(self.version, **changes))
 
-    def commit(self, kept: Sequence[str] = ()) -> None:
-        """Publish the load together with its report and, for a patch, the files that it keeps."""
-        self.load.commit(self.lake.files, self.report, kept)
-        log.info("wrote %s: %s", self.load.folder, json.dumps(self.report))
+    def commit(self) -> None:
+        folder = f"{self.lake.root}/{self.path}"
+        self.lake.loads(self.table).commit(folder, self.version)
+        log.info("wrote %s: %s", folder, json.dumps(self.report))
 
 
 class Lake:
@@ -75,6 +77,7 @@ class Lake:
         self.spark = spark
         self.root = str(root or scratch_folder(spark)).rstrip("/")
         self.files = Files(spark, self.root)
+        self._loads: dict[str, Loads] = {}
 
     def table_folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -82,33 +85,59 @@ class Lake:
     def plain_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
 
+    def table_named(self, name: str) -> Table:
+        """Any table of the lake, in whichever layer, with the columns that it is stored with."""
+        commits = self.files.glob(f"{self.root}/*/{name}/_commits")
+        layer = commits[0].split("/")[-3] if commits else "plain"
+        return Table(layer, name, dict(self.read_as_stored(Table(layer, name, {})).dtypes))
+
+    def loads(self, table: Table) -> Loads:
+        folder = self.table_folder(table)
+        return self._loads.setdefault(folder, Loads(self.files, folder))
+
+    def version(self, table: Table) -> Version:
+        if newest := self.loads(table).newest():
+            return newest
+        plain = self.plain_path(table)
+        return Version(base=[posixpath.basename(plain)] if self.files.exists(plain) else [])
+
     def paths(self, table: Table) -> list[str]:
         """Where the table's current rows lie; empty if the lake does not have it."""
-        loads = current_loads(self.files, self.table_folder(table))
-        if loads and loads[0].replaces:
-            earlier = [f"{self.root}/{file}" for file in loads[0].kept(self.files)]
-        else:
-            earlier = [self.plain_path(table)] if self.files.exists(self.plain_path(table)) else []
-        return earlier + [load.folder for load in loads]
+        return [f"{self.root}/{path}" for path in self.version(table).paths]
 
     def has(self, table: Table) -> bool:
         return bool(self.paths(table))
 
+    def has_batch(self, table: Table, batch_id: int) -> bool:
+        """Whether the table has taken a stream's batch, which a restarted stream offers again."""
+        return batch_id <= self.version(table).last_batch
+
     def read(self, table: Table) -> DataFrame:
         """The table under its declared schema."""
-        paths = self._existing_paths(table)
-        return _read_paths(self.spark, table, paths, self._stored_format(table, paths))
+        version = self._existing_version(table)
+        rows = self.read_paths(table, [*version.base, *version.added], version)
+        if not version.changes:
+            return rows
+        return upsert(rows, self._latest_changes(table, version.changes, version), rows.columns[0])
+
+    def read_paths(self, table: Table, paths: Iterable[str], version: Version) -> DataFrame:
+        """Some of a version's files and folders."""
+        paths = [f"{self.root}/{path}" for path in paths]
+        if version.file_format == "csv":
+            return read_csv(self.spark, paths, version.columns).selectExpr(*table.columns)
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def read_as_stored(self, table: Table) -> DataFrame:
-        """The table with the columns and types that its files declare, where they declare any."""
-        paths = self._existing_paths(table)
-        if self._stored_format(table, paths) == "parquet":
-            return self.spark.read.parquet(*paths)
-        return read_csv(self.spark, paths, table.columns)
+        """The table with the columns and types that it was last written with."""
+        return self.read(replace(table, columns=self.stored_columns(table)))
+
+    def stored_columns(self, table: Table) -> dict[str, str]:
+        recorded = self._existing_version(table).columns
+        return recorded or dict(self.spark.read.parquet(self.plain_path(table)).dtypes)
 
     def read_checked(self, table: Table) -> DataFrame:
         """Like `read`, but fail on a column that the files lack, which would read as all null."""
-        stored = {name.lower() for name in self.read_as_stored(table).columns}
+        stored = {name.lower() for name in self.stored_columns(table)}
         if absent := [name for name in table.columns if name not in stored]:
             raise ValueError(f"{table.name} lacks the columns {absent}")
         return self.read(table)
@@ -118,31 +147,22 @@ class Lake:
 
     def report(self, table: Table) -> dict[str, Any]:
         """The report that came with the table's newest load."""
-        loads = committed_loads(self.files, self.table_folder(table))
-        if not loads:
+        if not (newest := self.loads(table).newest()):
             raise FileNotFoundError(f"{self.root} has no load of {table.name}")
-        return loads[-1].report(self.files)
+        return newest.report
 
     def unused_folders(self, table: Table) -> list[str]:
         """Replaced and abandoned loads, which may be expired once no job reads or writes them."""
         in_use = {part for path in self.paths(table) for part in path.split("/")[-2:]}
-        folders = self.files.glob(f"{self.table_folder(table)}/[0-9]*-*-*")
+        folders = self.files.glob(f"{self.table_folder(table)}/{ANY_LOAD}")
         return [folder for folder in folders if posixpath.basename(folder) not in in_use]
 
-    def stage(self, table: Table, rows: DataFrame, kind: str = FULL) -> Draft:
-        """Write the table's columns of `rows` as a new load, counting them on the way."""
-        load = next_load(self.files, self.table_folder(table), kind, self._new_format(table, kind))
-        rows = rows.selectExpr(*table.columns)
-        if wrong := {name: found for name, found in rows.dtypes if found != table.columns[name]}:
-            raise ValueError(f"{table.name} declares other types than {wrong}")
-
-        tally = NullTally(rows, table.columns if table.layer in _CLEANED_LAYERS else ())
-        if load.file_format == "csv":
-            write_csv(tally.rows, load.folder)
-        else:
-            tally.rows.write.parquet(load.folder)
-        written = tally.result()
-        return Draft(self, table, load, {"rows": written.rows, "nulls": written.nulls})
+    def stage(self, table: Table, rows: DataFrame) -> Draft:
+        """Write the table's columns of `rows` as its new content, counting them on the way."""
+        before = self.version(table)
+        fresh = Version(before.number, self._new_format(table), last_batch=before.last_batch)
+        draft = self._write(table, rows, fresh)
+        return draft.making(base=[draft.path], base_rows=draft.report["rows"])
 
     def stage_all(self, contents: Mapping[Table, DataFrame]) -> list[Draft]:
         """Write several tables side by side; none is published until the caller commits it."""
@@ -171,60 +191,135 @@ class Lake:
 
     def append(self, table: Table, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A numbered batch is added once, however often a restarted stream offers it."""
-        kind = MORE if batch_id is None else f"batch{batch_id}"
-        loads = committed_loads(self.files, self.table_folder(table))
-        if kind != MORE and any(load.kind == kind for load in loads):
-            return
-        draft = self.stage(table, rows, kind)
+        before = self.version(table)
+        if batch_id is not None:
+            if batch_id <= before.last_batch:
+                return
+            before = replace(before, last_batch=batch_id)
+        if not before.paths:
+            before = replace(before, file_format=self._new_format(table))
+        draft = self._write(table, rows, before)
         # An empty load would only slow readers down and make the table look changed.
-        if draft.report["rows"] or not self.has(table):
-            draft.commit()
+        if draft.report["rows"] or not before.paths:
+            self._commit_among(draft, "added")
 
     def append_new(self, table: Table, rows: DataFrame, key: Iterable[str]) -> None:
-        """Add the rows whose key the table lacks; stored rows are neither changed nor rewritten."""
+        """Add the rows whose key the table lacks; stored rows are neither changed nor rewritten.
+
+        `rows` are read three times, so they should be cached or cheap to compute.
+        """
         self.append(table, unseen(rows, self.read(table), list(key)) if self.has(table) else rows)
 
     def merge(self, table: Table, changes: DataFrame, key: str) -> DataFrame:
         """Replace or insert `changes`, one row per key, in a Parquet table; return it as stored.
 
-        Only the files that hold a changed key are written again, and finding them reads the key
-        column alone. The work therefore follows the size of the batch more than that of the table.
+        Only the files that hold a changed key are written again. That suits a table that is laid
+        out in key ranges, and changes that keep to a few of them; see `amend` for scattered ones.
         """
-        if self._new_format(table, PATCH) != "parquet":
-            raise ValueError(f"{table.name} must be stored as Parquet to take a merge")
-        if not self.has(table):
-            return self.replace(table, changes)
-        draft = self.stage(table, changes, PATCH)
-        stored, written = self.read(table), draft.read()
-        outdated = changed_rows(stored.select(key, "_metadata.file_path"), written, key)
+        if self.version(table).changes:
+            self.compact(table)
+        before = self._parquet_version(table)
+        if not before.paths:
+            return self.replace(table, changes.repartitionByRange(key))
+        draft = self._write(table, changes.repartitionByRange(key), before)
+        written = draft.read()
+        outdated = changed_rows(self.read(table).select(key, "_metadata.file_path"), written, key)
         files = outdated.select("file_path").distinct().collect()
         touched = self._within_root(file.file_path for file in files)
         if touched:
-            paths = [f"{self.root}/{file}" for file in touched]
-            neighbours = _read_paths(self.spark, table, paths, "parquet")
-            unchanged_rows(neighbours, written, key).write.mode("append").parquet(draft.load.folder)
-        kept = sorted(self._within_root(stored.inputFiles()) - touched)
-        draft.noting(files_rewritten=len(touched), files_kept=len(kept)).commit(kept)
+            neighbours = unchanged_rows(self.read_paths(table, touched, before), written, key)
+            neighbours.repartitionByRange(key).write.parquet(f"{self.root}/{draft.path}", "append")
+
+        broken = (touched | set(map(posixpath.dirname, touched))).intersection(before.paths)
+        kept = [path for path in before.paths if path not in broken]
+        if broken:
+            siblings = self.read_paths(table, broken, before).inputFiles()
+            kept += sorted(self._within_root(siblings) - touched)
+        draft = draft.making(base=[*kept, draft.path], base_rows=None, added={})
+        draft.noting(files_rewritten=len(touched)).commit()
         return self.read(table)
 
+    def amend(self, table: Table, changes: DataFrame) -> None:
+        """Replace or insert `changes`, one row per value of the first column, at their own cost.
+
+        They are stored beside the table, and `read` applies them. Once they come to a quarter of
+        the table, it is written anew, so over time a change costs a few rows, wherever it falls.
+        """
+        before = self._parquet_version(table)
+        if not before.paths:
+            self.replace(table, changes)
+            return
+        if before.base and before.base_rows is None:
+            before = replace(before, base_rows=self.read_paths(table, before.base, before).count())
+        draft = self._write(table, changes, before)
+        if draft.report["rows"]:
+            self._commit_among(draft, "changes")
+        pending = sum(before.changes.values()) + draft.report["rows"]
+        if pending > _PENDING_SHARE * ((before.base_rows or 0) + sum(before.added.values())):
+            self.compact(table)
+
     def compact(self, table: Table) -> None:
         """Fold a table's loads into a single folder."""
         if len(self.paths(table)) > 1:
-            self.replace(table, self.read(table))
+            stored = replace(table, columns=self.stored_columns(table))
+            self.replace(stored, self.read(stored))
+
+    def _write(self, table: Table, rows: DataFrame, before: Version) -> Draft:
+        """Write a load in the format of `before`; the caller gives it its place in the table."""
+        rows = rows.selectExpr(*table.columns)
+        if wrong := {name: found for name, found in rows.dtypes if found != table.columns[name]}:
+            raise ValueError(f"{table.name} declares other types than {wrong}")
+
+        folder = self.loads(table).new_folder(before.number + 1)
+        tally = NullTally(rows, table.columns if table.layer in _CLEANED_LAYERS else ())
+        if before.file_format == "csv":
+            write_csv(tally.rows, folder)
+        else:
+            tally.rows.write.parquet(folder)
+        written = tally.result()
+        return Draft(self, table, folder.removeprefix(f"{self.root}/"), before).making(
+            number=before.number + 1,
+            columns=dict(table.columns),
+            report={"rows": written.rows, "nulls": written.nulls},
+        )
 
-    def _existing_paths(self, table: Table) -> list[str]:
-        paths = self.paths(table)
-        if not paths:
+    def _commit_among(self, draft: Draft, kind: str) -> None:
+        """Publish a load as the newest of the version's `added` or `changes`, and keep those few.
+
+        The newest loads are folded with all older ones that are no larger than they are together,
+        so a large load is seldom written again.
+        """
+        loads = getattr(draft.version, kind) | {draft.path: draft.report["rows"]}
+        draft = draft.making(**{kind: loads})
+        draft.commit()
+        if len(loads) <= MOST_LOADS:
+            return
+        table, version, sizes, count = draft.table, draft.version, list(loads.values()), 2
+        while count < len(sizes) and sizes[-count - 1] <= sum(sizes[-count:]):
+            count += 1
+        read = self._latest_changes if kind == "changes" else self.read_paths
+        folded = self._write(table, read(table, list(loads)[-count:], version), version)
+        remaining = dict(list(loads.items())[:-count]) | {folded.path: folded.report["rows"]}
+        folded.making(**{kind: remaining}).commit()
+
+    def _latest_changes(self, table: Table, paths: Sequence[str], version: Version) -> DataFrame:
+        batches = [self.read_paths(table, [path], version) for path in paths]
+        return latest_rows(batches, next(iter(table.columns)))
+
+    def _existing_version(self, table: Table) -> Version:
+        version = self.version(table)
+        if not version.paths:
             raise FileNotFoundError(f"{self.root} has no table {table.name}")
-        return paths
+        return version
 
-    def _stored_format(self, table: Table, paths: list[str]) -> str:
-        return "parquet" if paths[-1] == self.plain_path(table) else Load.at(paths[-1]).file_format
+    def _parquet_version(self, table: Table) -> Version:
+        version = self.version(table)
+        if (version.file_format if version.paths else self._new_format(table)) != "parquet":
+            raise ValueError(f"{table.name} must be stored as Parquet to take a merge")
+        return version
 
-    def _new_format(self, table: Table, kind: str) -> str:
-        """Only a full load may change a table's format."""
-        if kind != FULL and (paths := self.paths(table)):
-            return self._stored_format(table, paths)
+    def _new_format(self, table: Table) -> str:
+        """The format in which a table is written afresh; later loads follow the first."""
         if table.layer not in _WORKING_LAYERS:
             return table.file_format
         chosen = self.spark.conf.get(WORKING_FORMAT, table.file_format)
@@ -236,20 +331,3 @@ class Lake:
         """Spark's names for files as paths from the root, which stay right if the lake is moved."""
         root = urlsplit(self.files.qualified(self.root), allow_fragments=False).path or "/"
         return {posixpath.relpath(unquote(urlsplit(uri).path), root) for uri in uris}
-
-
-def stored_row_key(table: Table) -> Column:
-    """A 64-bit key for each row read from a Parquet table, made from its file and position.
-
-    It tells equal rows apart without a shuffle, and stays the same when the files are split
-    differently, a task is retried or the lake is moved.
-    """
-    path = F.col("_metadata.file_path")
-    within_table = F.substr(path, F.instr(path, f"/{table.name}"))
-    return F.xxhash64(within_table, "_metadata.row_index")
-
-
-def _read_paths(spark: SparkSession, table: Table, paths: list[str], file_format: str) -> DataFrame:
-    if file_format == "csv":
-        return read_csv(spark, paths, table.columns)
-    return spark.read.schema(table.schema).parquet(*paths)

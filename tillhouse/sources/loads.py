@@ -1,88 +1,96 @@
 """How a table lies in its folder, so that a reader sees it whole or not at all.
 
 Spark's overwrite mode deletes a folder before it writes it, so a job that stops, or that reads the
-table it replaces, loses the rows. Here every write goes to a folder of its own, a *load*, which
-counts once its marker file exists::
+table it replaces, loses the rows. Here every write goes to a folder of its own, a *load*, with a
+small record of what the table consists of from then on. A load counts once an empty marker file
+names it::
 
-    <table>/00000001-full-parquet-9f3c1a7e/     replaces all earlier loads
-    <table>/00000002-more-parquet-41d0b2c5/     adds to them
-    <table>/00000003-patch-parquet-c07e55d1/    replaces them, but for the files it lists as kept
+    <table>/00000002-41d0b2c5/part-....parquet
+    <table>/00000002-41d0b2c5/_version.json
+    <table>/_commits/00000002/41d0b2c5
 
-Nothing is renamed or deleted, so the layout is as safe on object stores as on HDFS.
+Loads are numbered without gaps, so the newest is found by probing, and no folder is listed that
+grows with the table's age. Nothing is renamed or deleted, which suits object stores as well.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from tillhouse.sources.files import Files
 
-FULL = "full"
-MORE = "more"
-PATCH = "patch"
+# Matches the folders of a table's loads, finished or not.
+ANY_LOAD = "[0-9]???????-????????"
 
-_MARKER = "_COMMITTED"
-_REPORT = "_report.json"
-_KEPT = "_kept.json"
+_RECORD = "_version.json"
 
 
 @dataclass(frozen=True)
-class Load:
-    """One folder of a table; every kind but `FULL` and `PATCH` adds to the loads before it."""
-
-    folder: str
-    number: int
-    kind: str
-    file_format: str
-
-    @classmethod
-    def at(cls, folder: str) -> Load:
-        number, kind, file_format, _ = folder.rpartition("/")[2].split("-")
-        return cls(folder, int(number), kind, file_format)
+class Version:
+    """A table after its `number`-th load. Paths are from the lake's root, so it may be moved.
+
+    Its rows are those of `base` and `added`. Rows in `changes` then replace those with the same
+    value in the first column. The two mappings give each load's number of rows, oldest first.
+    """
+
+    number: int = 0
+    file_format: str = "parquet"
+    columns: dict[str, str] = field(default_factory=dict)
+    base: list[str] = field(default_factory=list)
+    # How many rows `base` holds, where that is known.
+    base_rows: int | None = None
+    added: dict[str, int] = field(default_factory=dict)
+    changes: dict[str, int] = field(default_factory=dict)
+    # The highest number of a stream's batch that the table has taken.
+    last_batch: int = -1
+    report: dict[str, Any] = field(default_factory=dict)
 
     @property
-    def replaces(self) -> bool:
-        return self.kind in (FULL, PATCH)
-
-    def commit(self, files: Files, report: dict[str, Any], kept: Sequence[str] = ()) -> None:
-        """Publish the load. The marker comes last, so whoever sees it finds everything else."""
-        table_folder = self.folder.rpartition("/")[0]
-        if _next_number(files, table_folder) != self.number:
-            raise RuntimeError(f"another job wrote {table_folder} in the meantime")
-        files.create(f"{self.folder}/{_REPORT}", json.dumps(report))
-        if self.kind == PATCH:
-            files.create(f"{self.folder}/{_KEPT}", json.dumps(kept))
-        files.create(f"{self.folder}/{_MARKER}")
-
-    def report(self, files: Files) -> dict[str, Any]:
-        return json.loads(files.read_text(f"{self.folder}/{_REPORT}"))
-
-    def kept(self, files: Files) -> list[str]:
-        return json.loads(files.read_text(f"{self.folder}/{_KEPT}")) if self.kind == PATCH else []
-
-
-def committed_loads(files: Files, table_folder: str) -> list[Load]:
-    """The finished loads of a table, oldest first."""
-    markers = files.glob(f"{table_folder}/*/{_MARKER}")
-    return [Load.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
-
-
-def current_loads(files: Files, table_folder: str) -> list[Load]:
-    """The loads that make up a table now: the newest one that replaces, and those after it."""
-    loads = committed_loads(files, table_folder)
-    start = max((at for at, load in enumerate(loads) if load.replaces), default=0)
-    return loads[start:]
-
-
-def next_load(files: Files, table_folder: str, kind: str, file_format: str) -> Load:
-    """A load to write next. Its random suffix keeps it apart from an abandoned attempt."""
-    number = _next_number(files, table_folder)
-    return Load.at(f"{table_folder}/{number:08d}-{kind}-{file_format}-{uuid.uuid4().hex[:8]}")
-
-
-def _next_number(files: Files, table_folder: str) -> int:
-    return max((load.number for load in committed_loads(files, table_folder)), default=0) + 1
+    def paths(self) -> list[str]:
+        return [*self.base, *self.added, *self.changes]
+
+
+class Loads:
+    """The loads in one table's folder."""
+
+    def __init__(self, files: Files, table_folder: str):
+        self._files, self._folder = files, table_folder
+        self._seen = 0
+
+    def newest(self) -> Version | None:
+        if not (number := self._newest_number()):
+            return None
+        suffix = posixpath.basename(self._markers(number)[0])
+        record = self._files.read_text(f"{self._folder}/{number:08d}-{suffix}/{_RECORD}")
+        return Version(**json.loads(record))
+
+    def new_folder(self, number: int) -> str:
+        """Where to write a load. The random suffix keeps it apart from an abandoned attempt."""
+        return f"{self._folder}/{number:08d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, folder: str, version: Version) -> None:
+        """Publish a load. The marker comes last, so whoever sees it finds everything else."""
+        if self._markers(version.number):
+            raise RuntimeError(f"another job wrote {self._folder} in the meantime")
+        self._files.create(f"{folder}/{_RECORD}", json.dumps(asdict(version)))
+        self._files.create(f"{self._commit_folder(version.number)}/{folder.rpartition('-')[2]}")
+
+    def _newest_number(self) -> int:
+        """Probe on from the last number seen: in growing steps, then in shrinking ones."""
+        found, step = self._seen, 1
+        while self._markers(found + step):
+            found, step = found + step, 2 * step
+        while step := step // 2:
+            found += step if self._markers(found + step) else 0
+        self._seen = found
+        return found
+
+    def _commit_folder(self, number: int) -> str:
+        return f"{self._folder}/_commits/{number:08d}"
+
+    def _markers(self, number: int) -> list[str]:
+        return self._files.glob(f"{self._commit_folder(number)}/[!.]*")

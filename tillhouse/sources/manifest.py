@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -10,8 +11,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.csv_files import read_csv_text
 from tillhouse.sources.lake import FORMATS, Lake
+from tillhouse.sources.loads import ANY_LOAD
 from tillhouse.tables import Table
 
+# A path within a table's folder, no part of which is hidden; the file may be compressed.
+_DATA_FILE = re.compile(rf"(/[^._/][^/]*)+\.(?P<format>{'|'.join(FORMATS)})(\.\w+)?")
+
 
 @dataclass(frozen=True)
 class FoundTable:
@@ -30,23 +35,29 @@ class FoundTable:
         ]
 
     def data_files(self, spark: SparkSession) -> DataFrame:
-        """path, size_bytes and modified_at of each data file, from the listing alone."""
-        listing = spark.read.format("binaryFile").load(self.paths)
-        return listing.selectExpr("path", "length AS size_bytes", "modificationTime AS modified_at")
+        return list_files(spark, self.paths)
 
     def records(self, spark: SparkSession) -> DataFrame:
         if self.file_format == "csv":
             return read_csv_text(spark, self.paths)
-        return spark.read.parquet(*self.paths)
+        return spark.read.parquet(*self.paths, recursiveFileLookup=True)
+
+
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """path, size_bytes and modified_at of each data file at any depth, from the listing alone."""
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("path", "length AS size_bytes", "modificationTime AS modified_at")
 
 
 def find_tables(lake: Lake, layers: Iterable[str]) -> Iterator[FoundTable]:
-    """Every folder in the layers that has committed loads or holds data files itself."""
+    """Every folder in the layers that has committed loads, or other writers' files at any depth."""
     for layer in layers:
         for folder in lake.files.glob(f"{lake.root}/{layer}/[!._]*"):
-            name = folder.rpartition("/")[2]
-            paths = lake.paths(Table(layer, name, {})) or [folder]
-            for file_format in FORMATS:
-                if lake.files.count(f"{paths[-1]}/[!._]*.{file_format}"):
-                    yield FoundTable(layer, name, file_format, paths)
-                    break
+            table = Table(layer, folder.rpartition("/")[2], {})
+            if newest := lake.loads(table).newest():
+                yield FoundTable(layer, table.name, newest.file_format, lake.paths(table))
+            elif not lake.files.count(f"{folder}/{ANY_LOAD}"):
+                within = (file.removeprefix(folder) for file in lake.files.walk(folder))
+                matches = map(_DATA_FILE.fullmatch, within)
+                if first := next(filter(None, matches), None):
+                    yield FoundTable(layer, table.name, first["format"], [folder])

@@ -2,31 +2,45 @@
 
 from __future__ import annotations
 
+import posixpath
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
+from tillhouse.sources.files import Files
+
+# The scheme and the host of a URI.
+_SERVER = "^[^:/]+:(//[^/]*)?"
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """file_name, line_no (from 1) and line_text of every line of a file or a folder of files.
+    """file_name, line_no (from 1) and line_text of every line of a file, or of a folder's files.
+
+    file_name is the path from that folder, whose subfolders are read too. LF, CRLF and CR end a
+    line, and a leading byte order mark is dropped. Names that start with . or _ are passed over.
 
     A large file is read in blocks by many tasks. Each block counts its own lines and adds those of
     the blocks before it, so no task has to see a whole file.
     """
     lines = materialize(
-        spark.read.text(path).selectExpr(
-            "(_metadata.file_name AS file_name, _metadata.file_block_start AS start) AS block",
+        spark.read.text(path, recursiveFileLookup=True).selectExpr(
+            "(_metadata.file_path AS uri, _metadata.file_block_start AS start) AS block",
             "monotonically_increasing_id() AS slot",
             "value AS line_text",
         )
     )
     blocks = lines.groupBy("block").agg(F.max("slot").alias("last"), F.count("*").alias("lines"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("block.file_name").orderBy("block.start"))
-    shifts = materialize(blocks.select("block", (last_line_no - F.col("last")).alias("shift")))
+    last_line_no = F.sum("lines").over(Window.partitionBy("block.uri").orderBy("block.start"))
+    shift = (last_line_no - F.col("last")).alias("shift")
+
+    root = urlsplit(Files(spark, path).qualified(path), allow_fragments=False).path
+    file = F.url_decode(F.regexp_replace(F.regexp_replace("block.uri", _SERVER, ""), r"\+", "%2B"))
+    within = F.substr(file, F.lit(len(root.rstrip("/")) + 2))
+    name = F.when(file == root, posixpath.basename(root)).otherwise(within).alias("file_name")
+    shifts = materialize(blocks.select("block", name, shift))
     return lookup(lines, block=shifts).selectExpr(
-        "url_decode(replace(block.file_name, '+', '%2B')) AS file_name",
-        "slot + shift AS line_no",
-        "line_text",
+        "file_name", "slot + shift AS line_no", "line_text"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import first_per_key, nullify_missing, nulls_last
+from tillhouse.operators.merging import unseen
 from tillhouse.plans.gold.star import star_columns, with_gold_names
 from tillhouse.plans.landing.records import (
     accepted_records,
@@ -66,12 +67,15 @@ def stream_bronze_to_gold(
     A repeat can come at any time, so the ids must be remembered for good. The order table itself is
     that memory, which also covers orders that a batch job stored and makes a repeated batch
     harmless. Spark's streaming deduplication would send every row of a hot id to one task.
+    A batch reads only the stored ids that lie in the ranges of its own.
     """
     lake = Lake(spark, target)
 
     def store(orders: DataFrame, _batch_id: int) -> None:
-        earliest = first_per_key(orders, "order_id", nulls_last("order_date"))
-        lake.append_new(GOLD_ORDERS, earliest, ["order_id"])
+        with cached(first_per_key(orders, "order_id", nulls_last("order_date"))) as admitted:
+            if lake.has(GOLD_ORDERS):
+                admitted = unseen(admitted, lake.read(GOLD_ORDERS), ["order_id"])
+            lake.append(GOLD_ORDERS, admitted.repartitionByRange("order_id"))
 
     bronze = arrivals(Lake(spark, source), BRONZE_TRANSACTIONS, pace)
     wide = with_gold_names(complete_rows(nullify_missing(bronze)))

@@ -1,7 +1,7 @@
 """Streams that keep running totals.
 
-The totals live in Spark's checkpointed state, and each batch stores their current values, not
-increments. Storing a batch again after a restart therefore changes nothing.
+Storing a batch again after a restart changes nothing. Either the totals live in checkpointed
+state, and a batch stores their current values, or the table remembers the last batch that it took.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_month, month_label
-from tillhouse.plans.reports.sales import order_totals, roll_up
+from tillhouse.plans.reports.sales import order_totals
 from tillhouse.plans.segments.features import FEATURE_COLUMNS, summarize_customers
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.runner import Pace, arrivals, partitions_for_state, run_stream
@@ -60,19 +60,22 @@ def stream_revenue_by_category(
 ) -> DataFrame:
     """Keep units and money per product category up to date as orders arrive.
 
-    The stream keeps totals per product, and each batch joins those with the products. Joining the
-    orders themselves would put all orders of a popular product into one task.
+    Each batch is summed per product, joined with the products and added to the stored report, which
+    is all the state there is. Summing first keeps a popular product from filling one task.
     """
     origin, lake = Lake(spark, source), Lake(spark, target)
 
-    def store(per_product: DataFrame, _batch_id: int) -> None:
+    def store(orders: DataFrame, batch_id: int) -> None:
+        if lake.has_batch(CATEGORY_REVENUE, batch_id):
+            return
         categories = origin.read(GOLD_PRODUCTS).select("product_id", "product_category")
-        per_category = roll_up(per_product.join(categories, "product_id"), "product_category")
-        lake.replace(CATEGORY_REVENUE, per_category.withColumnRenamed("units", "total_revenue"))
+        sold = order_totals(orders, "product_id").join(categories, "product_id")
+        sold = sold.selectExpr("product_category", "units AS total_revenue", "total_amount")
+        both = sold.unionByName(lake.read_or_empty(CATEGORY_REVENUE)).groupBy("product_category")
+        totals = both.agg(*(F.sum(name).alias(name) for name in ("total_revenue", "total_amount")))
+        lake.stage(CATEGORY_REVENUE, totals).making(last_batch=batch_id).commit()
 
-    totals = order_totals(arrivals(origin, GOLD_ORDERS, pace), "product_id")
-    partitions = partitions_for_state(origin, GOLD_ORDERS)
-    run_stream(totals, store, lake, CATEGORY_REVENUE.name, pace, "complete", partitions)
+    run_stream(arrivals(origin, GOLD_ORDERS, pace), store, lake, CATEGORY_REVENUE.name, pace)
     return lake.read_or_empty(CATEGORY_REVENUE)
 
 
@@ -83,7 +86,7 @@ def stream_customer_features(
     origin, lake = Lake(spark, source), Lake(spark, target)
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        lake.merge(CUSTOMER_FEATURES, changed, "customer_id")
+        lake.amend(CUSTOMER_FEATURES, changed)
 
     features = summarize_customers(arrivals(origin, GOLD_TRANSACTIONS, pace))
     partitions = partitions_for_state(origin, GOLD_TRANSACTIONS)

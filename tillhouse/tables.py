@@ -125,6 +125,10 @@ RAW_RECORDS = Table("raw", "raw_transactions", LINE_KEY | RAW_COLUMNS)
 QUARANTINE = Table("raw", "quarantine", LINE_KEY | {"line_text": "string", "reason": "string"})
 
 BRONZE_TRANSACTIONS = Table("bronze", "bronze_transactions", BRONZE_COLUMNS, "csv")
+# The same table as the bronze build writes it; row_index rises in the order of delivery.
+BRONZE_RECORDS = Table(
+    "bronze", "bronze_transactions", BRONZE_COLUMNS | {"row_index": "bigint"}, "csv"
+)
 BRONZE_CUSTOMERS = Table("bronze", "bronze_customers", _subset(BRONZE_COLUMNS, _CUSTOMER), "csv")
 BRONZE_ORDERS = Table("bronze", "bronze_orders", _subset(BRONZE_COLUMNS, _ORDER), "csv")
 BRONZE_PRODUCTS = Table("bronze", "bronze_products", _subset(BRONZE_COLUMNS, _PRODUCT), "csv")
