@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import filterfalse
 from typing import NamedTuple
 
 # Comments, elements that hold no markup, declarations, and tags as (slash, name, attributes).
@@ -198,7 +199,7 @@ class Page:
         ]
 
     def _wrappers(self) -> set[Element]:
-        """The elements around the page's main landmark that hold most prose, whatever their name."""
+        """The elements around the page's landmark that hold most prose, whatever their names."""
         most = self.elements[0].prose_chars / 2
         for tag in ("main", "h1", "article"):
             if found := [element for element in self.elements if element.tag == tag]:
@@ -215,7 +216,7 @@ def _decoded(text: str) -> str:
 @lru_cache(maxsize=1024)
 def _traits(tag: str, attributes: str) -> Traits:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    classes = sorted(name for name in values.get("class", "").split() if not _STATE_CLASS.match(name))
+    classes = sorted(filterfalse(_STATE_CLASS.match, values.get("class", "").split()))
     names = [f"#{name}" for name in values.get("id", "").split()] + [f".{name}" for name in classes]
     spelled = " ".join([*names, values.get("role", "")])
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", spelled)}

@@ -78,7 +78,8 @@ def _container_scores(page: Page) -> dict[Element, float]:
     for element in reversed(page.elements):
         if element.is_container and not element.dropped:
             named = _NAME_BONUS if element.traits.names_content and element.parent else 1
-            scores[element] = prose[element] * (_ARTICLE_BONUS if element.tag == "article" else named)
+            bonus = _ARTICLE_BONUS if element.tag == "article" else named
+            scores[element] = prose[element] * bonus
         prose[element.parent] += prose[element] * (_INHERITED if element.is_container else 1)
     return scores
 

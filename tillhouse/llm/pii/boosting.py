@@ -40,7 +40,7 @@ def fit_trees(
         slopes = labels - chances, chances * (1 - chances)
         leaf, questions = np.zeros(len(labels), np.intp), []
         for level in range(depth):
-            gains = np.array([_gains(leaf * _BINS + bins, 2**level, slopes, ridge) for bins in binned])
+            gains = np.array([_gains(leaf * _BINS + at, 2**level, slopes, ridge) for at in binned])
             feature, cut = map(int, np.unravel_index(gains.argmax(), gains.shape))
             cut = min(cut, len(cuts[feature]) - 1)
             questions.append((feature, float(cuts[feature][cut])))
@@ -70,7 +70,8 @@ def margin_column(trees: Sequence[Tree], features: Column) -> Column:
         return f"(array({', '.join(asked)}), array({', '.join(leaves)}))"
 
     def answer(leaf: Column, question: Column) -> Column:
-        return leaf + F.when(features[question["at"]] > question["cut"], question["bit"]).otherwise(0)
+        is_above = features[question["at"]] > question["cut"]
+        return leaf + F.when(is_above, question["bit"]).otherwise(0)
 
     def add(margin: Column, tree: Column) -> Column:
         return margin + tree["leaves"][F.aggregate(tree["questions"], F.lit(0), answer)]
@@ -96,7 +97,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def _gains(cells: np.ndarray, leaves: int, slopes: Sequence[np.ndarray], ridge: float) -> np.ndarray:
+def _gains(
+    cells: np.ndarray, leaves: int, slopes: Sequence[np.ndarray], ridge: float
+) -> np.ndarray:
     """For each bin of one feature, the worth of splitting all leaves after that bin."""
     sums = (np.bincount(cells, slope, leaves * _BINS).reshape(leaves, _BINS) for slope in slopes)
     gradient, curvature = (summed.cumsum(axis=1) for summed in sums)

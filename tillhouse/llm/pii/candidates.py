@@ -14,7 +14,7 @@ KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "ghp_", "glpat-", "sk_live_", "xoxb-", "
 
 
 class Candidate(NamedTuple):
-    """Code points `start` to before `end`. A `certain` one fits a strict format and always counts."""
+    """Code points `start` to before `end`. A `certain` one has a strict format and always stays."""
 
     start: int
     end: int
@@ -31,7 +31,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT, _DOT = (rf"(?: ?[\[({{](?i:{word})[\])}}] ?| (?i:{word}) )" for word in ("at", "dot"))
 _SPELLED_EMAIL = re.compile(
-    rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?:{_AT}| ?@ ?)[\w-]{{1,63}}+(?:(?:{_DOT}|\.)[\w-]{{2,63}}+){{1,4}}"
+    rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?:{_AT}| ?@ ?)"
+    rf"[\w-]{{1,63}}+(?:(?:{_DOT}|\.)[\w-]{{2,63}}+){{1,4}}"
 )
 _SPELLED_HINTS = ("@", " dot ", " DOT ", "[at]", "(at)", "{at}", "[AT]", "(AT)", "[dot]", "(dot)")
 _PREFIXED_KEY = re.compile(rf"\b(?:{'|'.join(KEY_PREFIXES)})[\w-]{{12,100}}+(?![\w-])", re.ASCII)
@@ -44,7 +45,7 @@ _LOOSE = {
     for kind, pattern in {
         "ip": r"(?<!:)[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}",
         "card": r"\d{4}([ .-]?)(?:\d{4}\1\d{4}\1\d{1,7}|\d{6}\1\d{4,5})",
-        "phone": r"(?=(?:[ ().-]{0,2}\d){7})(?:\(\d{2,5}\) ?|\d{2,5}[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){0,3}",
+        "phone": r"(?=(?:[ ().-]{0,2}\d){7})(?:\(\d{2,5}\)|\d{2,5})(?:[ .-]?\d{2,4}){1,4}",
         "ssn": r"\d{3}([ -]?)\d{2}\1\d{4}",
         "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?",
         "birth_date": r"(?:\d{1,2}([./-])\d{1,2}\1\d{4}|\d{4}-\d{2}-\d{2})",

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import bind
-from tillhouse.llm.pii.boosting import Tree, fit_platt, fit_trees, margin_column, margins_of, sigmoid
+from tillhouse.llm.pii.boosting import (
+    Tree,
+    fit_platt,
+    fit_trees,
+    margin_column,
+    margins_of,
+    sigmoid,
+)
 from tillhouse.llm.pii.candidates import KINDS, checks_out, propose
 from tillhouse.llm.pii.features import CONTEXT, feature_vector
 from tillhouse.llm.rows import ROW_KEY, attach, by_size, text_hash
@@ -45,7 +52,8 @@ def fit_span_model(
     texts = labelled.select("spans", text_hash(), "text")
     proposed = map_column(texts, "text", _candidates, _CANDIDATES)
     proposed = proposed.select("spans", "text_hash", F.inline("candidates")).where("NOT certain")
-    is_true = F.expr("exists(spans, s -> s.start = start AND s.end = end AND s.kind = kind) <=> true")
+    same = "span.start = start AND span.end = end AND span.kind = kind"
+    is_true = F.expr(f"exists(spans, span -> {same}) IS TRUE")
     rows = proposed.select(
         F.xxhash64("text_hash", "start", "end", "kind").alias("draw"),
         (F.pmod("text_hash", 3) == 0).alias("held_out"),
@@ -60,7 +68,8 @@ def fit_span_model(
 
     features = np.stack(sample["features"].to_numpy())
     trees = fit_trees(features[~held_out], labels[~held_out])
-    margins, labels, kinds = margins_of(trees, features[held_out]), labels[held_out], kinds[held_out]
+    margins = margins_of(trees, features[held_out])
+    labels, kinds = labels[held_out], kinds[held_out]
     slope, intercept = fit_platt(margins, labels)
     chances = sigmoid(slope * margins + intercept)
     thresholds = {
@@ -151,7 +160,7 @@ def _candidates(texts: pa.Array) -> list:
 
 
 def _in_context(text: str) -> list[tuple]:
-    """A text's candidates. Doubtful ones that overlap share a cluster; a certain one has its own."""
+    """A text's candidates. Doubtful ones that overlap share a cluster; certain ones are alone."""
     proposed = propose(text)
     taken = {at for start, end, _, certain in proposed if certain for at in range(start, end)}
     rows, cluster, reach = [], 0, 0
@@ -163,5 +172,6 @@ def _in_context(text: str) -> list[tuple]:
             cluster, reach = cluster + (start >= reach), max(reach, end)
             value = text[start:end]
             context = text[max(start - CONTEXT, 0) : start], text[end : end + CONTEXT]
-            rows.append((start, end, kind, False, cluster, value, *context, checks_out(kind, value)))
+            evidence = value, *context, checks_out(kind, value)
+            rows.append((start, end, kind, False, cluster, *evidence))
     return rows

@@ -65,7 +65,7 @@ _LINKS = (" ", " ", ": ", " is ", " number ", "=", ' = "')
 
 
 def made_up_examples(spark: SparkSession, count: int = 8_000, seed: int = 0) -> DataFrame:
-    """`count` rows of `text` and its true `spans` (start, end, kind); the same for the same seed."""
+    """`count` rows of `text` and its true `spans` (start, end, kind), fixed by the seed."""
     seeds = spark.range(count).select(F.concat_ws(":", F.lit(seed), "id").alias("seed"))
     schema = "text string, spans array<struct<start: int, end: int, kind: string>>"
     return map_column(seeds, "seed", _examples, schema)

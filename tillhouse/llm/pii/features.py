@@ -1,4 +1,4 @@
-"""What the trees know of a candidate: the format of its `value`, and the text `before` and `after`."""
+"""What the trees know of a candidate: the format of its value, and the text around it."""
 
 from __future__ import annotations
 

@@ -59,13 +59,14 @@ def judge_quality(
         measured = stage(text_statistics(documents).withColumn("base_failed", failed))
         scoped = stage(_with_scope(measured, least_peers, stage).withColumn("point", point))
         used = stage(scoped.where("NOT base_failed").select("scope").distinct())
-        points = scoped.where("NOT base_failed").select(F.explode(_scopes()).alias("scope"), "point")
+        points = scoped.select(F.explode(_scopes()).alias("scope"), "point").dropna()
         points = points.join(by_size(used), "scope", "left_semi")
         estimates = fit_mcd(stage(points), list(_COORDINATES.values()), support, stage)
 
         limit = chi_square_quantile(confidence, len(_COORDINATES)) ** 0.5
         distance = F.round(F.sqrt(squared_distance(len(_COORDINATES))), 6).alias("distance")
-        judged = scoped.join(by_size(estimates), "scope", "left").select(*measured.columns, distance)
+        beside = scoped.join(by_size(estimates), "scope", "left")
+        judged = beside.select(*measured.columns, distance)
         return materialize(judged.withColumn("kept", (F.col("distance") <= limit).eqNullSafe(True)))
 
 

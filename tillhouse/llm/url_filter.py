@@ -116,7 +116,8 @@ def _with_levels(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?\z", "")
     depth = F.lit(1)
     for labels in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        depth = F.when(F.substring_index(name, ".", -labels).isin(*suffixes), labels).otherwise(depth)
+        is_listed = F.substring_index(name, ".", -labels).isin(*suffixes)
+        depth = F.when(is_listed, labels).otherwise(depth)
     is_address = name.rlike(r"^(\[.*\]|[0-9.]+)\z")
 
     def last(labels: Column) -> Column:
@@ -132,7 +133,7 @@ def _with_levels(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
 
 
 def _shrink(counts: DataFrame, levels: Sequence[str], above: DataFrame, stage: Stage) -> DataFrame:
-    """The beta posterior of each member of the last level: its mean, and its `evidence` in pages."""
+    """The beta posterior of each member of the last level: its mean and its `evidence` in pages."""
     parents = list(levels[:-1])
     priors = above.select(*parents, F.col("bad_share").alias("prior"))
     members = counts.groupBy(*levels).agg(*(F.sum(n).alias(n) for n in ("labelled", "bad")))
