@@ -152,6 +152,7 @@ def test_histograms_find_the_exact_nth_key(spark):
     keys = sorted(column(rows, DRAW_KEY))
     for n in (1, 4_321, 9_000):
         assert nth_lowest_key(rows, n, sortable_rows=2) == keys[n - 1]
+        assert nth_lowest_key(rows, n, sortable_rows=2, likely_from=keys[8_000]) == keys[n - 1]
     with pytest.raises(ValueError, match="too few"):
         nth_lowest_key(rows, 9_001)
 

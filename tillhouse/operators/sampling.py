@@ -33,7 +33,9 @@ def add_sample(rows: DataFrame, among: Column, population: int, size: int, seed:
     if size == 0:
         return rows.withColumns({COPY_NO: F.lit(0), IS_DRAWN: F.lit(False)})
     both = _with_surplus_copies(rows, among, population, size, seed)
-    cutoff = nth_lowest_key(both.where(among & F.col(IS_DRAWN)), size)
+    # The surplus is almost never twice its mean, so the cut-off lies in the top of the key range.
+    likely_from = int(2**63 * size / (size + 2 * _surplus(size)))
+    cutoff = nth_lowest_key(both.where(among & F.col(IS_DRAWN)), size, likely_from=likely_from)
     return both.where(~F.col(IS_DRAWN) | (F.col(DRAW_KEY) <= cutoff))
 
 
@@ -52,38 +54,46 @@ def numbered_sample(
     return numbered.where(F.col(name) < start + size).drop("_source")
 
 
-def nth_lowest_key(rows: DataFrame, n: int, sortable_rows: int = _SORTABLE_ROWS) -> int:
+def nth_lowest_key(
+    rows: DataFrame, n: int, sortable_rows: int = _SORTABLE_ROWS, likely_from: int = 0
+) -> int:
     """The exact `n`-th lowest of non-negative `DRAW_KEY` values, of which there are not many more.
 
     Histograms narrow the search to one band of keys, until that band is small enough to sort.
+    The first one lumps the keys below `likely_from` together, so a good guess saves passes.
     """
-    band, count, low, width = rows.select(DRAW_KEY), n, 0, 2**63
+    band, count, low, end = rows.select(DRAW_KEY), n, likely_from, 2**63
     while count > sortable_rows:
-        width = max(width // _BANDS, 1)
-        histogram = band.groupBy(F.expr(f"({DRAW_KEY} - {low}L) DIV {width}L")).count()
-        for number, count in sorted(histogram.collect()):
+        width = -((low - end) // _BANDS)
+        numbers = F.expr(f"if({DRAW_KEY} < {low}L, -1, ({DRAW_KEY} - {low}L) DIV {width}L)")
+        for number, count in sorted(band.groupBy(numbers).count().collect()):
             if n <= count:
                 break
             n -= count
         else:
             raise ValueError("the table has too few rows")
-        low += number * width
-        if width == 1:
+        start = low + number * width
+        low, end = (0, low) if number < 0 else (start, min(start + width, end))
+        if end - low == 1:
             return low
-        band = band.where(F.col(DRAW_KEY).between(low, low + width - 1))
+        band = band.where(F.col(DRAW_KEY).between(low, end - 1))
     found = band.orderBy(DRAW_KEY).offset(n - 1).first()
     if found is None:
         raise ValueError("the table has too few rows")
     return found[0]
 
 
+def _surplus(size: int) -> float:
+    """Ten standard deviations: too few copies then turn up less than once in 1e20 runs."""
+    return 10 * math.sqrt(size) + 50
+
+
 def _with_surplus_copies(
     rows: DataFrame, among: Column, population: int, size: int, seed: int
 ) -> DataFrame:
     if population == 0:
         raise ValueError("cannot draw from an empty table")
-    # Ten standard deviations of surplus: too few copies turn up less than once in 1e20 runs.
-    mean = (size + 10 * math.sqrt(size) + 50) / population
+    mean = (size + _surplus(size)) / population
     copies = F.when(among, poisson("_chance", mean)).otherwise(0)
     return (
         rows.withColumn("_chance", uniform(seed, "copies"))
