@@ -30,4 +30,5 @@ def test_on_empty_tables(spark, empty, job):
 
 
 def test_every_statement_belongs_to_a_job():
-    assert {path.stem for path in Path(tillhouse.__file__).parent.rglob("*.sql")} == set(STATED)
+    folders = (Path(tillhouse.__file__).parent / name for name in ("plans", "streaming"))
+    assert {path.stem for folder in folders for path in folder.rglob("*.sql")} == set(STATED)

@@ -14,7 +14,7 @@ _PROBE_ROWS_PER_TASK = 2_000
 # While a task's share of a dimension is this small, hashing it spares sorting the facts.
 _HASH_TABLE_BYTES = 32 * 1024**2
 # A sieve has at most this many cells of 64 bits.
-_SIEVE_CELLS = 2**21
+_SIEVE_CELLS = 2**20
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 16
 _FIXED_WIDTH = ("boolean", "int", "bigint", "double", "date")
@@ -34,8 +34,7 @@ def lookup(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> Dat
         if size <= broadcast_limit(spark):
             joined = joined.join(F.broadcast(dimension), key, how)
             continue
-        # Naming the strategy also keeps Spark from broadcasting, going by compressed file sizes.
-        strategy = "shuffle_hash" if size <= _HASH_TABLE_BYTES * shuffle_tasks(spark) else "merge"
+        strategy = shuffle_strategy(spark, size)
         hot = materialize(hot_keys(facts, key))
         if hot.isEmpty():
             joined = joined.join(dimension.hint(strategy), key, how)
@@ -45,6 +44,14 @@ def lookup(facts: DataFrame, how: str = "inner", **dimensions: DataFrame) -> Dat
     return joined
 
 
+def shuffle_strategy(spark: SparkSession, size: int) -> str:
+    """The hint for the smaller side of a shuffled join, which measures `size` bytes.
+
+    Naming the strategy also keeps Spark from broadcasting, going by compressed file sizes.
+    """
+    return "shuffle_hash" if size <= _HASH_TABLE_BYTES * shuffle_tasks(spark) else "merge"
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose `key` is among `wanted`, and few others, without shuffling `rows`.
 
