@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_limit, measured_bytes
+from tillhouse.operators.joins import broadcast_limit, measured_bytes, shuffle_strategy, sieve
 from tillhouse.session import materialize
 
 ROW_KEY = ("doc_id", "text_hash")
@@ -30,8 +30,7 @@ def by_size(rows: DataFrame) -> DataFrame:
     Adaptive execution splits the hot keys of a shuffled join. Measuring reads `rows`, so they
     should be staged. Nothing is broadcast in a session that has broadcasts turned off.
     """
-    small = broadcast_limit(rows.sparkSession) >= 0 and measured_bytes(rows) <= _BROADCAST_BYTES
-    return F.broadcast(rows) if small else rows.hint("merge")
+    return rows.hint(_strategy(rows))
 
 
 def attach(documents: DataFrame, decisions: DataFrame, how: str) -> tuple[DataFrame, str]:
@@ -45,10 +44,21 @@ def attach(documents: DataFrame, decisions: DataFrame, how: str) -> tuple[DataFr
 
 def with_text(keys: DataFrame, documents: DataFrame) -> DataFrame:
     """The rows of `keys`, each with the `text` of every document that has its `ROW_KEY`."""
-    joined, name = attach(documents.select("doc_id", "text"), keys, "inner")
-    return joined.select(f"{name}.*", "text")
+    strategy = _strategy(keys)
+    texts = documents.select("doc_id", text_hash(), "text")
+    if strategy != "broadcast":
+        texts = sieve(texts, keys, "text_hash")
+    same = F.expr("wanted.doc_id <=> texts.doc_id AND wanted.text_hash = texts.text_hash")
+    joined = texts.alias("texts").join(keys.hint(strategy).alias("wanted"), same)
+    return joined.select("wanted.*", "text")
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `ROW_KEY` is not among `rejected`, with all their columns."""
     return attach(documents, materialize(rejected.select(*ROW_KEY)), "left_anti")[0]
+
+
+def _strategy(rows: DataFrame) -> str:
+    spark, size = rows.sparkSession, measured_bytes(rows)
+    small = size <= _BROADCAST_BYTES and broadcast_limit(spark) >= 0
+    return "broadcast" if small else shuffle_strategy(spark, size)
