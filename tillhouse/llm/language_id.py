@@ -96,9 +96,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     The prediction depends on the whole text and on nothing else. `score`, from 0 to 1, is the
     winning language's share of all positive regression outputs; ties go to the first language in
-    code point order. A text that is null, has no letter or resembles no language is `und` with
-    score 0, and so is every text under a model without languages. Null and repeated ids are passed
-    through, and an empty table gives an empty result.
+    code point order. A text that is null or has no letter is `und` with score 0, and so is every
+    text under a model without languages. Null and repeated ids are passed through, and an empty
+    table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     texts = documents.select("doc_id", text_hash(), "text")
@@ -170,13 +170,13 @@ def _normal_equations(bits: Broadcast, languages: int, batch: pa.RecordBatch) ->
 
 def _predict(shared: Broadcast, texts: pa.Array) -> list:
     model: LanguageModel = shared.value
+    if not model.languages:
+        return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
     contents = texts.fill_null("").to_pylist()
-    products = [
-        some.astype(np.float32) @ model.weights / _lengths(some) for some in _presence(contents)
-    ]
-    has_letter = np.array([[any(map(str.isalpha, text))] for text in contents])
-    # Column 0 stands for no language, and wins where no output is positive.
-    outputs = np.pad(np.maximum(np.vstack(products), 0) * has_letter, ((0, 0), (1, 0)))
-    scores = outputs.max(axis=1) / np.maximum(outputs.sum(axis=1), 1e-30)
-    names = (UNDETERMINED, *model.languages)
-    return [[names[best] for best in outputs.argmax(axis=1)], scores.astype(np.float64).round(4)]
+    # The length of a presence vector scales all its outputs alike, so it can be left out.
+    outputs = np.vstack([some.astype(np.float32) @ model.weights for some in _presence(contents)])
+    positive = np.maximum(outputs, 0, dtype=np.float64)
+    scores = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-30)
+    winners = np.array(model.languages, object)[outputs.argmax(axis=1)]
+    has_letter = [any(map(str.isalpha, text)) for text in contents]
+    return [np.where(has_letter, winners, UNDETERMINED), np.where(has_letter, scores.round(4), 0)]
