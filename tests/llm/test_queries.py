@@ -10,6 +10,7 @@ from tests.llm.corpus import by_id, prose, table
 from tests.support import assert_matches_sql, plan_of
 from tillhouse.jobs import sql_statement
 from tillhouse.llm import queries
+from tillhouse.llm.__main__ import main
 from tillhouse.sources.staging import Stage
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -95,3 +96,9 @@ def test_a_stage_by_itself_takes_rows_of_nulls(spark, source, name, step):
 def test_an_empty_corpus_gives_an_empty_mix(spark, source):
     write_corpus(spark, source, [])
     assert corpus_pipeline.run(spark, source).isEmpty()
+
+
+def test_a_query_runs_as_a_command(spark, source, target):
+    write_corpus(spark, source, [(1, "MIT License", None, None, 11)])
+    main(["license_labels", source, target])
+    assert spark.read.parquet(target).first().labels == "mit"

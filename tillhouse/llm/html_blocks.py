@@ -210,7 +210,7 @@ class Page:
 
 def _decoded(text: str) -> str:
     """Decode character references; Python refuses numbers of thousands of digits."""
-    return html.unescape(re.sub(r"&#[0-9]{100,}+;?", "�", text)) if "&" in text else text
+    return html.unescape(re.sub(r"&#[0-9]{100,}+;?", "\ufffd", text)) if "&" in text else text
 
 
 @lru_cache(maxsize=1024)

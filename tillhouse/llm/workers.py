@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -22,6 +23,7 @@ from tillhouse.sources.files import Files
 SLICE_BYTES = 512 * 1024
 
 _ARCHIVE = "tillhouse.zip"
+_shipping = threading.Lock()
 
 
 def map_slices(
@@ -35,7 +37,8 @@ def map_slices(
 
     A slice holds about `slice_bytes` of the text or binary `column`, and at least one whole row.
     """
-    _ship_library(rows.sparkSession)
+    with _shipping:
+        _ship_library(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(fields)
 
