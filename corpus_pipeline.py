@@ -27,7 +27,7 @@ from tillhouse.sources.staging import Stage, staging
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are in none of the languages that the corpus's labels teach.
 
-    Null texts and texts without letters go. A corpus without any label teaches nothing, so all goes.
+    Null texts and texts without letters go. A corpus without labels teaches nothing, so all goes.
     """
     return keep_identified(docs, corpus_language_model(docs))
 
