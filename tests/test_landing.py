@@ -52,7 +52,7 @@ def test_delivered_files_reach_the_raw_table_day_by_day(spark, tmp_path, target)
 
 def test_files_of_one_name_all_land_and_a_changed_file_fails_the_job(spark, tmp_path, target):
     inbox = tmp_path / "in box+1%"
-    files = {"mon/a b.csv": "﻿h\r\nx\ry\n\nz z", "tue/a b.csv": "h\n", "tue/c.csv": ""}
+    files = {"mon/a b.csv": "\ufeffh\r\nx\ry\n\nz\u2028z", "tue/a b.csv": "h\n", "tue/c.csv": ""}
     for name, text in files.items():
         (inbox / name).parent.mkdir(parents=True, exist_ok=True)
         (inbox / name).write_bytes(text.encode())
