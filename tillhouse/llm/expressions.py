@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 import string
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +20,12 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def split_words(text: Column) -> Column:
-    """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(text, r"\s"), "")
+    """The runs of characters between ASCII white space.
+
+    Most lines have no white space but blanks, and splitting at a fixed character is twice as fast.
+    """
+    mixed = reduce(operator.or_, (text.contains(other) for other in "\n\r\t\v\f"))
+    return F.array_remove(F.when(mixed, F.split(text, r"\s")).otherwise(F.split(text, " ")), "")
 
 
 def url_host(url: Column) -> Column:

@@ -2,7 +2,7 @@
 
 This is PPJoin (Xiao et al., 2008), in DataFrame functions alone. A line is the set of its words,
 ordered rarest first. Two similar lines must share a word among their first few, so only these
-prefixes are joined. Length, position and a 128-bit signature rule out most pairs inside the join,
+prefixes are joined. Length, position and a 64-bit signature rule out most pairs inside the join,
 and the Jaccard similarity of the others is verified on their whole sets.
 
 Large groups cost no more than their size. Equal sets are merged by an aggregate first. Crowds of
@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import bind, split_words
 from tillhouse.llm.rows import ROW_KEY, attach, by_size, text_hash, with_text
-from tillhouse.session import materialize
+from tillhouse.session import cached, materialize
 from tillhouse.sources.staging import Stage, staging
 
 # A token is a word's hash in this many bits, below the word's frequency level.
@@ -55,11 +56,12 @@ def drop_repeated_lines(
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
     text = F.when(removed.isNull(), F.col("text")).otherwise(bind(_lines(), remaining))
+    joined = _step(joined, "text", text)
     if not keep_emptied:
-        joined = joined.where(~F.col(name)["emptied"].eqNullSafe(True))
+        joined = joined.where(removed.isNull() | F.col("text").rlike(r"\S"))
     if count_as:
         joined = joined.withColumn(count_as, F.size(F.coalesce(removed, F.array())).cast("long"))
-    return joined.withColumn("text", text).drop(name)
+    return joined.drop(name)
 
 
 def repeated_lines(documents: DataFrame, percent: int = 90, slot_bits: int = 20) -> DataFrame:
@@ -71,8 +73,8 @@ def repeated_lines(documents: DataFrame, percent: int = 90, slot_bits: int = 20)
     75 percent of five-word shingles allow one in thirty-five. Words are counted in a table of
     2**`slot_bits` bytes, whose size bears on speed alone.
 
-    Returns one row for each document that loses lines: `doc_id`, `text_hash`, the sorted `line_nos`
-    from 0, and whether it is `emptied` of all words.
+    Returns one row for each document that loses lines: `doc_id`, `text_hash` and the sorted
+    `line_nos`, from 0.
 
     Lines without words, null texts and rows without an id neither go nor make others go. Rows that
     share an id are ordered by `text_hash`; those that share the text as well are one document.
@@ -80,13 +82,12 @@ def repeated_lines(documents: DataFrame, percent: int = 90, slot_bits: int = 20)
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
-    spark = documents.sparkSession
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    with staging(spark) as stage:
-        with staging(spark) as briefly:
-            levels = _levels(texts, slot_bits, briefly)
-            signed = briefly(_signatures(texts, percent, levels, slot_bits))
-            distinct, copies = (stage(rows) for rows in _merge_equal_sets(signed, briefly))
+    with staging(documents.sparkSession) as stage:
+        # The sets are as large as the corpus, so they go as soon as their signatures stand.
+        with cached(_line_sets(texts), StorageLevel.DISK_ONLY) as sets:
+            signed = stage(_signatures(sets, percent, _levels(sets, slot_bits, stage), slot_bits))
+        distinct, copies = (stage(rows) for rows in _merge_equal_sets(signed, stage))
 
         def later_lines(pairs: DataFrame) -> DataFrame:
             return stage(_verify(stage(pairs), distinct, texts, percent, stage))
@@ -95,69 +96,75 @@ def repeated_lines(documents: DataFrame, percent: int = 90, slot_bits: int = 20)
         matching = later_lines(_candidates(distinct, following, percent))
         near_copies = following.union(matching).drop("line")
         by_document = copies.unionByName(near_copies).groupBy(*ROW_KEY)
-        line_nos = F.sort_array(F.collect_set("line_no"))
-        emptied = F.size(line_nos) == F.max("worded_lines")
-        return materialize(by_document.agg(line_nos.alias("line_nos"), emptied.alias("emptied")))
+        line_nos = F.sort_array(F.collect_set("line_no")).alias("line_nos")
+        return materialize(by_document.agg(line_nos))
 
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _word_set(line: Column) -> Column:
-    return F.array_distinct(F.transform(split_words(F.lower(line)), lambda word: F.xxhash64(word)))
+def _line_sets(texts: DataFrame) -> DataFrame:
+    """The place and the `words` of each line that has any."""
+    keyed = _step(texts, "text_hash", F.xxhash64("text"))
+    lines = keyed.select(*ROW_KEY, F.posexplode(_lines()).alias("line_no", "words"))
+    return _as_word_sets(lines).where(F.size("words") > 0)
 
 
-def _levels(texts: DataFrame, slot_bits: int, stage: Stage) -> DataFrame:
-    """One row with one array: for each slot, the logarithm of the count of its words."""
-    words = texts.select(F.explode(split_words(F.lower("text"))).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(2**slot_bits - 1).alias("id")).count()
-    level = F.floor(_LEVELS_PER_OCTAVE * F.log2(F.coalesce("count", F.lit(1))))
-    slots = texts.sparkSession.range(2**slot_bits).join(counts, "id", "left")
+def _as_word_sets(lines: DataFrame) -> DataFrame:
+    """Turn the text in `words` into the distinct hashes of its words."""
+    lowered = _step(lines, "words", F.lower("words"))
+    hashes = F.transform(split_words(F.col("words")), lambda word: F.xxhash64(word))
+    return _step(lowered.withColumn("words", hashes), "words", F.array_distinct("words"))
+
+
+def _step(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column in a step of its own, which is compiled and runs once per row.
+
+    Spark would merge a plain projection into each of its uses, and interpret it inside a lambda.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _levels(sets: DataFrame, slot_bits: int, stage: Stage) -> DataFrame:
+    """One row with one array: for each slot, the logarithm of the lines that have its words."""
+    words = sets.select(F.explode("words").alias("id"))
+    # Every slot is counted once more, so that none is missing from the array.
+    words = words.union(sets.sparkSession.range(2**slot_bits))
+    slots = words.groupBy(F.col("id").bitwiseAND(2**slot_bits - 1).alias("id")).count()
+    level = F.floor(_LEVELS_PER_OCTAVE * F.log2("count"))
     in_order = F.sort_array(F.collect_list(F.col("id") * 128 + level))
     levels = F.transform(in_order, lambda entry: (entry % 128).cast("byte"))
     return stage(slots.agg(levels.alias("levels")))
 
 
-def _signatures(texts: DataFrame, percent: int, levels: DataFrame, slot_bits: int) -> DataFrame:
-    """Each line that has words, with a number, and what the join needs to know of its set."""
-    worded = F.size(F.filter(_lines(), lambda line: line.rlike(r"\S"))).alias("worded_lines")
-    lines = texts.select("doc_id", text_hash(), worded, "text")
-    lines = lines.select("*", F.posexplode(_lines()).alias("line_no", "content")).drop("text")
+def _signatures(sets: DataFrame, percent: int, levels: DataFrame, slot_bits: int) -> DataFrame:
+    """Each line with a number, and with what the join needs to know of its set."""
 
     def token(word: Column) -> Column:
         # Named only this once, the table is read in place instead of being copied into each row.
         level = F.col("levels")[word.bitwiseAND(2**slot_bits - 1)].cast("long")
-        return F.shiftleft(level, _HASH_BITS) + F.shiftrightunsigned(word, 64 - _HASH_BITS)
-
-    def signature(tokens: Column) -> Column:
-        size = F.size(tokens)
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
+
+    def flip(bits: Column, word: Column) -> Column:
+        place = word.bitwiseAND(63).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    tokens = F.transform("words", token).alias("tokens")
+    ranked = sets.withColumn("levels", levels.scalar()).select(*_PLACE, tokens)
+    ordered = _step(ranked, "tokens", F.sort_array("tokens"))
+    size = F.size("tokens")
+    probed = size - F.ceil(size.cast("long") * percent / 100) + 1
+    return ordered.select(
+        *_PLACE,
+        F.monotonically_increasing_id().alias("line"),
+        *(F.xxhash64(F.lit(salt), "tokens").alias(name) for salt, name in enumerate(_DIGEST)),
+        size.alias("size"),
+        # Each token flips a bit, so sets differ in no fewer tokens than bits (Sandes et al., 2020).
+        F.aggregate("tokens", F.lit(0).cast("long"), flip).alias("bits"),
         # One token more than is probed, so that each probed token has a successor.
-        prefix = F.slice(tokens, 1, (size - F.ceil(size.cast("long") * percent / 100) + 2))
-        return F.struct(
-            *(F.xxhash64(F.lit(salt), tokens).alias(name) for salt, name in enumerate(_DIGEST)),
-            size.alias("size"),
-            _parities(tokens, half=0).alias("bits_1"),
-            _parities(tokens, half=1).alias("bits_2"),
-            prefix.alias("prefix"),
-        )
-
-    tokens = F.sort_array(F.transform(_word_set(F.col("content")), token))
-    signed = lines.withColumn("levels", levels.scalar())
-    signed = signed.select(*_PLACE, "worded_lines", bind(tokens, signature).alias("set"))
-    signed = signed.select(*_PLACE, "worded_lines", F.inline(F.array("set")))
-    return signed.where("size > 0").withColumn("line", F.monotonically_increasing_id())
-
-
-def _parities(tokens: Column, half: int) -> Column:
-    """Half of a 128-bit signature in which each token flips one bit (Sandes et al., 2020)."""
-
-    def flip(bits: Column, token: Column) -> Column:
-        in_half = F.shiftright(token, 6).bitwiseAND(1).bitwiseXOR(half)
-        place = token.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", in_half, place))
-
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+        F.slice("tokens", 1, probed + 1).alias("prefix"),
+    )
 
 
 def _merge_equal_sets(signed: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
@@ -167,18 +174,20 @@ def _merge_equal_sets(signed: DataFrame, stage: Stage) -> tuple[DataFrame, DataF
     marked = signed.join(by_size(stage(groups)), list(_DIGEST), "left").drop(*_DIGEST)
     distinct = marked.where("first IS NULL OR line = first.line").drop("first").fillna(1, "copies")
     later = marked.where(F.struct(*_PLACE) != F.col("first.place"))
-    return distinct, later.select(*_PLACE, "worded_lines")
+    return distinct, later.select(*_PLACE)
 
 
 def _pairs_with_leaders(distinct: DataFrame, stage: Stage) -> DataFrame:
     """Pair each line of a crowd with the crowd's earliest line and its most copied one.
 
-    A crowd is many lines with the same two tokens side by side in their prefixes.
+    A crowd is many lines with the same two tokens side by side in their prefixes. It makes its rare
+    words about equally frequent, so only such tokens are tried.
     """
     lowest = math.floor(_LEVELS_PER_OCTAVE * math.log2(_CROWD)) << _HASH_BITS
     tokens = distinct.select("*", F.posexplode("prefix").alias("position", "token"))
     successor = F.get("prefix", F.col("position") + 1)
-    members = tokens.where((F.col("token") >= lowest) & successor.isNotNull())
+    alike = successor - F.col("token") < 1 << _HASH_BITS
+    members = tokens.where((F.col("token") >= lowest) & alike)
     members = members.withColumn("crowd", F.xxhash64("token", successor))
     leaders = F.array(F.min_by("line", "doc_id"), F.max_by("line", "copies")).alias("leaders")
     crowds = members.groupBy("crowd").agg(leaders, F.count("*").alias("members"))
@@ -201,10 +210,10 @@ def _candidates(distinct: DataFrame, going: DataFrame, percent: int) -> DataFram
     # Of two lines that both probe, the larger finds the smaller, under a shorter prefix.
     probes = postings.where("NOT gone").alias("probe")
     index = postings.where("gone OR reach >= size").alias("indexed")
-    differing = "bit_count(probe.bits_1 ^ indexed.bits_1) + bit_count(probe.bits_2 ^ indexed.bits_2)"
     passing = f"""
         indexed.size <= probe.reach AND probe.size <= indexed.reach
-        AND {100 + percent}L * ({differing}) <= {100 - percent}L * (probe.size + indexed.size)
+        AND {100 + percent}L * bit_count(probe.bits ^ indexed.bits)
+            <= {100 - percent}L * (probe.size + indexed.size)
         AND (indexed.gone OR indexed.size < probe.size
              OR indexed.size = probe.size AND indexed.line < probe.line)
     """
@@ -217,17 +226,15 @@ def _verify(
 ) -> DataFrame:
     """The later line of each pair that is similar enough. Only the pairs' lines are read again."""
     paired = stage(pairs.select(F.explode(F.array("one", "other")).alias("line")).distinct())
-    wanted = distinct.join(by_size(paired), "line", "left_semi").groupBy(*ROW_KEY, "worded_lines")
+    wanted = distinct.join(by_size(paired), "line", "left_semi").groupBy(*ROW_KEY)
     wanted = stage(wanted.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted")))
 
     def read(lines: Column) -> Column:
-        return F.transform(
-            "wanted", lambda at: at.withField("words", _word_set(lines[at["line_no"]]))
-        )
+        return F.transform("wanted", lambda at: at.withField("words", lines[at["line_no"]]))
 
-    sets = with_text(wanted, texts).select(*ROW_KEY, "worded_lines", F.inline(bind(_lines(), read)))
-    place = F.struct(*_PLACE, "worded_lines", "line").alias("place")
-    sets = stage(sets.select("line", place, "words"))
+    sets = with_text(wanted, texts).select(*ROW_KEY, F.inline(bind(_lines(), read)))
+    place = F.struct(*_PLACE, "line").alias("place")
+    sets = stage(_as_word_sets(sets.select("line", place, "words")))
     met = pairs.join(sets.toDF("one", "one_place", "one_words"), "one")
     met = met.join(sets.toDF("other", "other_place", "other_words"), "other")
     overlap = F.size(F.array_intersect("one_words", "other_words")).cast("long")
