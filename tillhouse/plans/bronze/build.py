@@ -10,6 +10,7 @@ from tillhouse.plans.bronze.raw import dated, keyed_transactions
 from tillhouse.plans.bronze.splits import split_off
 from tillhouse.plans.bronze.synthetic import SyntheticYear, with_fresh_ids, with_synthetic_year
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.staging import staging
 from tillhouse.tables import BRONZE_RECORDS, BRONZE_SPLITS, BRONZE_TRANSACTIONS
 
 
@@ -32,18 +33,18 @@ def bronze_build(
     Every draw is a function of its row, so the four tables agree. The stored wide table also has a
     row_index in the order of delivery; it is returned without that column.
     """
-    real = dated(keyed_transactions(Lake(spark, source), indexed=True))
-    wide = with_synthetic_year(real, year, seed)
-    if fresh_order_ids:
-        wide = with_fresh_ids(wide)
-    wide = with_delivery_dates(wide, seed)
-    if id_per_product:
-        wide = with_ids_of(number_products(real), wide)
-    else:
-        wide = with_drawn_product_ids(wide, seed)
-
-    lake = Lake(spark, target)
-    splits = {split: split_off(wide, split) for split in BRONZE_SPLITS}
-    for draft in lake.stage_all({BRONZE_RECORDS: wide, **splits}):
-        draft.noting(distinct=draft.table in splits).commit()
+    origin, lake = Lake(spark, source), Lake(spark, target)
+    with staging(spark) as stage:
+        real = dated(keyed_transactions(origin, stage, indexed=True))
+        wide = with_delivery_dates(with_synthetic_year(real, year, seed), seed)
+        if fresh_order_ids:
+            wide = with_fresh_ids(wide)
+        if id_per_product:
+            wide = stage(with_ids_of(number_products(real), wide))
+        else:
+            wide = with_drawn_product_ids(wide, seed)
+
+        splits = {split: split_off(wide, split) for split in BRONZE_SPLITS}
+        for draft in lake.stage_all({BRONZE_RECORDS: wide, **splits}):
+            draft.noting(distinct=draft.table in splits).commit()
     return lake.read(BRONZE_TRANSACTIONS)

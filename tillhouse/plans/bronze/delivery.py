@@ -47,7 +47,7 @@ def with_delivery_dates(transactions: DataFrame, seed: int) -> DataFrame:
 def ship_and_delivery_dates(spark: SparkSession, source: str, *, seed: int = 1) -> DataFrame:
     """Give each raw transaction a ship date and a delivery date by its customer segment."""
     names = "transaction_id", "customer_segment", "txn_date"
-    raw = keyed_transactions(Lake(spark, source), names)
+    raw = keyed_transactions(Lake(spark, source), names=names)
     return with_delivery_dates(raw.withColumn("txn_date", parse_date("txn_date")), seed).selectExpr(
         "nanvl(transaction_id, NULL) AS transaction_id",
         "customer_segment",

@@ -12,19 +12,23 @@ from tillhouse.functions.draws import DRAW_KEY
 from tillhouse.functions.missing import is_missing
 from tillhouse.operators.cleaning import nullify_missing
 from tillhouse.operators.ranking import with_content_key, with_row_index
-from tillhouse.session import materialize
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.staging import Stage
 from tillhouse.tables import LINE_KEY, RAW_COLUMNS, RAW_RECORDS, RAW_TRANSACTIONS
 
 
 def keyed_transactions(
-    lake: Lake, names: Sequence[str] = tuple(RAW_COLUMNS), indexed: bool = False
+    lake: Lake,
+    stage: Stage | None = None,
+    names: Sequence[str] = tuple(RAW_COLUMNS),
+    indexed: bool = False,
 ) -> DataFrame:
     """The named columns of the raw table with draw keys and, if `indexed`, with a row index.
 
     The keys depend on the data alone, and not on the files that hold it. Loaded records are known
     by their delivered line. The rows of a table from elsewhere are known by their content, which
-    costs a shuffle, and are indexed in the order in which they are stored.
+    costs a shuffle, and are indexed in the order in which they are stored. A caller that reads the
+    rows more than once passes a `stage`, so that this shuffle is not repeated.
     """
     raw = lake.read_checked(RAW_TRANSACTIONS)
     records = lake.read(RAW_RECORDS)
@@ -33,7 +37,8 @@ def keyed_transactions(
     stored = raw.selectExpr(*names, "_metadata.file_path", "_metadata.row_index AS place")
     if indexed:
         stored = with_row_index(stored, "file_path", "place")
-    return materialize(with_content_key(stored, "file_path", "place", names, DRAW_KEY))
+    keyed = with_content_key(stored, "file_path", "place", names, DRAW_KEY)
+    return stage(keyed) if stage else keyed
 
 
 def keyed_by_line(records: DataFrame, indexed: bool = True) -> DataFrame:

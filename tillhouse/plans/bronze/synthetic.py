@@ -16,6 +16,7 @@ from tillhouse.operators.sampling import COPY_NO, IS_DRAWN, add_sample, numbered
 from tillhouse.plans.bronze.raw import dated, keyed_transactions
 from tillhouse.plans.quality.profiles import YEAR_SUMMARY_COLUMNS, summarize_years
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.staging import staging
 from tillhouse.tables import DATED_COLUMNS, GOLD_ORDERS, Table
 
 AUGMENTED_TRANSACTIONS = Table(
@@ -87,9 +88,10 @@ def augment_year(
 
     The report `augmented_years` gives the rows and a summary of the dates of every year.
     """
-    combined = with_synthetic_year(dated(keyed_transactions(Lake(spark, source))), year, seed)
-    lake = Lake(spark, target)
-    lake.replace_all({AUGMENTED_TRANSACTIONS: combined, AUGMENTED_YEARS: summarize_years(combined)})
+    origin, lake = Lake(spark, source), Lake(spark, target)
+    with staging(spark) as stage:
+        both = with_synthetic_year(dated(keyed_transactions(origin, stage)), year, seed)
+        lake.replace_all({AUGMENTED_TRANSACTIONS: both, AUGMENTED_YEARS: summarize_years(both)})
     return lake.read(AUGMENTED_TRANSACTIONS)
 
 

@@ -269,6 +269,8 @@ class Lake:
         rows = rows.selectExpr(*table.columns)
         if wrong := {name: found for name, found in rows.dtypes if found != table.columns[name]}:
             raise ValueError(f"{table.name} declares other types than {wrong}")
+        if before.file_format == "csv" and before.paths and list(before.columns) != rows.columns:
+            raise ValueError(f"the files of {table.name} have the columns {list(before.columns)}")
 
         folder = self.loads(table).new_folder(before.number + 1)
         tally = NullTally(rows, table.columns if table.layer in _CLEANED_LAYERS else ())
