@@ -24,6 +24,8 @@ TEMPLATES = [
     <form><label>{NOISE}</label><input></form></div><div class="sidebar">{NOISE}</div></div>""",
     f"""<TABLE><TR><TD><ul>{MENU}</ul><TD>{{body}}<TD>Short teaser</TABLE>""",
     f"""<form id="all"><div class="topbar">{NOISE}</div><main>{{body}}</main></form>""",
+    f"""<main><div class="q"><p><a>x</a> | <a>home page</a> | <a>about us</a></p>{{body}}</div>
+    <div class="z"><div><p>Nice</p></div><div><p>Agreed</p></div></div></main>""",
 ]
 
 
@@ -35,10 +37,10 @@ def whole_text(markup):
 def test_articles_come_back_exactly_from_every_template(spark):
     rows, expected = [], {}
     for n in range(40):
-        lines = [" ".join(prose(f"{n}.{line}", 5 + n)) + ' <é> & "😀"' for line in range(1 + n % 5)]
+        lines = [" ".join(prose(f"{n}.{line}", 5 + n)) + ' <é> & "😀"' for line in range(1 + n % 4)]
         lines *= 3_000 if n == 0 else 1
         body = "".join(f"<p>{html.escape(line)}".replace(" ", " \n\t") for line in lines)
-        rows.append((n, f"http://h{n % 4}.test/{n}", TEMPLATES[n % 4].format(n=n, body=body)))
+        rows.append((n, f"http://h{n % 5}.test/{n}", TEMPLATES[n % 5].format(n=n, body=body)))
         expected[n] = "\n".join(lines)
     found = by_id(extract_main_text(table(spark, rows, SCHEMA)), "page_id")
     assert {page_id: row.text for page_id, row in found.items()} == expected
@@ -55,6 +57,12 @@ def test_a_host_outvotes_the_page_whose_teaser_is_longer_than_its_article(spark)
     assert (found[8].text, found[9].text) == ("word", NOISE)
 
 
+def test_a_winning_position_that_fits_only_by_chance_is_passed_over(spark):
+    rows = [(n, "http://a.test/", f"<div><p>{NOISE}</div>") for n in range(9)]
+    rows += [(9, "http://a.test/", f"<div>Closed today</div><div><p>{NOISE}</div>")]
+    assert {row.text for row in extract_main_text(table(spark, rows, SCHEMA)).collect()} == {NOISE}
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [

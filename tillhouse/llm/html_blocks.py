@@ -56,6 +56,8 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A class such as "has-sidebar" tells of a state, not of what the element is.
 _STATE_CLASS = re.compile(r"(?:has|is|no|with|tag|category)[-_]", re.IGNORECASE)
+# A block of links is a menu unless it has a piece of prose of this many characters.
+_MENU_LABEL = 40
 
 
 class Traits(NamedTuple):
@@ -81,6 +83,8 @@ class Element:
     links: int = 0
     link_chars: int = 0
     prose_chars: int = 0
+    # The most prose that any one element here holds by itself.
+    longest_prose: int = 0
     dropped: bool = False
     # Of an article's own header, only the headings belong to the text.
     headings_only: bool = False
@@ -178,20 +182,22 @@ class Page:
                 run.element.link_chars += len(run.text.strip())
             else:
                 run.element.prose_chars += len(run.text.strip())
+                run.element.longest_prose = run.element.prose_chars
         for element in self.elements[:0:-1]:
             element.parent.links += element.links
             element.parent.link_chars += element.link_chars
             element.parent.prose_chars += element.prose_chars
+            element.parent.longest_prose = max(element.parent.longest_prose, element.longest_prose)
 
         wrappers = self._wrappers()
         for element in self.elements[1:]:
             parent, traits = element.parent, element.traits
             own_header = traits.is_header and parent.in_article
             is_menu = element.links >= 3 and element.link_chars > 4 * element.prose_chars
-            is_menu &= element.tag in ("div", "ol", "td", "ul") and not parent.in_article
+            is_menu &= element.block is element and element.longest_prose < _MENU_LABEL
             marked = (traits.boilerplate and not own_header or is_menu) and element not in wrappers
             element.dropped = parent.dropped or marked
-            element.in_article = parent.in_article or element.tag == "article"
+            element.in_article = parent.in_article or traits.names_content
             if element.tag not in _HEADINGS:
                 element.headings_only = parent.headings_only or own_header
         self.runs = [

@@ -25,8 +25,11 @@ from tillhouse.session import materialize
 
 # A container passes this share of its score on to the one around it, so that the outer one wins
 # only by holding several parts of the text.
-_INHERITED = 0.7
-_ARTICLE_BONUS, _NAME_BONUS = 3.0, 1.5
+_INHERITED = 0.6
+# Factors for being an <article>, for holding the <h1>, and for a name such as "content".
+_ARTICLE_BONUS, _TITLE_BONUS, _NAME_BONUS = 3.0, 2.0, 1.5
+# A path that ends in a mere position may fit by chance. It needs this share of the best score.
+_LEAST_BY_POSITION = 0.25
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -42,6 +45,7 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 
     A page that is null, empty or all boilerplate has the empty text. A page without a host goes by
     itself. Null and repeated ids are passed through, and an empty table gives an empty result.
+    Pages of any length or depth are read whole, and further columns are ignored.
     """
     winners = materialize(winning_paths(pages)) if winners is None else winners
     hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
@@ -74,12 +78,16 @@ def _container_scores(page: Page) -> dict[Element, float]:
     prose: dict[Element, float] = defaultdict(float)
     for run in page.runs:
         prose[run.element] += len(run.text.strip()) * (0.05 if run.linked else 1)
+    titled = {element.parent.block for element in page.elements if element.tag == "h1"}
     scores = {}
     for element in reversed(page.elements):
         if element.is_container and not element.dropped:
-            named = _NAME_BONUS if element.traits.names_content and element.parent else 1
-            bonus = _ARTICLE_BONUS if element.tag == "article" else named
-            scores[element] = prose[element] * bonus
+            bonuses = (
+                _ARTICLE_BONUS * (element.tag == "article"),
+                _TITLE_BONUS * (element in titled),
+                _NAME_BONUS * element.traits.names_content,
+            )
+            scores[element] = prose[element] * (max(1, *bonuses) if element.parent else 1)
         prose[element.parent] += prose[element] * (_INHERITED if element.is_container else 1)
     return scores
 
@@ -87,9 +95,15 @@ def _container_scores(page: Page) -> dict[Element, float]:
 def _best_container(page: Page, winners: Iterable[dict] = ()) -> Element | None:
     scores = _container_scores(page)
     votes = {zlib.crc32(winner["path"].encode()): winner["votes"] for winner in winners}
-    if elected := [element for element in scores if element.path_key in votes]:
-        return max(elected, key=lambda element: scores[element] * votes[element.path_key])
     best = max(scores, key=scores.get)
+    elected = [
+        element
+        for element, score in scores.items()
+        if element.path_key in votes
+        and (score >= _LEAST_BY_POSITION * scores[best] or not element.step.endswith("]"))
+    ]
+    if elected:
+        return max(elected, key=lambda element: scores[element] * votes[element.path_key])
     return best if scores[best] > 0 else None
 
 
