@@ -49,7 +49,8 @@ def find_contamination(
 
     A null text has no words, in either table. Every row gets a result of its own, whether its id
     is null, repeated or neither. Items that share an id are listed once, and one without an id
-    hits words but is not listed. An empty benchmark hits nothing.
+    hits words but is not listed. An empty benchmark hits nothing, and no documents give no rows.
+    Texts of any length are read whole, and further columns are ignored.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -1,6 +1,6 @@
 """Scanning texts for licenses with ordered signature rules.
 
-A rule is a hand-written pattern over a text's words; `license_signatures.txt` has about 250. Each
+A rule is a hand-written pattern over a text's words; `license_signatures.txt` has over 250. Each
 is tried only where its keyword occurs, so most texts meet no pattern at all. Where detections
 overlap, one that lies within another goes, and of two that cross the one of lower priority goes.
 "CC BY-NC-SA" is thus neither CC BY nor CC BY-NC, and "not licensed under the GPL" is nothing.
@@ -87,7 +87,7 @@ def scan_licenses(
     `labels` of both, and `score`, the highest confidence or else 0.
 
     A null text has no words. Null and repeated ids are passed through, and an empty table gives an
-    empty result.
+    empty result. Texts of any length are read whole, and further columns are ignored.
     """
     plain = [
         Rule("phrase", label, tuple(phrase.split()[:1]), re.escape(phrase))

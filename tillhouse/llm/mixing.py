@@ -48,6 +48,7 @@ def plan_mix(
     Null is a source like any other, and one that `weights` does not name weighs 0. A null text has
     size 0, and no text without words is taken. Rows that are equal in id, text and source are taken
     or left together, as if they were one document. An empty table gives an empty result.
+    Texts of any length are read whole, and further columns are ignored.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, share) < 0 or most_copies < 1:

@@ -102,6 +102,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     A null or empty text has no spans. Every row gets a result of its own, whether its id is null,
     repeated or neither. An empty table gives an empty result.
+    Texts of any length are read whole, and further columns are ignored.
     """
     texts = documents.select("doc_id", text_hash(), "text")
     proposed = map_column(texts, "text", _candidates, _CANDIDATES)

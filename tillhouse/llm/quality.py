@@ -48,6 +48,7 @@ def judge_quality(
     Null is a language and a source like any other. A null or empty text fails the base rules, and
     whatever fails them has a null distance. Every row gets a result and counts as a peer, whether
     its id is null, repeated or neither. An empty table gives an empty result.
+    Texts of any length are read whole, and further columns are ignored.
     """
     if not 0.5 <= support < 1 or not 0 < confidence < 1:
         raise ValueError("support must be from 0.5 to below 1, and confidence between 0 and 1")

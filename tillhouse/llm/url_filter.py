@@ -60,7 +60,7 @@ def judge_urls(
 
     A null URL, or one without `://`, has the empty host and path, and that host has a reputation
     like any other. Null and repeated ids are passed through. Without outcomes, only rules block.
-    An empty table gives an empty result.
+    An empty table gives an empty result. URLs may have any length, and further columns are ignored.
     """
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
