@@ -4,7 +4,8 @@
 
 SOURCE holds `documents.parquet` and `benchmark.parquet`. Each stage takes the session, all
 documents that the stage before it kept, and that folder, and returns documents of the same columns.
-What a stage makes of nulls, ties and repeated rows is said with its operator.
+Every stage reads whole texts, passes further columns through whatever their names, and makes an
+empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop the texts that are in none of the languages that the corpus's labels teach.
 
     Null texts and texts without letters go. A corpus without labels teaches nothing, so all goes.
+    A document without a label or an id is judged like any other, and repeated rows fare alike.
     """
     return keep_identified(docs, corpus_language_model(docs))
 
@@ -35,23 +37,33 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that nearly repeat earlier ones, and the documents that have no others.
 
-    `n_chars` is counted anew, and is null for a null text.
+    `n_chars` is counted anew, and is null for a null text. Texts without words and rows without an
+    id stay as they are. Rows that are equal in id and text count as one, and all get its result.
     """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A null id comes last, and of repeated rows one stays. Texts without words all stay.
+    """
     return drop_similar(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Texts without words stay. Rows with null or repeated ids are each judged by their own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources reach their target weights."""
+    """Take each document up to three times, so that the sources reach their target weights.
+
+    Null is the last source, and texts without words are not taken. Repeated rows are taken alike.
+    """
     return apply_mix(docs, plan_mix(docs, SOURCE_WEIGHTS))
 
 
