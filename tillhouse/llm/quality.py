@@ -33,7 +33,7 @@ def judge_quality(
     least_words: int = 50,
     most_repeated_percent: int = 50,
     support: float = 0.75,
-    confidence: float = 0.9999,
+    confidence: float = 0.999999,
     least_peers: int = 60,
 ) -> DataFrame:
     """For each row of `documents` (doc_id, text, lang, source), its statistics and a verdict.
