@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import bind, split_words
 from tillhouse.llm.rows import ROW_KEY, attach, by_size, text_hash, with_text
-from tillhouse.session import cached, materialize
+from tillhouse.session import cached, materialize, settings
 from tillhouse.sources.staging import Stage, staging
 
 # A token is a word's hash in this many bits, below the word's frequency level.
@@ -78,7 +78,8 @@ def repeated_lines(documents: DataFrame, percent: int = 90, slot_bits: int = 20)
 
     Lines without words, null texts and rows without an id neither go nor make others go. Rows that
     share an id are ordered by `text_hash`; those that share the text as well are one document.
-    An empty table gives an empty result.
+    An empty table gives an empty result. Texts and lines of any length are read whole, and further
+    columns are ignored.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
@@ -87,7 +88,9 @@ def repeated_lines(documents: DataFrame, percent: int = 90, slot_bits: int = 20)
         # The sets are as large as the corpus, so they go as soon as their signatures stand.
         with cached(_line_sets(texts), StorageLevel.DISK_ONLY) as sets:
             signed = stage(_signatures(sets, percent, _levels(sets, slot_bits, stage), slot_bits))
-        distinct, copies = (stage(rows) for rows in _merge_equal_sets(signed, stage))
+        distinct, copies = _merge_equal_sets(signed, stage)
+        # A set that is unlike itself with one more word can match none but its copies.
+        distinct = distinct.where(f"100L * size >= {percent}L * (size + 1)")
 
         def later_lines(pairs: DataFrame) -> DataFrame:
             return stage(_verify(stage(pairs), distinct, texts, percent, stage))
@@ -135,7 +138,10 @@ def _levels(sets: DataFrame, slot_bits: int, stage: Stage) -> DataFrame:
     level = F.floor(_LEVELS_PER_OCTAVE * F.log2("count"))
     in_order = F.sort_array(F.collect_list(F.col("id") * 128 + level))
     levels = F.transform(in_order, lambda entry: (entry % 128).cast("byte"))
-    return stage(slots.agg(levels.alias("levels")))
+    # With room for every slot, a task counts in the faster of Spark's two hash maps alone.
+    room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(max(slot_bits, 16))}
+    with settings(sets.sparkSession, room):
+        return stage(slots.agg(levels.alias("levels")))
 
 
 def _signatures(sets: DataFrame, percent: int, levels: DataFrame, slot_bits: int) -> DataFrame:
@@ -143,13 +149,11 @@ def _signatures(sets: DataFrame, percent: int, levels: DataFrame, slot_bits: int
 
     def token(word: Column) -> Column:
         # Named only this once, the table is read in place instead of being copied into each row.
-        level = F.col("levels")[word.bitwiseAND(2**slot_bits - 1)].cast("long")
+        level = F.col("levels")[word.bitwiseAND(2**slot_bits - 1)]
+        # No level is null, and an array that is known to have no nulls is sorted unboxed.
+        level = F.coalesce(level.cast("long"), F.lit(0))
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
 
-    def flip(bits: Column, word: Column) -> Column:
-        place = word.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-
     tokens = F.transform("words", token).alias("tokens")
     ranked = sets.withColumn("levels", levels.scalar()).select(*_PLACE, tokens)
     ordered = _step(ranked, "tokens", F.sort_array("tokens"))
@@ -161,7 +165,7 @@ def _signatures(sets: DataFrame, percent: int, levels: DataFrame, slot_bits: int
         *(F.xxhash64(F.lit(salt), "tokens").alias(name) for salt, name in enumerate(_DIGEST)),
         size.alias("size"),
         # Each token flips a bit, so sets differ in no fewer tokens than bits (Sandes et al., 2020).
-        F.aggregate("tokens", F.lit(0).cast("long"), flip).alias("bits"),
+        F.expr("aggregate(tokens, 0L, (bits, one) -> bits ^ shiftleft(1L, int(one & 63))) AS bits"),
         # One token more than is probed, so that each probed token has a successor.
         F.slice("tokens", 1, probed + 1).alias("prefix"),
     )
@@ -172,9 +176,12 @@ def _merge_equal_sets(signed: DataFrame, stage: Stage) -> tuple[DataFrame, DataF
     first = F.min(F.struct(F.struct(*_PLACE).alias("place"), "line")).alias("first")
     groups = signed.groupBy(*_DIGEST).agg(first, F.count("*").alias("copies")).where("copies > 1")
     marked = signed.join(by_size(stage(groups)), list(_DIGEST), "left").drop(*_DIGEST)
-    distinct = marked.where("first IS NULL OR line = first.line").drop("first").fillna(1, "copies")
-    later = marked.where(F.struct(*_PLACE) != F.col("first.place"))
-    return distinct, later.select(*_PLACE)
+    roles = {
+        "is_first": F.expr("first IS NULL OR line = first.line"),
+        "is_later": F.struct(*_PLACE) != F.col("first.place"),
+    }
+    marked = stage(marked.withColumns(roles).drop("first").fillna(1, "copies"))
+    return marked.where("is_first").drop(*roles), marked.where("is_later").select(*_PLACE)
 
 
 def _pairs_with_leaders(distinct: DataFrame, stage: Stage) -> DataFrame:
