@@ -6,6 +6,7 @@ import pytest
 
 from tests.odd_tables import record_line
 from tests.support import assert_same_rows, csv_records, read_table, records, row_of, write_table
+from tillhouse.plans.bronze.build import bronze_build
 from tillhouse.plans.gold.star import gold_star_build
 from tillhouse.plans.silver.build import silver_build
 from tillhouse.plans.silver.external import (
@@ -17,9 +18,11 @@ from tillhouse.plans.silver.external import (
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.lake import Lake
 from tillhouse.tables import (
+    BRONZE_ORDERS,
     BRONZE_TRANSACTIONS,
     GOLD_TRANSACTIONS,
     RAW_COLUMNS,
+    RAW_TRANSACTIONS,
     SILVER_CUSTOMERS,
     SILVER_ORDERS,
     SILVER_PRODUCTS,
@@ -119,3 +122,14 @@ def test_split_files_get_the_narrowest_types_that_all_records_allow(spark, tmp_p
     expected = [(t, names[n], n + 1, types[t][n], 2, filled[n]) for t in types for n in range(7)]
     described = silver_splits_load(spark, str(tmp_path)).collect()
     assert described == [*expected, ("product", "id", 1, "string", 0, 0)]
+
+
+def test_the_counts_that_bronze_reports_equal_those_that_silver_would_make(spark, source):
+    write_table(source, RAW_TRANSACTIONS, [{"txn_year": 2023}] * 1_500)
+    bronze_build(spark, source, source)
+    lake, reports = Lake(spark, source), []
+    for _ in range(2):
+        silver_build(spark, source, source)
+        reports.append([lake.report(table) for table in (SILVER_TRANSACTIONS, SILVER_ORDERS)])
+        lake.replace_all({t: lake.read(t) for t in (BRONZE_TRANSACTIONS, BRONZE_ORDERS)})
+    assert reports[0] == reports[1] and reports[0][0]["rows_repeated"] > 0

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.profiling import fingerprints
 from tillhouse.plans.bronze.delivery import with_delivery_dates
 from tillhouse.plans.bronze.product_ids import number_products, with_drawn_product_ids, with_ids_of
 from tillhouse.plans.bronze.raw import dated, keyed_transactions
 from tillhouse.plans.bronze.splits import split_off
 from tillhouse.plans.bronze.synthetic import SyntheticYear, with_fresh_ids, with_synthetic_year
+from tillhouse.session import side_by_side
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.staging import staging
 from tillhouse.tables import BRONZE_RECORDS, BRONZE_SPLITS, BRONZE_TRANSACTIONS
@@ -31,7 +35,8 @@ def bronze_build(
     distinct product gets one id; otherwise an id is drawn for each row.
 
     Every draw is a function of its row, so the four tables agree. The stored wide table also has a
-    row_index in the order of delivery; it is returned without that column.
+    row_index in the order of delivery; it is returned without that column. Each table's report
+    gives its distinct rows, which spares the silver build a pass over the CSV files.
     """
     origin, lake = Lake(spark, source), Lake(spark, target)
     with staging(spark) as stage:
@@ -45,6 +50,10 @@ def bronze_build(
             wide = with_drawn_product_ids(wide, seed)
 
         splits = {split: split_off(wide, split) for split in BRONZE_SPLITS}
-        for draft in lake.stage_all({BRONZE_RECORDS: wide, **splits}):
-            draft.noting(distinct=draft.table in splits).commit()
+        write = partial(lake.stage_all, {BRONZE_RECORDS: wide, **splits})
+        count = fingerprints(wide.selectExpr(*BRONZE_TRANSACTIONS.columns)).distinct().count
+        drafts, distinct_wide = side_by_side(spark, [write, count])
+    for draft in drafts:
+        distinct_rows = draft.report["rows"] if draft.table in splits else distinct_wide
+        draft.noting(distinct_rows=distinct_rows).commit()
     return lake.read(BRONZE_TRANSACTIONS)

@@ -66,7 +66,8 @@ def silver_build(
     writes = [partial(_stage_wide, bronze, lake)]
     for table, split in _BRONZE_SPLIT.items():
         rows = bronze.read(split) if bronze.has(split) else wide
-        distinct = bronze.version(split).report.get("distinct", False)
+        report = bronze.version(split).report
+        distinct = "distinct_rows" in report and report["distinct_rows"] == report["rows"]
         writes.append(partial(_stage_split, lake, table, rows, as_of_year, distinct))
     for draft in side_by_side(spark, writes):
         draft.commit()
@@ -108,6 +109,8 @@ def _stage_wide(bronze: Lake, lake: Lake) -> Draft:
         before = NullTally(nullify_missing(indexed), rows.columns)
         return lake.stage(SILVER_TRANSACTIONS, complete_rows(before.rows)), before.result()
 
+    if "distinct_rows" in version.report:
+        return _with_losses(*write(), version.report["distinct_rows"])
     count_distinct = fingerprints(nullify_missing(rows)).distinct().count
     (draft, read), distinct_rows = side_by_side(lake.spark, [write, count_distinct])
     return _with_losses(draft, read, distinct_rows)
