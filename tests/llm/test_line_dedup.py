@@ -56,7 +56,9 @@ def test_emptied_documents_go_and_odd_rows_have_their_stated_results(spark):
 
 
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    texts = [" ".join([*prose("crowd", 40), f"end{seed}"]) for seed in range(600)]
+    texts = [" ".join([*prose("crowd", 60), f"end{seed}"]) for seed in range(600)]
+    # The earliest line belongs to the crowd by its rare words, but is too long to match.
+    texts[0] += " " + " ".join(prose("longer", 6))
     compared, verify = [], line_dedup._verify
 
     def counting(pairs, *more):
@@ -64,7 +66,7 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
         return verify(pairs, *more)
 
     monkeypatch.setattr(line_dedup, "_verify", counting)
-    assert repeated_lines(numbered(spark, texts), slot_bits=12).count() == len(texts) - 1
+    assert repeated_lines(numbered(spark, texts), slot_bits=12).count() == len(texts) - 2
     assert sum(compared) < 10 * len(texts)
 
 

@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
 An operator takes DataFrames and reads only the columns that it names, so other columns may be
-called anything. `queries` applies each one to a folder of Parquet tables. Nothing else in the
-library imports this package.
+called anything. Ids are integers. `queries` applies each operator to a folder of Parquet tables.
+Nothing else in the library imports this package.
 """

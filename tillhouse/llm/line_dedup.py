@@ -5,8 +5,9 @@ ordered rarest first. Two similar lines must share a word among their first few,
 prefixes are joined. Length, position and a 64-bit signature rule out most pairs inside the join,
 and the Jaccard similarity of the others is verified on their whole sets.
 
-Large groups cost no more than their size. Equal sets are merged by an aggregate first. Crowds of
+Large groups are not compared pair by pair. Equal sets are merged by an aggregate first. Crowds of
 near copies are then compared with their leaders, and a line that is known to go probes no further.
+As in any exact prefix join, lines that have only common words still meet many others in the filters.
 
 Words are compared by 64-bit hashes, and sets by 128-bit ones.
 """
@@ -185,8 +186,9 @@ def _merge_equal_sets(signed: DataFrame, stage: Stage) -> tuple[DataFrame, DataF
 
 
 def _pairs_with_leaders(distinct: DataFrame, stage: Stage) -> DataFrame:
-    """Pair each line of a crowd with the crowd's earliest line and its most copied one.
+    """Pair each line of a crowd with its leaders: the earliest line, and two likely originals.
 
+    Those are the most copied line, and the earliest of those with the fewest rarer tokens.
     A crowd is many lines with the same two tokens side by side in their prefixes. It makes its rare
     words about equally frequent, so only such tokens are tried.
     """
@@ -196,7 +198,9 @@ def _pairs_with_leaders(distinct: DataFrame, stage: Stage) -> DataFrame:
     alike = successor - F.col("token") < 1 << _HASH_BITS
     members = tokens.where((F.col("token") >= lowest) & alike)
     members = members.withColumn("crowd", F.xxhash64("token", successor))
-    leaders = F.array(F.min_by("line", "doc_id"), F.max_by("line", "copies")).alias("leaders")
+    # Plain numbers, unlike structs, keep the aggregate from sorting. The scaled id is within ±0.5.
+    merits = F.col("doc_id"), -F.col("copies"), F.col("position") + F.asinh("doc_id") / 100
+    leaders = F.array([F.min_by("line", merit) for merit in merits]).alias("leaders")
     crowds = members.groupBy("crowd").agg(leaders, F.count("*").alias("members"))
     crowds = stage(crowds.where(F.col("members") >= _CROWD).drop("members"))
     pairs = members.join(by_size(crowds), "crowd").select("line", F.explode("leaders"))
