@@ -32,14 +32,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.rows import ROW_KEY, attach, by_size, text_hash, with_text, without
 from tillhouse.llm.word_hashes import BETWEEN_SPACES, hash_grams, hash_words
-from tillhouse.llm.workers import map_column, map_slices, slice_bounds
+from tillhouse.llm.workers import BATCH_BYTES, map_column, map_slices, slice_bounds
 from tillhouse.session import materialize
 from tillhouse.sources.staging import Stage, staging
 
 # Very frequent shingles are found in a table with a slot for each value of a hash's top bits.
 _SLOT_BITS = 22
-# Within this much text a task looks for shingles that repeat; only those are sent to the table.
-_COUNTING_BYTES = 12 * 1024**2
+# Only the shingles that repeat within a batch of texts are sent there. This many are frequent.
 _FREQUENT_FROM = 64
 # A posted shingle keeps this many bits of its hash, below those of its frequency level.
 _POSTED_BITS = 57
@@ -85,6 +84,7 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity())
     A null text, or one without words, has no shingles and is a group by itself. Every row gets a
     result, also one that repeats an id or a whole row; `text_hash` breaks ties between equal ids.
     A null id links like any other and comes last. An empty table gives an empty result.
+    Texts of any length are read whole, and further columns are ignored.
     """
     with staging(documents.sparkSession) as stage:
         join = _Join(documents, similarity, stage)
@@ -156,7 +156,7 @@ class _Join:
             "text",
             partial(_describe_sets, similarity.width),
             "size long, digest binary, repeats array<struct<slot: int, count: long>>",
-            _COUNTING_BYTES,
+            BATCH_BYTES,
         )
         described = stage(described)
         self.sets = described.drop("repeats")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import text_hash, without
-from tillhouse.llm.workers import map_column, map_slices
+from tillhouse.llm.workers import BATCH_BYTES, map_column, map_slices
 from tillhouse.sources.staging import staging
 
 UNDETERMINED = "und"
@@ -32,8 +32,6 @@ _SLOT_BITS = 16
 _ODD = np.uint32(0x9E3779B1)
 # The presence vectors of this many texts, 8 MB, make one matrix product.
 _TEXTS_PER_PRODUCT = 32
-# Each slice of the sample of this size yields one partial sum of the normal equations.
-_TRAINING_BYTES = 8 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -75,7 +73,7 @@ def fit_language_model(
 
         shared = spark.sparkContext.broadcast(bits)
         work = partial(_normal_equations, shared, len(languages))
-        parts = map_slices(sample, "text", work, "row int, sums array<double>", _TRAINING_BYTES)
+        parts = map_slices(sample, "text", work, "row int, sums array<double>", BATCH_BYTES)
         cells = parts.select("row", F.posexplode("sums")).groupBy("row", "pos")
         cells = cells.agg(F.sum("col").alias("total")).toArrow()
         shared.unpersist()
@@ -94,11 +92,11 @@ def fit_language_model(
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row of `documents` (doc_id, text): `doc_id`, `text_hash`, `lang_pred` and `score`.
 
-    The prediction depends on the whole text and on nothing else. `score`, from 0 to 1, is the
+    The prediction depends on the whole text, however long, and on nothing else. `score` is the
     winning language's share of all positive regression outputs; ties go to the first language in
     code point order. A text that is null or has no letter is `und` with score 0, and so is every
     text under a model without languages. Null and repeated ids are passed through, and an empty
-    table gives an empty result.
+    table gives an empty result. Further columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     texts = documents.select("doc_id", text_hash(), "text")

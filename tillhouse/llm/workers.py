@@ -21,6 +21,8 @@ from tillhouse.sources.files import Files
 
 # The arrays that are derived from this much text still fit a processor's cache.
 SLICE_BYTES = 512 * 1024
+# How much Spark hands to Python at once, and so the largest slice that can be asked for.
+BATCH_BYTES = 6 * 1024**2
 
 _ARCHIVE = "tillhouse.zip"
 _shipping = threading.Lock()
@@ -36,9 +38,12 @@ def map_slices(
     """Replace each slice of rows by the columns that `work` makes of it.
 
     A slice holds about `slice_bytes` of the text or binary `column`, and at least one whole row.
+    The session's Arrow batches are limited to `BATCH_BYTES` from here on.
     """
     with _shipping:
         _ship_library(rows.sparkSession)
+    # Spark's own 64 MB would be held several times over in each task, outside the heap.
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout = to_arrow_schema(fields)
 
