@@ -107,7 +107,7 @@ def keep_identified(
     documents: DataFrame,
     model: LanguageModel,
     languages: Sequence[str] | None = None,
-    least_score: float = 0.4,
+    least_score: float = 0.3,
 ) -> DataFrame:
     """The documents, with all their columns, that score `least_score` in one of `languages`.
 
