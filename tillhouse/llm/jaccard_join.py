@@ -33,6 +33,7 @@ from tillhouse.llm.components import connected_components
 from tillhouse.llm.rows import ROW_KEY, attach, by_size, text_hash, with_text, without
 from tillhouse.llm.word_hashes import BETWEEN_SPACES, hash_grams, hash_words
 from tillhouse.llm.workers import BATCH_BYTES, map_column, map_slices, slice_bounds
+from tillhouse.operators.joins import sieve
 from tillhouse.session import materialize
 from tillhouse.sources.staging import Stage, staging
 
@@ -118,7 +119,7 @@ def similar_pairs(
     with staging(documents.sparkSession) as stage:
         join = _Join(documents, similarity, stage)
         ids = join.nodes.select("node", "first.doc_id")
-        links = join.links(join.candidates(join.postings, join.postings, "node"))
+        links = join.links(stage(join.candidates(join.postings, join.postings, "node")))
         links = links.join(ids.toDF("low", "one"), "low").join(ids.toDF("high", "two"), "high")
         pairs = links.selectExpr(
             "least(one, two) AS left_id", "greatest(one, two) AS right_id", "jaccard"
@@ -206,7 +207,7 @@ class _Join:
         followers = stage(followers.where(hopeful))
 
         near = may_hold(F.least(posted, "leader_posted"), size, F.col("leader_size"))
-        links = self.links(_distinct_pairs(followers.where(near), "node", "leader_node"))
+        links = self.links(stage(_distinct_pairs(followers.where(near), "node", "leader_node")))
         roots = connected_components(stage(links.select("low", "high")), stage)
 
         known = by_size(roots)
@@ -228,10 +229,11 @@ class _Join:
         return _distinct_pairs(met.where(near), "ours.node", "theirs.node")
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """Count each pair's overlap fragment by fragment, sum it, and keep the pairs that link."""
+        """Count each staged pair's overlap fragment by fragment, sum it, and keep the links."""
         low = self.segments.toDF("low", "fragment", "low_size", "low_shingles")
         high = self.segments.toDF("high", "fragment", "high_size", "high_shingles")
-        met = pairs.join(low, "low").join(high, ["high", "fragment"])
+        met = pairs.join(sieve(low, pairs, "low"), "low")
+        met = met.join(sieve(high, pairs, "high"), ["high", "fragment"])
         partial_overlap = F.size(F.array_intersect("low_shingles", "high_shingles"))
         summed = met.groupBy("low", "high", "low_size", "high_size")
         summed = summed.agg(F.sum(partial_overlap).alias("overlap"))
