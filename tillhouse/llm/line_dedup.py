@@ -7,7 +7,7 @@ and the Jaccard similarity of the others is verified on their whole sets.
 
 Large groups are not compared pair by pair. Equal sets are merged by an aggregate first. Crowds of
 near copies are then compared with their leaders, and a line that is known to go probes no further.
-As in any exact prefix join, lines that have only common words still meet many others in the filters.
+As in any exact prefix join, lines of only common words still meet many others in the filters.
 
 Words are compared by 64-bit hashes, and sets by 128-bit ones.
 """
@@ -173,22 +173,22 @@ def _signatures(sets: DataFrame, percent: int, levels: DataFrame, slot_bits: int
 
 
 def _merge_equal_sets(signed: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """The first line of each set with its number of `copies`, and the places of the later ones."""
+    """The first line of each set, and the places of the later ones."""
     first = F.min(F.struct(F.struct(*_PLACE).alias("place"), "line")).alias("first")
     groups = signed.groupBy(*_DIGEST).agg(first, F.count("*").alias("copies")).where("copies > 1")
-    marked = signed.join(by_size(stage(groups)), list(_DIGEST), "left").drop(*_DIGEST)
+    marked = signed.join(by_size(stage(groups.drop("copies"))), list(_DIGEST), "left")
     roles = {
         "is_first": F.expr("first IS NULL OR line = first.line"),
         "is_later": F.struct(*_PLACE) != F.col("first.place"),
     }
-    marked = stage(marked.withColumns(roles).drop("first").fillna(1, "copies"))
+    marked = stage(marked.withColumns(roles).drop("first", *_DIGEST))
     return marked.where("is_first").drop(*roles), marked.where("is_later").select(*_PLACE)
 
 
 def _pairs_with_leaders(distinct: DataFrame, stage: Stage) -> DataFrame:
-    """Pair each line of a crowd with its leaders: the earliest line, and two likely originals.
+    """Pair each line of a crowd with its leaders: the earliest line, and the likely original.
 
-    Those are the most copied line, and the earliest of those with the fewest rarer tokens.
+    That is the earliest of the lines with the fewest rarer tokens.
     A crowd is many lines with the same two tokens side by side in their prefixes. It makes its rare
     words about equally frequent, so only such tokens are tried.
     """
@@ -199,7 +199,7 @@ def _pairs_with_leaders(distinct: DataFrame, stage: Stage) -> DataFrame:
     members = tokens.where((F.col("token") >= lowest) & alike)
     members = members.withColumn("crowd", F.xxhash64("token", successor))
     # Plain numbers, unlike structs, keep the aggregate from sorting. The scaled id is within ±0.5.
-    merits = F.col("doc_id"), -F.col("copies"), F.col("position") + F.asinh("doc_id") / 100
+    merits = F.col("doc_id"), (F.col("position") + F.asinh("doc_id") / 100).cast("float")
     leaders = F.array([F.min_by("line", merit) for merit in merits]).alias("leaders")
     crowds = members.groupBy("crowd").agg(leaders, F.count("*").alias("members"))
     crowds = stage(crowds.where(F.col("members") >= _CROWD).drop("members"))
