@@ -7,6 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, in_any_order, prose, table
+from tests.support import AS_IF_LARGE
+from tillhouse import session
 from tillhouse.llm.html_blocks import Page
 from tillhouse.llm.html_extraction import extract_main_text, winning_paths
 
@@ -46,14 +48,16 @@ def test_articles_come_back_exactly_from_every_template(spark):
     assert {page_id: row.text for page_id, row in found.items()} == expected
 
 
-def test_a_host_outvotes_the_page_whose_teaser_is_longer_than_its_article(spark):
+@pytest.mark.parametrize("changes", [{}, AS_IF_LARGE], ids=["broadcast", "salted"])
+def test_a_host_outvotes_the_page_whose_teaser_is_longer_than_its_article(spark, changes):
     def page(words):
         return f'<div class="b a n{words}"><p>{"word " * words}</div><div class="c">{NOISE}</div>'
 
     rows = [(n, "http://big.test/", page(900 + n)) for n in range(8)]
     pages = table(spark, [*rows, (8, "http://BIG.test/", page(1)), (9, None, page(1))], SCHEMA)
     assert winning_paths(pages).collect() == [("big.test", [("body>div.a.b", 8)])]
-    found = by_id(extract_main_text(pages), "page_id")
+    with session.settings(spark, changes):
+        found = by_id(extract_main_text(pages), "page_id")
     assert (found[8].text, found[9].text) == ("word", NOISE)
 
 

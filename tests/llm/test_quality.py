@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import BARE_TEXTS, by_id, prose, spaced_words, table
+from tests.support import AS_IF_LARGE
 from tillhouse.llm.quality import judge_quality, text_statistics
 from tillhouse.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
-from tillhouse.session import small_table
+from tillhouse.session import settings, small_table
 from tillhouse.sources.staging import staging
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -77,7 +78,8 @@ def test_chi_square_quantiles_are_those_of_the_tables():
     assert chi_square_quantile(0.999, 5) == pytest.approx(20.515, abs=1e-3)
 
 
-def test_documents_are_judged_among_their_own_kind(spark):
+@pytest.mark.parametrize("changes", [{}, AS_IF_LARGE], ids=["broadcast", "salted"])
+def test_documents_are_judged_among_their_own_kind(spark, changes):
     clean = [(article(seed), "en", "web") for seed in range(150)]
     clean += [(article(seed, letters=12), None, None) for seed in range(70)]
     clean += [(article(seed, joint=" | "), "en", "tables") for seed in range(60)]
@@ -87,7 +89,8 @@ def test_documents_are_judged_among_their_own_kind(spark):
     rows = [(1, *row) for row in clean] + [(2, text, "en", "web") for text in junk]
     rows += [(None, text, "en", "web") for text in failing] + [(2, article(7), None, "small")]
 
-    judged = judge_quality(table(spark, rows, SCHEMA)).collect()
+    with settings(spark, changes):
+        judged = judge_quality(table(spark, rows, SCHEMA)).collect()
     verdicts = Counter((r.doc_id, r.base_failed, r.kept, r.distance is None) for r in judged)
     assert verdicts == {
         (1, False, True, False): len(clean),

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.expressions import url_host
 from tillhouse.llm.html_blocks import Element, Page
-from tillhouse.llm.rows import by_size
+from tillhouse.llm.rows import look_up
 from tillhouse.llm.workers import map_column, map_slices
 from tillhouse.session import materialize
 
@@ -49,7 +49,7 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     """
     winners = materialize(winning_paths(pages)) if winners is None else winners
     hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    advised = hosted.join(by_size(winners), "host", "left").drop("host")
+    advised = look_up(hosted, winners, "host", "left").drop("host")
     added = StructType.fromDDL("text string, path string")
     fields = StructType([advised.schema["page_id"], advised.schema["url"], *added])
     return map_slices(advised, "html", _extract, fields)

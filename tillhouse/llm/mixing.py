@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.draws import DRAW_KEY, uniform
 from tillhouse.llm.expressions import split_words
-from tillhouse.llm.rows import ROW_KEY, attach, by_size, text_hash
+from tillhouse.llm.rows import ROW_KEY, attach, look_up, text_hash
 from tillhouse.operators.ranking import number_rows
 from tillhouse.session import materialize, small_table
 from tillhouse.sources.staging import Stage, staging
@@ -87,9 +87,10 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _join_sources(rows: DataFrame, by_source: DataFrame) -> DataFrame:
-    other = by_size(by_source).withColumnRenamed("source", "same_source")
-    same = F.col("source").eqNullSafe(F.col("same_source"))
-    return rows.join(other, same, "left").drop("same_source")
+    # Inside a struct, the null source equals itself.
+    key, boxed = "source_key", F.struct("source")
+    table = by_source.withColumn(key, boxed).drop("source")
+    return look_up(rows.withColumn(key, boxed), table, key, "left").drop(key)
 
 
 def _weighed(sized: DataFrame, weights: Weights, stage: Stage) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import bind, split_words
 from tillhouse.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
-from tillhouse.llm.rows import by_size, text_hash
+from tillhouse.llm.rows import look_up, text_hash
 from tillhouse.session import materialize
 from tillhouse.sources.staging import Stage, staging
 
@@ -61,13 +61,12 @@ def judge_quality(
         scoped = stage(_with_scope(measured, least_peers, stage).withColumn("point", point))
         used = stage(scoped.where("NOT base_failed").select("scope").distinct())
         points = scoped.select(F.explode(_scopes()).alias("scope"), "point").dropna()
-        points = points.join(by_size(used), "scope", "left_semi")
-        estimates = fit_mcd(stage(points), list(_COORDINATES.values()), support, stage)
+        points = stage(look_up(points, used, "scope"))
+        estimates = fit_mcd(points, list(_COORDINATES.values()), support, stage)
 
         limit = chi_square_quantile(confidence, len(_COORDINATES)) ** 0.5
         distance = F.round(F.sqrt(squared_distance(len(_COORDINATES))), 6).alias("distance")
-        beside = scoped.join(by_size(estimates), "scope", "left")
-        judged = beside.select(*measured.columns, distance)
+        judged = look_up(scoped, estimates, "scope", "left").select(*measured.columns, distance)
         return materialize(judged.withColumn("kept", (F.col("distance") <= limit).eqNullSafe(True)))
 
 
@@ -135,9 +134,10 @@ def _scopes() -> Column:
 def _with_scope(measured: DataFrame, least_peers: int, stage: Stage) -> DataFrame:
     """Add `scope`: the narrowest of a document's `_scopes` that has enough peers."""
     peers = measured.where("NOT base_failed").select(F.explode(_scopes()).alias("scope"))
-    enough = peers.groupBy("scope").count().where(F.col("count") >= least_peers)
-    enough = by_size(stage(enough.select("scope")))
+    enough = stage(peers.groupBy("scope").count().where(F.col("count") >= least_peers))
     narrow, wide, whole = (_scopes()[width] for width in range(3))
-    found = measured.join(enough.toDF("narrow"), narrow == F.col("narrow"), "left")
-    found = found.join(enough.toDF("wide"), wide == F.col("wide"), "left")
-    return found.select(*measured.columns, F.coalesce("narrow", "wide", whole).alias("scope"))
+    found = measured.withColumns({"narrow": narrow, "wide": wide})
+    found = look_up(found, enough.toDF("narrow", "narrow_peers"), "narrow", "left")
+    found = look_up(found, enough.toDF("wide", "wide_peers"), "wide", "left")
+    scope = F.when(F.isnotnull("narrow_peers"), narrow).when(F.isnotnull("wide_peers"), wide)
+    return found.select(*measured.columns, scope.otherwise(whole).alias("scope"))

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import by_size
+from tillhouse.llm.rows import look_up
 from tillhouse.sources.staging import Stage
 
 # Points are ranked by distance in bins of this many to a factor of e, never one by one.
@@ -89,7 +89,7 @@ def _nearest_moments(
     terms |= {f"s_{i}": f"point[{i}]" for i in range(dimensions)}
     terms |= {f"s_{i}_{j}": f"point[{i}] * point[{j}]" for i, j in _triangle(dimensions)}
     distance_bin = F.floor(_BINS_PER_E * F.log1p(squared_distance(dimensions))).alias("bin")
-    bins = points.join(by_size(estimates), "scope").groupBy("scope", "log_det", distance_bin)
+    bins = look_up(points, estimates, "scope").groupBy("scope", "log_det", distance_bin)
     bins = bins.agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
     scope = Window.partitionBy("scope")
     nearer = F.sum("n").over(scope.orderBy("bin")) - F.col("n")

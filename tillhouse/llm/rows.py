@@ -11,7 +11,13 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_limit, measured_bytes, shuffle_strategy, sieve
+from tillhouse.operators.joins import (
+    broadcast_limit,
+    lookup,
+    measured_bytes,
+    shuffle_strategy,
+    sieve,
+)
 from tillhouse.session import materialize
 
 ROW_KEY = ("doc_id", "text_hash")
@@ -33,6 +39,17 @@ def by_size(rows: DataFrame) -> DataFrame:
     return rows.hint(_strategy(rows))
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner or left join with a staged `table` that has one row per `key`, however hot that is.
+
+    The table is broadcast if `by_size` would do so. Otherwise the hot keys of `rows` are salted,
+    because adaptive execution leaves them whole where a later step groups by the same key.
+    """
+    if _strategy(table) == "broadcast":
+        return rows.join(F.broadcast(table), key, how)
+    return lookup(rows, how, **{key: table})
+
+
 def attach(documents: DataFrame, decisions: DataFrame, how: str) -> tuple[DataFrame, str]:
     """Join decisions by `ROW_KEY`, as one struct column; its name, which is new, comes second."""
     name = f"decision_{uuid.uuid4().hex}"

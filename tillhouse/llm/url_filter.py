@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import url_host, url_path
-from tillhouse.llm.rows import by_size
+from tillhouse.llm.rows import by_size, look_up
 from tillhouse.session import materialize
 from tillhouse.sources.staging import Stage, staging
 
@@ -78,7 +78,7 @@ def judge_urls(
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
     by_reputation = F.when(F.col("bad_share_low") > most_bad, "block").otherwise("allow")
-    judged = parsed.join(by_size(reputation), "host")
+    judged = look_up(parsed, reputation, "host")
     judged = judged.withColumn("decision", F.coalesce(*by_rule, decision(None, by_reputation)))
     return judged.select("page_id", "host", "path", "decision.*", "bad_share", "bad_share_low")
 
