@@ -67,6 +67,25 @@ def test_a_winning_position_that_fits_only_by_chance_is_passed_over(spark):
     assert {row.text for row in extract_main_text(table(spark, rows, SCHEMA)).collect()} == {NOISE}
 
 
+def test_articles_come_back_whole_however_they_are_nested_and_wrapped(spark):
+    long, thread = " ".join(prose("long", 200)), f"<div><p>{NOISE}</div>" * 3
+    expected = {
+        f"<article><h1>T</h1><div class=a><div class=content><p>{long}</article>": f"T\n{long}",
+        f"<div id=content><div>{long}</div><div>End</div></div>": f"{long}\nEnd",
+        f"<div class=x><p>Lead<table><tr><td>{long}</table></div>": f"Lead\n{long}",
+        f"<div class='post comments-open'><p>Hi</div><div class=comments>{NOISE}</div>": "Hi",
+        f"<form><div id=content><p>Hi</div></form><footer>{NOISE}</footer>": "Hi",
+        f"<main hidden><p>{NOISE}</main><form><main><p>Hi</main></form>": "Hi",
+        f"<article><p>Hi</article><div class=z><h3>3 Comments</h3>{thread}</div>": "Hi",
+        f"<article><p>Hi<section><h2>Kommentare</h2>{thread}</section></article>": "Hi",
+        "<article><section><h2>Comments</h2><p>Use #.</section></article>": "Comments\nUse #.",
+        "<article><pre>x = 1 <span class=comment># one</span></pre></article>": "x = 1 # one",
+    }
+    rows = [(n, f"http://h{n}.test/", markup) for n, markup in enumerate(expected)]
+    found = by_id(extract_main_text(table(spark, rows, SCHEMA)), "page_id")
+    assert [found[n].text for n in range(len(rows))] == list(expected.values())
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [

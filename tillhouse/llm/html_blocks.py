@@ -8,7 +8,7 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import filterfalse, pairwise
 from typing import NamedTuple
 
 # Comments, elements that hold no markup, declarations, and tags as (slash, name, attributes).
@@ -54,8 +54,17 @@ _BOILERPLATE_WORD = re.compile(
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# A class such as "has-sidebar" tells of a state, not of what the element is.
-_STATE_CLASS = re.compile(r"(?:has|is|no|with|tag|category)[-_]", re.IGNORECASE)
+# A class such as "has-sidebar" or "comments-open" tells of a state, not of what the element is.
+_STATE_CLASS = re.compile(
+    r"(?:has|is|no|with|tag|category)[-_]|.*[-_](?:open|closed|enabled|disabled)$", re.IGNORECASE
+)
+# Ids that stand for <main> in older pages.
+_MAIN_ID = re.compile(r"content|main(?:[-_]?content)?", re.IGNORECASE)
+# Headings of reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 # A block of links is a menu unless it has a piece of prose of this many characters.
 _MENU_LABEL = 40
 
@@ -67,6 +76,7 @@ class Traits(NamedTuple):
     boilerplate: bool
     is_header: bool
     names_content: bool
+    is_main: bool
 
 
 @dataclass(slots=True, eq=False)
@@ -89,10 +99,23 @@ class Element:
     # Of an article's own header, only the headings belong to the text.
     headings_only: bool = False
     in_article: bool = False
+    # In a listing, classes such as "comment" only colour the code.
+    in_code: bool = False
+    has_blocks: bool = False
+    has_paragraphs: bool = False
+    # Within an <article>, or a table amid paragraphs, containers are only pieces of one text.
+    is_piece: bool = False
 
     @property
     def is_container(self) -> bool:
-        return self.parent is None or self.tag in _CONTAINERS
+        """Whether a whole main text may be found here."""
+        if self.parent is None or self.tag == "article":
+            return True
+        if self.tag not in _CONTAINERS or self.is_piece:
+            return False
+        around = self.parent.block
+        is_paragraph = self.traits.step == "div" and not self.has_blocks
+        return not (is_paragraph and around.parent and around.traits.names_content)
 
     def lineage(self) -> list[Element]:
         found = [self]
@@ -165,13 +188,19 @@ class Page:
                 self.runs.append(Run(current, line, text, open_tags["a"] > 0))
 
     def _open(self, tag: str, attributes: str, parent: Element, is_block: bool) -> Element:
-        element = Element(tag, _traits(tag, attributes), parent, parent.block, links=tag == "a")
+        around = parent.block
+        element = Element(tag, _traits(tag, attributes), parent, around, links=tag == "a")
+        element.in_code = parent.in_code or parent.tag in ("code", "pre")
+        amid_prose = tag == "table" and around.has_paragraphs and around.parent is not None
+        element.is_piece = parent.is_piece or parent.tag == "article" or amid_prose
         if is_block:
             element.block, element.step = element, f">{element.traits.step}"
+            around.has_blocks = True
+            around.has_paragraphs |= tag == "p"
             # Only their order tells plain layout elements apart.
             if element.traits.step in ("div", "table", "td"):
-                parent.block.unnamed_children += 1
-                element.step += f"[{parent.block.unnamed_children}]"
+                around.unnamed_children += 1
+                element.step += f"[{around.unnamed_children}]"
         element.path_key = zlib.crc32(element.step.encode(), parent.path_key)
         self.elements.append(element)
         return element
@@ -189,13 +218,15 @@ class Page:
             element.parent.prose_chars += element.prose_chars
             element.parent.longest_prose = max(element.parent.longest_prose, element.longest_prose)
 
-        wrappers = self._wrappers()
+        wrappers, threads = self._wrappers(), self._comment_threads()
         for element in self.elements[1:]:
             parent, traits = element.parent, element.traits
             own_header = traits.is_header and parent.in_article
             is_menu = element.links >= 3 and element.link_chars > 4 * element.prose_chars
             is_menu &= element.block is element and element.longest_prose < _MENU_LABEL
-            marked = (traits.boilerplate and not own_header or is_menu) and element not in wrappers
+            coloured = element.in_code and element.tag == "span"
+            named = traits.boilerplate and not own_header and not coloured
+            marked = (named or is_menu or element in threads) and element not in wrappers
             element.dropped = parent.dropped or marked
             element.in_article = parent.in_article or traits.names_content
             if element.tag not in _HEADINGS:
@@ -205,14 +236,36 @@ class Page:
         ]
 
     def _wrappers(self) -> set[Element]:
-        """The elements around the page's landmark that hold most prose, whatever their names."""
+        """The elements that stay whatever their names, because the main text lies within them.
+
+        These are all around the page's main element. Without one, they are those around its title
+        or article that hold most of the prose.
+        """
+
+        def around_largest(found: list[Element]) -> list[Element]:
+            return max(found, key=lambda element: element.prose_chars).lineage()
+
+        if found := [element for element in self.elements if element.traits.is_main]:
+            return set(around_largest(found))
         most = self.elements[0].prose_chars / 2
-        for tag in ("main", "h1", "article"):
+        for tag in ("h1", "article"):
             if found := [element for element in self.elements if element.tag == tag]:
-                landmark = max(found, key=lambda element: element.prose_chars)
-                return {element for element in landmark.lineage() if element.prose_chars > most}
+                return {element for element in around_largest(found) if element.prose_chars > most}
         return set()
 
+    def _comment_threads(self) -> set[Element]:
+        """The elements that open with a heading such as "3 comments" and hold no paragraphs."""
+        opening = {child for before, child in pairwise(self.elements) if child.parent is before}
+        threads, written = set(), set()
+        for element, _, text, _ in self.runs:
+            if element.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(text.strip()):
+                thread = element.parent
+                if element in opening and thread not in written and not thread.has_paragraphs:
+                    threads.add(thread)
+            elif not text.isspace():
+                written.add(element)
+        return threads
+
 
 def _decoded(text: str) -> str:
     """Decode character references; Python refuses numbers of thousands of digits."""
@@ -233,4 +286,7 @@ def _traits(tag: str, attributes: str) -> Traits:
     if hidden or _HIDDEN.search(values.get("style", "")):
         marks.add("hidden")
     step = tag + "".join(name.lower() for name in names if not any(map(str.isdigit, name)))
-    return Traits(step, bool(marks), marks == {"header"}, bool(_CONTENT_WORDS & (words | {tag})))
+    names_content = bool(_CONTENT_WORDS & (words | {tag}))
+    is_main = "main" in (tag, values.get("role")) or bool(_MAIN_ID.fullmatch(values.get("id", "")))
+    is_main &= tag in _CONTAINERS and "hidden" not in marks
+    return Traits(step, bool(marks), marks == {"header"}, names_content, is_main)
