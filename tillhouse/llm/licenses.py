@@ -33,7 +33,16 @@ CONFIDENCE = {
     "mention": 0.6,
 }
 _PHRASE_CONFIDENCE = 0.3
-_SHORTHANDS = {"<v>": "(version |ver |v ?)?", "<gap>": "([^ ]+ ){0,6}?"}
+# The words that SPDX expressions such as "Apache-2.0 WITH LLVM-exception OR MIT" are made of.
+_SPDX_WORDS = """[0-9]+ 0bsd agpl and apache artistic bsd bsl busl cc0 cddl classpath clause epl
+eupl exception gfdl gpl isc later lgpl linux llvm mit mpl note ofl only or syscall unlicense with
+zlib""".split()
+_SHORTHANDS = {
+    "<v>": "(version |ver |v ?)?",
+    "<gap>": "([^ ]+ ){0,6}?",
+    "<spdx>": f"spdx license identifier ((({'|'.join(_SPDX_WORDS)}) ){{1,40}}?(and|or) <from>)??",
+    "<from>": "(?P<from>)",
+}
 
 _PLACES = "array<struct<start: long, end: long, label: string, confidence: double>>"
 
@@ -138,9 +147,10 @@ class _Gate:
         for rank in ranks:
             offset = start = 0
             for match in _compiled(self._rules[rank].pattern).finditer(stream):
-                start += stream.count(b" ", offset, match.start())
-                offset = match.start()
-                yield Detection(start, start + match[0].count(b" "), rank)
+                has_context = match.groupdict().get("from") is not None
+                begin = match.start("from") - 1 if has_context else match.start()
+                start, offset = start + stream.count(b" ", offset, begin), begin
+                yield Detection(start, start + stream.count(b" ", begin, match.end()), rank)
 
     def described(self, detections: Sequence[Detection]) -> list[tuple]:
         found = ((start, end, self._rules[rank]) for start, end, rank in detections)
