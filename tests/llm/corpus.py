@@ -11,6 +11,9 @@ from tillhouse.session import small_table
 # Texts that have no words, or very few.
 BARE_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "\x00", "a\xa0b\u2028c", "😀 É"]
 
+# SQL for a text that is corrupted for the tests, with a Latin-1 letter and half an emoji.
+BROKEN_TEXT = "concat('caf', string(X'E920F09F'), '! a@mail.example MIT license')"
+
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = """size digest node root line line_no words rank bin copies score text_hash row host path
     spans count first scope point decision a.b""".split()

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import BARE_TEXTS, by_id, in_any_order, numbered, table
+from tests.llm.corpus import BARE_TEXTS, BROKEN_TEXT, by_id, in_any_order, numbered, table
 from tillhouse.llm.pii.boosting import fit_platt, fit_trees, margin_column, margins_of, sigmoid
 from tillhouse.llm.pii.candidates import propose
 from tillhouse.llm.pii.detection import find_personal_data, fit_span_model, lowest_threshold, redact
@@ -100,6 +100,12 @@ def test_empty_tables(spark, model):
         fit_span_model(made_up_examples(spark, 0))
 
 
+def test_redaction_stays_in_place_after_bytes_that_are_not_utf8(spark, model):
+    documents = spark.range(1).selectExpr("id AS doc_id", f"{BROKEN_TEXT} AS text")
+    redacted = redact(documents, find_personal_data(documents, model))
+    assert redacted.first().text == "caf\ufffd \ufffd! [EMAIL] MIT license"
+
+
 def test_trees_learn_an_interaction_and_score_alike_in_spark(spark):
     features = np.random.default_rng(0).random((2_000, 3))
     labels = (features[:, 0] > 0.3) != (features[:, 1] > 0.6)

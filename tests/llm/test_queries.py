@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import by_id, prose, table
+from tests.llm.corpus import BROKEN_TEXT, by_id, prose, table
 from tests.support import assert_matches_sql, plan_of
 from tillhouse.jobs import sql_statement
 from tillhouse.llm import queries
@@ -93,6 +93,29 @@ def test_a_stage_by_itself_takes_rows_of_nulls(spark, source, name, step):
     assert kept.count() == (0 if name in ("language_id", "mixing") else 2)
 
 
+@pytest.mark.parametrize(
+    "query, column, expected",
+    [
+        (queries.personal_data, "spans", "email:8:22"),
+        (queries.languages, "lang_pred", "xx"),
+        (queries.page_texts, "text", "caf\ufffd \ufffd! a@mail.example MIT license"),
+        (queries.license_labels, "labels", "mit"),
+        (queries.quality_verdicts, "n_words", 5),
+        (corpus_pipeline.run, "doc_id", 0),
+    ],
+)
+def test_bytes_that_are_not_utf8_stop_no_job(spark, source, query, column, expected):
+    broken = spark.range(1).selectExpr("id", f"{BROKEN_TEXT} AS text")
+    tables = {
+        "documents": ["id AS doc_id", "text", "'xx' AS lang", "'web' AS source", "0L AS n_chars"],
+        "pages": ["id AS page_id", "'http://a.test/' AS url", "text AS html"],
+        "benchmark": ["id AS item_id", "concat('other ', text) AS text"],
+    }
+    for name, columns in tables.items():
+        broken.selectExpr(*columns).write.parquet(f"{source}/{name}.parquet")
+    assert [row[column] for row in query(spark, source).collect()] == [expected]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, source):
     write_corpus(spark, source, [])
     assert corpus_pipeline.run(spark, source).isEmpty()

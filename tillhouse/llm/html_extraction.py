@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tillhouse.llm.expressions import url_host
 from tillhouse.llm.html_blocks import Element, Page
 from tillhouse.llm.rows import look_up
-from tillhouse.llm.workers import map_column, map_slices
+from tillhouse.llm.workers import as_strings, map_column, map_slices
 from tillhouse.session import materialize
 
 # A container passes this share of its score on to the one around it, so that the outer one wins
@@ -108,14 +108,14 @@ def _best_container(page: Page, winners: Iterable[dict] = ()) -> Element | None:
 
 
 def _vote(markups: pa.Array) -> list:
-    containers = (_best_container(Page(markup or "")) for markup in markups.to_pylist())
+    containers = (_best_container(Page(markup)) for markup in as_strings(markups))
     return [[container and container.path() for container in containers]]
 
 
 def _extract(batch: pa.RecordBatch) -> list:
     texts, paths = [], []
-    for markup, winners in zip(batch["html"].to_pylist(), batch["winners"].to_pylist()):
-        page = Page(markup or "")
+    for markup, winners in zip(as_strings(batch["html"]), batch["winners"].to_pylist()):
+        page = Page(markup)
         container = _best_container(page, winners or ())
         texts.append(page.text_under(container.path_key) if container else "")
         paths.append(container and container.path())

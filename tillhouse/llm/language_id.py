@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import text_hash, without
-from tillhouse.llm.workers import BATCH_BYTES, map_column, map_slices
+from tillhouse.llm.workers import BATCH_BYTES, as_strings, map_column, map_slices
 from tillhouse.sources.staging import staging
 
 UNDETERMINED = "und"
@@ -145,7 +145,7 @@ def _lengths(present: np.ndarray) -> np.ndarray:
 
 
 def _pack_presence(texts: pa.Array) -> list:
-    matrices = _presence(texts.to_pylist())
+    matrices = _presence(as_strings(texts))
     return [[np.packbits(row).tobytes() for present in matrices for row in present]]
 
 
@@ -159,7 +159,7 @@ def _landmark_vectors(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _normal_equations(bits: Broadcast, languages: int, batch: pa.RecordBatch) -> list:
     """K'K beside K'Y, where K is the kernel between texts and landmarks and Y marks the labels."""
     slots, vectors = _landmark_vectors(bits.value)
-    matrices = _presence(batch["text"].to_pylist())
+    matrices = _presence(as_strings(batch["text"]))
     kernel = np.vstack([(some[:, slots] / _lengths(some)) @ vectors.T for some in matrices])
     kernel = kernel.astype(np.float64)
     sums = kernel.T @ np.hstack([kernel, np.eye(languages)[batch["label"].to_numpy()]])
@@ -170,7 +170,7 @@ def _predict(shared: Broadcast, texts: pa.Array) -> list:
     model: LanguageModel = shared.value
     if not model.languages:
         return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
-    contents = texts.fill_null("").to_pylist()
+    contents = as_strings(texts)
     # The length of a presence vector scales all its outputs alike, so it can be left out.
     outputs = np.vstack([some.astype(np.float32) @ model.weights for some in _presence(contents)])
     positive = np.maximum(outputs, 0, dtype=np.float64)

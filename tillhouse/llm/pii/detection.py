@@ -22,7 +22,7 @@ from tillhouse.llm.pii.boosting import (
 from tillhouse.llm.pii.candidates import KINDS, checks_out, propose
 from tillhouse.llm.pii.features import CONTEXT, feature_vector
 from tillhouse.llm.rows import ROW_KEY, attach, by_size, text_hash
-from tillhouse.llm.workers import map_column
+from tillhouse.llm.workers import as_strings, map_column
 from tillhouse.session import materialize
 from tillhouse.sources.staging import staging
 
@@ -134,7 +134,9 @@ def redact(documents: DataFrame, found: DataFrame) -> DataFrame:
         kept = F.transform(outside, lambda at: piece(at, characters[at]))
         return F.array_join(F.sort_array(F.concat(kept, F.transform(spans, mask)))["content"], "")
 
-    text = F.when(spans.isNull(), F.col("text")).otherwise(bind(F.split("text", ""), masked))
+    # Spans count a run of bytes that is not UTF-8 as the U+FFFD that replaces it.
+    characters = F.split(F.make_valid_utf8("text"), "")
+    text = F.when(spans.isNull(), F.col("text")).otherwise(bind(characters, masked))
     return joined.withColumn("text", text).drop(name)
 
 
@@ -157,7 +159,7 @@ def _choose(candidates: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def _candidates(texts: pa.Array) -> list:
-    return [[_in_context(text or "") for text in texts.to_pylist()]]
+    return [[_in_context(text) for text in as_strings(texts)]]
 
 
 def _in_context(text: str) -> list[tuple]:

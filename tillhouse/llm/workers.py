@@ -80,6 +80,12 @@ def slice_bounds(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
     return zip(starts.tolist(), [*starts[1:].tolist(), len(texts)])
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """Null becomes the empty text, and bytes that are not UTF-8 become U+FFFD."""
+    contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return [content.decode(errors="replace") for content in contents]
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that it need not be installed on them."""
     context = spark.sparkContext
