@@ -37,7 +37,9 @@ def tangled_texts():
     return texts + texts[:2] + BARE_TEXTS * 2
 
 
-@pytest.mark.parametrize("percent, changes", [(90, {}), (60, AS_IF_LARGE)], ids=["90", "60"])
+@pytest.mark.parametrize(
+    "percent, changes", [(90, {}), (75, {}), (60, AS_IF_LARGE)], ids=["90", "75", "60"]
+)
 def test_exactly_the_lines_like_an_earlier_one_go(spark, percent, changes):
     texts = tangled_texts()
     with settings(spark, changes):
@@ -55,10 +57,11 @@ def test_emptied_documents_go_and_odd_rows_have_their_stated_results(spark):
     assert sorted(found, key=repr) == sorted([*staying, (3, "\nc"), (6, "d")], key=repr)
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.mark.parametrize("percent, extra", [(90, 6), (75, 20)])
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, percent, extra):
     texts = [" ".join([*prose("crowd", 60), f"end{seed}"]) for seed in range(600)]
     # The earliest line belongs to the crowd by its rare words, but is too long to match.
-    texts[0] += " " + " ".join(prose("longer", 6))
+    texts[0] += " " + " ".join(prose("longer", extra))
     compared, verify = [], line_dedup._verify
 
     def counting(pairs, *more):
@@ -66,7 +69,7 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
         return verify(pairs, *more)
 
     monkeypatch.setattr(line_dedup, "_verify", counting)
-    assert repeated_lines(numbered(spark, texts), slot_bits=12).count() == len(texts) - 2
+    assert repeated_lines(numbered(spark, texts), percent, slot_bits=12).count() == len(texts) - 2
     assert sum(compared) < 10 * len(texts)
 
 

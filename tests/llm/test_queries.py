@@ -64,6 +64,22 @@ def test_held_out_documents_get_their_language(spark, sample):
     assert held_out.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.98
 
 
+def test_short_lines_and_copies_edited_in_every_line_are_deduplicated(spark, source):
+    def text(lines, every=None):
+        def word(line, at):
+            return f"new{line[at]}" if every and at % every == 0 else line[at]
+
+        return "\n".join(" ".join(word(line, at) for at in range(len(line))) for line in lines)
+
+    short, long = [prose("short", 7)], [prose(n, 10 * n) for n in range(1, 8)]
+    texts = [text(short), text(long), text(short, 7), text(long, 10), text(long, 3)]
+    write_corpus(spark, source, [(n, one, "xx", "web", 0) for n, one in enumerate(texts)])
+    found = by_id(queries.deduplicated_lines(spark, source))
+    assert [found[n].n_removed for n in range(len(texts))] == [0, 0, 1, len(long), 0]
+    documents = queries.read_table(spark, source, "documents")
+    assert set(by_id(corpus_pipeline.deduplicate_lines(spark, documents, source))) == {0, 1, 4}
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, source):
     clean = {n: " ".join(prose(n, 100)) for n in range(10)}
     texts = clean | {

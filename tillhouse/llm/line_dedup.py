@@ -2,7 +2,7 @@
 
 This is PPJoin (Xiao et al., 2008), in DataFrame functions alone. A line is the set of its words,
 ordered rarest first. Two similar lines must share a word among their first few, so only these
-prefixes are joined. Length, position and a 64-bit signature rule out most pairs inside the join,
+prefixes are joined. Length, position and a 256-bit signature rule out most pairs inside the join,
 and the Jaccard similarity of the others is verified on their whole sets.
 
 Large groups are not compared pair by pair. Equal sets are merged by an aggregate first. Crowds of
@@ -15,6 +15,7 @@ Words are compared by 64-bit hashes, and sets by 128-bit ones.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -31,15 +32,21 @@ _HASH_BITS = 56
 _LEVELS_PER_OCTAVE = 2
 # From this many lines on, near copies are compared with their leaders before all else.
 _CROWD = 16
+# The prefixes are joined in this many passes, each over its share of the tokens, to save disk.
+_PASSES = 4
+# Every step is staged, so no later one needs its shuffle files.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # Where a line stands; of two lines, the one with the smaller place is the earlier.
 _PLACE = (*ROW_KEY, "line_no")
 _DIGEST = ("digest_1", "digest_2")
+# The signature, 64 bits at a time. One part alone could not tell lines of a hundred words apart.
+_BITS = ("bits_1", "bits_2", "bits_3", "bits_4")
 
 
 def drop_repeated_lines(
     documents: DataFrame,
-    percent: int = 90,
+    percent: int = 75,
     slot_bits: int = 20,
     keep_emptied: bool = False,
     count_as: str | None = None,
@@ -65,14 +72,13 @@ def drop_repeated_lines(
     return joined.drop(name)
 
 
-def repeated_lines(documents: DataFrame, percent: int = 90, slot_bits: int = 20) -> DataFrame:
+def repeated_lines(documents: DataFrame, percent: int = 75, slot_bits: int = 20) -> DataFrame:
     """The lines of `documents` (doc_id, text) that are `percent` alike with any earlier line.
 
     Lines end at a line feed. Their words end at ASCII white space and are compared in lower case.
     Lines are earlier by id, then by position, and an earlier line counts even if it goes itself.
-    Word sets ignore order, hence the high default: it allows one changed word in nineteen, where
-    75 percent of five-word shingles allow one in thirty-five. Words are counted in a table of
-    2**`slot_bits` bytes, whose size bears on speed alone.
+    Likeness is the Jaccard similarity of word sets, so the default allows one changed word in
+    seven. Words are counted in a table of 2**`slot_bits` bytes, whose size bears on speed alone.
 
     Returns one row for each document that loses lines: `doc_id`, `text_hash` and the sorted
     `line_nos`, from 0.
@@ -85,7 +91,7 @@ def repeated_lines(documents: DataFrame, percent: int = 90, slot_bits: int = 20)
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    with staging(documents.sparkSession) as stage:
+    with settings(documents.sparkSession, _FREE_SHUFFLES), staging(documents.sparkSession) as stage:
         # The sets are as large as the corpus, so they go as soon as their signatures stand.
         with cached(_line_sets(texts), StorageLevel.DISK_ONLY) as sets:
             signed = stage(_signatures(sets, percent, _levels(sets, slot_bits, stage), slot_bits))
@@ -97,7 +103,7 @@ def repeated_lines(documents: DataFrame, percent: int = 90, slot_bits: int = 20)
             return stage(_verify(stage(pairs), distinct, texts, percent, stage))
 
         following = later_lines(_pairs_with_leaders(distinct, stage))
-        matching = later_lines(_candidates(distinct, following, percent))
+        matching = later_lines(_candidates(distinct, following, percent, stage))
         near_copies = following.union(matching).drop("line")
         by_document = copies.unionByName(near_copies).groupBy(*ROW_KEY)
         line_nos = F.sort_array(F.collect_set("line_no")).alias("line_nos")
@@ -155,6 +161,11 @@ def _signatures(sets: DataFrame, percent: int, levels: DataFrame, slot_bits: int
         level = F.coalesce(level.cast("long"), F.lit(0))
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
 
+    def bits(part: int) -> Column:
+        flipped = "bits ^ shiftleft(1L, int(one & 63))"
+        here = f"(shiftright(one, 6) & {len(_BITS) - 1}) = {part}"
+        return F.expr(f"aggregate(tokens, 0L, (bits, one) -> if({here}, {flipped}, bits))")
+
     tokens = F.transform("words", token).alias("tokens")
     ranked = sets.withColumn("levels", levels.scalar()).select(*_PLACE, tokens)
     ordered = _step(ranked, "tokens", F.sort_array("tokens"))
@@ -166,7 +177,7 @@ def _signatures(sets: DataFrame, percent: int, levels: DataFrame, slot_bits: int
         *(F.xxhash64(F.lit(salt), "tokens").alias(name) for salt, name in enumerate(_DIGEST)),
         size.alias("size"),
         # Each token flips a bit, so sets differ in no fewer tokens than bits (Sandes et al., 2020).
-        F.expr("aggregate(tokens, 0L, (bits, one) -> bits ^ shiftleft(1L, int(one & 63))) AS bits"),
+        *(bits(part).alias(name) for part, name in enumerate(_BITS)),
         # One token more than is probed, so that each probed token has a successor.
         F.slice("tokens", 1, probed + 1).alias("prefix"),
     )
@@ -207,7 +218,7 @@ def _pairs_with_leaders(distinct: DataFrame, stage: Stage) -> DataFrame:
     return pairs.toDF("one", "other").where("one != other").distinct()
 
 
-def _candidates(distinct: DataFrame, going: DataFrame, percent: int) -> DataFrame:
+def _candidates(distinct: DataFrame, going: DataFrame, percent: int, stage: Stage) -> DataFrame:
     """The pairs that pass all filters, but for those of two lines that are both `going`."""
     gone = by_size(going.select("line", F.lit(True).alias("gone")))
     lines = distinct.join(gone, "line", "left").fillna(False, "gone")
@@ -218,18 +229,23 @@ def _candidates(distinct: DataFrame, going: DataFrame, percent: int) -> DataFram
     reach = F.floor((size - F.col("position")) * (100 + percent) / percent) - size
     postings = postings.withColumn("reach", reach).where(100 * F.col("reach") >= percent * size)
 
-    # Of two lines that both probe, the larger finds the smaller, under a shorter prefix.
-    probes = postings.where("NOT gone").alias("probe")
-    index = postings.where("gone OR reach >= size").alias("indexed")
+    differing = " + ".join(f"bit_count(probe.{name} ^ indexed.{name})" for name in _BITS)
     passing = f"""
         indexed.size <= probe.reach AND probe.size <= indexed.reach
-        AND {100 + percent}L * bit_count(probe.bits ^ indexed.bits)
-            <= {100 - percent}L * (probe.size + indexed.size)
+        AND {100 + percent}L * ({differing}) <= {100 - percent}L * (probe.size + indexed.size)
         AND (indexed.gone OR indexed.size < probe.size
              OR indexed.size = probe.size AND indexed.line < probe.line)
     """
-    pairs = probes.join(index.hint("merge"), "token").where(passing)
-    return pairs.selectExpr("probe.line AS one", "indexed.line AS other").distinct()
+
+    def pairs_in(share: int) -> DataFrame:
+        some = postings.where(F.pmod("token", _PASSES) == share)
+        # Of two lines that both probe, the larger finds the smaller, under a shorter prefix.
+        probes = some.where("NOT gone").alias("probe")
+        index = some.where("gone OR reach >= size").alias("indexed")
+        pairs = probes.join(index.hint("merge"), "token").where(passing)
+        return stage(pairs.selectExpr("probe.line AS one", "indexed.line AS other"))
+
+    return reduce(DataFrame.union, map(pairs_in, range(_PASSES))).distinct()
 
 
 def _verify(
