@@ -82,6 +82,20 @@ def test_only_the_wanted_languages_are_kept_whatever_the_ids(spark, model):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(staying)
 
 
+def test_texts_in_untaught_languages_go_and_taught_ones_stay(spark, model):
+    taught = [sentence(name, seed) for name in SYLLABLES for seed in range(1_000, 1_040)]
+    # Sentences and gibberish that are made up for the test.
+    untaught = [
+        "今天早上我们去公园沿着河边散步了很久。",
+        "ذهبنا إلى الحديقة هذا الصباح",
+        "Σήμερα το πρωί πήγαμε στο πάρκο.",
+        "Hyvää yötä, nähdään huomenna järvellä.",
+        "vvkw gwhc hhgv wcvb",
+    ]
+    kept = keep_identified(numbered(spark, taught + untaught), model)
+    assert sorted(row.text for row in kept.collect()) == sorted(taught)
+
+
 def test_an_empty_table_teaches_no_language_and_gets_none(spark, model):
     blank = fit_language_model(table(spark, [], SCHEMA))
     assert identify_language(numbered(spark, ["kat"]), blank).first()[2:] == ("und", 0.0)

@@ -11,7 +11,7 @@ matrix product.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -32,6 +32,9 @@ _SLOT_BITS = 16
 _ODD = np.uint32(0x9E3779B1)
 # The presence vectors of this many texts, 8 MB, make one matrix product.
 _TEXTS_PER_PRODUCT = 32
+# A text must fit its language half as well as all but the worst hundredth of the training texts.
+_FIT_SHARE, _FIT_QUANTILE = 0.5, 0.01
+_PREDICTION = "lang_pred string, score double, fits boolean"
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,10 @@ class LanguageModel:
     languages: tuple[str, ...]
     # One row per n-gram slot and one column per language.
     weights: np.ndarray
+    # The median length of the training texts' presence vectors.
+    usual_length: float = 1.0
+    # For each language, the `_fit` below which a text is in some other, untaught language.
+    least_fits: tuple[float, ...] = ()
 
 
 def fit_language_model(
@@ -49,7 +56,7 @@ def fit_language_model(
     The sample is drawn by a hash of the text, so it holds no copies and reruns agree. `landmarks`
     of its texts, shared evenly among the languages, span the solution; there must not be more
     languages than that. Rows without a label or without a letter are passed over. If none is left,
-    the model knows no language.
+    the model knows no language. The sample also says how well a text must fit each language.
     """
     spark = labelled.sparkSession
     usable = labelled.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
@@ -78,15 +85,15 @@ def fit_language_model(
         cells = cells.agg(F.sum("col").alias("total")).toArrow()
         shared.unpersist()
 
-    count = len(bits)
-    sums = np.zeros((count, count + len(languages)))
-    sums[cells["row"].to_numpy(), cells["pos"].to_numpy()] = cells["total"].to_numpy()
-    slots, vectors = _landmark_vectors(bits)
-    penalty = ridge * (vectors @ vectors.T) + 1e-4 * np.eye(count)
-    coefficients = np.linalg.solve(sums[:, :count] + penalty, sums[:, count:])
-    weights = np.zeros((2**_SLOT_BITS, len(languages)), np.float32)
-    weights[slots] = vectors.T @ coefficients.astype(np.float32)
-    return LanguageModel(languages, weights)
+        count = len(bits)
+        sums = np.zeros((count, count + len(languages)))
+        sums[cells["row"].to_numpy(), cells["pos"].to_numpy()] = cells["total"].to_numpy()
+        slots, vectors = _landmark_vectors(bits)
+        penalty = ridge * (vectors @ vectors.T) + 1e-4 * np.eye(count)
+        coefficients = np.linalg.solve(sums[:, :count] + penalty, sums[:, count:])
+        weights = np.zeros((2**_SLOT_BITS, len(languages)), np.float32)
+        weights[slots] = vectors.T @ coefficients.astype(np.float32)
+        return _calibrated(LanguageModel(languages, weights), sample)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -98,9 +105,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     text under a model without languages. Null and repeated ids are passed through, and an empty
     table gives an empty result. Further columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    texts = documents.select("doc_id", text_hash(), "text")
-    return map_column(texts, "text", partial(_predict, shared), "lang_pred string, score double")
+    return _predictions(documents, model).drop("fits")
 
 
 def keep_identified(
@@ -111,11 +116,38 @@ def keep_identified(
 ) -> DataFrame:
     """The documents, with all their columns, that score `least_score` in one of `languages`.
 
-    Left out, these are all languages of the model.
+    Left out, these are all languages of the model. Some language wins even where none fits, so a
+    text also goes if its winning output is far below those of that language's training texts.
     """
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
-    accepted = wanted & (F.col("score") >= least_score)
-    return without(documents, identify_language(documents, model).where(~accepted))
+    accepted = wanted & F.col("fits") & (F.col("score") >= least_score)
+    return without(documents, _predictions(documents, model).where(~accepted))
+
+
+def _predictions(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    texts = documents.select("doc_id", text_hash(), "text")
+    return map_column(texts, "text", partial(_predict, shared), _PREDICTION)
+
+
+def _calibrated(model: LanguageModel, sample: DataFrame) -> LanguageModel:
+    """Add each language's least fit, from the texts of `sample` that it rightly wins."""
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+    schema = "winner long, output float, length float"
+    won = map_column(sample, "text", partial(_winning_outputs, shared), schema).toArrow()
+    shared.unpersist()
+    names = "label", "winner", "output", "length"
+    labels, winners, outputs, lengths = (won[name].to_numpy() for name in names)
+    usual_length = float(np.median(lengths))
+    fits = _fit(outputs, lengths, usual_length)
+    right = (fits[(labels == winners) & (labels == at)] for at in range(len(model.languages)))
+    least = (_FIT_SHARE * np.quantile(some, _FIT_QUANTILE) if len(some) else 0 for some in right)
+    return replace(model, usual_length=usual_length, least_fits=tuple(map(float, least)))
+
+
+def _fit(outputs: np.ndarray, lengths: np.ndarray, usual_length: float) -> np.ndarray:
+    """Outputs for unit vectors. Those of short texts fall about with the root of their length."""
+    return outputs / lengths / np.sqrt(np.minimum(lengths / usual_length, 1))
 
 
 def _at_most(drawn: DataFrame, count: int) -> DataFrame:
@@ -166,15 +198,29 @@ def _normal_equations(bits: Broadcast, languages: int, batch: pa.RecordBatch) ->
     return [np.arange(len(sums)), list(sums)]
 
 
+def _outputs(model: LanguageModel, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The regression outputs for each text's presence vector, and that vector's length."""
+    parts = [(some.astype(np.float32) @ model.weights, _lengths(some)) for some in _presence(texts)]
+    outputs, lengths = map(np.vstack, zip(*parts))
+    return outputs, lengths[:, 0]
+
+
+def _winning_outputs(shared: Broadcast, texts: pa.Array) -> list:
+    outputs, lengths = _outputs(shared.value, as_strings(texts))
+    return [outputs.argmax(axis=1), outputs.max(axis=1), lengths]
+
+
 def _predict(shared: Broadcast, texts: pa.Array) -> list:
     model: LanguageModel = shared.value
     if not model.languages:
-        return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
+        return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), [False] * len(texts)]
     contents = as_strings(texts)
-    # The length of a presence vector scales all its outputs alike, so it can be left out.
-    outputs = np.vstack([some.astype(np.float32) @ model.weights for some in _presence(contents)])
+    outputs, lengths = _outputs(model, contents)
+    least = np.array(model.least_fits)[outputs.argmax(axis=1)] if model.least_fits else 0
+    fits = _fit(outputs.max(axis=1), lengths, model.usual_length) >= least
     positive = np.maximum(outputs, 0, dtype=np.float64)
     scores = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-30)
     winners = np.array(model.languages, object)[outputs.argmax(axis=1)]
     has_letter = [any(map(str.isalpha, text)) for text in contents]
-    return [np.where(has_letter, winners, UNDETERMINED), np.where(has_letter, scores.round(4), 0)]
+    winners = np.where(has_letter, winners, UNDETERMINED)
+    return [winners, np.where(has_letter, scores.round(4), 0), fits]
