@@ -61,6 +61,17 @@ def test_a_host_outvotes_the_page_whose_teaser_is_longer_than_its_article(spark,
     assert (found[8].text, found[9].text) == ("word", NOISE)
 
 
+def test_rare_templates_keep_their_articles_beside_a_teaser_or_an_empty_winner(spark):
+    def page(name, usual):
+        return f"<div class=usual><p>{usual}</div><div class={name}><p>{NOISE}</div>"
+
+    markups = [f"<div class=usual><p>{NOISE}</div>"] * 200
+    markups += [page(name, "Read our other stories") for name in "abcdef" * 2]
+    markups += [page("lone", ""), page("single", "&nbsp;")]
+    pages = table(spark, [(n, "http://a.test/", one) for n, one in enumerate(markups)], SCHEMA)
+    assert [row.text for row in extract_main_text(pages).collect()] == [NOISE] * len(markups)
+
+
 def test_a_winning_position_that_fits_only_by_chance_is_passed_over(spark):
     rows = [(n, "http://a.test/", f"<div><p>{NOISE}</div>") for n in range(9)]
     rows += [(9, "http://a.test/", f"<div>Closed today</div><div><p>{NOISE}</div>")]

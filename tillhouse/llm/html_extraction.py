@@ -30,6 +30,10 @@ _INHERITED = 0.6
 _ARTICLE_BONUS, _TITLE_BONUS, _NAME_BONUS = 3.0, 2.0, 1.5
 # A path that ends in a mere position may fit by chance. It needs this share of the best score.
 _LEAST_BY_POSITION = 0.25
+# However rare its template, a winner weighs as if it had this share of the first one's votes.
+_LEAST_WEIGHT = 0.25
+# On a host with no more votes than this, a single one is enough.
+_SMALL_HOST = 20
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
@@ -37,7 +41,7 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
 
     `winners` are the `winning_paths` of these pages, unless those of an earlier crawl are given.
     Of its host's winners that a page has, it takes the best by votes times its own score; if it
-    has none of them, it takes its own best container.
+    has text in none of them, it takes its own best container.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, hidden elements and
     reader comments are left out. Character references are decoded, white space within a block
@@ -55,22 +59,25 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     return map_slices(advised, "html", _extract, fields)
 
 
-def winning_paths(pages: DataFrame, templates: int = 4, least_share: float = 0.25) -> DataFrame:
+def winning_paths(pages: DataFrame, least_votes: int = 2, least_share: float = 0.25) -> DataFrame:
     """Per `host`, the `winners`: an array of `path` and `votes`.
 
-    These are its `templates` most voted paths, as far as they have `least_share` of the first one's
-    votes. Every row is a vote, and ties go by path.
+    These are all paths that have `least_share` of the first one's votes, or else the votes of most
+    pages with text there, as a rare template has and a teaser has not. Except on a small host, a
+    path also needs `least_votes`. Every row is a vote.
     """
     hosted = pages.select(url_host(F.col("url")).alias("host"), "html").where("host != ''")
-    ballots = map_column(hosted, "html", _vote, "path string").where("path IS NOT NULL")
-    votes = ballots.groupBy("host", "path").agg(F.count("*").alias("votes"))
-    most_first = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    leading = votes.withColumn("place", F.row_number().over(most_first))
-    leading = leading.where(F.col("place") <= templates).groupBy("host")
+    ballots = map_column(hosted, "html", _vote, "path string, keys array<long>")
+    offered = ballots.select("host", "path", F.explode("keys").alias("key"))
+    chosen = F.when(F.crc32(F.col("path").cast("binary")) == F.col("key"), F.col("path"))
+    counts = offered.groupBy("host", "key", chosen.alias("path")).agg(F.count("*").alias("votes"))
+    counts = counts.withColumn("offers", F.sum("votes").over(Window.partitionBy("host", "key")))
+    host, votes = Window.partitionBy("host"), F.col("votes")
+    enough = (votes >= least_votes) | (F.sum(votes).over(host) <= _SMALL_HOST)
+    strong = (votes >= least_share * F.max(votes).over(host)) | (2 * votes > F.col("offers"))
+    winners = counts.where("path IS NOT NULL").withColumn("wins", enough & strong).where("wins")
     paths = F.sort_array(F.collect_list(F.struct("path", "votes")))
-    leading = leading.agg(paths.alias("paths"), (least_share * F.max("votes")).alias("enough"))
-    strong = F.filter("paths", lambda path: path["votes"] >= F.col("enough"))
-    return leading.select("host", strong.alias("winners"))
+    return winners.groupBy("host").agg(paths.alias("winners"))
 
 
 def _container_scores(page: Page) -> dict[Element, float]:
@@ -92,7 +99,8 @@ def _container_scores(page: Page) -> dict[Element, float]:
     return scores
 
 
-def _best_container(page: Page, winners: Iterable[dict] = ()) -> Element | None:
+def _main_text(page: Page, winners: Iterable[dict]) -> tuple[str, str | None]:
+    """The text and path of the best elected container that has text, or else of the best one."""
     scores = _container_scores(page)
     votes = {zlib.crc32(winner["path"].encode()): winner["votes"] for winner in winners}
     best = max(scores, key=scores.get)
@@ -102,21 +110,30 @@ def _best_container(page: Page, winners: Iterable[dict] = ()) -> Element | None:
         if element.path_key in votes
         and (score >= _LEAST_BY_POSITION * scores[best] or not element.step.endswith("]"))
     ]
-    if elected:
-        return max(elected, key=lambda element: scores[element] * votes[element.path_key])
-    return best if scores[best] > 0 else None
+    least = _LEAST_WEIGHT * max(votes.values(), default=0)
+    elected.sort(key=lambda element: -scores[element] * max(votes[element.path_key], least))
+    choices = {element.path_key: element for element in [*elected, best] if scores[element] > 0}
+    for path_key, element in choices.items():
+        if text := page.text_under(path_key):
+            return text, element.path()
+    return "", elected[0].path() if elected else None
 
 
 def _vote(markups: pa.Array) -> list:
-    containers = (_best_container(Page(markup)) for markup in as_strings(markups))
-    return [[container and container.path() for container in containers]]
+    """Each page's best path, and the keys of all its containers that have text."""
+    paths, keys = [], []
+    for markup in as_strings(markups):
+        scores = _container_scores(Page(markup))
+        best = max(scores, key=scores.get)
+        paths.append(best.path() if scores[best] > 0 else None)
+        keys.append(list({element.path_key for element, score in scores.items() if score > 0}))
+    return [paths, keys]
 
 
 def _extract(batch: pa.RecordBatch) -> list:
     texts, paths = [], []
     for markup, winners in zip(as_strings(batch["html"]), batch["winners"].to_pylist()):
-        page = Page(markup)
-        container = _best_container(page, winners or ())
-        texts.append(page.text_under(container.path_key) if container else "")
-        paths.append(container and container.path())
+        text, path = _main_text(Page(markup), winners or ())
+        texts.append(text)
+        paths.append(path)
     return [batch["page_id"], batch["url"], texts, paths]
