@@ -99,6 +99,18 @@ def test_documents_are_judged_among_their_own_kind(spark, changes):
     }
 
 
+def test_mostly_duplicate_short_lines_make_an_outlier_and_one_repeated_line_does_not(spark):
+    def with_refrain(seed, times):
+        words = article(seed).split()
+        refrains = Random(seed).choices(words[:5], k=times)
+        return "\n".join([" ".join(words), article(seed + 1), *refrains])
+
+    texts = [article(seed) for seed in range(100)] + [f"see below\n{article(100)}\nsee below"]
+    rows = [(n, text, "en", "web") for n, text in enumerate([*texts, with_refrain(200, 20)])]
+    judged = judge_quality(table(spark, rows, SCHEMA)).collect()
+    assert [(row.doc_id, row.base_failed) for row in judged if not row.kept] == [(101, False)]
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_a_table_may_have_one_document_or_none(spark, count):
     judged = judge_quality(table(spark, [(1, article(1), "en", "web")] * count, SCHEMA))

@@ -23,7 +23,7 @@ _COORDINATES = {
     "sqrt(n_symbols / word_chars)": 0.04,
     "sqrt(n_capitals / word_chars)": 0.04,
     "sqrt(1 - n_letters / word_chars)": 0.05,
-    "sqrt(n_dup_lines / n_lines)": 0.16,
+    "sqrt(n_dup_lines / n_lines)": 0.12,
     "sqrt(n_repeat_words / n_words)": 0.16,
 }
 
