@@ -77,6 +77,25 @@ def test_format_and_context_decide(spark, model):
     assert values == SENTENCES | {text: [] for text in BARE_TEXTS}
 
 
+def test_long_secrets_and_mixed_case_addresses_are_found_whole(spark, model):
+    values = ["0a1b2c3d4e5f6071" * 8, "ghp_" + "aB3x" * 50, "jane [At] example [Dot] com"]
+    texts = [f"token = {values[0]}", f"use {values[1]} here", f"It is {values[2]} now"]
+    found = by_id(find_personal_data(numbered(spark, texts), model))
+    assert [text[s.start : s.end] for n, text in enumerate(texts) for s in found[n].spans] == values
+
+
+def test_tokens_are_proposed_whole_however_far_they_reach_from_a_digit():
+    for token in ("x" * 500 + "1" + "y" * 500, "1-" * 100_000 + "a", "AKIA-" * 100_000):
+        assert (4, 4 + len(token), "secret", False) in propose(f"key {token} end")
+
+
+@pytest.mark.parametrize("at", [" [At] ", "(aT)", "{AT}", "[at)", " At ", " at ", " @ "])
+@pytest.mark.parametrize("dot", [" [Dot] ", "{dot}", " Dot ", "."])
+def test_every_spelling_of_an_address_is_proposed(at, dot):
+    address = f"jane{at}example{dot}com"
+    assert (0, len(address), "email", False) in propose(address)
+
+
 def test_held_out_examples_are_found_precisely(spark, model):
     examples = made_up_examples(spark, 2_000, seed=1).collect()
     found = by_id(find_personal_data(numbered(spark, [row.text for row in examples]), model))

@@ -34,8 +34,12 @@ _SPELLED_EMAIL = re.compile(
     rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?:{_AT}| ?@ ?)"
     rf"[\w-]{{1,63}}+(?:(?:{_DOT}|\.)[\w-]{{2,63}}+){{1,4}}"
 )
-_SPELLED_HINTS = ("@", " dot ", " DOT ", "[at]", "(at)", "{at}", "[AT]", "(AT)", "[dot]", "(dot)")
-_PREFIXED_KEY = re.compile(rf"\b(?:{'|'.join(KEY_PREFIXES)})[\w-]{{12,100}}+(?![\w-])", re.ASCII)
+# Every spelled address holds this, which is much cheaper to look for.
+_SPELLED_HINT = re.compile(r"[ \[({](?i:at)[ \])}]")
+_PREFIXED_KEY = re.compile(rf"\b(?:{'|'.join(KEY_PREFIXES)})[\w-]{{12,}}+", re.ASCII)
+# A token of any length. It is taken whole before it is tested, so none is scanned twice.
+_TOKEN = re.compile(r"(?<![\w+])\w[\w+!#$%-]{7,}+", re.ASCII)
+_DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 
 # Loose patterns that are tried only near digits; none reaches further from one than the margin.
 _MARGIN = 70
@@ -49,7 +53,6 @@ _LOOSE = {
         "ssn": r"\d{3}([ -]?)\d{2}\1\d{4}",
         "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?",
         "birth_date": r"(?:\d{1,2}([./-])\d{1,2}\1\d{4}|\d{4}-\d{2}-\d{2})",
-        "secret": r"(?=[A-Za-z_+!#$%-]*+\d)(?=[\d_+!#$%-]*+[A-Za-z])\w[\w+!#$%-]{7,63}+",
     }.items()
 }
 
@@ -67,7 +70,10 @@ def propose(text: str) -> list[Candidate]:
     if "+" in text:
         phones = (match for match in _PHONE.finditer(text) if 10 <= len(digits_of(match[0])) <= 15)
         found.update(Candidate(*match.span(), "phone", True) for match in phones)
-    if any(hint in text for hint in _SPELLED_HINTS):
+    if _DIGIT.search(text):
+        tokens = (match for match in _TOKEN.finditer(text) if _is_mixed(match[0]))
+        found.update(_doubtful(tokens, "secret"))
+    if "@" in text or _SPELLED_HINT.search(text):
         found.update(_doubtful(_SPELLED_EMAIL.finditer(text), "email"))
     if any(prefix in text for prefix in KEY_PREFIXES):
         found.update(_doubtful(_PREFIXED_KEY.finditer(text), "secret"))
@@ -111,6 +117,10 @@ def _is_card(value: str) -> bool:
     return 14 <= len(digits := digits_of(value)) <= 19 and passes_luhn(digits)
 
 
+def _is_mixed(value: str) -> bool:
+    return bool(_DIGIT.search(value) and _LETTER.search(value))
+
+
 _STRICT = (("ip", _IP, _is_ip), ("card", _CARD, _is_card))
 
 

@@ -55,7 +55,7 @@ def feature_vector() -> Column:
         count("[a-z][A-Z]|[A-Za-z][0-9]|[0-9][A-Za-z]") / length,
         *(count(mark) for mark in (" ", "-", r"\.", "@", r"[(\[{]", r"(?i)\bdot\b")),
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
-        F.length(F.regexp_extract(value, "[0-9]*$", 0)),
+        F.length(F.regexp_extract(value, "(?<![0-9])[0-9]*+$", 0)),
         value.rlike("^[0-9a-f]+$"),
         value.rlike(r"^\(?0"),
         value.rlike("^(19|20)[0-9]{2}[^0-9]"),
