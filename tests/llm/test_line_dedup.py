@@ -1,5 +1,8 @@
 """Line deduplication against a comparison of every line with all earlier ones."""
 
+import re
+from functools import reduce
+from operator import xor
 from random import Random
 
 import pytest
@@ -8,8 +11,8 @@ from tests.llm.corpus import BARE_TEXTS, by_id, edited, numbered, prose, spaced_
 from tests.support import AS_IF_LARGE, plan_of
 from tillhouse.llm import line_dedup
 from tillhouse.llm.line_dedup import drop_repeated_lines, repeated_lines
-from tillhouse.session import settings
-from tillhouse.sources.staging import staging
+from tillhouse.session import settings, small_table
+from tillhouse.sources.staging import Stage, staging
 
 
 def by_all_pairs(texts, percent):
@@ -80,5 +83,52 @@ def test_the_frequency_table_is_not_copied_into_each_row(spark):
     assert "Subquery" in plan and " AS levels#" not in plan
 
 
+def test_both_sides_of_the_prefix_join_read_one_shuffle(spark, monkeypatch):
+    plans, write = [], Stage.__call__
+
+    def recording(stage, rows):
+        plans.append(plan_of(rows))
+        return write(stage, rows)
+
+    monkeypatch.setattr(Stage, "__call__", recording)
+    # An adaptive plan shows what it reuses only after it has run.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert repeated_lines(numbered(spark, ["a b c d", "a b c d e"]), slot_bits=4).count() == 1
+    joins = [plan for plan in plans if "bit_count" in plan]
+    assert {len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) for plan in joins} == {1}
+
+
+def test_each_word_flips_one_bit_of_the_signature(spark):
+    random = Random(5)
+    sets = [[random.randrange(-(2**63), 2**63) for _ in range(size)] for size in (1, 2, 9, 700)]
+    sets.append([-(2**63), -(2**62), -1, 0, 2**62 - 1, 2**62, 2**63 - 1])
+    rows = small_table(spark, enumerate([[], *sets]), "doc_id long, words array<long>")
+    found = by_id(line_dedup._with_bits(rows))
+
+    def signature(n):
+        return sum(found[n][name] % 2**64 << 64 * at for at, name in enumerate(line_dedup._BITS))
+
+    for n, words in enumerate(sets, start=1):
+        bits = (1 << 64 * ((word + 2**63) >> 62) + word % 64 for word in words)
+        assert signature(n) ^ signature(0) == reduce(xor, bits)
+
+
+def test_spreading_hot_tokens_over_tasks_loses_no_match(spark, monkeypatch):
+    texts, spread, postings = tangled_texts(), [], line_dedup._postings
+
+    def counting(*arguments):
+        found = postings(*arguments)
+        spread.append(found.where("key != token").count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "_HOT_LINES", 1)
+    monkeypatch.setattr(line_dedup, "_postings", counting)
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        documents = numbered(spark, texts)
+        found = by_id(drop_repeated_lines(documents, 75, 10, keep_emptied=True, count_as="n"))
+    assert sum(spread) > 0
+    assert [(found[n].text, found[n].n) for n in range(len(texts))] == by_all_pairs(texts, 75)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(table(spark, []), slot_bits=4).isEmpty()

@@ -15,15 +15,17 @@ Words are compared by 64-bit hashes, and sets by 128-bit ones.
 from __future__ import annotations
 
 import math
+import operator
 from functools import reduce
+from itertools import pairwise
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import bind, split_words
+from tillhouse.llm.expressions import bind
 from tillhouse.llm.rows import ROW_KEY, attach, by_size, text_hash, with_text
-from tillhouse.session import cached, materialize, settings
+from tillhouse.session import cached, materialize, settings, shuffle_tasks
 from tillhouse.sources.staging import Stage, staging
 
 # A token is a word's hash in this many bits, below the word's frequency level.
@@ -34,6 +36,8 @@ _LEVELS_PER_OCTAVE = 2
 _CROWD = 16
 # The prefixes are joined in this many passes, each over its share of the tokens, to save disk.
 _PASSES = 4
+# No token is spread over several tasks unless more lines than this have it.
+_HOT_LINES = 2**22
 # Every step is staged, so no later one needs its shuffle files.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -42,6 +46,8 @@ _PLACE = (*ROW_KEY, "line_no")
 _DIGEST = ("digest_1", "digest_2")
 # The signature, 64 bits at a time. One part alone could not tell lines of a hundred words apart.
 _BITS = ("bits_1", "bits_2", "bits_3", "bits_4")
+# What a line does under one of its tokens: look for others, wait to be found, or both.
+_PROBES, _BOTH, _WAITS = range(3)
 
 
 def drop_repeated_lines(
@@ -100,10 +106,10 @@ def repeated_lines(documents: DataFrame, percent: int = 75, slot_bits: int = 20)
         distinct = distinct.where(f"100L * size >= {percent}L * (size + 1)")
 
         def later_lines(pairs: DataFrame) -> DataFrame:
-            return stage(_verify(stage(pairs), distinct, texts, percent, stage))
+            return stage(_verify(stage(pairs), signed, texts, percent, stage))
 
         following = later_lines(_pairs_with_leaders(distinct, stage))
-        matching = later_lines(_candidates(distinct, following, percent, stage))
+        matching = later_lines(_candidates(distinct, following, percent, signed.count(), stage))
         near_copies = following.union(matching).drop("line")
         by_document = copies.unionByName(near_copies).groupBy(*ROW_KEY)
         line_nos = F.sort_array(F.collect_set("line_no")).alias("line_nos")
@@ -124,8 +130,13 @@ def _line_sets(texts: DataFrame) -> DataFrame:
 def _as_word_sets(lines: DataFrame) -> DataFrame:
     """Turn the text in `words` into the distinct hashes of its words."""
     lowered = _step(lines, "words", F.lower("words"))
-    hashes = F.transform(split_words(F.col("words")), lambda word: F.xxhash64(word))
-    return _step(lowered.withColumn("words", hashes), "words", F.array_distinct("words"))
+    # Few lines have other white space than blanks, and splitting at a fixed character is faster.
+    mixed = reduce(operator.or_, (F.col("words").contains(other) for other in "\r\t\v\f"))
+    spaced = F.when(mixed, F.regexp_replace("words", r"\s", " ")).otherwise(F.col("words"))
+    hashes = F.transform(F.split("words", " "), lambda word: F.xxhash64(word))
+    hashed = _step(lowered, "words", spaced).withColumn("words", hashes)
+    # Empty words go along with the repeats, so that no array of strings is ever copied.
+    return _step(hashed, "words", F.array_except("words", F.array(F.xxhash64(F.lit("")))))
 
 
 def _step(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -161,54 +172,89 @@ def _signatures(sets: DataFrame, percent: int, levels: DataFrame, slot_bits: int
         level = F.coalesce(level.cast("long"), F.lit(0))
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
 
-    def bits(part: int) -> Column:
-        flipped = "bits ^ shiftleft(1L, int(one & 63))"
-        here = f"(shiftright(one, 6) & {len(_BITS) - 1}) = {part}"
-        return F.expr(f"aggregate(tokens, 0L, (bits, one) -> if({here}, {flipped}, bits))")
-
     tokens = F.transform("words", token).alias("tokens")
-    ranked = sets.withColumn("levels", levels.scalar()).select(*_PLACE, tokens)
+    ranked = _with_bits(sets).withColumn("levels", levels.scalar()).select(*_PLACE, *_BITS, tokens)
     ordered = _step(ranked, "tokens", F.sort_array("tokens"))
     size = F.size("tokens")
     probed = size - F.ceil(size.cast("long") * percent / 100) + 1
+    turn = F.pmod(F.xxhash64(*_PLACE), probed).cast("int")
     return ordered.select(
         *_PLACE,
         F.monotonically_increasing_id().alias("line"),
         *(F.xxhash64(F.lit(salt), "tokens").alias(name) for salt, name in enumerate(_DIGEST)),
         size.alias("size"),
-        # Each token flips a bit, so sets differ in no fewer tokens than bits (Sandes et al., 2020).
-        *(bits(part).alias(name) for part, name in enumerate(_BITS)),
+        *_BITS,
         # One token more than is probed, so that each probed token has a successor.
         F.slice("tokens", 1, probed + 1).alias("prefix"),
+        _crowd_at("tokens", turn).alias("named"),
     )
 
 
+def _with_bits(sets: DataFrame) -> DataFrame:
+    """Each word flips a bit, so sets differ in no fewer words than bits (Sandes et al., 2020).
+
+    Each part of the signature stands for one range of hashes. Lambdas are interpreted, so the words
+    are cut into these ranges by compiled steps, and each then passes through a single lambda.
+    """
+    width = 2**64 // len(_BITS)
+    fences = [F.lit(at).cast("long") for at in range(width - 2**63, 2**63, width)]
+    fenced = _step(sets, "parts", F.sort_array(F.concat("words", F.array(*fences))))
+    # A fence flips the same bit for every line, so it may stay in its range.
+    starts = [F.lit(1), *(F.array_position("parts", at) for at in fences), F.size("parts") + 1]
+    ranges = [F.slice("parts", start, stop - start) for start, stop in pairwise(starts)]
+    single_bits = F.expr(f"array({', '.join(f'shiftleft(1L, {at})' for at in range(64))})")
+
+    def flip(bits: Column, word: Column) -> Column:
+        return bits.bitwiseXOR(single_bits[word.bitwiseAND(63)])
+
+    none = F.lit(0).cast("long")
+    parts = {name: F.aggregate(F.col("parts")[at], none, flip) for at, name in enumerate(_BITS)}
+    return _step(fenced, "parts", F.array(*ranges)).withColumns(parts).drop("parts")
+
+
 def _merge_equal_sets(signed: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """The first line of each set, and the places of the later ones."""
-    first = F.min(F.struct(F.struct(*_PLACE).alias("place"), "line")).alias("first")
-    groups = signed.groupBy(*_DIGEST).agg(first, F.count("*").alias("copies")).where("copies > 1")
-    marked = signed.join(by_size(stage(groups.drop("copies"))), list(_DIGEST), "left")
-    roles = {
-        "is_first": F.expr("first IS NULL OR line = first.line"),
-        "is_later": F.struct(*_PLACE) != F.col("first.place"),
-    }
-    marked = stage(marked.withColumns(roles).drop("first", *_DIGEST))
-    return marked.where("is_first").drop(*roles), marked.where("is_later").select(*_PLACE)
 
+    def least_of_several(lines: DataFrame, value: Column, name: str) -> DataFrame:
+        groups = lines.groupBy(*_DIGEST).agg(F.min(value).alias(name), F.count("*").alias("copies"))
+        return by_size(stage(groups.where("copies > 1").drop("copies")))
 
-def _pairs_with_leaders(distinct: DataFrame, stage: Stage) -> DataFrame:
-    """Pair each line of a crowd with its leaders: the earliest line, and the likely original.
+    # The least id takes no sort, unlike the least place. So places only break the ties.
+    first_ids = least_of_several(signed, F.col("doc_id"), "first_id")
+    members = stage(signed.select(*_PLACE, "line", *_DIGEST).join(first_ids, list(_DIGEST)))
+    place = F.struct(*_PLACE).alias("place")
+    ties = least_of_several(members.where("doc_id = first_id"), F.struct(place, "line"), "first")
+    members = members.join(ties, list(_DIGEST), "left")
+    others = stage(members.where("doc_id > first_id OR line != first.line").select("line"))
+    later = members.where(F.expr("doc_id > first_id") | (place != F.col("first.place")))
+    return signed.join(by_size(others), "line", "left_anti"), later.select(*_PLACE)
+
+
+def _crowd_at(tokens: str, position: Column) -> Column:
+    """A hash of the token at `position` and its successor, or null if they can mark no crowd.
 
-    That is the earliest of the lines with the fewest rarer tokens.
     A crowd is many lines with the same two tokens side by side in their prefixes. It makes its rare
     words about equally frequent, so only such tokens are tried.
     """
     lowest = math.floor(_LEVELS_PER_OCTAVE * math.log2(_CROWD)) << _HASH_BITS
+    token, successor = F.get(tokens, position), F.get(tokens, position + 1)
+    alike = successor - token < 1 << _HASH_BITS
+    return F.when((token >= lowest) & alike, F.xxhash64(token, successor))
+
+
+def _pairs_with_leaders(distinct: DataFrame, stage: Stage) -> DataFrame:
+    """Pair each line of a crowd with its leaders: the earliest line, and the likely original.
+
+    That is the earliest of the lines with the fewest rarer tokens.
+    Few neighbouring tokens mark a crowd. So each line has `named` one of its possible crowds, and
+    members are gathered for those named twice. A small crowd that is not is left to the exact join.
+    """
+    votes = distinct.select(F.col("named").alias("crowd")).dropna().groupBy("crowd").count()
+    named = stage(votes.where("count > 1").drop("count"))
     tokens = distinct.select("*", F.posexplode("prefix").alias("position", "token"))
-    successor = F.get("prefix", F.col("position") + 1)
-    alike = successor - F.col("token") < 1 << _HASH_BITS
-    members = tokens.where((F.col("token") >= lowest) & alike)
-    members = members.withColumn("crowd", F.xxhash64("token", successor))
+    crowd = _crowd_at("prefix", F.col("position")).alias("crowd")
+    members = tokens.select(crowd, "line", "doc_id", "position")
+    members = stage(members.join(by_size(named), "crowd"))
     # Plain numbers, unlike structs, keep the aggregate from sorting. The scaled id is within ±0.5.
     merits = F.col("doc_id"), (F.col("position") + F.asinh("doc_id") / 100).cast("float")
     leaders = F.array([F.min_by("line", merit) for merit in merits]).alias("leaders")
@@ -218,8 +264,21 @@ def _pairs_with_leaders(distinct: DataFrame, stage: Stage) -> DataFrame:
     return pairs.toDF("one", "other").where("one != other").distinct()
 
 
-def _candidates(distinct: DataFrame, going: DataFrame, percent: int, stage: Stage) -> DataFrame:
+def _candidates(
+    distinct: DataFrame, going: DataFrame, percent: int, total: int, stage: Stage
+) -> DataFrame:
     """The pairs that pass all filters, but for those of two lines that are both `going`."""
+    postings = _postings(distinct, going, percent, total)
+    shares = (postings.where(F.pmod("token", _PASSES) == share) for share in range(_PASSES))
+    return reduce(DataFrame.union, (stage(_meet(some, percent)) for some in shares)).distinct()
+
+
+def _postings(distinct: DataFrame, going: DataFrame, percent: int, total: int) -> DataFrame:
+    """Each line under each `token` of its prefix, with a `key` to join on and its `role` there.
+
+    A token that is in more than a task's share of the `total` lines has several keys. A line can
+    be found under one of them, and probes them all.
+    """
     gone = by_size(going.select("line", F.lit(True).alias("gone")))
     lines = distinct.join(gone, "line", "left").fillna(False, "gone")
     postings = lines.select("*", F.posexplode("prefix").alias("position", "token"))
@@ -229,31 +288,47 @@ def _candidates(distinct: DataFrame, going: DataFrame, percent: int, stage: Stag
     reach = F.floor((size - F.col("position")) * (100 + percent) / percent) - size
     postings = postings.withColumn("reach", reach).where(100 * F.col("reach") >= percent * size)
 
+    tasks = shuffle_tasks(distinct.sparkSession)
+    fair_share = max(_HOT_LINES, total / tasks)
+    excess = F.shiftright("token", _HASH_BITS) / _LEVELS_PER_OCTAVE - math.log2(fair_share)
+    keys = F.when(excess > 0, F.least(F.ceil(F.pow(2.0, excess)), F.lit(tasks))).otherwise(1)
+    salts = F.when(excess > 0, F.sequence(F.lit(0), keys - 1)).otherwise(F.array(F.lit(0)))
+    at_home = (excess <= 0) | (F.col("salt") == F.pmod(F.xxhash64("line"), keys))
+    salted = postings.withColumn("salt", F.explode(salts)).where(at_home | ~F.col("gone"))
+    # Of two lines that both probe, the larger finds the smaller, under a shorter prefix.
+    role = F.when(F.col("gone"), _WAITS).when(at_home & (F.col("reach") >= size), _BOTH)
+    return salted.withColumns({"key": F.expr("token + salt"), "role": role.otherwise(_PROBES)})
+
+
+def _meet(postings: DataFrame, percent: int) -> DataFrame:
+    """Join postings with each other, under all filters. Both sides read the same shuffle."""
+    # Nothing is null. Saying so spares each comparison its checks, and each side its own filters.
+    needed = "key", "role", "line", "size", "reach", *_BITS
+    shuffled = postings.select([F.coalesce(name, F.lit(0)).alias(name) for name in needed])
+    shuffled = shuffled.repartition("key")
+
+    def all_but(role: int) -> DataFrame:
+        # Spark would move a plain filter below the shuffle, and then need one for each side.
+        return shuffled.select("*", F.explode(F.when(F.col("role") != role, F.array(F.lit(0)))))
+
     differing = " + ".join(f"bit_count(probe.{name} ^ indexed.{name})" for name in _BITS)
     passing = f"""
-        indexed.size <= probe.reach AND probe.size <= indexed.reach
-        AND {100 + percent}L * ({differing}) <= {100 - percent}L * (probe.size + indexed.size)
-        AND (indexed.gone OR indexed.size < probe.size
+        {100 + percent}L * ({differing}) <= {100 - percent}L * (probe.size + indexed.size)
+        AND indexed.size <= probe.reach AND probe.size <= indexed.reach
+        AND (indexed.role = {_WAITS} OR indexed.size < probe.size
              OR indexed.size = probe.size AND indexed.line < probe.line)
     """
-
-    def pairs_in(share: int) -> DataFrame:
-        some = postings.where(F.pmod("token", _PASSES) == share)
-        # Of two lines that both probe, the larger finds the smaller, under a shorter prefix.
-        probes = some.where("NOT gone").alias("probe")
-        index = some.where("gone OR reach >= size").alias("indexed")
-        pairs = probes.join(index.hint("merge"), "token").where(passing)
-        return stage(pairs.selectExpr("probe.line AS one", "indexed.line AS other"))
-
-    return reduce(DataFrame.union, map(pairs_in, range(_PASSES))).distinct()
+    probes, index = all_but(_WAITS).alias("probe"), all_but(_PROBES).alias("indexed")
+    pairs = probes.join(index.hint("merge"), "key").where(passing)
+    return pairs.selectExpr("probe.line AS one", "indexed.line AS other")
 
 
 def _verify(
-    pairs: DataFrame, distinct: DataFrame, texts: DataFrame, percent: int, stage: Stage
+    pairs: DataFrame, signed: DataFrame, texts: DataFrame, percent: int, stage: Stage
 ) -> DataFrame:
     """The later line of each pair that is similar enough. Only the pairs' lines are read again."""
     paired = stage(pairs.select(F.explode(F.array("one", "other")).alias("line")).distinct())
-    wanted = distinct.join(by_size(paired), "line", "left_semi").groupBy(*ROW_KEY)
+    wanted = signed.join(by_size(paired), "line", "left_semi").groupBy(*ROW_KEY)
     wanted = stage(wanted.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted")))
 
     def read(lines: Column) -> Column:
