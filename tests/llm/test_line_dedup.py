@@ -2,6 +2,7 @@
 
 import re
 from functools import reduce
+from math import ceil
 from operator import xor
 from random import Random
 
@@ -130,5 +131,39 @@ def test_spreading_hot_tokens_over_tasks_loses_no_match(spark, monkeypatch):
     assert [(found[n].text, found[n].n) for n in range(len(texts))] == by_all_pairs(texts, 75)
 
 
+def test_words_that_share_a_token_change_no_result(spark, monkeypatch):
+    texts = tangled_texts()
+    monkeypatch.setattr(line_dedup, "_HASH_BITS", 6)
+    found = by_id(drop_repeated_lines(numbered(spark, texts), 75, 10, True, count_as="n"))
+    assert [(found[n].text, found[n].n) for n in range(len(texts))] == by_all_pairs(texts, 75)
+
+
+def test_every_word_of_a_line_gets_its_token_of_four_bytes(spark):
+    random, levels = Random(7), [0, 9, 2, 63]
+    sizes = 1, 7, 8, 9, 95, 96, 97, 300
+    sets = [[random.randrange(-(2**63), 2**63) for _ in range(size)] for size in sizes]
+    layout = "doc_id long, text_hash long, line_no int, words array<long>"
+    rows = small_table(spark, [(n, 0, 0, words) for n, words in enumerate(sets)], layout)
+    counted = small_table(spark, [[levels]], "levels array<byte>")
+    # At 1 percent, the prefix is the whole set but for a hundredth.
+    signed = line_dedup._signatures(rows, 1, counted, 2)
+    assert dict(signed.dtypes)["prefix"] == "array<int>"
+    found = by_id(signed)
+    for n, words in enumerate(sets):
+        tokens = sorted(levels[word % 4] << 25 | word % 2**64 >> 39 for word in words)
+        assert found[n].prefix == tokens[: len(words) - ceil(len(words) / 100) + 2]
+
+
+@pytest.mark.parametrize("changes", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_the_bitmap_parts_marked_lines_from_their_neighbours(spark, changes):
+    numbers = [*range(200), 2**33, 2**33 + 63, 2**34]
+    marks = [0, 31, 32, 63, 63, 64, 199, 2**33 + 63]
+    lines, marked = (small_table(spark, zip(some), "line long") for some in (numbers, marks))
+    with settings(spark, changes), staging(spark) as stage:
+        for keep in True, False:
+            found = sorted(line_dedup._sift(lines, marked, stage, keep).collect())
+            assert found == [(line,) for line in numbers if (line in marks) == keep]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(table(spark, []), slot_bits=4).isEmpty()

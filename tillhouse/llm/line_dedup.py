@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import operator
+from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
@@ -24,12 +25,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import bind
-from tillhouse.llm.rows import ROW_KEY, attach, by_size, text_hash, with_text
+from tillhouse.llm.rows import ROW_KEY, attach, by_size, with_text
 from tillhouse.session import cached, materialize, settings, shuffle_tasks
 from tillhouse.sources.staging import Stage, staging
 
-# A token is a word's hash in this many bits, below the word's frequency level.
-_HASH_BITS = 56
+# A token is an int: this many bits of a word's hash, below the word's frequency level. Words that
+# share a token only add pairs, which are verified like any.
+_HASH_BITS = 25
+_TOP_LEVEL = 2 ** (31 - _HASH_BITS) - 1
+# This many words of a line get their tokens in compiled steps, a run at a time, and any more from
+# a lambda, which is interpreted.
+_COMPILED_WORDS, _RUN = 96, 8
 # Frequency levels per doubling of the count.
 _LEVELS_PER_OCTAVE = 2
 # From this many lines on, near copies are compared with their leaders before all else.
@@ -38,8 +44,20 @@ _CROWD = 16
 _PASSES = 4
 # No token is spread over several tasks unless more lines than this have it.
 _HOT_LINES = 2**22
-# Every step is staged, so no later one needs its shuffle files.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A text has under 2 GB, so no line has more words than this.
+_MOST_WORDS = 2**30 - 1
+_SETTINGS = {
+    # Every step is staged, so no later one needs its shuffle files.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # This many word sets still fit a processor's cache.
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
+    # An array without nulls is then staged as plain values, instead of one group per element.
+    "spark.sql.parquet.writeLegacyFormat": "true",
+    # What is staged is mostly hashes, which hardly compress.
+    "spark.sql.parquet.compression.codec": "uncompressed",
+    # Only steps that are compiled together hand the frequency table on without copying it.
+    "spark.sql.codegen.wholeStage": "true",
+}
 
 # Where a line stands; of two lines, the one with the smaller place is the earlier.
 _PLACE = (*ROW_KEY, "line_no")
@@ -97,7 +115,7 @@ def repeated_lines(documents: DataFrame, percent: int = 75, slot_bits: int = 20)
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    with settings(documents.sparkSession, _FREE_SHUFFLES), staging(documents.sparkSession) as stage:
+    with settings(documents.sparkSession, _SETTINGS), staging(documents.sparkSession) as stage:
         # The sets are as large as the corpus, so they go as soon as their signatures stand.
         with cached(_line_sets(texts), StorageLevel.DISK_ONLY) as sets:
             signed = stage(_signatures(sets, percent, _levels(sets, slot_bits, stage), slot_bits))
@@ -149,31 +167,32 @@ def _step(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def _levels(sets: DataFrame, slot_bits: int, stage: Stage) -> DataFrame:
     """One row with one array: for each slot, the logarithm of the lines that have its words."""
-    words = sets.select(F.explode("words").alias("id"))
+    spark = sets.sparkSession
+    # A task sends a count for most slots however little it reads, so fewer tasks send less.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark) // 8)
     # Every slot is counted once more, so that none is missing from the array.
-    words = words.union(sets.sparkSession.range(2**slot_bits))
+    every_slot = spark.range(2**slot_bits, numPartitions=1).select(F.array("id"))
+    words = sets.select("words").coalesce(tasks).union(every_slot)
+    words = words.select(F.explode("words").alias("id"))
     slots = words.groupBy(F.col("id").bitwiseAND(2**slot_bits - 1).alias("id")).count()
-    level = F.floor(_LEVELS_PER_OCTAVE * F.log2("count"))
+    level = F.least(F.floor(_LEVELS_PER_OCTAVE * F.log2("count")), F.lit(_TOP_LEVEL))
     in_order = F.sort_array(F.collect_list(F.col("id") * 128 + level))
     levels = F.transform(in_order, lambda entry: (entry % 128).cast("byte"))
     # With room for every slot, a task counts in the faster of Spark's two hash maps alone.
     room = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(max(slot_bits, 16))}
-    with settings(sets.sparkSession, room):
+    with settings(spark, room):
         return stage(slots.agg(levels.alias("levels")))
 
 
 def _signatures(sets: DataFrame, percent: int, levels: DataFrame, slot_bits: int) -> DataFrame:
     """Each line with a number, and with what the join needs to know of its set."""
-
-    def token(word: Column) -> Column:
-        # Named only this once, the table is read in place instead of being copied into each row.
-        level = F.col("levels")[word.bitwiseAND(2**slot_bits - 1)]
-        # No level is null, and an array that is known to have no nulls is sorted unboxed.
-        level = F.coalesce(level.cast("long"), F.lit(0))
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word, 64 - _HASH_BITS))
-
-    tokens = F.transform("words", token).alias("tokens")
-    ranked = _with_bits(sets).withColumn("levels", levels.scalar()).select(*_PLACE, *_BITS, tokens)
+    digest = [F.xxhash64(F.lit(salt), "parts").alias(name) for salt, name in enumerate(_DIGEST)]
+    # Named only this once, the table is read in place instead of being copied into each row.
+    rest = f"slice(words, {_COMPILED_WORDS + 1}, size(words))"
+    whole = f"concat(tokens, transform({rest}, word -> {_token('word', slot_bits)}))"
+    tokens = F.expr(f"if(size(words) > {_COMPILED_WORDS}, {whole}, tokens) AS tokens")
+    ranked = _with_bits(_with_first_tokens(sets, levels, slot_bits))
+    ranked = ranked.withColumn("levels", levels.scalar()).select(*_PLACE, *_BITS, *digest, tokens)
     ordered = _step(ranked, "tokens", F.sort_array("tokens"))
     size = F.size("tokens")
     probed = size - F.ceil(size.cast("long") * percent / 100) + 1
@@ -181,7 +200,7 @@ def _signatures(sets: DataFrame, percent: int, levels: DataFrame, slot_bits: int
     return ordered.select(
         *_PLACE,
         F.monotonically_increasing_id().alias("line"),
-        *(F.xxhash64(F.lit(salt), "tokens").alias(name) for salt, name in enumerate(_DIGEST)),
+        *_DIGEST,
         size.alias("size"),
         *_BITS,
         # One token more than is probed, so that each probed token has a successor.
@@ -190,11 +209,28 @@ def _signatures(sets: DataFrame, percent: int, levels: DataFrame, slot_bits: int
     )
 
 
+def _token(word: str, slot_bits: int) -> str:
+    level = f"int(levels[{word} & {2**slot_bits - 1}])"
+    hashed = f"int(shiftrightunsigned({word}, {64 - _HASH_BITS}))"
+    # An array that is known to have no nulls is sorted unboxed.
+    return f"coalesce(shiftleft({level}, {_HASH_BITS}) | {hashed}, 0)"
+
+
+def _with_first_tokens(sets: DataFrame, levels: DataFrame, slot_bits: int) -> DataFrame:
+    """Add the `tokens` of each line's first `_COMPILED_WORDS` words."""
+    rows, runs = sets.crossJoin(F.broadcast(levels)), []
+    for start in range(0, _COMPILED_WORDS, _RUN):
+        run = ", ".join(_token(f"get(words, {start + at})", slot_bits) for at in range(_RUN))
+        runs.append(f"run_{start}")
+        rows = _step(rows, runs[-1], F.expr(f"if(size(words) > {start}, array({run}), array())"))
+    return _step(rows, "tokens", F.slice(F.concat(*runs), 1, F.size("words"))).drop("levels", *runs)
+
+
 def _with_bits(sets: DataFrame) -> DataFrame:
     """Each word flips a bit, so sets differ in no fewer words than bits (Sandes et al., 2020).
 
     Each part of the signature stands for one range of hashes. Lambdas are interpreted, so the words
-    are cut into these ranges by compiled steps, and each then passes through a single lambda.
+    are sorted into these `parts` by compiled steps, and each then passes through a single lambda.
     """
     width = 2**64 // len(_BITS)
     fences = [F.lit(at).cast("long") for at in range(width - 2**63, 2**63, width)]
@@ -209,7 +245,7 @@ def _with_bits(sets: DataFrame) -> DataFrame:
 
     none = F.lit(0).cast("long")
     parts = {name: F.aggregate(F.col("parts")[at], none, flip) for at, name in enumerate(_BITS)}
-    return _step(fenced, "parts", F.array(*ranges)).withColumns(parts).drop("parts")
+    return _step(fenced, "parts", F.array(*ranges)).withColumns(parts)
 
 
 def _merge_equal_sets(signed: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
@@ -223,11 +259,25 @@ def _merge_equal_sets(signed: DataFrame, stage: Stage) -> tuple[DataFrame, DataF
     first_ids = least_of_several(signed, F.col("doc_id"), "first_id")
     members = stage(signed.select(*_PLACE, "line", *_DIGEST).join(first_ids, list(_DIGEST)))
     place = F.struct(*_PLACE).alias("place")
-    ties = least_of_several(members.where("doc_id = first_id"), F.struct(place, "line"), "first")
+    firsts = members.where("doc_id = first_id")
+    tied = firsts.join(least_of_several(firsts, F.col("line"), "any"), list(_DIGEST), "left_semi")
+    ties = least_of_several(tied, F.struct(place, "line"), "first")
     members = members.join(ties, list(_DIGEST), "left")
-    others = stage(members.where("doc_id > first_id OR line != first.line").select("line"))
+    others = members.where("doc_id > first_id OR line != first.line")
     later = members.where(F.expr("doc_id > first_id") | (place != F.col("first.place")))
-    return signed.join(by_size(others), "line", "left_anti"), later.select(*_PLACE)
+    return _sift(signed, others, stage, keep=False), later.select(*_PLACE)
+
+
+def _sift(lines: DataFrame, marked: DataFrame, stage: Stage, keep: bool) -> DataFrame:
+    """The `lines` whose number is among `marked` if `keep`, and else all the others.
+
+    The marks are joined as a bitmap, one row for 64 consecutive lines. That stays small enough to
+    broadcast for longer than a list, and neighbouring lines find it in the processor's cache.
+    """
+    cell, bit = F.shiftright("line", 6).alias("cell"), "shiftleft(1L, int(line & 63))"
+    bitmap = stage(marked.groupBy(cell).agg(F.expr(f"bit_or({bit}) AS marks")))
+    joined = lines.select("*", cell).join(by_size(bitmap), "cell", "inner" if keep else "left")
+    return joined.where(F.expr(f"(coalesce(marks, 0) & {bit}) != 0") == keep).select(lines.columns)
 
 
 def _crowd_at(tokens: str, position: Column) -> Column:
@@ -269,7 +319,9 @@ def _candidates(
 ) -> DataFrame:
     """The pairs that pass all filters, but for those of two lines that are both `going`."""
     postings = _postings(distinct, going, percent, total)
-    shares = (postings.where(F.pmod("token", _PASSES) == share) for share in range(_PASSES))
+    # A plain number would be written into the generated code, which each pass would compile anew.
+    turns = (F.array_contains(F.lit([turn]), F.pmod("token", _PASSES)) for turn in range(_PASSES))
+    shares = (postings.where(turn) for turn in turns)
     return reduce(DataFrame.union, (stage(_meet(some, percent)) for some in shares)).distinct()
 
 
@@ -297,26 +349,38 @@ def _postings(distinct: DataFrame, going: DataFrame, percent: int, total: int) -
     salted = postings.withColumn("salt", F.explode(salts)).where(at_home | ~F.col("gone"))
     # Of two lines that both probe, the larger finds the smaller, under a shorter prefix.
     role = F.when(F.col("gone"), _WAITS).when(at_home & (F.col("reach") >= size), _BOTH)
-    return salted.withColumns({"key": F.expr("token + salt"), "role": role.otherwise(_PROBES)})
+    return salted.withColumns({"key": F.expr("token ^ int(salt)"), "role": role.otherwise(_PROBES)})
 
 
 def _meet(postings: DataFrame, percent: int) -> DataFrame:
     """Join postings with each other, under all filters. Both sides read the same shuffle."""
+    # Every field of a shuffled row takes eight bytes, so the small numbers share one.
+    shape = f"shiftleft(bigint(size), 32) | shiftleft(least(reach, {_MOST_WORDS}), 2) | role"
+    packed = postings.withColumn("shape", F.expr(shape))
     # Nothing is null. Saying so spares each comparison its checks, and each side its own filters.
-    needed = "key", "role", "line", "size", "reach", *_BITS
-    shuffled = postings.select([F.coalesce(name, F.lit(0)).alias(name) for name in needed])
+    needed = "key", "shape", "line", *_BITS
+    shuffled = packed.select([F.coalesce(name, F.lit(0)).alias(name) for name in needed])
     shuffled = shuffled.repartition("key")
 
     def all_but(role: int) -> DataFrame:
         # Spark would move a plain filter below the shuffle, and then need one for each side.
-        return shuffled.select("*", F.explode(F.when(F.col("role") != role, F.array(F.lit(0)))))
+        return shuffled.selectExpr("*", f"explode(if((shape & 3) != {role}, array(0), NULL))")
+
+    def unpacked(side: str) -> tuple[str, str]:
+        return f"shiftright({side}.shape, 32)", f"(shiftright({side}.shape, 2) & {_MOST_WORDS})"
+
+    (size, reach), (other_size, other_reach) = unpacked("probe"), unpacked("indexed")
+
+    def near(parts: Sequence[str]) -> str:
+        # Doubles hold these whole numbers exactly, and are not checked for overflow.
+        bits = " + ".join(f"double(bit_count(probe.{name} ^ indexed.{name}))" for name in parts)
+        return f"{100 + percent} * ({bits}) <= {100 - percent} * (double({size}) + {other_size})"
 
-    differing = " + ".join(f"bit_count(probe.{name} ^ indexed.{name})" for name in _BITS)
+    # Half of the signature rules out nearly all pairs.
     passing = f"""
-        {100 + percent}L * ({differing}) <= {100 - percent}L * (probe.size + indexed.size)
-        AND indexed.size <= probe.reach AND probe.size <= indexed.reach
-        AND (indexed.role = {_WAITS} OR indexed.size < probe.size
-             OR indexed.size = probe.size AND indexed.line < probe.line)
+        {near(_BITS[:2])} AND {near(_BITS)} AND {other_size} <= {reach} AND {size} <= {other_reach}
+        AND ((indexed.shape & 3) = {_WAITS} OR {other_size} < {size}
+             OR {other_size} = {size} AND indexed.line < probe.line)
     """
     probes, index = all_but(_WAITS).alias("probe"), all_but(_PROBES).alias("indexed")
     pairs = probes.join(index.hint("merge"), "key").where(passing)
@@ -327,8 +391,8 @@ def _verify(
     pairs: DataFrame, signed: DataFrame, texts: DataFrame, percent: int, stage: Stage
 ) -> DataFrame:
     """The later line of each pair that is similar enough. Only the pairs' lines are read again."""
-    paired = stage(pairs.select(F.explode(F.array("one", "other")).alias("line")).distinct())
-    wanted = signed.join(by_size(paired), "line", "left_semi").groupBy(*ROW_KEY)
+    paired = pairs.select(F.explode(F.array("one", "other")).alias("line"))
+    wanted = _sift(signed, paired, stage, keep=True).groupBy(*ROW_KEY)
     wanted = stage(wanted.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted")))
 
     def read(lines: Column) -> Column:
